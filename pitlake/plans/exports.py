@@ -1,0 +1,69 @@
+"""A folder of exported tables, ``NAME.parquet`` each, as input to jobs and reports."""
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from pitlake.plans.fetch import REQUEST_COLUMNS
+from pitlake.plans.schemas import CIRCUIT_FEED, DRIVER_FEED, RAW_RACE, RESULT_FEED, TEAM_FEED
+from pitlake.plans.star import RESULTS, StarTable
+from pitlake.session import spread
+from pitlake.sources.landing import is_document_path
+from pitlake.sources.tables import TableSpec
+
+# What the raw zone's tables are called in an export.
+EXPORT_NAMES = {
+    RAW_RACE: "race_documents",
+    RESULT_FEED: "result_feed",
+    DRIVER_FEED: "driver_feed",
+    TEAM_FEED: "team_feed",
+    CIRCUIT_FEED: "circuit_feed",
+}
+_COLUMNS = {
+    "fetch_requests": REQUEST_COLUMNS,
+    "api_responses": "url string, http_status int, body string",
+    "landed_files": "file_path string, modified_at timestamp, run_time timestamp, content string",
+    **{name: spec.columns for spec, name in EXPORT_NAMES.items()},
+}
+
+
+@dataclass(frozen=True)
+class Exports:
+    """Reads the tables in ``folder``. Each is a Parquet file or a folder of them.
+
+    With ``loaded_before``, the raw zone's tables are read as they were at that time.
+    """
+
+    spark: SparkSession
+    folder: str
+    loaded_before: datetime | None = None
+
+    def table(self, name: str) -> DataFrame:
+        reader = self.spark.read.schema(_COLUMNS[name]) if name in _COLUMNS else self.spark.read
+        return reader.parquet(f"{self.folder}/{name}.parquet")
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self._as_of(self.table(EXPORT_NAMES[spec]))
+
+    def stream(self, spec: TableSpec) -> DataFrame:
+        # A file stream refuses the path of a single file, but takes a pattern that matches one.
+        pattern = f"{self.folder}/{EXPORT_NAMES[spec]}[.]parquet"
+        return self._as_of(self.spark.readStream.schema(spec.columns).parquet(pattern))
+
+    def documents_as_landed(self) -> DataFrame:
+        """The rows of ``landed_files`` that a load would read, spread out for parsing."""
+        files = self.table("landed_files")
+        return spread(files.where(is_document_path(F.col("file_path")) & (F.col("content") != "")))
+
+    def facts(self, *columns: str) -> DataFrame:
+        """The latest result of each race and driver, with all columns or the ones named."""
+        return self.current(RESULTS, *columns)
+
+    def current(self, target: StarTable, *columns: str) -> DataFrame:
+        """The open versions of a dimension, with all columns or the ones named."""
+        return target.latest(self.read(target.feed), *columns)
+
+    def _as_of(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("load_date_time") < self.loaded_before) if self.loaded_before else rows

@@ -1,0 +1,83 @@
+"""Paths on whichever file system the cluster is configured for."""
+
+from __future__ import annotations
+
+import os
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+# For ``maxFileAge``. By default a file stream skips files a week older than the newest it has seen.
+ANY_FILE_AGE = "100000d"
+
+
+class Location:
+    """A file or folder, reached through Hadoop's file system API. Only metadata passes through it."""
+
+    def __init__(self, spark: SparkSession, path: str | os.PathLike | Location):
+        self.spark = spark
+        self._text = str(path)
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self._text.rstrip('/')}/{name}")
+
+    @cached_property
+    def _path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
+
+    @cached_property
+    def _file_system(self):
+        return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    @property
+    def name(self) -> str:
+        return self._text.rstrip("/").rpartition("/")[2]
+
+    def qualified(self) -> Location:
+        """The same place as an absolute address with its scheme."""
+        return Location(self.spark, self._file_system.makeQualified(self._path).toString())
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._path)
+
+    def children(self) -> list[Location]:
+        """The entries of this folder; none if it is missing."""
+        if not self.exists():
+            return []
+        return [self / status.getPath().getName() for status in self._file_system.listStatus(self._path)]
+
+    def modified_at(self) -> float:
+        """The modification time in seconds since the epoch, by the file system's own clock."""
+        return self._file_system.getFileStatus(self._path).getModificationTime() / 1000
+
+    def make_folder(self) -> None:
+        self._file_system.mkdirs(self._path)
+
+    def touch(self) -> None:
+        """Write an empty marker file."""
+        self._file_system.create(self._path, True).close()
+
+    def move_to(self, target: Location) -> None:
+        if not self._file_system.rename(self._path, target._path):
+            raise OSError(f"could not move {self} to {target}")
+
+    def new_child(self, label: str) -> OwnLocation:
+        """Name an entry of this folder that nobody else can have made."""
+        return OwnLocation(self.spark, self / f"{label}-{os.urandom(8).hex()}")
+
+
+class OwnLocation(Location):
+    """A path that this run invented through ``Location.new_child``. No other kind can be removed."""
+
+    def remove(self, first: str | None = None) -> None:
+        """Remove it, starting with the entry ``first`` where a marker must not outlive the rest."""
+        if first:
+            self._file_system.delete((self / first)._path, False)
+        self._file_system.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove it when the Spark application ends."""
+        self._file_system.deleteOnExit(self._path)

@@ -1,0 +1,38 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pitlake.sources.locations import Location
+
+
+def scratch_folder(spark: SparkSession, label: str) -> Location:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    folder = Location(spark, _shared_root(spark)).qualified().new_child(f"pitlake-{label}")
+    folder.make_folder()
+    folder.remove_at_exit()
+    return folder
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and continue from there.
+
+    Besides cutting the lineage, this lets later steps read single columns, and gives the optimizer
+    the true size of the result to decide on broadcasts by.
+    """
+    spark = rows.sparkSession
+    path = str(scratch_folder(spark, "step") / "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="pitlake-"))
+    return context.getCheckpointDir()

@@ -14,19 +14,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
-_MISFIT_FIELDS = ("json_path", "path_pattern", "reason", "value_kind", "rescued_value")
-_NO_MISFITS = f"CAST(array() AS array<struct<{', '.join(f'{name}: string' for name in _MISFIT_FIELDS)}>>)"
 _PLAIN_KEY = "[A-Za-z0-9_]+"
-_SPACE = r"[ \n\r\t]*+"
+_NO_FAULTS = "CAST(array() AS array<struct<path: string, pattern: string, reason: string, value: variant>>)"
 
 # For each type of field: the JSON text that certainly fits, and the variant types that fit.
 _PLAIN_VALUES = {
-    StringType: r'"[^"\\]*+(?:\\.[^"\\]*+)*+"|[\w.+-]++',
-    LongType: r"-?\d{1,18}+",
-    DoubleType: r"[\d.eE+-]++",
-    BooleanType: "true|false",
+    StringType(): r'"[^"\\]*(?:\\.[^"\\]*)*+"|[\w.+-]++',
+    LongType(): r"-?\d{1,18}+",
+    DoubleType(): r"[\d.eE+-]++",
+    BooleanType(): "true|false",
 }
-_VARIANT_TYPES = {LongType: "BIGINT", DoubleType: "BIGINT|DECIMAL|DOUBLE", BooleanType: "BOOLEAN"}
+_VARIANT_TYPES = {LongType(): "BIGINT", DoubleType(): "BIGINT|DECIMAL|DOUBLE", BooleanType(): "BOOLEAN"}
 
 
 def is_json(column: str) -> Column:
@@ -36,9 +34,14 @@ def is_json(column: str) -> Column:
     return F.expr(f"get({sealed}, 1) <=> string(xxhash64(`{column}`))")
 
 
-def fits_schema(column: str, schema: StructType) -> Column:
-    """Whether the text in ``column`` fits ``schema``."""
-    return F.size(schema_misfits(column, schema)) == 0
+def fitting_document(column: str, schema: StructType, read_as: StructType | str | None = None) -> Column:
+    """A generator that gives the typed document if the text fits ``schema``, and else drops the row.
+
+    ``read_as`` may be a part of the schema. Unlike a filter, a generator stays where it is put, instead of
+    being pushed below the shuffle that spreads the parsing over the cluster.
+    """
+    fits = F.size(schema_misfits(column, schema)) == 0
+    return F.explode(F.when(fits, F.array(F.from_json(column, read_as or schema))))
 
 
 def schema_misfits(column: str, schema: StructType) -> Column:
@@ -49,26 +52,44 @@ def schema_misfits(column: str, schema: StructType) -> Column:
     one object with distinct keys gives a single ``malformed`` entry that holds all of it.
     """
     text = f"`{column}`"
-    malformed = _entry("'$'", "'$'", "malformed", "'text'", text)
-    plain_fit = _literal(rf"\A{_SPACE}{_plain_value(schema)}{_SPACE}\z")
+    plain_fit = _literal(rf"\A\s*{_plain_value(schema)}[ \t\r\n]*\z")
     seal = f"try_variant_get(try_parse_json({_sealed(text)}), '$[1]', 'bigint')"
-    walk = _member_misfits(f"try_parse_json({text})", schema, "'$'", "$", 0)
+    walk = _member_faults(f"try_parse_json({text})", schema, "'$'", "$")
+    malformed = _fault("'$'", "'$'", "'malformed'", f"CAST({text} AS variant)")
+    faults = f"""CASE WHEN {text} RLIKE {plain_fit} AND try_parse_json({text}) IS NOT NULL THEN {_NO_FAULTS}
+                      WHEN {seal} = xxhash64({text}) THEN {walk} END"""
+    # A variant prints 25.0 as 25, which would hide why the value did not fit.
+    lost_point = r"IF(schema_of_variant(fault.value) RLIKE r'^DECIMAL\((\d|1[0-8]),0\)', '.0', '')"
     return F.expr(
-        f"""CASE WHEN {text} RLIKE {plain_fit} AND try_parse_json({text}) IS NOT NULL THEN {_NO_MISFITS}
-                 WHEN {seal} = xxhash64({text}) THEN coalesce({walk}, {malformed})
-                 ELSE {malformed} END"""
+        f"""transform(coalesce({faults}, {malformed}), fault -> struct(
+            fault.path AS json_path,
+            fault.pattern AS path_pattern,
+            fault.reason AS reason,
+            CASE regexp_substr(schema_of_variant(fault.value), '[A-Z]+')
+                WHEN 'STRING' THEN IF(fault.reason = 'malformed', 'text', 'string')
+                WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean'
+                WHEN 'VOID' THEN 'null' ELSE 'number' END AS value_kind,
+            IF(fault.reason = 'malformed', {text}, to_json(fault.value) || {lost_point}) AS rescued_value))"""
     )
 
 
-def rescued_data(misfits: Column) -> Column:
-    """The entries of ``schema_misfits`` as a JSON object from path to value; null if there are none."""
+def rescued_data(misfits: str) -> Column:
+    """A column of ``schema_misfits`` as a JSON object from path to value; null if there are none."""
+    value = "IF(m.reason = 'malformed', CAST(m.rescued_value AS variant), try_parse_json(m.rescued_value))"
+    members = f"transform(`{misfits}`, m -> struct(m.json_path, {value}))"
+    return F.expr(f"IF(size(`{misfits}`) > 0, to_json(map_from_entries({members})), NULL)")
 
-    def member(misfit: Column) -> Column:
-        value = misfit.rescued_value
-        as_json = F.when(misfit.reason == "malformed", value.cast("variant")).otherwise(F.try_parse_json(value))
-        return F.struct(misfit.json_path, as_json)
 
-    return F.when(F.size(misfits) > 0, F.to_json(F.map_from_entries(F.transform(misfits, member))))
+def key_step(key: str) -> str:
+    """How a key extends a JSON path: ``.key``, or ``["key"]`` if it has other than word characters."""
+    if re.fullmatch(_PLAIN_KEY, key):
+        return f".{key}"
+    return '["' + re.sub(r'["\\]', r"\\\g<0>", key) + '"]'
+
+
+def _key_step_sql(key: str) -> str:
+    quoted = rf"""concat('["', regexp_replace({key}, r'["\\]', r'\\$0'), '"]')"""
+    return rf"IF({key} RLIKE r'\A{_PLAIN_KEY}\z', concat('.', {key}), {quoted})"
 
 
 def _sealed(text: str) -> str:
@@ -84,90 +105,75 @@ def _plain_value(data_type: DataType) -> str:
     """A pattern for values that fit ``data_type``, provided that the text is valid JSON."""
     if isinstance(data_type, StructType):
         members = (
-            f'"{re.escape(field.name)}"{_SPACE}:{_SPACE}(?:{_plain_value(field.dataType)}|null)'
+            rf"{field.name}\"\s*:\s*(?:{_plain_value(field.dataType)}|null)"
             for field in data_type
             if re.fullmatch(_PLAIN_KEY, field.name)
         )
-        return _plain_list(r"\{", "|".join(members), r"\}")
+        return _plain_list(r"\{", '"(?:' + "|".join(members) + ")", r"\}")
     if isinstance(data_type, ArrayType):
         return _plain_list(r"\[", f"{_plain_value(data_type.elementType)}|null", r"\]")
-    if type(data_type) not in _PLAIN_VALUES:
+    if data_type not in _PLAIN_VALUES:
         raise TypeError(f"JSON has no values of type {data_type.simpleString()}")
-    return _PLAIN_VALUES[type(data_type)]
+    return _PLAIN_VALUES[data_type]
 
 
 def _plain_list(opening: str, item: str, closing: str) -> str:
-    return f"{opening}{_SPACE}(?:(?:{item}){_SPACE}(?:,{_SPACE}|(?={closing})))*+{closing}"
+    return rf"{opening}\s*(?:(?>{item})\s*(?:,\s*|(?={closing})))*+{closing}"
 
 
-def _value_misfits(value: str, data_type: DataType, path: str, pattern: str, depth: int) -> str:
-    """SQL for the misfits in the variant ``value``. ``path`` is SQL too, ``pattern`` plain text."""
-    if isinstance(data_type, StringType):
-        return _NO_MISFITS
+def _faults(value: str, data_type: DataType, path: str, pattern: str) -> str:
+    """SQL for the faults in the variant ``value``. ``path`` is SQL too, ``pattern`` plain text."""
     if isinstance(data_type, StructType):
-        inside = _member_misfits(value, data_type, path, pattern, depth)
+        inside = _member_faults(value, data_type, path, pattern)
     elif isinstance(data_type, ArrayType):
-        inside = _element_misfits(value, data_type, path, pattern, depth)
+        inside = _element_faults(value, data_type, path, pattern)
     else:
-        fits = f"schema_of_variant({value}) RLIKE '^({_VARIANT_TYPES[type(data_type)]})'"
-        inside = f"CASE WHEN {fits} THEN {_NO_MISFITS} END"
-    wrong_kind = _value_entry(path, _literal(pattern), "wrong_kind", value)
-    return f"IF({value} IS NULL OR is_variant_null({value}), {_NO_MISFITS}, coalesce({inside}, {wrong_kind}))"
-
-
-def _member_misfits(value: str, schema: StructType, path: str, pattern: str, depth: int) -> str:
-    """SQL for the misfits among an object's members; null if ``value`` is no object."""
-    member = f"member{depth}"
-    step = _key_step_sql(f"{member}.key")
-    member_path = f"concat({path}, {step})"
-    known = " ".join(
-        f"WHEN {_literal(field.name)} THEN "
-        + _value_misfits(
-            f"{member}.value",
-            field.dataType,
-            f"concat({path}, {_literal(key_step(field.name))})",
-            pattern + key_step(field.name),
-            depth + 1,
-        )
-        for field in schema
-    )
-    unknown = _value_entry(member_path, f"concat({_literal(pattern)}, {step})", "unknown_key", f"{member}.value")
+        inside = f"IF({_scalar_fits(value, data_type)}, {_NO_FAULTS}, NULL)"
+    wrong_kind = _fault(path, _literal(pattern), "'wrong_kind'", value)
+    return f"IF(is_variant_null({value}), {_NO_FAULTS}, coalesce({inside}, {wrong_kind}))"
+
+
+def _member_faults(value: str, schema: StructType, path: str, pattern: str) -> str:
+    """SQL for the faults among an object's members; null if ``value`` is no object."""
+    member = f"member{len(pattern)}"
+    key, child = f"{member}.key", f"{member}.value"
+    cases, scalar_keys = [], {}
+    for field in schema:
+        if field.dataType in _PLAIN_VALUES:
+            scalar_keys.setdefault(field.dataType, []).append(field.name)
+        else:
+            step = key_step(field.name)
+            inside = _faults(child, field.dataType, f"{path} || {_literal(step)}", pattern + step)
+            cases.append(f"WHEN {key} = {_literal(field.name)} THEN {inside}")
+    for data_type, names in scalar_keys.items():
+        cases.append(f"WHEN {_is_among(key, names)} AND {_scalar_fits(child, data_type)} THEN {_NO_FAULTS}")
+
+    step = _key_step_sql(key)
+    reason = f"IF({_is_among(key, schema.names)}, 'wrong_kind', 'unknown_key')"
+    fault = _fault(f"{path} || {step}", f"{_literal(pattern)} || {step}", reason, child)
     members = f"map_entries(try_cast({value} AS map<string, variant>))"
-    return f"flatten(transform({members}, {member} -> CASE {member}.key {known} ELSE {unknown} END))"
+    return f"flatten(transform({members}, {member} -> CASE {' '.join(cases)} ELSE {fault} END))"
 
 
-def _element_misfits(value: str, array: ArrayType, path: str, pattern: str, depth: int) -> str:
-    """SQL for the misfits among an array's elements; null if ``value`` is no array."""
-    element, index = f"element{depth}", f"index{depth}"
-    element_path = f"concat({path}, '[', {index}, ']')"
-    misfits = _value_misfits(element, array.elementType, element_path, pattern + "[*]", depth + 1)
-    return f"flatten(transform(try_cast({value} AS array<variant>), ({element}, {index}) -> {misfits}))"
+def _element_faults(value: str, array: ArrayType, path: str, pattern: str) -> str:
+    """SQL for the faults among an array's elements; null if ``value`` is no array."""
+    element, index = f"element{len(pattern)}", f"index{len(pattern)}"
+    inside = _faults(element, array.elementType, f"concat({path}, '[', {index}, ']')", pattern + "[*]")
+    return f"flatten(transform(try_cast({value} AS array<variant>), ({element}, {index}) -> {inside}))"
 
 
-def _value_entry(path: str, pattern: str, reason: str, value: str) -> str:
-    kind = f"""CASE left(to_json({value}), 1) WHEN '{{' THEN 'object' WHEN '[' THEN 'array'
-               ELSE CASE coalesce(schema_of_variant({value}), 'VOID') WHEN 'VOID' THEN 'null'
-                    WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' ELSE 'number' END END"""
-    # A variant prints 25.0 as 25, which would hide why the value did not fit.
-    lost_point = rf"IF(schema_of_variant({value}) RLIKE r'^DECIMAL\((\d|1[0-8]),0\)', '.0', '')"
-    return _entry(path, pattern, reason, kind, f"coalesce(concat(to_json({value}), {lost_point}), 'null')")
+def _scalar_fits(value: str, data_type: DataType) -> str:
+    if data_type == StringType():
+        return "true"
+    return f"schema_of_variant({value}) RLIKE '^(VOID|{_VARIANT_TYPES[data_type]})'"
 
 
-def _entry(path: str, pattern: str, reason: str, kind: str, value: str) -> str:
-    fields = zip(_MISFIT_FIELDS, (path, pattern, _literal(reason), kind, value))
-    return f"array(struct({', '.join(f'{sql} AS {name}' for name, sql in fields)}))"
+def _fault(path: str, pattern: str, reason: str, value: str) -> str:
+    return f"array(struct({path} AS path, {pattern} AS pattern, {reason} AS reason, {value} AS value))"
 
 
-def key_step(key: str) -> str:
-    """How a key extends a JSON path: ``.key``, or ``["key"]`` if it has other than word characters."""
-    if re.fullmatch(_PLAIN_KEY, key):
-        return f".{key}"
-    return '["' + re.sub(r'["\\]', r"\\\g<0>", key) + '"]'
-
-
-def _key_step_sql(key: str) -> str:
-    quoted = rf"""concat('["', regexp_replace({key}, r'["\\]', r'\\$0'), '"]')"""
-    return rf"IF({key} RLIKE r'\A{_PLAIN_KEY}\z', concat('.', {key}), {quoted})"
+def _is_among(key: str, names: list[str]) -> str:
+    return f"{key} IN ({', '.join(map(_literal, names))})"
 
 
 def _literal(text: str) -> str:

@@ -24,7 +24,8 @@ def cluster_circuits(facts: DataFrame, circuits: DataFrame, kinds: int = 4, star
         "circuit_id", "finish_count / start_count AS finish_rate", "avg_places_moved"
     )
     described = materialize(layouts.join(racing, "circuit_id").dropna())
-    if described.isEmpty():
+    kinds = min(kinds, described.select(FEATURES).distinct().count())
+    if kinds < 2:
         return described.withColumn("cluster_id", F.lit(0))
 
     vectors = VectorAssembler(inputCols=FEATURES, outputCol="raw").transform(described)

@@ -4,10 +4,9 @@ Unlike one document per file, JSON Lines files are cheap to list and can be spli
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitlake.functions.json_fit import fits_schema
+from pitlake.functions.json_fit import fitting_document
 from pitlake.plans.schemas import document_schema
 from pitlake.sources.locations import Location
 
@@ -19,9 +18,7 @@ def compact_landing(files: DataFrame, archive: str | Location) -> None:
     spark = files.sparkSession
     Location(spark, archive).make_folder()
     new = files.join(read_archive(spark, archive), "file_path", "left_anti")
-    lines = new.where(fits_schema("content", document_schema())).select(
-        "file_path", "modified_at", F.from_json("content", document_schema()).alias("document")
-    )
+    lines = new.select("file_path", "modified_at", fitting_document("content", document_schema()).alias("document"))
     # Rebalancing merges small seasons and splits a large one into files of the advisory size.
     by_season = lines.select("*", "document.season").hint("rebalance", "season")
     by_season.write.options(**_JSON_OPTIONS).partitionBy("season").json(str(archive), mode="append")

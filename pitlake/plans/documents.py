@@ -40,7 +40,7 @@ def raw_documents(files: DataFrame, clock: Column | None = None, schema: StructT
         "document.season",
         "document.total",
         "document.url",
-        rescued_data(F.col("misfits")).alias("rescued_data"),
+        rescued_data("misfits").alias("rescued_data"),
         F.when(F.size("misfits") > 0, F.col("content")).alias("rescued_text"),
         F.col("modified_at").alias("source_file_load_date"),
         "load_date_time",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions.json_fit import fits_schema, schema_misfits
+from pitlake.functions.json_fit import fitting_document, schema_misfits
 from pitlake.operators.running import ordered_groups, previous
 from pitlake.plans.schemas import document_schema
 from pitlake.sources.scratch import materialize
@@ -51,11 +51,9 @@ def redeliveries(files: DataFrame) -> DataFrame:
     Only a digest of the text and the classification are shuffled. Each result is kept as one string,
     for which Spark's set operations hash instead of comparing all pairs.
     """
-    parsed = files.where(fits_schema("content", document_schema())).select(
-        "file_path",
-        "modified_at",
-        F.sha2("content", 256).alias("digest"),
-        F.inline(F.array(F.from_json("content", _CLASSIFICATION)["races"])),
+    document = fitting_document("content", document_schema(), _CLASSIFICATION)
+    parsed = files.withColumn("document", document).selectExpr(
+        "file_path", "modified_at", "sha2(content, 256) AS digest", "document.races.*"
     )
     deliveries = parsed.where("raceId IS NOT NULL").selectExpr(
         "file_path",

@@ -5,10 +5,11 @@ each input row takes effect exactly once.
 """
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,8 +19,6 @@ from pitlake.operators.joins import null_safe_lookup
 from pitlake.session import session_settings
 from pitlake.sources.tables import Table
 
-_STREAM_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
 
 @dataclass(frozen=True)
 class Flow:
@@ -46,24 +45,22 @@ class Flow:
             .trigger(availableNow=True)
         )
         # A query copies the session's settings when it starts.
-        with session_settings(self.source.sparkSession, {**_STREAM_SETTINGS, **self.settings}):
+        with session_settings(self.source.sparkSession, self.settings):
             return writer.start()
 
 
 def catch_up(*flows: Flow) -> None:
     """Run flows side by side until each has caught up. One that fails does not hold back the others."""
-    queries, failures = [], []
-    try:
+    spark, queries, failures = flows[0].source.sparkSession, [], []
+    with session_settings(spark, _file_stream_settings(spark)), ExitStack() as cleanup:
         for flow in flows:
             queries.append(flow.start())
+            cleanup.callback(queries[-1].stop)
         for query in queries:
             try:
                 query.awaitTermination()
             except StreamingQueryException as failure:
                 failures.append(failure)
-    finally:
-        for query in queries:
-            query.stop()
     if failures:
         raise failures[0]
 
@@ -114,3 +111,16 @@ def merge_latest(target: Table, changes: DataFrame, order: ChangeOrder) -> None:
 def merge_history(target: Table, changes: DataFrame, order: ChangeOrder) -> None:
     """Merge ``changes`` into a full history, where a late one takes its place by sequence."""
     target.merge(changes, lambda stored: full_history(changes.union(stored.select(changes.columns)), order))
+
+
+def _file_stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for streams of many small files, for whatever the session leaves unset."""
+    defaults = {
+        # Spark would look up each file of a batch in a task of its own, up to 10,000 tasks.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        # It would also count every file as 4 MB, and give a task only 32 small documents.
+        "spark.sql.files.openCostInBytes": "65536",
+        # Parquet keeps no min/max statistics for the default INT96 timestamps.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    }
+    return {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}

@@ -25,11 +25,11 @@ LOADS = [
 FILE_TIMES = [datetime(2001, 1, 1, tzinfo=UTC), *[datetime(2025, 4, day, 23, tzinfo=UTC) for day in (1, 5, 6)]]
 DATES = [None, date(2019, 12, 31), *[date(year, month, 1) for year in (2022, 2023, 2024) for month in (1, 5, 9)]]
 RACES = [None, "", *[f"r{number}" for number in range(40)], "R1", "r1 "]
-DRIVERS = [None, "", "ann", "Ann", " ann", "bo", "cy", "dé", "\U0001f3ce", "～", *[f"d{n}" for n in range(14)]]
+DRIVERS = [None, "", "ann", "Ann", " ann", "bo", "cy", "dé", "\U0001f3ce", "\uff5e", *[f"d{n}" for n in range(14)]]
 TEAMS = [None, "", "red", "red", "red", "Red", "red ", "blue", *[f"t{number}" for number in range(8)]]
 CIRCUITS = [None, "c1", "c1", "C1", "c2", "c3", "c4", "c5"]
 NAMES = [None, "", " ", "Éva", " éVA ", "Eva", "Eva"]
-PLACES = [None, "", "1", "1", "01", " 2", "2\t", "3", "+3", "3=", "3.0", "4", "10", "0", "-1", "NC", "٣", "9" * 11]
+PLACES = [None, "", "1", "1", "01", " 2", "2\t", "3", "+3", "3=", "3.0", "4", "10", "0", "-1", "NC", "\u0663", "9" * 11]
 LAPS = [None, "", "1:25.366", "1:25:366", "1:24.001", "01:99.000", "0:00.000", "1:25.366\n", "100:00.000", "1:2.3"]
 GAPS = [None, "1:07:23.177", "58:02.410", "9.000", "+4.920", "+1:2.123", "+1 lap", "+12 laps", "+1234 laps", " +4.920"]
 DATE_TEXTS = [
@@ -193,7 +193,7 @@ def _document(dice: random.Random) -> dict:
 
     race = {
         "raceId": pick(RACES[:12] + ["r1"] * 6),
-        "raceName": pick([None, 'a "quoted": name\\', "two\nlines   \U0001f3c1"]),
+        "raceName": pick([None, 'a "quoted": name\\', "two\nlines \u2028 \U0001f3c1"]),
         "date": pick(DATE_TEXTS),
         "round": pick(ROUND_TEXTS),
         "time": pick([None, "14:00"]),

@@ -1,19 +1,32 @@
 """Comparing Spark results with plain Python values and with DuckDB SQL."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from pitlake.session import session_settings
+
 
 def rows_of(frame: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples."""
     return Counter(map(tuple, frame.select(*columns or ["*"]).collect()))
 
 
+def final_plan(frame: DataFrame) -> str:
+    """Run a query and describe the plan that adaptive execution settled on."""
+    untruncated = session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"})
+    with untruncated, redirect_stdout(io.StringIO()) as printed:
+        frame.collect()
+        frame.explain()
+    return printed.getvalue().partition("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the exported tables as views."""
     with duckdb.connect() as database:

@@ -26,15 +26,17 @@ def season_rollup(facts: DataFrame) -> DataFrame:
     A cube with two distinct counts would copy every fact twelve times. Instead, the facts are reduced
     to one row per driver and one per race of each team and season, and only those are expanded.
     """
-    cell = ("team_id", "season_year")
-    by_driver = (
+    cell, ids = ("team_id", "season_year"), ("driver_id", "race_id")
+    members = (
         facts.withColumn("place", place())
-        .groupBy(*cell, "driver_id")
+        .groupingSets([(*cell, member) for member in ids], *cell, *ids)
         .agg(F.count("*").alias("result_count"), *tallies())
     )
-    members = by_driver.unionByName(facts.select(*cell, "race_id").distinct(), allowMissingColumns=True)
-    ids = ("driver_id", "race_id")
-    result_count, *others = [F.sum(name).alias(name) for name in by_driver.columns[len(cell) + 1 :]]
+    # Each fact is in one driver row and in one race row, so only the driver rows are added up.
+    result_count, *others = [
+        F.expr(f"sum({name}) FILTER (WHERE driver_id IS NOT NULL) AS {name}")
+        for name in ("result_count", "wins", "podiums", "total_points")
+    ]
     grain = """CASE grouping(team_id) * 2 + grouping(season_year)
                WHEN 0 THEN 'team_season' WHEN 1 THEN 'team' WHEN 2 THEN 'season' ELSE 'total' END AS grain"""
     return (

@@ -30,7 +30,10 @@ def fold_text(text: Column) -> Column:
     return F.lower(F.nullif(F.trim(text), F.lit("")))
 
 
+def utc_date(timestamp: Column) -> Column:
+    """The day of an instant in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY).cast("int"))
+
+
 def utc_year(timestamp: Column) -> Column:
-    """The year of an instant in UTC, whatever the session's time zone."""
-    days = F.floor(F.unix_seconds(timestamp) / _SECONDS_PER_DAY)
-    return F.year(F.date_from_unix_date(days.cast("int")))
+    return F.year(utc_date(timestamp))

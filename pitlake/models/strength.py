@@ -1,6 +1,6 @@
 """Rating drivers across series by whom they beat."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.results import classified, place
@@ -22,9 +22,8 @@ def strength_ratings(facts: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     left out of the passes and restored by scaling to mean 1 at the end.
     """
     results = materialize(facts.select("race_id", "driver_id", classified(place()).alias("place")))
-    finishers = results.where("place IS NOT NULL")
-    from_front = ordered_groups(finishers, ["race_id"], ["place", "driver_id"])
-    from_back = ordered_groups(finishers, ["race_id"], ["place", "driver_id"], descending=True)
+    from_front = ordered_groups(results.where("place IS NOT NULL"), ["race_id"], ["place", "driver_id"])
+    from_back = from_front.reversed()
 
     cars_passed = sum_ahead(F.lit(1), F.col("place"))
     records = (
@@ -41,7 +40,10 @@ def strength_ratings(facts: DataFrame, tolerance: float = 1e-8) -> DataFrame:
         next_value = f"{1 - DAMPING}D + {DAMPING}D * zeroifnull(received) AS next_value"
         return drivers.join(received, "driver_id", "left").selectExpr("*", next_value)
 
+    def largest_change(residual: Column) -> Column:
+        return F.max(F.abs(residual) / (1 + F.abs("value")))
+
     start = materialize(records.withColumn("value", F.lit(1.0)))
-    solved = solve_fixed_point(start, step, lambda residual: F.max(F.abs(residual) / (1 + F.abs("value"))), tolerance)
+    solved = solve_fixed_point(start, step, largest_change, tolerance)
     mean = solved.agg(F.avg("value")).scalar()
     return solved.select("driver_id", "victories", "losses", (F.col("value") / mean).alias("rating"))

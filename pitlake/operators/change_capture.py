@@ -67,7 +67,7 @@ def state_per_sequence(changes: DataFrame, order: ChangeOrder, keep: Sequence[st
 
 def full_history(changes: DataFrame, order: ChangeOrder) -> DataFrame:
     """One version per key and sequence value, valid from ``__start_at`` until just before ``__end_at``."""
-    return _with_validity(state_per_sequence(changes, order), order)
+    return _newest_first(changes, order).scan(**{END_AT: previous(F.col(START_AT))})
 
 
 def change_history(
@@ -79,17 +79,14 @@ def change_history(
     sequence values that it spans. Give it all changes of a key: a late change can split a version,
     which the collapsed history alone cannot tell.
     """
-    states = state_per_sequence(changes, order)
-    values = F.struct(*order.ranking(changes.columns))
-    runs = (
-        _in_sequence(states, order)
-        .scan(_run=run_number(F.struct(*track)))
-        .groupBy(*order.keys, "_run")
-        .agg(F.min_by(values, order.sequence_by).alias("_first"), F.count("*").alias("_count"))
-        .select(*order.keys, "_first.*", "_count")
+    states = _newest_first(changes, order).scan(_run=run_number(F.struct(*track)), _next=previous(F.col(START_AT)))
+    runs = states.groupBy(*order.keys, "_run").agg(
+        F.min_by(F.struct(START_AT, *order.ranking(changes.columns)), START_AT).alias("_first"),
+        F.max_by("_next", START_AT).alias(END_AT),
+        F.count("*").alias("_count"),
     )
     counted = [F.col("_count").alias(count_as)] if count_as else []
-    return _with_validity(runs.select(*changes.columns, *counted), order)
+    return runs.select("*", "_first.*").select(*changes.columns, START_AT, END_AT, *counted)
 
 
 def current_versions(history: DataFrame) -> DataFrame:
@@ -135,14 +132,8 @@ def _greatest_rows(
     return greatest if keep is None else greatest.select(*group, *keep)
 
 
-def _in_sequence(states: DataFrame, order: ChangeOrder, descending: bool = False) -> OrderedGroups:
-    """The calendar bounds the states of a key that is sequenced by date; any other key may be hot."""
-    by_date = isinstance(states.select(order.sequence_by).schema[0].dataType, DateType)
-    grouping = OrderedGroups if by_date else ordered_groups
-    return grouping(states, order.keys, [order.sequence_by], descending)
-
-
-def _with_validity(versions: DataFrame, order: ChangeOrder) -> DataFrame:
-    start = F.col(order.sequence_by)
-    newest_first = _in_sequence(versions.withColumn(START_AT, start), order, descending=True)
-    return newest_first.scan(**{END_AT: previous(start)})
+def _newest_first(changes: DataFrame, order: ChangeOrder) -> OrderedGroups:
+    """The states of each key. The calendar bounds them if the sequence is a date; else a key may be hot."""
+    states = state_per_sequence(changes, order).withColumn(START_AT, F.col(order.sequence_by))
+    grouping = OrderedGroups if states.schema[START_AT].dataType == DateType() else ordered_groups
+    return grouping(states, order.keys, [START_AT], descending=True)

@@ -35,34 +35,35 @@ def solve_fixed_point(
     about a third of the passes of plain repetition. The vectors stay in a stored table; only their
     inner products are fetched.
     """
-    state, products = start, np.zeros((0, 0))
-    for number in range(max_steps):
-        remembered = range(max(0, number + 1 - _MEMORY), number + 1)
-        stored = materialize(
-            step(state).selectExpr(
-                *start.columns,
-                *[f"{kind}_{earlier}" for earlier in remembered[:-1] for kind in ("_next", "_residual")],
-                f"next_value AS _next_{number}",
-                f"next_value - value AS _residual_{number}",
-            )
-        )
-        inner = ", ".join(f"sum(_residual_{earlier} * _residual_{number})" for earlier in remembered)
-        size, newest = stored.agg(error(F.col(f"_residual_{number}")), F.expr(f"array({inner})")).first()
-        _log.info("step %d has error %s", number + 1, size)
+    columns, products = start.columns, np.zeros((0, 0))
+    # The latest steps are kept newest first in arrays, so every pass runs the same generated code.
+    remember = [
+        f"slice(array_prepend(_steps, next_value), 1, {_MEMORY}) AS _steps",
+        f"slice(array_prepend(_residuals, next_value - value), 1, {_MEMORY}) AS _residuals",
+    ]
+    inner = ", ".join(f"sum(_residuals[0] * get(_residuals, {age}))" for age in range(_MEMORY))
+    measures = [error(F.col("_residuals")[0]), F.expr(f"array_compact(array({inner}))")]
+
+    state = start.withColumns(dict.fromkeys(["_steps", "_residuals"], F.array().cast("array<double>")))
+    for number in range(1, max_steps + 1):
+        stored = materialize(step(state).selectExpr(*columns, *remember))
+        size, newest = stored.agg(*measures).first()
+        _log.info("step %d has error %s", number, size)
         if size is None or size <= tolerance:
-            return stored.select(start.columns)
+            return stored.select(columns)
         products = _extended(products, newest)
-        blend = " + ".join(f"{weight}D * _next_{n}" for n, weight in zip(remembered, _blend_weights(products)))
-        state = stored.withColumn("value", F.expr(blend))
+        weights = ", ".join(f"{weight}D" for weight in _blend_weights(products))
+        terms = f"zip_with(_steps, array({weights}), (step, weight) -> step * weight)"
+        state = stored.withColumn("value", F.expr(f"reduce({terms}, 0D, (total, term) -> total + term)"))
     raise DidNotConverge(f"the error is still {size} after {max_steps} steps")
 
 
 def _extended(products: np.ndarray, newest: list[float]) -> np.ndarray:
     """The inner products of the remembered residuals, with the oldest dropped if memory is full."""
-    dropped = len(products) + 1 - len(newest)
-    extended = np.empty((len(newest), len(newest)))
-    extended[:-1, :-1] = products[dropped:, dropped:]
-    extended[-1, :] = extended[:, -1] = newest
+    kept = len(newest) - 1
+    extended = np.empty((kept + 1, kept + 1))
+    extended[1:, 1:] = products[:kept, :kept]
+    extended[0, :] = extended[:, 0] = newest
     return extended
 
 

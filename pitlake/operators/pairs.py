@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.joins import lookup
+from pitlake.sources.scratch import materialize
 
 
 def pairs_within(rows: DataFrame, keys: Sequence[str], member: str, tile_rows: int = 500) -> DataFrame:
@@ -14,12 +15,9 @@ def pairs_within(rows: DataFrame, keys: Sequence[str], member: str, tile_rows: i
     A group of more than ``tile_rows`` rows is hashed into tiles, and each pair of tiles is a join key of
     its own. So no task has to hold a large group or produce all its pairs.
     """
+    rows = materialize(rows)
     others = [name for name in rows.columns if name not in keys]
-    large = (
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-        .where("_tiles > 1")
-    )
+    large = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where("_tiles > 1")
     tiles = F.coalesce("_tiles", F.lit(1))
     tiled = lookup(rows, large, keys, "left").select(
         *keys,

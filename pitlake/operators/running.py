@@ -129,6 +129,11 @@ class OrderedGroups:
         """Add columns to the rows or drop some rows, keeping the slices."""
         return replace(self, rows=function(self.rows))
 
+    def reversed(self) -> OrderedGroups:
+        """The same groups and slices in the opposite order."""
+        rows = self.rows.withColumn(_SLICE, -F.col(_SLICE)) if _SLICE in self.rows.columns else self.rows
+        return replace(self, rows=rows, descending=not self.descending)
+
     def scan(self, **aggregates: Running) -> DataFrame:
         """Add one column for each running aggregate."""
         if _SLICE not in self.rows.columns:
@@ -182,27 +187,25 @@ def ordered_groups(
     """
     spark = rows.sparkSession
     groups = OrderedGroups(materialize(rows), keys, order, descending)
-    total = groups.rows.count()
+    keyed = groups.rows.withColumn(_GROUP, F.struct(*keys))
+    sizes = groups.rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    total, largest = sizes.selectExpr("zeroifnull(sum(_rows))", "zeroifnull(max(_rows))").first()
     least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
     limit = max(least, total / (2 * shuffle_partitions(spark)))
 
     def sliced(hot: DataFrame, count: int) -> DataFrame:
-        ranged = hot.repartitionByRange(max(1, math.ceil(2 * count / limit)), *keys, *groups._ordering())
+        ranged = hot.repartitionByRange(math.ceil(2 * count / limit), *keys, *groups._ordering())
         return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
-    if total <= limit:
+    if largest <= limit:
         return groups
-    if not keys:
+    if largest == total:
         return replace(groups, rows=sliced(groups.rows, total))
-    keyed = groups.rows.withColumn(_GROUP, F.struct(*keys))
-    hot_groups = keyed.groupBy(_GROUP).count().where(F.col("count") > limit)
-    hot_count = hot_groups.agg(F.sum("count")).first()[0]
-    if not hot_count:
-        return groups
-    hot_keys = F.broadcast(materialize(hot_groups.select(_GROUP)))
-    hot = keyed.join(hot_keys, _GROUP, "left_semi").drop(_GROUP)
-    ordinary = keyed.join(hot_keys, _GROUP, "left_anti").drop(_GROUP)
-    return replace(groups, rows=ordinary.unionByName(sliced(hot, hot_count), allowMissingColumns=True))
+    hot_groups = materialize(sizes.where(F.col("_rows") > limit))
+    hot_keys = F.broadcast(hot_groups.select(F.struct(*keys).alias(_GROUP)))
+    hot, ordinary = (keyed.join(hot_keys, _GROUP, how).drop(_GROUP) for how in ("left_semi", "left_anti"))
+    hot = sliced(hot, hot_groups.agg(F.sum("_rows")).first()[0])
+    return replace(groups, rows=ordinary.unionByName(hot, allowMissingColumns=True))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

@@ -74,5 +74,25 @@ def missing_rounds(raw: DataFrame) -> DataFrame:
     )
 
 
+def count_mismatches(raw: DataFrame) -> DataFrame:
+    """The valid documents that hold another number of results than their own ``total`` states.
+
+    The service answers in pages and a fetch takes the first, so a large field can load cut short without
+    any error. ``finding`` is ``page_cut`` for a full page with more to come, else ``fewer`` or ``more``.
+    """
+    documents = raw.where("rescued_data IS NULL").selectExpr(
+        "source_file_name",
+        "load_date_time",
+        "url",
+        "races.raceId AS race_id",
+        "page_limit",
+        "total AS stated_total",
+        "zeroifnull(array_size(races.results.points)) AS result_count",
+    )
+    finding = """CASE WHEN result_count > stated_total THEN 'more'
+                      WHEN result_count = page_limit THEN 'page_cut' ELSE 'fewer' END AS finding"""
+    return documents.where("result_count != stated_total").selectExpr("*", finding)
+
+
 def _lost_in(values: str, convert: Callable[[Column], Column]) -> Column:
     return F.filter(values, lambda value: convert(value).isNull()).cast("array<string>")

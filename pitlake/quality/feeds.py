@@ -1,11 +1,12 @@
 """Checks on the change feeds: what each load did to the star schema, which the schema itself forgets.
 
-Windows here run over one row per key and load, so the number of loads bounds them however hot a key is.
+Windows here run over one row per key and load or day, which bounds them however hot a key is.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlake.functions.conversions import fold_text, utc_date
 from pitlake.functions.results import POINTS, POSITION
 from pitlake.operators.change_capture import accepted_changes, reject_reason, state_per_sequence
 from pitlake.operators.running import ordered_groups, running_sum
@@ -69,6 +70,63 @@ def late_arrivals(feed: DataFrame, dimension: StarTable) -> DataFrame:
     )
 
 
+def flickers(feed: DataFrame, dimension: StarTable) -> DataFrame:
+    """Attribute values that differ on one race date and are back on the next: glitches, not changes.
+
+    Each opens two false versions in a change-only history. ``kind`` is ``missing``, ``case_or_padding``
+    or ``other_value``. The window sees one row per id and calendar day.
+    """
+    (key,) = dimension.order.keys
+    attributes = [name for name in feed.columns if name not in (key, "race_date", *_LINEAGE)]
+    by_date, state = Window.partitionBy(key).orderBy("race_date"), F.struct(*attributes)
+    neighbours = state_per_sequence(feed, dimension.order).select(
+        F.col(key).alias("entity_id"),
+        "race_date",
+        state.alias("own"),
+        F.lag(state).over(by_date).alias("before"),
+        F.lead(state).over(by_date).alias("after"),
+    )
+    compared = ", ".join(
+        f"""struct('{name}' AS attribute, string(own.{name}) AS value, string(before.{name}) AS usual_value,
+                   before.{name} = after.{name} AS is_back)"""
+        for name in attributes
+    )
+    kind = (
+        F.when(F.isnull("value"), "missing")
+        .when(fold_text(F.col("value")) == fold_text(F.col("usual_value")), "case_or_padding")
+        .otherwise("other_value")
+    )
+    return (
+        neighbours.where("own != before AND own != after")
+        .selectExpr("entity_id", "race_date", f"inline(array({compared}))")
+        .where("is_back AND NOT value <=> usual_value")
+        .withColumn("kind", kind)
+        .drop("is_back")
+    )
+
+
+def load_latency(result_feed: DataFrame, target_days: int = 7) -> DataFrame:
+    """Per calendar year, how many days races took to be loaded first, and how many were loaded again."""
+    races = (
+        result_feed.where("race_id IS NOT NULL")
+        .groupBy("race_id")
+        .agg(
+            F.min("race_date").alias("race_date"),
+            F.min("load_date_time").alias("first_load"),
+            F.max("load_date_time").alias("last_load"),
+        )
+        .where("race_date IS NOT NULL")
+    )
+    days = F.datediff(utc_date(F.col("first_load")), "race_date")
+    return races.groupBy(F.year("race_date").alias("race_year")).agg(
+        F.count("*").alias("races"),
+        F.count_if(days <= target_days).alias("races_on_time"),
+        F.avg(days).alias("avg_days_to_load"),
+        F.max(days).alias("max_days_to_load"),
+        F.expr("count_if(last_load > first_load) AS races_loaded_again"),
+    )
+
+
 def corrections(result_feed: DataFrame) -> DataFrame:
     """The before and after of every result whose position, points, team or date a later load changed."""
     changed = _states_by_load(result_feed, list(_CORRECTABLE.values())).where("old != new")

@@ -14,22 +14,19 @@ from pitlake.plans.curated_zone import set_aside_rejects
 from pitlake.plans.exports import EXPORT_NAMES, Exports
 from pitlake.plans.schemas import CIRCUIT_FEED, DRIVER_FEED, RAW_RACE, RESULT_FEED, TEAM_FEED
 from pitlake.plans.star import DIMENSIONS, DRIVERS, STAR, StarTable
-from pitlake.quality.documents import cast_losses, missing_rounds
-from pitlake.quality.feeds import conflicts, corrections, late_arrivals, load_metrics, rejects_per_load
-from pitlake.quality.files import redeliveries, rescued_values, schema_drift
-from pitlake.quality.star import RACE_HEADER, broken_races, duplicate_drivers, orphans
+from pitlake.quality import documents, feeds, files, star
 from pitlake.session import map_concurrently
 from pitlake.sources.zones import Lakehouse
 
 
 def rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a landed document departs from the schema."""
-    return rescued_values(Exports(spark, data_dir).documents_as_landed())
+    return files.rescued_values(Exports(spark, data_dir).documents_as_landed())
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which schema departures fill the quarantine, how often and since when."""
-    return schema_drift(Exports(spark, data_dir).documents_as_landed())
+    return files.schema_drift(Exports(spark, data_dir).documents_as_landed())
 
 
 def document_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,31 +36,36 @@ def document_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell identical re-fetches of a race from real corrections."""
-    return redeliveries(Exports(spark, data_dir).documents_as_landed())
+    return files.redeliveries(Exports(spark, data_dir).documents_as_landed())
 
 
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that pass the quarantine but become null when they are typed."""
-    return cast_losses(Exports(spark, data_dir).read(RAW_RACE))
+    return documents.cast_losses(Exports(spark, data_dir).read(RAW_RACE))
 
 
 def missing_rounds_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races of each series and season that should be fetched again."""
-    return missing_rounds(Exports(spark, data_dir).read(RAW_RACE))
+    return documents.missing_rounds(Exports(spark, data_dir).read(RAW_RACE))
+
+
+def result_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accepted documents whose number of results contradicts their own total."""
+    return documents.count_mismatches(Exports(spark, data_dir).read(RAW_RACE))
 
 
 def change_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the feed rows that cannot be merged, and count them per load and reason."""
     exports, curated = Exports(spark, data_dir), Lakehouse.temporary(spark).curated
     map_concurrently(spark, lambda target: set_aside_rejects(exports.read(target.feed), curated, target), STAR)
-    return _per_feed(exports, STAR, rejects_per_load)
+    return _per_feed(exports, STAR, feeds.rejects_per_load)
 
 
 def sequence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys of all four feeds for which only a tie-break decides the merge."""
 
     def by_entity(feed: DataFrame, target: StarTable) -> DataFrame:
-        return conflicts(feed, target).withColumnRenamed(target.order.keys[-1], "entity_id")
+        return feeds.conflicts(feed, target).withColumnRenamed(target.order.keys[-1], "entity_id")
 
     return _per_feed(Exports(spark, data_dir), STAR, by_entity).select(
         "feed_name", "entity_id", "race_id", "race_date", "load_date_time", "row_count", "variant_count"
@@ -72,17 +74,27 @@ def sequence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many dimension versions of each load arrive out of order."""
-    return _per_feed(Exports(spark, data_dir), DIMENSIONS, late_arrivals)
+    return _per_feed(Exports(spark, data_dir), DIMENSIONS, feeds.late_arrivals)
+
+
+def dimension_flickers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The driver, team and circuit attributes that were different for one race date only."""
+    return _per_feed(Exports(spark, data_dir), DIMENSIONS, feeds.flickers)
+
+
+def race_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly each year's races reached the result feed."""
+    return feeds.load_latency(Exports(spark, data_dir).read(RESULT_FEED))
 
 
 def fact_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The before and after of every result that a later load changed."""
-    return corrections(Exports(spark, data_dir).read(RESULT_FEED))
+    return feeds.corrections(Exports(spark, data_dir).read(RESULT_FEED))
 
 
 def merge_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each load of the fact with its source rows."""
-    return load_metrics(Exports(spark, data_dir).read(RESULT_FEED))
+    return feeds.load_metrics(Exports(spark, data_dir).read(RESULT_FEED))
 
 
 def result_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,19 +111,19 @@ def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) ->
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the summaries silently drop, with the id that is to blame."""
     exports = Exports(spark, data_dir)
-    feeds = {"driver": DRIVER_FEED, "team": TEAM_FEED, "circuit": CIRCUIT_FEED}
+    specs = {"driver": DRIVER_FEED, "team": TEAM_FEED, "circuit": CIRCUIT_FEED}
     facts = exports.facts("team_id", "circuit_id", POINTS)
-    return orphans(facts, {name: exports.read(spec) for name, spec in feeds.items()})
+    return star.orphans(facts, {name: exports.read(spec) for name, spec in specs.items()})
 
 
 def race_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races whose merged results are no longer one consistent classification."""
-    return broken_races(Exports(spark, data_dir).facts(*RACE_HEADER, POSITION, POINTS))
+    return star.broken_races(Exports(spark, data_dir).facts(*star.RACE_HEADER, POSITION, POINTS))
 
 
 def driver_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons who appear under several driver ids, with one id chosen for each."""
-    return duplicate_drivers(current_with_extent(Exports(spark, data_dir).read(DRIVER_FEED), DRIVERS))
+    return star.duplicate_drivers(current_with_extent(Exports(spark, data_dir).read(DRIVER_FEED), DRIVERS))
 
 
 def _per_feed(

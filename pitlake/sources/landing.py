@@ -21,6 +21,9 @@ from pitlake.sources.locations import ANY_FILE_AGE, Location
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
+# A backlog is taken in several batches, so that a failure loses only one of them.
+_STREAM_OPTIONS = {"maxFileAge": ANY_FILE_AGE, "maxFilesPerTrigger": 1_000_000}
+_FILES_PER_ARROW_BATCH = 256
 
 
 def is_document_path(file_path: Column) -> Column:
@@ -38,18 +41,33 @@ def read_landing(spark: SparkSession, root: str | Location, streaming: bool = Fa
     Files are opened only if ``content`` is selected.
     """
     root = str(Location(spark, root).qualified())
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE) if streaming else spark.read
+    reader = spark.readStream.options(**_STREAM_OPTIONS) if streaming else spark.read
     files = reader.load(
         root, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter="*.json", recursiveFileLookup=True
     )
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length").alias("size_bytes"),
-        F.col("content").cast("string"),
+    return files.selectExpr(
+        f"substr(path, {len(root) + 2}) AS file_path",
+        "modificationTime AS modified_at",
+        "length AS size_bytes",
+        "string(content) AS content",
     ).where(is_document_path(F.col("file_path")) & (F.col("size_bytes") > 0))
 
 
+def stream_json_lines(spark: SparkSession, root: str | Location) -> DataFrame:
+    """Stream the ``.jsonl`` files under ``root``, compressed or not, as one document per line.
+
+    This is the way in for bulk history, as Spark lists and remembers every file of a stream. A line's
+    ``file_path`` is its file's name under a folder named for a digest of the line.
+    """
+    reader = spark.readStream.options(**_STREAM_OPTIONS)
+    lines = reader.text(str(root), pathGlobFilter="*.{jsonl,jsonl.gz,jsonl.bz2}", recursiveFileLookup=True)
+    return lines.where("value != ''").selectExpr(
+        "concat(md5(_metadata.file_path || value), '/', _metadata.file_name) AS file_path",
+        "_metadata.file_modification_time AS modified_at",
+        "value AS content",
+    )
+
+
 def discover_files(spark: SparkSession, root: str | Location) -> DataFrame:
     """The files under ``root`` that a load would read, with their lineage. None of them is opened."""
     return read_landing(spark, root).select(
@@ -86,7 +104,8 @@ def read_files(paths: DataFrame, root: Location) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, folder = _open_folder(address)
-        for batch in batches:
+        tables = (pa.Table.from_batches([batch]) for batch in batches)
+        for batch in (part for table in tables for part in table.to_batches(_FILES_PER_ARROW_BATCH)):
             contents = []
             for file_path in batch["file_path"].to_pylist():
                 with file_system.open_input_file(_inside(folder, file_path)) as file:

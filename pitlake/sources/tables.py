@@ -80,6 +80,10 @@ class Table:
         """Whether the table has no files. Tells without running a job."""
         return all(entry.name.startswith(("_", ".")) for entry in self._data.children())
 
+    def is_settled(self) -> bool:
+        """False while a merge is overwriting the table, and after one that was stopped doing so."""
+        return not self._unpublished_merges()
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -131,7 +135,7 @@ class Table:
         harmless, and must leave at least one row in every bucket that it is given. Its result is
         staged before anything is overwritten, so an interrupted overwrite can always be finished.
         """
-        self.recover()
+        self._finish_stopped_merges()
         merged = conform(combine(self.read_near(changes)), self.spec.schema)
         if self.is_empty():
             self._publish(merged)
@@ -142,12 +146,6 @@ class Table:
         self._publish(self._read_folders([staged]))
         staged.remove(first=_COMPLETE)
 
-    def recover(self) -> None:
-        """Finish a merge that was stopped while it was overwriting."""
-        for staged in self._unpublished_merges():
-            self._publish(self._read_folders([staged]))
-            (staged / _PUBLISHED).touch()
-
     def reset(self) -> None:
         """Empty the table and make the streams that feed it start again from the beginning."""
         for staged in self._unpublished_merges():
@@ -162,6 +160,11 @@ class Table:
     def _generation(self) -> int:
         return max((int(folder.name) for folder in self._progress.children()), default=0)
 
+    def _finish_stopped_merges(self) -> None:
+        for staged in self._unpublished_merges():
+            self._publish(self._read_folders([staged]))
+            (staged / _PUBLISHED).touch()
+
     def _unpublished_merges(self) -> list[Location]:
         merges = (folder for folder in self._staging.children() if folder.name.startswith("merge-"))
         return [each for each in merges if (each / _COMPLETE).exists() and not (each / _PUBLISHED).exists()]

@@ -13,6 +13,7 @@ from pitlake.sources.scratch import scratch_folder
 from pitlake.sources.tables import Table, TableSpec
 
 _MIN_BUCKETS = 4
+_CREATE_SCHEMA = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder"
 
 
 class StreamSource(Protocol):
@@ -24,23 +25,29 @@ class StreamSource(Protocol):
 class Zone:
     """A schema, named ``schema`` or ``catalog.schema``, and the folder that holds its tables.
 
-    The files are the truth: a session with an empty catalog registers them again on first use.
-    ``buckets`` applies to keyed tables that are still empty, and defaults to the cluster's cores.
+    Without ``folder``, the schema must be in the catalog already. With it, the files are the truth: a
+    session with an empty catalog registers them again on first use. ``buckets`` applies to keyed tables
+    that are still empty, and defaults to the number of the cluster's cores.
     """
 
     def __init__(
-        self, spark: SparkSession, name: str, folder: str | os.PathLike | Location, buckets: int | None = None
+        self,
+        spark: SparkSession,
+        name: str,
+        folder: str | os.PathLike | Location | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.name = name
-        self.folder = Location(spark, folder).qualified()
+        self.folder = Location(spark, folder or spark.catalog.getDatabase(name).locationUri).qualified()
         self.buckets = buckets or max(_MIN_BUCKETS, spark.sparkContext.defaultParallelism)
         self._tables: dict[TableSpec, Table] = {}
 
     def table(self, spec: TableSpec) -> Table:
         """The zone's table of that declaration, created with its comment if it is missing."""
         if spec not in self._tables:
-            self.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", {"name": self.name})
+            if not self._tables:
+                self.spark.sql(_CREATE_SCHEMA, {"name": self.name, "folder": str(self.folder)})
             table = Table(self.spark, spec, f"{self.name}.{spec.name}", self.folder / spec.name, self.buckets)
             table.create_if_missing()
             self._tables[spec] = table
@@ -55,10 +62,11 @@ class Zone:
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """The landing folder and the three zones that the workflow fills."""
+    """The folders where documents arrive, one per file or in bulk as JSON Lines, and the three zones."""
 
     root: Location
     landing: Location
+    bulk_landing: Location
     raw: Zone
     curated: Zone
     analytics: Zone
@@ -74,7 +82,7 @@ class Lakehouse:
         """The usual layout under one folder. ``prefix``, such as ``dev_``, goes before the schema names."""
         root = Location(spark, root).qualified()
         zones = [Zone(spark, prefix + name, root / name, buckets) for name in ("raw", "curated", "analytics")]
-        return cls(root, root / "landing", *zones)
+        return cls(root, root / "landing", root / "bulk_landing", *zones)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:

@@ -67,7 +67,7 @@ def test_sliced_scan_equals_one_window(spark, skewed, keys, rows, partitions, de
 def test_rank_is_right_when_one_tie_spans_many_slices(spark, skewed, descending):
     window = Window.partitionBy("key").orderBy(F.desc("value") if descending else "value")
     with session_settings(spark, {MIN_HOT_ROWS_SETTING: "1"}):
-        groups = ordered_groups(skewed, ["key"], ["value", "id"], descending)
+        groups = ordered_groups(skewed, ["key"], ["value", "id"], not descending).reversed()
         ranked = groups.scan(ahead=sum_ahead(F.lit(1), F.col("value")))
         assert rows_of(ranked) == rows_of(skewed.select("*", F.rank().over(window) - 1))
 

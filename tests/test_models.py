@@ -73,7 +73,8 @@ def test_every_later_fact_gets_a_podium_probability(spark, data_dir):
     scored = queries.podium_probability_model(spark, data_dir)
     expected = f"""SELECT race_id, driver_id, (place BETWEEN 1 AND 3) IS TRUE AS is_podium, true AS podium_probability
                    FROM {FACTS} WHERE race_date >= '2023-01-01'"""
-    assert_matches_sql(scored.withColumn("podium_probability", scored.podium_probability.between(0, 1)), expected, data_dir)
+    in_range = scored.withColumn("podium_probability", scored.podium_probability.between(0, 1))
+    assert_matches_sql(in_range, expected, data_dir)
 
 
 def test_every_later_classified_fact_gets_an_expected_place(spark, data_dir):

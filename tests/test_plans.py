@@ -47,7 +47,11 @@ def test_report_has_no_python_no_product_and_no_single_task(spark, sample_dir, q
 def test_summaries_join_only_what_they_have_aggregated(spark, sample_dir):
     exports = Exports(spark, sample_dir)
     facts, (drivers, teams, circuits) = exports.facts(), map(exports.current, (DRIVERS, TEAMS, CIRCUITS))
-    summaries = summarize_drivers(facts, drivers, teams), summarize_teams(facts, teams), summarize_circuits(facts, circuits)
+    summaries = [
+        summarize_drivers(facts, drivers, teams),
+        summarize_teams(facts, teams),
+        summarize_circuits(facts, circuits),
+    ]
     for plan in map(final_plan, summaries):
         assert_scales(plan)
         assert plan.rindex("Join") < plan.index("Aggregate")

@@ -45,6 +45,12 @@ def test_missing_extra_and_repeated_columns_are_refused(spark, lake, columns):
         lake.raw.table(PLAIN).append(spark.sql(f"SELECT {columns}"))
 
 
+def test_zone_can_be_opened_by_its_name_alone(spark, lake):
+    lake.raw.table(PLAIN).append(readings(spark, 3, 1))
+    reopened = Zone(spark, f"spark_catalog.{lake.raw.name}")
+    assert (str(reopened.folder), reopened.read(PLAIN).count()) == (str(lake.raw.folder), 3)
+
+
 def test_load_is_appended_once_and_a_failed_one_never_shows(spark, lake):
     table = lake.raw.table(PLAIN)
     with pytest.raises(PySparkException):
@@ -92,8 +98,9 @@ def test_merge_that_stopped_with_its_buckets_gone_is_finished_by_the_next(spark,
     merge_latest(table, readings(spark, 200, 1), ORDER)
     with stopping(table, "_publish", instead=lambda *_: table.replace(readings(spark, 0, 0))):
         merge_latest(table, readings(spark, 150, 2), ORDER)
-    assert table.read().isEmpty()
+    assert table.read().isEmpty() and not table.is_settled()
     merge_latest(table, readings(spark, 10, 3), ORDER)
+    assert table.is_settled()
     merge_latest(table, readings(spark, 1, 4), ORDER)
     assert rows_of(table.read(), "version") == {(1,): 50, (2,): 140, (3,): 9, (4,): 1}
 

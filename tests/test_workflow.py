@@ -1,6 +1,8 @@
 """Whole runs over real folders, checked against figures worked out by hand."""
 
+import gzip
 import json
+import os
 from collections import Counter
 from datetime import UTC, date, datetime
 
@@ -29,7 +31,8 @@ from tests.races import FIRST, HALF_POINTS, SECOND, THIRD, instant, land, local_
 def loaded(spark) -> Lakehouse:
     """The three races loaded one by one, the latest first, beside a misfit and an empty document."""
     lake = Lakehouse.temporary(spark)
-    for files in ({"r3.json": THIRD, "half.json": HALF_POINTS}, {"r1.json": FIRST, "empty.json": {}}, {"r2.json": SECOND}):
+    runs = [{"r3.json": THIRD, "half.json": HALF_POINTS}, {"r1.json": FIRST, "empty.json": {}}, {"r2.json": SECOND}]
+    for files in runs:
         for name, document in files.items():
             land(lake, name, document)
         load_new_files(lake)
@@ -169,6 +172,19 @@ def test_release_from_quarantine_happens_once_and_survives_a_rebuild(lake):
     assert rows_of(lake.analytics.read(DRIVER_SUMMARY), "driver_name", "total_points") == {("Dee", 12.5): 1}
 
 
+def test_json_lines_load_like_single_files(lake, loaded):
+    path = local_path(lake.bulk_landing) / "history.jsonl.gz"
+    path.parent.mkdir()
+    lines = "\n\n".join(map(json.dumps, (FIRST, SECOND, HALF_POINTS, {})))
+    path.write_bytes(gzip.compress(lines.encode()))
+    os.utime(path, (instant(1).timestamp(),) * 2)
+    land(lake, "r3.json", THIRD)
+    load_new_files(lake)
+    actual, expected = contents(lake), contents(loaded)
+    assert {name for name in expected if actual[name] != expected[name]} == {RAW_RACE.name, QUARANTINE.name, VALID.name}
+    assert rows_of(lake.raw.read(RAW_RACE), "source_file_name") == {("history.jsonl.gz",): 4, ("r3.json",): 1}
+
+
 def test_feeds_are_imported_once(spark, lake):
     for _ in range(2):
         import_feeds(lake, {RESULT_FEED: results(spark, result("r0", "ann"))}, "history")

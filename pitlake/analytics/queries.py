@@ -7,7 +7,7 @@ from pitlake.functions.results import FAST_LAP, GAP, GRID, POINTS, POSITION
 from pitlake.operators.change_capture import full_history
 from pitlake.plans.exports import Exports
 from pitlake.plans.schemas import DRIVER_FEED, RAW_RACE, RESULT_FEED, TEAM_FEED
-from pitlake.plans.star import CIRCUITS, DIMENSIONS, DRIVERS
+from pitlake.plans.star import CIRCUITS, DRIVERS, TEAMS
 from pitlake.sources.scratch import materialize
 from pitlake.sources.zones import Lakehouse
 
@@ -20,7 +20,8 @@ def current_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
 def results_with_dimensions_as_of_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result with its driver, team and circuit as they were on race day."""
     exports = Exports(spark, data_dir)
-    histories = [full_history(exports.read(dimension.feed), dimension.order) for dimension in DIMENSIONS]
+    wanted = {DRIVERS: ["surname", "number"], TEAMS: ["name"], CIRCUITS: ["name", "lap_record"]}
+    histories = [full_history(exports.read(each.feed), each.order, keep) for each, keep in wanted.items()]
     facts = materialize(exports.facts("race_date", "team_id", "circuit_id"))
     return history.label_as_of_race(facts, *histories)
 

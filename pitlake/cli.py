@@ -56,7 +56,7 @@ def _rebuild(lake: Lakehouse, _: argparse.Namespace) -> None:
 
 def _release(lake: Lakehouse, _: argparse.Namespace) -> None:
     """Release the races that are in quarantine only for fractional points."""
-    release_quarantine(lake, document_schema(points_type="double"))
+    release_quarantine(lake, document_schema(fractional_points=True))
 
 
 def _compact(lake: Lakehouse, _: argparse.Namespace) -> None:

@@ -65,9 +65,9 @@ def state_per_sequence(changes: DataFrame, order: ChangeOrder, keep: Sequence[st
     return _greatest_rows(changes, order, (*order.keys, order.sequence_by), keep)
 
 
-def full_history(changes: DataFrame, order: ChangeOrder) -> DataFrame:
+def full_history(changes: DataFrame, order: ChangeOrder, keep: Sequence[str] | None = None) -> DataFrame:
     """One version per key and sequence value, valid from ``__start_at`` until just before ``__end_at``."""
-    return _newest_first(changes, order).scan(**{END_AT: previous(F.col(START_AT))})
+    return _newest_first(changes, order, keep).scan(**{END_AT: previous(F.col(START_AT))})
 
 
 def change_history(
@@ -132,8 +132,8 @@ def _greatest_rows(
     return greatest if keep is None else greatest.select(*group, *keep)
 
 
-def _newest_first(changes: DataFrame, order: ChangeOrder) -> OrderedGroups:
+def _newest_first(changes: DataFrame, order: ChangeOrder, keep: Sequence[str] | None = None) -> OrderedGroups:
     """The states of each key. The calendar bounds them if the sequence is a date; else a key may be hot."""
-    states = state_per_sequence(changes, order).withColumn(START_AT, F.col(order.sequence_by))
+    states = state_per_sequence(changes, order, keep).withColumn(START_AT, F.col(order.sequence_by))
     grouping = OrderedGroups if states.schema[START_AT].dataType == DateType() else ordered_groups
     return grouping(states, order.keys, [START_AT], descending=True)

@@ -20,6 +20,7 @@ from pitlake.sources.scratch import materialize
 # Session setting: groups of up to this many rows are never cut.
 MIN_HOT_ROWS_SETTING = "spark.pitlake.minHotGroupRows"
 _DEFAULT_MIN_HOT_ROWS = "20000"
+_MAX_HOT_GROUPS = 10_000
 
 _SLICE, _GROUP, _STATE, _EARLIER = "_slice", "_group", "_state", "_earlier"
 
@@ -167,14 +168,17 @@ class OrderedGroups:
     def _states_before(self, slice_ends: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
         """For each slice of a group, the combined state of all its earlier slices."""
         no_state = F.lit(None).cast(slice_ends.schema[_STATE].dataType.simpleString())
-        ends = F.array_sort(
-            F.collect_list(F.struct(_SLICE, _GROUP, _STATE)), lambda left, right: left[_SLICE] - right[_SLICE]
+        ends = F.collect_list(F.struct(_SLICE, _GROUP, _STATE))
+        groups = slice_ends.groupBy(*self.keys).agg(
+            F.array_sort(ends, lambda left, right: left[_SLICE] - right[_SLICE]).alias("ends")
         )
-        groups = slice_ends.groupBy(*self.keys).agg(ends.alias("ends"))
-        earlier_states = F.slice(F.col("ends")[_STATE], 1, F.col("index"))
-        return groups.select("ends", F.posexplode(F.col("ends")[_GROUP]).alias("index", _GROUP)).select(
-            _GROUP, F.aggregate(earlier_states, no_state, combine).alias(_EARLIER)
+        prefixes = F.aggregate(
+            F.col("ends")[_STATE],
+            F.array(no_state),
+            lambda states, end: F.array_append(states, combine(F.element_at(states, -1), end)),
         )
+        folded = groups.select(F.col("ends")[_GROUP].alias(_GROUP), prefixes.alias(_EARLIER))
+        return folded.select(F.inline(F.arrays_zip(_GROUP, _EARLIER)))
 
 
 def ordered_groups(
@@ -182,16 +186,15 @@ def ordered_groups(
 ) -> OrderedGroups:
     """Store ``rows`` and cut into slices every group that would fill over half a shuffle partition.
 
-    With P shuffle partitions there are at most 2P such groups and 4P slices, at any size of input.
+    At any size of input there are at most ``_MAX_HOT_GROUPS`` such groups, and twice as many slices.
     Without ``keys``, all rows form one group.
     """
     spark = rows.sparkSession
     groups = OrderedGroups(materialize(rows), keys, order, descending)
-    keyed = groups.rows.withColumn(_GROUP, F.struct(*keys))
     sizes = groups.rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     total, largest = sizes.selectExpr("zeroifnull(sum(_rows))", "zeroifnull(max(_rows))").first()
     least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
-    limit = max(least, total / (2 * shuffle_partitions(spark)))
+    limit = max(least, total / min(2 * shuffle_partitions(spark), _MAX_HOT_GROUPS))
 
     def sliced(hot: DataFrame, count: int) -> DataFrame:
         ranged = hot.repartitionByRange(math.ceil(2 * count / limit), *keys, *groups._ordering())
@@ -203,6 +206,7 @@ def ordered_groups(
         return replace(groups, rows=sliced(groups.rows, total))
     hot_groups = materialize(sizes.where(F.col("_rows") > limit))
     hot_keys = F.broadcast(hot_groups.select(F.struct(*keys).alias(_GROUP)))
+    keyed = groups.rows.withColumn(_GROUP, F.struct(*keys))
     hot, ordinary = (keyed.join(hot_keys, _GROUP, how).drop(_GROUP) for how in ("left_semi", "left_anti"))
     hot = sliced(hot, hot_groups.agg(F.sum("_rows")).first()[0])
     return replace(groups, rows=ordinary.unionByName(hot, allowMissingColumns=True))

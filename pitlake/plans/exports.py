@@ -25,6 +25,7 @@ _COLUMNS = {
     "fetch_requests": REQUEST_COLUMNS,
     "api_responses": "url string, http_status int, body string",
     "landed_files": "file_path string, modified_at timestamp, run_time timestamp, content string",
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
     **{name: spec.columns for spec, name in EXPORT_NAMES.items()},
 }
 

@@ -103,7 +103,7 @@ def quarantine_replay_half_points(spark: SparkSession, data_dir: str) -> DataFra
     raw = Lakehouse.temporary(spark).raw
     documents = raw_documents(Exports(spark, data_dir).documents_as_landed(), F.col("run_time"))
     raw.table(QUARANTINE).append(quarantined_documents(documents, F.col("load_date_time")))
-    replay_quarantine(raw, document_schema(points_type="double"))
+    replay_quarantine(raw, document_schema(fractional_points=True))
     cars = raw.read(RECOVERED).selectExpr("*", "posexplode(results_nested) AS (result_index, car)")
     return cars.selectExpr(
         "file_path",

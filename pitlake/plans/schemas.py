@@ -1,45 +1,87 @@
 """The race document and the declared tables of the raw zone."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, LongType, StringType, StructField, StructType
 
 from pitlake.sources.tables import TableSpec
 
-# The keys of a race document, spelled as the results service spells them, "firstAppareance" included.
-_CIRCUITS = """array<struct<
-    circuitId string, circuitLength string, circuitName string, city string, corners bigint,
-    country string, fastestLapDriverId string, fastestLapTeamId string, fastestLapYear bigint,
-    firstParticipationYear bigint, lapRecord string, url string>>"""
-_DRIVER = """struct<
-    birthday string, driverId string, name string, nationality string, number bigint,
-    shortName string, surname string, url string>"""
-_TEAM = """struct<
-    constructorsChampionships bigint, driversChampionships bigint, firstAppareance bigint,
-    nationality string, teamId string, teamName string, url string>"""
 
-
-def _results(points_type: str) -> str:
-    return f"""array<struct<
-        driver {_DRIVER}, fastLap string, grid string, points {points_type}, position string,
-        retired string, team {_TEAM}, time string>>"""
+def document_schema(fractional_points: bool = False) -> StructType:
+    """The fixed schema of a race document, or the widened one that admits half points."""
+    text, integer = StringType(), LongType()
+    # The keys are spelled as the results service spells them, "firstAppareance" included.
+    return _object(
+        api=text,
+        limit=integer,
+        offset=integer,
+        races=_object(
+            circuit=_objects(
+                circuitId=text,
+                circuitLength=text,
+                circuitName=text,
+                city=text,
+                corners=integer,
+                country=text,
+                fastestLapDriverId=text,
+                fastestLapTeamId=text,
+                fastestLapYear=integer,
+                firstParticipationYear=integer,
+                lapRecord=text,
+                url=text,
+            ),
+            date=text,
+            raceId=text,
+            raceName=text,
+            results=_objects(
+                driver=_object(
+                    birthday=text,
+                    driverId=text,
+                    name=text,
+                    nationality=text,
+                    number=integer,
+                    shortName=text,
+                    surname=text,
+                    url=text,
+                ),
+                fastLap=text,
+                grid=text,
+                points=DoubleType() if fractional_points else integer,
+                position=text,
+                retired=text,
+                team=_object(
+                    constructorsChampionships=integer,
+                    driversChampionships=integer,
+                    firstAppareance=integer,
+                    nationality=text,
+                    teamId=text,
+                    teamName=text,
+                    url=text,
+                ),
+                time=text,
+            ),
+            round=text,
+            time=text,
+            url=text,
+        ),
+        season=integer,
+        total=integer,
+        url=text,
+    )
 
 
-def _races(points_type: str) -> str:
-    return f"""struct<
-        circuit {_CIRCUITS}, date string, raceId string, raceName string,
-        results {_results(points_type)}, round string, time string, url string>"""
+def _object(**fields: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 
-def document_schema(points_type: str = "bigint") -> StructType:
-    """The fixed schema of a race document. With ``points_type="double"`` it admits half points."""
-    return StructType.fromDDL(
-        f"""api string, `limit` bigint, `offset` bigint, races {_races(points_type)},
-            season bigint, total bigint, url string"""
-    )
+def _objects(**fields: DataType) -> ArrayType:
+    return ArrayType(_object(**fields))
 
 
-def _valid_columns(points_type: str) -> str:
+def _valid_columns(schema: StructType) -> str:
+    races = schema["races"].dataType
     return f"""api_url string, season_year bigint, race_round int, race_date date, race_time string,
-        race_id string, race_name string, circuit_nested {_CIRCUITS}, results_nested {_results(points_type)},
+        race_id string, race_name string,
+        circuit_nested {races["circuit"].dataType.simpleString()},
+        results_nested {races["results"].dataType.simpleString()},
         source_file_name string, source_file_load_date timestamp, load_date_time timestamp"""
 
 
@@ -47,19 +89,19 @@ RAW_RACE = TableSpec(
     "raw_race",
     "Every landed document, typed, with its lineage and whatever did not fit the schema",
     f"""file_path string, source_file_name string, api string, page_limit bigint, page_offset bigint,
-        races {_races("bigint")}, season bigint, total bigint, url string, rescued_data string,
-        rescued_text string, source_file_load_date timestamp, load_date_time timestamp""",
+        races {document_schema()["races"].dataType.simpleString()}, season bigint, total bigint, url string,
+        rescued_data string, rescued_text string, source_file_load_date timestamp, load_date_time timestamp""",
 )
 QUARANTINE = TableSpec(
     "race_raw_quarantined", "Whole documents that do not fit the schema, with their text", RAW_RACE.columns
 )
 VALID = TableSpec(
-    "race_results_valid", "Documents that fit the schema, with a typed race header", _valid_columns("bigint")
+    "race_results_valid", "Documents that fit the schema, with a typed race header", _valid_columns(document_schema())
 )
 RECOVERED = TableSpec(
     "race_results_recovered",
     "Quarantined documents that were accepted under a widened schema",
-    f"file_path string, {_valid_columns('double')}",
+    f"file_path string, {_valid_columns(document_schema(fractional_points=True))}",
 )
 RESULT_FEED = TableSpec(
     "race_results_unnested",

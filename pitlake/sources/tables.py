@@ -7,10 +7,12 @@ writing run at a time; see ``pitlake.sources.lease``.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,15 +68,20 @@ class Table:
 
     def create_if_missing(self) -> None:
         self._data.make_folder()
-        if not self.spark.catalog.tableExists(self.name):
-            self.spark.catalog.createTable(
-                self.name,
-                path=str(self._data),
-                source="parquet",
-                schema=self.spec.schema,
-                description=self.spec.comment,
-                recursiveFileLookup="true",
-            )
+        if self.spark.catalog.tableExists(self.name):
+            described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name}).first()
+            registered = Location(self.spark, unquote(json.loads(described[0])["location"])).qualified()
+            if str(registered) != str(self._data):
+                raise ValueError(f"the catalog has {self.name} at {registered}, not at {self._data}")
+            return
+        self.spark.catalog.createTable(
+            self.name,
+            path=str(self._data),
+            source="parquet",
+            schema=self.spec.schema,
+            description=self.spec.comment,
+            recursiveFileLookup="true",
+        )
 
     def is_empty(self) -> bool:
         """Whether the table has no files. Tells without running a job."""

@@ -51,6 +51,13 @@ def test_zone_can_be_opened_by_its_name_alone(spark, lake):
     assert (str(reopened.folder), reopened.read(PLAIN).count()) == (str(lake.raw.folder), 3)
 
 
+def test_name_that_the_catalog_has_for_another_folder_is_refused(spark, lake):
+    for _ in range(2):
+        Zone(spark, lake.raw.name, lake.root / "a folder").table(PLAIN)
+    with pytest.raises(ValueError, match="the catalog has"):
+        lake.raw.table(PLAIN)
+
+
 def test_load_is_appended_once_and_a_failed_one_never_shows(spark, lake):
     table = lake.raw.table(PLAIN)
     with pytest.raises(PySparkException):

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from pitlake.cli import main
 from pitlake.plans.compaction import read_archive
 from pitlake.plans.fetch import REQUEST_COLUMNS
-from pitlake.plans.raw_zone import DERIVED_TABLES, ingest_files
+from pitlake.plans.raw_zone import DERIVED_TABLES, ingest_files, zone_inventory
 from pitlake.plans.replay import still_quarantined
 from pitlake.plans.schemas import QUARANTINE, RAW_RACE, RESULT_FEED, TEAM_FEED, VALID, document_schema
 from pitlake.plans.star import CIRCUITS, DRIVERS, RESULTS, STAR, TEAMS
 from pitlake.plans.summaries import CIRCUIT_SUMMARY, DRIVER_SUMMARY, TEAM_SUMMARY, ranked_leaderboard
 from pitlake.plans.workflow import import_feeds, load_new_files, rebuild, release_quarantine, run_workflow
+from pitlake.quality.star import with_feed_rows
 from pitlake.sources.landing import discover_files
 from pitlake.sources.lease import AnotherRunIsActive, exclusive_run
 from pitlake.sources.service import RecordedService
@@ -108,6 +109,21 @@ def test_misfits_are_quarantined_and_keyless_rows_set_aside(loaded):
     assert rows_of(loaded.curated.read(CIRCUITS.rejects), "circuit_id", "reason") == {(None, "null_key"): 1}
 
 
+def test_inventory_and_feed_rows_reconcile_the_loads(loaded):
+    totals = zone_inventory(loaded.raw, "load_date_time").groupBy("table_name").sum("row_count")
+    assert dict(totals.collect()) == {
+        "raw_race": 5,
+        "race_raw_quarantined": 1,
+        "race_results_valid": 4,
+        "race_results_unnested": 9,
+        "race_drivers": 9,
+        "race_teams": 6,
+        "race_circuits": 4,
+    }
+    facts = with_feed_rows(loaded.curated.read(RESULTS.table), loaded.raw.read(RESULT_FEED))
+    assert rows_of(facts, "feed_rows") == {(1,): 9}
+
+
 def test_every_table_is_in_the_catalog_with_a_comment(spark, loaded):
     listed = [spark.catalog.listTables(zone.name) for zone in (loaded.raw, loaded.curated, loaded.analytics)]
     assert [len(tables) for tables in listed] == [7, 8, 3]
@@ -164,7 +180,7 @@ def test_release_from_quarantine_happens_once_and_survives_a_rebuild(lake):
     land(lake, "worse.json", HALF_POINTS | {"weather": "wet"})
     load_new_files(lake)
     for _ in range(2):
-        release_quarantine(lake, document_schema(points_type="double"))
+        release_quarantine(lake, document_schema(fractional_points=True))
     feed = lake.raw.read(RESULT_FEED).select("driver_race_points", F.col("source_file_load_date") == instant(5))
     assert rows_of(feed) == {(12.5, True): 1}
     assert rows_of(still_quarantined(lake.raw), "file_path") == {("worse.json",): 1}

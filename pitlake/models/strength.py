@@ -1,12 +1,14 @@
 """Rating drivers across series by whom they beat."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.results import classified, place
 from pitlake.operators.fixed_point import solve_fixed_point
 from pitlake.operators.joins import lookup, union_all
-from pitlake.operators.running import ordered_groups, sum_ahead
+from pitlake.operators.running import OrderedGroups, ordered_groups, sum_ahead
 from pitlake.sources.scratch import materialize
 
 DAMPING = 0.85
@@ -23,27 +25,27 @@ def strength_ratings(facts: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """
     results = materialize(facts.select("race_id", "driver_id", classified(place()).alias("place")))
     from_front = ordered_groups(results.where("place IS NOT NULL"), ["race_id"], ["place", "driver_id"])
-    from_back = from_front.reversed()
-
     cars_passed = sum_ahead(F.lit(1), F.col("place"))
-    records = (
-        union_all([results, from_back.scan(victories=cars_passed), from_front.scan(losses=cars_passed)])
-        .groupBy("driver_id")
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("victories", "losses")])
-    )
-    from_behind = sum_ahead(F.zeroifnull("share"), F.col("place"))
-
-    def step(drivers: DataFrame) -> DataFrame:
-        shares = drivers.selectExpr("driver_id", "try_divide(value, losses) AS share")
-        cars = from_back.transform(lambda rows: lookup(rows, shares, ["driver_id"])).scan(received=from_behind)
-        received = cars.groupBy("driver_id").agg(F.expr("sum(received) AS received"))
-        next_value = f"{1 - DAMPING}D + {DAMPING}D * zeroifnull(received) AS next_value"
-        return drivers.join(received, "driver_id", "left").selectExpr("*", next_value)
-
-    def largest_change(residual: Column) -> Column:
-        return F.max(F.abs(residual) / (1 + F.abs("value")))
-
-    start = materialize(records.withColumn("value", F.lit(1.0)))
-    solved = solve_fixed_point(start, step, largest_change, tolerance)
+    with from_front.reversed().cached() as from_back:
+        records = (
+            union_all([results, from_back.scan(victories=cars_passed), from_front.scan(losses=cars_passed)])
+            .groupBy("driver_id")
+            .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("victories", "losses")])
+        )
+        start = materialize(records.withColumn("value", F.lit(1.0)))
+        solved = solve_fixed_point(start, partial(_pass_ratings_on, from_back), _largest_change, tolerance)
     mean = solved.agg(F.avg("value")).scalar()
     return solved.select("driver_id", "victories", "losses", (F.col("value") / mean).alias("rating"))
+
+
+def _pass_ratings_on(from_back: OrderedGroups, drivers: DataFrame) -> DataFrame:
+    shares = drivers.selectExpr("driver_id", "value / greatest(losses, 1) AS share")
+    with_shares = from_back.transform(lambda cars: lookup(cars, shares, ["driver_id"], "left"))
+    cars = with_shares.scan(received=sum_ahead(F.col("share"), F.col("place")))
+    received = cars.groupBy("driver_id").agg(F.expr("sum(received) AS received"))
+    next_value = f"{1 - DAMPING}D + {DAMPING}D * zeroifnull(received) AS next_value"
+    return drivers.join(received, "driver_id", "left").selectExpr("*", next_value)
+
+
+def _largest_change(residual: Column) -> Column:
+    return F.max(F.abs(residual) / (1 + F.abs("value")))

@@ -8,7 +8,8 @@ slices is then folded into its rows. Ordinary groups go through an ordinary wind
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -135,6 +136,16 @@ class OrderedGroups:
         rows = self.rows.withColumn(_SLICE, -F.col(_SLICE)) if _SLICE in self.rows.columns else self.rows
         return replace(self, rows=rows, descending=not self.descending)
 
+    @contextmanager
+    def cached(self) -> Iterator[OrderedGroups]:
+        """Keep the rows grouped and sorted for the length of a block that scans them many times."""
+        columns = [name for name in (*self.keys, _SLICE) if name in self.rows.columns]
+        rows = self.rows.repartition(*columns).sortWithinPartitions(*columns, *self._ordering()).persist()
+        try:
+            yield replace(self, rows=rows)
+        finally:
+            rows.unpersist()
+
     def scan(self, **aggregates: Running) -> DataFrame:
         """Add one column for each running aggregate."""
         if _SLICE not in self.rows.columns:

@@ -4,6 +4,8 @@ WITH RECURSIVE nodes AS (
            content::JSON AS value, 'OBJECT' AS type
     FROM {{landed_documents}}
     WHERE CASE WHEN json_valid(content) THEN json_type(content) = 'OBJECT' END
+      -- DuckDB's parser lets trailing commas, NaN and Infinity pass.
+      AND NOT regexp_matches(regexp_replace(content, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[]}]|nan|inf')
     UNION ALL
     SELECT file_path, json_path || step, path_pattern || IF(parent_type = 'ARRAY', '[*]', step),
            path_pattern, parent_type, value, type

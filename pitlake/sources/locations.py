@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import cached_property
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # For ``maxFileAge``. By default a file stream skips files a week older than the newest it has seen.
@@ -25,11 +27,11 @@ class Location:
         return Location(self.spark, f"{self._text.rstrip('/')}/{name}")
 
     @cached_property
-    def _path(self):
+    def _path(self) -> JavaObject:
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
-    def _file_system(self):
+    def _file_system(self) -> JavaObject:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     @property
@@ -43,11 +45,11 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def children(self) -> list[Location]:
-        """The entries of this folder; none if it is missing."""
-        if not self.exists():
-            return []
-        return [self / status.getPath().getName() for status in self._file_system.listStatus(self._path)]
+    def children(self) -> Iterator[Location]:
+        """The entries of this folder; none if it is missing. Each is fetched only when asked for."""
+        if self.exists():
+            for status in self._file_system.listStatus(self._path):
+                yield self / status.getPath().getName()
 
     def modified_at(self) -> float:
         """The modification time in seconds since the epoch, by the file system's own clock."""

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import unquote
@@ -64,6 +65,7 @@ class Table:
         self._data = folder / "data"
         self._staging = folder / "staging"
         self._progress = folder / "progress"
+        self._change_marker = folder / "changed"
         self._buckets_if_empty = buckets
 
     def create_if_missing(self) -> None:
@@ -91,6 +93,10 @@ class Table:
         """False while a merge is overwriting the table, and after one that was stopped doing so."""
         return not self._unpublished_merges()
 
+    def changed_at(self) -> float:
+        """When a write last began, in seconds since the epoch; 0 if none ever did."""
+        return self._change_marker.modified_at() if self._change_marker.exists() else 0
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -106,12 +112,13 @@ class Table:
         """Every stored row that may share a key with ``keys``: those in the same buckets."""
         if not self.spec.bucket_by:
             return self.read()
-        count, folders = self._stored_buckets()
-        if not folders:
-            return self.read().limit(0)
+        if self.is_empty():
+            return self._read_folders([]).limit(0)
+        count = self._bucket_count()
         # At most ``count`` small integers come back.
         touched = keys.select(F.collect_set(self._bucket(count))).first()[0]
-        return self._read_folders([folders[bucket] for bucket in touched if bucket in folders])
+        folders = [self._data / f"{_BUCKET_PREFIX}{count}={bucket}" for bucket in touched]
+        return self._read_folders([folder for folder in folders if folder.exists()])
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add ``rows``, unless a load of that id is there already. Returns whether they were added.
@@ -121,20 +128,28 @@ class Table:
         folder = f"load-{load_id or uuid.uuid4().hex}"
         staged, target = self._staging / folder, self._data / folder
         is_new = not target.exists()
-        if is_new:
-            conform(rows, self.spec.schema).write.mode("overwrite").parquet(str(staged))
-            staged.move_to(target)
-        # Object stores move a folder file by file, so an earlier attempt may have left some behind.
-        for file in staged.children():
-            if not (target / file.name).exists():
-                file.move_to(target / file.name)
-        self.spark.catalog.refreshTable(self.name)
+        with self._changing():
+            if is_new:
+                conform(rows, self.spec.schema).write.mode("overwrite").parquet(str(staged))
+                staged.move_to(target)
+            # Object stores move a folder file by file, so an earlier attempt may have left some behind.
+            for file in staged.children():
+                if not (target / file.name).exists():
+                    file.move_to(target / file.name)
         return is_new
 
     def replace(self, rows: DataFrame, files: int | None = None) -> None:
         """Make ``rows``, which must not read this table, its whole content."""
         self._overwrite(rows, self._buckets_if_empty, "static", files)
 
+    def refresh(self, rows: DataFrame, sources: Sequence[Table]) -> None:
+        """``replace`` the content by ``rows``, unless none of their ``sources`` changed since last time."""
+        # Any overwrite takes this marker with it.
+        marker = self._data / "_".join(["_computed_from", *(str(source.changed_at()) for source in sources)])
+        if not marker.exists():
+            self.replace(rows)
+            marker.touch()
+
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows near ``changes`` by ``combine(stored rows)``.
 
@@ -157,7 +172,8 @@ class Table:
         """Empty the table and make the streams that feed it start again from the beginning."""
         for staged in self._unpublished_merges():
             (staged / _PUBLISHED).touch()
-        self.replace(self._read_folders([]))
+        if not self.is_empty():
+            self.replace(self._read_folders([]))
         (self._progress / str(self._generation() + 1)).make_folder()
 
     def checkpoint(self, flow_name: str) -> str:
@@ -179,21 +195,18 @@ class Table:
     def _read_folders(self, folders: list[Location]) -> DataFrame:
         return self.spark.read.schema(self.spec.schema).parquet(*map(str, folders))
 
-    def _stored_buckets(self) -> tuple[int, dict[int, Location]]:
-        """The table's number of buckets, and the folders of those that hold rows."""
-        count, folders = self._buckets_if_empty, {}
+    def _bucket_count(self) -> int:
         for folder in self._data.children():
             if folder.name.startswith(_BUCKET_PREFIX):
-                count, bucket = map(int, folder.name.removeprefix(_BUCKET_PREFIX).split("="))
-                folders[bucket] = folder
-        return count, folders
+                return int(folder.name.removeprefix(_BUCKET_PREFIX).partition("=")[0])
+        return self._buckets_if_empty
 
     def _bucket(self, count: int) -> Column:
         keys = [F.col(name).cast(self.spec.schema[name].dataType) for name in self.spec.bucket_by]
         return F.pmod(F.xxhash64(*keys), count)
 
     def _publish(self, rows: DataFrame) -> None:
-        self._overwrite(rows, self._stored_buckets()[0], "dynamic")
+        self._overwrite(rows, self._bucket_count(), "dynamic")
 
     def _overwrite(self, rows: DataFrame, buckets: int, mode: str, files: int | None = None) -> None:
         partitions = {f"{_BUCKET_PREFIX}{buckets}": self._bucket(buckets)} if self.spec.bucket_by else {}
@@ -203,7 +216,14 @@ class Table:
         elif partitions:
             rows = rows.hint("rebalance", *partitions)
         writer = rows.write.options(partitionOverwriteMode=mode, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
-        try:
+        with self._changing():
             writer.parquet(str(self._data), mode="overwrite", partitionBy=list(partitions) or None)
+
+    @contextmanager
+    def _changing(self) -> Iterator[None]:
+        """Note that the files are about to change, and afterwards drop Spark's cached listing of them."""
+        self._change_marker.touch()
+        try:
+            yield
         finally:
             self.spark.catalog.refreshTable(self.name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -42,16 +43,18 @@ class Zone:
         self.folder = Location(spark, folder or spark.catalog.getDatabase(name).locationUri).qualified()
         self.buckets = buckets or max(_MIN_BUCKETS, spark.sparkContext.defaultParallelism)
         self._tables: dict[TableSpec, Table] = {}
+        self._lock = threading.Lock()
 
     def table(self, spec: TableSpec) -> Table:
         """The zone's table of that declaration, created with its comment if it is missing."""
-        if spec not in self._tables:
+        with self._lock:
             if not self._tables:
                 self.spark.sql(_CREATE_SCHEMA, {"name": self.name, "folder": str(self.folder)})
-            table = Table(self.spark, spec, f"{self.name}.{spec.name}", self.folder / spec.name, self.buckets)
-            table.create_if_missing()
-            self._tables[spec] = table
-        return self._tables[spec]
+            if spec not in self._tables:
+                table = Table(self.spark, spec, f"{self.name}.{spec.name}", self.folder / spec.name, self.buckets)
+                table.create_if_missing()
+                self._tables[spec] = table
+            return self._tables[spec]
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()

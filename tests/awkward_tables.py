@@ -49,6 +49,8 @@ TEXT_EDITS = [
     ('"total": 2', '"total": 2.0'),
     ('"total": 2', '"total": 2e0'),
     ('"total": 2', '"total": true'),
+    ('"total": 2', '"total": NaN'),
+    ('"total": 2', '"total": [2,]'),
     ('"total": 2', '"total": 9223372036854775807'),
     ('"total": 2', '"total": 9223372036854775808'),
     ('"total": 2', '"\\u0074otal": 2'),

@@ -36,9 +36,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) -> None:
     """Same columns, types and multiset of rows."""
-    actual, expected = result.toArrow(), run_sql(sql, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = run_sql(sql, data_dir)
     assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _comparable_rows(actual), _comparable_rows(expected)
     unexpected, missing = list(actual_rows - expected_rows), list(expected_rows - actual_rows)

@@ -56,23 +56,15 @@ def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture
-def awkward_dir(spark: SparkSession, awkward_tables: str) -> Iterator[str]:
-    with session_settings(spark, AWKWARD_SETTINGS):
-        yield awkward_tables
-
-
-@pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return write_empty_tables(tmp_path_factory.mktemp("empty"))
-
-
-@pytest.fixture(params=["sample", "awkward", "empty"])
-def data_dir(request: pytest.FixtureRequest) -> str:
-    """Each of the three sets of exported tables in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="class", params=["sample", "awkward", "empty"])
+def data_dir(
+    request: pytest.FixtureRequest, spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Iterator[str]:
+    """Each of the three sets of exported tables in turn, the awkward one under awkward settings."""
+    if request.param == "sample":
+        yield request.getfixturevalue("sample_dir")
+    elif request.param == "empty":
+        yield write_empty_tables(tmp_path_factory.mktemp("empty"))
+    else:
+        with session_settings(spark, AWKWARD_SETTINGS):
+            yield write_awkward_tables(tmp_path_factory.mktemp("awkward"))

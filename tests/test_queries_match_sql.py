@@ -1,6 +1,7 @@
 """Every query that SQL can state returns exactly that, on sample, awkward and empty tables."""
 
 import inspect
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -21,9 +22,18 @@ QUERIES = {
 }
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), DEFINITIONS.text(name), data_dir)
+@pytest.fixture(scope="class")
+def results(request, spark, data_dir) -> dict[str, Future]:
+    """The selected queries, run side by side because each alone leaves most cores idle."""
+    selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda n: QUERIES[n](spark, data_dir).toArrow(), name) for name in set(selected)}
+
+
+class TestQueries:
+    @pytest.mark.parametrize("name", QUERIES)
+    def test_query_matches_its_sql(self, results, data_dir, name):
+        assert_matches_sql(results[name].result(), DEFINITIONS.text(name), data_dir)
 
 
 @pytest.mark.parametrize(

@@ -11,10 +11,10 @@ from pitlake.plans.soft_deletes import FACT_WITH_DELETES, merge_with_deletes
 from pitlake.plans.star import RESULTS
 from pitlake.streaming.circuit_pairs import RESULTS_WITH_CIRCUIT, pair_results_with_circuits
 from pitlake.streaming.driver_history import DRIVER_CHANGES, DRIVER_STATES, maintain_driver_history
-from pitlake.streaming.flows import catch_up, upsert_flow
+from pitlake.streaming.flows import Flow, catch_up, upsert_flow
 from pitlake.streaming.quarantine_rate import QUARANTINE_RATES, maintain_quarantine_rates
 from pitlake.streaming.team_totals import COUNTED_RESULTS, TEAM_SEASON_TOTALS, maintain_team_totals
-from tests.comparing import rows_of
+from tests.comparing import final_plan, rows_of
 from tests.failures import stopping
 from tests.races import FIRST, SECOND, feed_rows, instant, result, results
 
@@ -35,6 +35,16 @@ def test_old_result_arriving_late_never_replaces_a_newer_one(lake, arrive):
         assert rows_of(fact.read(), "driver_id", "season_year") == {("ann", expected): 1}
 
 
+def test_batches_run_with_adaptive_execution_and_the_session_keeps_its_settings(spark, lake, arrive):
+    def apply(batch, _) -> None:
+        plans.append(final_plan(batch.groupBy("race_id").count()))
+
+    plans, before = [], spark.conf.getAll
+    arrive(RESULT_FEED, result("r1", "ann"))
+    catch_up(Flow(lake.raw.stream(RESULT_FEED), lake.curated.table(RESULTS.table), apply))
+    assert "AdaptiveSparkPlan" in plans[0] and spark.conf.getAll == before
+
+
 def test_late_race_splits_a_version_and_its_correction_joins_it_again(lake, arrive):
     def state(day: int, number: int, load: int, driver_id: str = "ann") -> dict:
         return {"driver_id": driver_id, "race_date": DAYS[day], "number": number, "load_date_time": instant(load)}

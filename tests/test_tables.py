@@ -89,7 +89,7 @@ def test_merge_rewrites_only_the_buckets_it_touches_and_leaves_no_staging(spark,
     rewritten = {os.path.dirname(path) for path in before ^ set(table.read().inputFiles())}
     assert len(rewritten) == 1
     assert rows_of(table.read(), "version") == {(1,): 199, (2,): 1}
-    assert not (lake.curated.folder / KEYED.name / "staging").children()
+    assert not list((lake.curated.folder / KEYED.name / "staging").children())
 
 
 def test_table_keeps_its_bucket_count_in_a_zone_with_another(spark, lake):

@@ -130,13 +130,10 @@ def test_every_table_is_in_the_catalog_with_a_comment(spark, loaded):
     assert all(table.description for tables in listed for table in tables)
 
 
-def test_run_without_new_files_writes_nothing_to_raw_or_curated(loaded):
-    def data_files() -> set:
-        return {path for zone in (loaded.raw, loaded.curated) for path in local_path(zone.folder).rglob("*.parquet")}
-
-    before = data_files()
+def test_run_without_new_files_writes_nothing(loaded):
+    before = set(local_path(loaded.root).rglob("*.parquet"))
     load_new_files(loaded)
-    assert data_files() == before
+    assert set(local_path(loaded.root).rglob("*.parquet")) == before
 
 
 def test_stops_in_every_stage_lose_and_double_nothing(lake, loaded):

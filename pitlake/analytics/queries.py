@@ -1,11 +1,11 @@
-"""The racing reports, each run on a folder of exported tables as ``report(spark, data_dir)``."""
+"""The racing reports, each run on a lakehouse or an export as ``report(spark, data_dir)``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.analytics import circuits, drivers, history, teammates, teams
 from pitlake.functions.results import FAST_LAP, GAP, GRID, POINTS, POSITION
 from pitlake.operators.change_capture import full_history
-from pitlake.plans.exports import Exports
+from pitlake.plans.inputs import open_inputs
 from pitlake.plans.schemas import DRIVER_FEED, RAW_RACE, RESULT_FEED, TEAM_FEED
 from pitlake.plans.star import CIRCUITS, DRIVERS, TEAMS
 from pitlake.sources.scratch import materialize
@@ -14,104 +14,104 @@ from pitlake.sources.zones import Lakehouse
 
 def current_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current snapshot of the drivers, with the extent of each one's history."""
-    return history.current_with_extent(Exports(spark, data_dir).read(DRIVER_FEED), DRIVERS)
+    return history.current_with_extent(open_inputs(spark, data_dir).read(DRIVER_FEED), DRIVERS)
 
 
 def results_with_dimensions_as_of_race(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every result with its driver, team and circuit as they were on race day."""
-    exports = Exports(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     wanted = {DRIVERS: ["surname", "number"], TEAMS: ["name"], CIRCUITS: ["name", "lap_record"]}
-    histories = [full_history(exports.read(each.feed), each.order, keep) for each, keep in wanted.items()]
-    facts = materialize(exports.facts("race_date", "team_id", "circuit_id"))
+    histories = [full_history(inputs.read(each.feed), each.order, keep) for each, keep in wanted.items()]
+    facts = materialize(inputs.facts("race_date", "team_id", "circuit_id"))
     return history.label_as_of_race(facts, *histories)
 
 
 def team_year_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team at year end as known then, beside its state as late loads restated it."""
-    return history.year_end_snapshots(Exports(spark, data_dir).read(TEAM_FEED))
+    return history.year_end_snapshots(open_inputs(spark, data_dir).read(TEAM_FEED))
 
 
 def season_top_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's ten best drivers."""
-    return drivers.top_drivers(Exports(spark, data_dir).facts("season_year", POSITION, POINTS))
+    return drivers.top_drivers(open_inputs(spark, data_dir).facts("season_year", POSITION, POINTS))
 
 
 def driver_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's whole career, across seasons and teams."""
-    exports = Exports(spark, data_dir)
-    facts = exports.facts("season_year", "team_id", "race_date", POSITION, POINTS)
-    return drivers.careers(facts, exports.current(DRIVERS, "name", "surname", "birthday"))
+    inputs = open_inputs(spark, data_dir)
+    facts = inputs.facts("season_year", "team_id", "race_date", POSITION, POINTS)
+    return drivers.careers(facts, inputs.current(DRIVERS, "name", "surname", "birthday"))
 
 
 def season_points_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's running season points, recent form and standing after every race."""
-    return drivers.points_progression(Exports(spark, data_dir).facts("season_year", "race_date", POINTS))
+    return drivers.points_progression(open_inputs(spark, data_dir).facts("season_year", "race_date", POINTS))
 
 
 def driver_team_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's spells with teams."""
-    return drivers.team_stints(Exports(spark, data_dir).facts("team_id", "race_date", POINTS))
+    return drivers.team_stints(open_inputs(spark, data_dir).facts("team_id", "race_date", POINTS))
 
 
 def team_season_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The team summary by season, with subtotals and a grand total."""
-    return teams.season_rollup(Exports(spark, data_dir).facts("season_year", "team_id", POSITION, POINTS))
+    return teams.season_rollup(open_inputs(spark, data_dir).facts("season_year", "team_id", POSITION, POINTS))
 
 
 def scoring_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's longest and current run of races in the points."""
-    return teams.streaks(Exports(spark, data_dir).facts("team_id", "race_date", POINTS))
+    return teams.streaks(open_inputs(spark, data_dir).facts("team_id", "race_date", POINTS))
 
 
 def retirement_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retirements per season, team and cause."""
-    return teams.retirements(Exports(spark, data_dir).read(RAW_RACE))
+    return teams.retirements(open_inputs(spark, data_dir).read(RAW_RACE))
 
 
 def approx_team_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sketches per team and load year, and estimate races entered and drivers used from them."""
     sketches = Lakehouse.temporary(spark).analytics.table(teams.TEAM_SKETCHES)
-    sketches.append(teams.sketch_teams(Exports(spark, data_dir).read(RESULT_FEED)))
+    sketches.append(teams.sketch_teams(open_inputs(spark, data_dir).read(RESULT_FEED)))
     return teams.estimate_team_counts(sketches.read())
 
 
 def grid_conversion_by_circuit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the starting grid decides the finish at each circuit."""
-    return circuits.grid_conversion(Exports(spark, data_dir).facts("circuit_id", GRID, POSITION))
+    return circuits.grid_conversion(open_inputs(spark, data_dir).facts("circuit_id", GRID, POSITION))
 
 
 def parse_result_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap, gap and race times of every result as numbers."""
-    return circuits.result_times(Exports(spark, data_dir).facts(FAST_LAP, GAP))
+    return circuits.result_times(open_inputs(spark, data_dir).facts(FAST_LAP, GAP))
 
 
 def lap_record_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each circuit's stated lap record against the fastest lap in the results."""
-    exports = Exports(spark, data_dir)
-    facts = exports.facts("circuit_id", "race_date", FAST_LAP)
-    return circuits.check_lap_records(facts, exports.current(CIRCUITS, "lap_record"))
+    inputs = open_inputs(spark, data_dir)
+    facts = inputs.facts("circuit_id", "race_date", FAST_LAP)
+    return circuits.check_lap_records(facts, inputs.current(CIRCUITS, "lap_record"))
 
 
 def lap_record_progression(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each circuit's lap record fell over time."""
-    return circuits.record_progression(Exports(spark, data_dir).facts("circuit_id", "race_date", FAST_LAP))
+    return circuits.record_progression(open_inputs(spark, data_dir).facts("circuit_id", "race_date", FAST_LAP))
 
 
 def approx_lap_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of fastest laps per circuit and season."""
-    return circuits.lap_quantiles(Exports(spark, data_dir).facts("circuit_id", "season_year", FAST_LAP))
+    return circuits.lap_quantiles(open_inputs(spark, data_dir).facts("circuit_id", "season_year", FAST_LAP))
 
 
 def teammate_head_to_head(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team-mates compared race by race within each season and team."""
-    return teammates.head_to_head(Exports(spark, data_dir).facts("season_year", "team_id", POSITION, POINTS))
+    return teammates.head_to_head(open_inputs(spark, data_dir).facts("season_year", "team_id", POSITION, POINTS))
 
 
 def teammate_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of drivers that chains of team-mates connect."""
-    return teammates.network_components(Exports(spark, data_dir).facts("team_id"))
+    return teammates.network_components(open_inputs(spark, data_dir).facts("team_id"))
 
 
 def teammate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's number of team-mate links from the most experienced one."""
-    return teammates.distance_from_veteran(Exports(spark, data_dir).facts("team_id"))
+    return teammates.distance_from_veteran(open_inputs(spark, data_dir).facts("team_id"))

@@ -1,26 +1,32 @@
 """The command line: one subcommand per job on a lakehouse folder."""
 
 import argparse
-from collections.abc import Callable, Sequence
+import inspect
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from itertools import product
 
+from pitlake.analytics import queries as racing_reports
+from pitlake.models import queries as model_reports
 from pitlake.plans.compaction import compact_landing
-from pitlake.plans.fetch import (
-    DEFAULT_FILE_PREFIX,
-    DEFAULT_ROUND,
-    DEFAULT_SEASON,
-    DEFAULT_SUBFOLDER,
-    REQUEST_COLUMNS,
-)
+from pitlake.plans.fetch import DEFAULT_FILE_PREFIX, DEFAULT_ROUND, DEFAULT_SEASON, DEFAULT_SUBFOLDER, REQUEST_COLUMNS
 from pitlake.plans.schemas import document_schema
 from pitlake.plans.summaries import DRIVER_SUMMARY, leaderboard
 from pitlake.plans.workflow import load_new_files, rebuild, register_tables, release_quarantine, run_workflow
+from pitlake.quality import queries as quality_reports
 from pitlake.session import start_session
 from pitlake.sources.landing import read_landing
 from pitlake.sources.lease import AnotherRunIsActive, exclusive_run
 from pitlake.sources.service import HttpService, RecordedService
 from pitlake.sources.zones import Lakehouse
+from pitlake.streaming.optional_tables import OPTIONAL_TABLES
+
+REPORTS = {
+    name: report
+    for module in (quality_reports, racing_reports, model_reports)
+    for name, report in inspect.getmembers(module, inspect.isfunction)
+    if report.__module__ == module.__name__ and not name.startswith("_")
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -34,18 +40,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _run(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Fetch races, then load, merge and summarise."""
-    spark, now = lake.raw.spark, datetime.now(UTC)
+    now = datetime.now(UTC)
     requests = [
         (number, options.base_url, season, race_round, options.file_prefix, now)
         for number, (season, race_round) in enumerate(product(options.season, options.round))
     ]
-    service = RecordedService(spark.read.parquet(options.recorded)) if options.recorded else HttpService()
-    report = run_workflow(lake, spark.createDataFrame(requests, REQUEST_COLUMNS), service, options.subfolder)
+    service = RecordedService(lake.spark.read.parquet(options.recorded)) if options.recorded else HttpService()
+    report = run_workflow(lake, lake.spark.createDataFrame(requests, REQUEST_COLUMNS), service, options.subfolder)
     report.orderBy("request_id").show(len(requests), truncate=False)
+    if report.where("outcome = 'landed'").isEmpty():
+        raise SystemExit("no request was answered with a document")
 
 
 def _load(lake: Lakehouse, _: argparse.Namespace) -> None:
-    """Load the files that are new in the landing folder, then merge and summarise."""
+    """Load the files that are new in the landing folders, then merge and summarise."""
     load_new_files(lake)
 
 
@@ -63,7 +71,14 @@ def _compact(lake: Lakehouse, _: argparse.Namespace) -> None:
     """Add the landing files to the JSON Lines archive."""
     with exclusive_run(lake.root):
         lake.landing.make_folder()
-        compact_landing(read_landing(lake.raw.spark, lake.landing), lake.root / "archive")
+        compact_landing(read_landing(lake.spark, lake.landing), lake.root / "archive")
+
+
+def _maintain(lake: Lakehouse, options: argparse.Namespace) -> None:
+    """Bring optional tables up to date with the raw zone."""
+    with exclusive_run(lake.root):
+        for name in options.tables:
+            OPTIONAL_TABLES[name](lake)
 
 
 def _leaderboard(lake: Lakehouse, options: argparse.Namespace) -> None:
@@ -71,18 +86,33 @@ def _leaderboard(lake: Lakehouse, options: argparse.Namespace) -> None:
     leaderboard(lake.analytics.read(DRIVER_SUMMARY)).show(options.rows, truncate=False)
 
 
+def _report(lake: Lakehouse, options: argparse.Namespace) -> None:
+    """Show a quality report, racing report or model, or write all of it as Parquet."""
+    rows = REPORTS[options.name](lake.spark, options.root)
+    if options.output:
+        rows.write.parquet(options.output)
+    else:
+        rows.show(options.rows, truncate=False)
+
+
 def _sql(lake: Lakehouse, options: argparse.Namespace) -> None:
     """Run Spark SQL over the schemas raw, curated and analytics."""
     register_tables(lake)
-    lake.raw.spark.sql(options.statement).show(options.rows, truncate=False)
+    lake.spark.sql(options.statement).show(options.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="pitlake", description="Keep a lakehouse of motor-racing results.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(command: Callable[[Lakehouse, argparse.Namespace], None]) -> argparse.ArgumentParser:
-        added = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__)
+    def add(command: Callable, choices: Mapping[str, Callable] | None = None) -> argparse.ArgumentParser:
+        added = commands.add_parser(
+            command.__name__.lstrip("_"),
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog="\n".join(f"{name:36} {choice.__doc__}" for name, choice in (choices or {}).items()),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         added.set_defaults(command=command)
         added.add_argument("root", help="the lakehouse folder")
         added.add_argument("--schema-prefix", default="", help="goes before the schema names, as in dev_raw")
@@ -99,8 +129,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--recorded", help="a Parquet table of answers to use instead of the network")
     for command in (_load, _rebuild, _release, _compact):
         add(command)
-    add(_leaderboard).add_argument("--rows", type=int, default=20)
-    sql = add(_sql)
+    add(_maintain, OPTIONAL_TABLES).add_argument("tables", nargs="+", choices=OPTIONAL_TABLES, metavar="table")
+    report, sql = add(_report, REPORTS), add(_sql)
+    report.add_argument("name", choices=REPORTS, metavar="name")
+    report.add_argument("--output", help="a folder that does not exist yet")
     sql.add_argument("statement")
-    sql.add_argument("--rows", type=int, default=20)
+    for showing in (report, sql, add(_leaderboard)):
+        showing.add_argument("--rows", type=int, default=20, help="how many rows to show")
     return parser

@@ -1,4 +1,4 @@
-"""The models, each fitted to a folder of exported tables as ``model(spark, data_dir)``."""
+"""The models, each fitted to a lakehouse or an export as ``model(spark, data_dir)``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,41 +8,41 @@ from pitlake.models.effects import driver_and_team_effects
 from pitlake.models.predictions import predict_places, predict_podiums
 from pitlake.models.strength import strength_ratings
 from pitlake.models.suspect_laps import suspect_laps
-from pitlake.plans.exports import Exports
+from pitlake.plans.inputs import open_inputs
 from pitlake.plans.star import CIRCUITS
 from pitlake.sources.zones import Lakehouse
 
 
 def driver_strength_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate drivers by whom they beat, so that beating strong drivers counts for more."""
-    return strength_ratings(Exports(spark, data_dir).facts(POSITION))
+    return strength_ratings(open_inputs(spark, data_dir).facts(POSITION))
 
 
 def driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points per race that each driver and each team adds to the mean."""
-    return driver_and_team_effects(Exports(spark, data_dir).facts("team_id", POINTS))
+    return driver_and_team_effects(open_inputs(spark, data_dir).facts("team_id", POINTS))
 
 
 def podium_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the chance of a podium from the grid and earlier form, and score the later races."""
-    facts = Exports(spark, data_dir).facts("team_id", "race_date", GRID, POSITION)
+    facts = open_inputs(spark, data_dir).facts("team_id", "race_date", GRID, POSITION)
     return predict_podiums(facts, Lakehouse.temporary(spark).analytics)
 
 
 def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn where a classified car is expected to finish, and score the later races."""
-    facts = Exports(spark, data_dir).facts("team_id", "race_date", GRID, POSITION)
+    facts = open_inputs(spark, data_dir).facts("team_id", "race_date", GRID, POSITION)
     return predict_places(facts, Lakehouse.temporary(spark).analytics)
 
 
 def circuit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group circuits into four kinds."""
-    exports = Exports(spark, data_dir)
-    facts = exports.facts("circuit_id", GRID, POSITION)
-    return cluster_circuits(facts, exports.current(CIRCUITS, "length", "corners"))
+    inputs = open_inputs(spark, data_dir)
+    facts = inputs.facts("circuit_id", GRID, POSITION)
+    return cluster_circuits(facts, inputs.current(CIRCUITS, "length", "corners"))
 
 
 def suspect_lap_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn normal pace per circuit and race, and flag the laps that are probably wrong."""
-    exports = Exports(spark, data_dir)
-    return suspect_laps(exports.facts("circuit_id", FAST_LAP), exports.current(CIRCUITS, "length"))
+    inputs = open_inputs(spark, data_dir)
+    return suspect_laps(inputs.facts("circuit_id", FAST_LAP), inputs.current(CIRCUITS, "length"))

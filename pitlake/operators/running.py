@@ -173,6 +173,11 @@ class OrderedGroups:
     def _ordering(self) -> list[Column]:
         return [F.desc(name) if self.descending else F.asc(name) for name in self.order]
 
+    def _sliced(self, count: float) -> OrderedGroups:
+        """Number the rows' ranges. They are stored at once, as their bounds come from a random sample."""
+        ranged = self.rows.repartitionByRange(max(1, math.ceil(count)), *self.keys, *self._ordering())
+        return replace(self, rows=materialize(ranged.withColumn(_SLICE, F.spark_partition_id())))
+
     def _window(self, *more_keys: str) -> WindowSpec:
         return Window.partitionBy(*self.keys, *more_keys).orderBy(*self._ordering())
 
@@ -206,21 +211,17 @@ def ordered_groups(
     total, largest = sizes.selectExpr("zeroifnull(sum(_rows))", "zeroifnull(max(_rows))").first()
     least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
     limit = max(least, total / min(2 * shuffle_partitions(spark), _MAX_HOT_GROUPS))
-
-    def sliced(hot: DataFrame, count: int) -> DataFrame:
-        ranged = hot.repartitionByRange(math.ceil(2 * count / limit), *keys, *groups._ordering())
-        return materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
-
+    if not keys:
+        return groups._sliced(2 * total / limit)
     if largest <= limit:
         return groups
-    if largest == total:
-        return replace(groups, rows=sliced(groups.rows, total))
+
     hot_groups = materialize(sizes.where(F.col("_rows") > limit))
     hot_keys = F.broadcast(hot_groups.select(F.struct(*keys).alias(_GROUP)))
     keyed = groups.rows.withColumn(_GROUP, F.struct(*keys))
     hot, ordinary = (keyed.join(hot_keys, _GROUP, how).drop(_GROUP) for how in ("left_semi", "left_anti"))
-    hot = sliced(hot, hot_groups.agg(F.sum("_rows")).first()[0])
-    return replace(groups, rows=ordinary.unionByName(hot, allowMissingColumns=True))
+    sliced = replace(groups, rows=hot)._sliced(2 * hot_groups.agg(F.sum("_rows")).first()[0] / limit)
+    return replace(groups, rows=ordinary.unionByName(sliced.rows, allowMissingColumns=True))
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

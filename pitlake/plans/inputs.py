@@ -1,17 +1,22 @@
-"""A folder of exported tables, ``NAME.parquet`` each, as input to jobs and reports."""
+"""What reports read: a lakehouse, or a folder of tables exported from one."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlake.plans.curated_zone import read_current
 from pitlake.plans.fetch import REQUEST_COLUMNS
 from pitlake.plans.schemas import CIRCUIT_FEED, DRIVER_FEED, RAW_RACE, RESULT_FEED, TEAM_FEED
 from pitlake.plans.star import RESULTS, StarTable
 from pitlake.session import spread
-from pitlake.sources.landing import is_document_path
+from pitlake.sources.landing import is_document_path, read_landing
+from pitlake.sources.locations import Location
 from pitlake.sources.tables import TableSpec
+from pitlake.sources.zones import Lakehouse
 
 # What the raw zone's tables are called in an export.
 EXPORT_NAMES = {
@@ -21,7 +26,7 @@ EXPORT_NAMES = {
     TEAM_FEED: "team_feed",
     CIRCUIT_FEED: "circuit_feed",
 }
-_COLUMNS = {
+_EXPORTED_COLUMNS = {
     "fetch_requests": REQUEST_COLUMNS,
     "api_responses": "url string, http_status int, body string",
     "landed_files": "file_path string, modified_at timestamp, run_time timestamp, content string",
@@ -30,9 +35,46 @@ _COLUMNS = {
 }
 
 
+class Inputs(ABC):
+    """The landed files, the raw zone's tables and the current state of the star schema."""
+
+    @abstractmethod
+    def landed_documents(self) -> DataFrame:
+        """The files that a load reads, with ``file_path``, ``modified_at`` and ``content``."""
+
+    @abstractmethod
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The raw table or one of the four feeds."""
+
+    @abstractmethod
+    def current(self, target: StarTable, *columns: str) -> DataFrame:
+        """The open versions of a dimension, with all columns or the key and the ones named."""
+
+    def facts(self, *columns: str) -> DataFrame:
+        """The latest result of each race and driver, with all columns or the key and the ones named."""
+        return self.current(RESULTS, *columns)
+
+
+@dataclass(frozen=True)
+class LakehouseInputs(Inputs):
+    """Reads the stored tables, so facts and dimensions need no merging."""
+
+    lake: Lakehouse
+
+    def landed_documents(self) -> DataFrame:
+        return read_landing(self.lake.spark, self.lake.landing)
+
+    def read(self, spec: TableSpec) -> DataFrame:
+        return self.lake.raw.read(spec)
+
+    def current(self, target: StarTable, *columns: str) -> DataFrame:
+        stored = read_current(self.lake.curated, target)
+        return stored.select(*target.order.keys, *columns) if columns else stored
+
+
 @dataclass(frozen=True)
-class Exports:
-    """Reads the tables in ``folder``. Each is a Parquet file or a folder of them.
+class Exports(Inputs):
+    """Reads ``NAME.parquet``, a file or a folder of them, and merges the feeds on the fly.
 
     With ``loaded_before``, the raw zone's tables are read as they were at that time.
     """
@@ -42,8 +84,11 @@ class Exports:
     loaded_before: datetime | None = None
 
     def table(self, name: str) -> DataFrame:
-        reader = self.spark.read.schema(_COLUMNS[name]) if name in _COLUMNS else self.spark.read
-        return reader.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(_EXPORTED_COLUMNS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+    def landed_documents(self) -> DataFrame:
+        files = self.table("landed_files")
+        return spread(files.where(is_document_path(F.col("file_path")) & (F.col("content") != "")))
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self._as_of(self.table(EXPORT_NAMES[spec]))
@@ -53,18 +98,17 @@ class Exports:
         pattern = f"{self.folder}/{EXPORT_NAMES[spec]}[.]parquet"
         return self._as_of(self.spark.readStream.schema(spec.columns).parquet(pattern))
 
-    def documents_as_landed(self) -> DataFrame:
-        """The rows of ``landed_files`` that a load would read, spread out for parsing."""
-        files = self.table("landed_files")
-        return spread(files.where(is_document_path(F.col("file_path")) & (F.col("content") != "")))
-
-    def facts(self, *columns: str) -> DataFrame:
-        """The latest result of each race and driver, with all columns or the ones named."""
-        return self.current(RESULTS, *columns)
-
     def current(self, target: StarTable, *columns: str) -> DataFrame:
-        """The open versions of a dimension, with all columns or the ones named."""
         return target.latest(self.read(target.feed), *columns)
 
     def _as_of(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("load_date_time") < self.loaded_before) if self.loaded_before else rows
+
+
+def open_inputs(spark: SparkSession, folder: str) -> Inputs:
+    """Open ``folder`` as a lakehouse if it has a curated zone, and else as an export."""
+    if (Location(spark, folder) / "curated" / RESULTS.table.name).exists():
+        # Schemas named after the folder cannot clash with those of another lakehouse.
+        prefix = f"pitlake_{sha256(str(folder).encode()).hexdigest()[:12]}_"
+        return LakehouseInputs(Lakehouse.at(spark, folder, prefix))
+    return Exports(spark, folder)

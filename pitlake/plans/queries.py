@@ -13,17 +13,13 @@ from pyspark.sql import functions as F
 from pitlake.functions.results import POINTS, POSITION
 from pitlake.operators.change_capture import END_AT, START_AT, ChangeOrder, change_history
 from pitlake.operators.joins import union_all
-from pitlake.plans.analytics_zone import (
-    publish_driver_summary_changes,
-    publish_summary,
-    refresh_analytics_zone,
-)
+from pitlake.plans.analytics_zone import publish_driver_summary_changes, publish_summary, refresh_analytics_zone
 from pitlake.plans.compaction import compact_landing, read_archive
 from pitlake.plans.curated_zone import apply_feed, load_curated_zone
 from pitlake.plans.documents import quarantined_documents, raw_documents, valid_documents
-from pitlake.plans.exports import Exports
 from pitlake.plans.feeds import circuit_rows, driver_rows, result_rows, team_rows
 from pitlake.plans.fetch import fetch_and_land
+from pitlake.plans.inputs import Exports
 from pitlake.plans.replay import replay_quarantine
 from pitlake.plans.schemas import (
     CIRCUIT_FEED,
@@ -83,7 +79,7 @@ def fetch_from_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_race_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed files as ``raw_race``, and show the header of each one that fits."""
-    files = Exports(spark, data_dir).documents_as_landed()
+    files = Exports(spark, data_dir).landed_documents()
     stored = _appended(raw_documents(files, F.col("run_time")), RAW_RACE)
     header = """struct(api, url, season, total, races.raceId AS race_id, races.round AS round_text,
         races.date AS date_text, array_size(races.circuit.corners) AS circuit_count,
@@ -101,7 +97,7 @@ def raw_race_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_replay_half_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the misfits, release those whose only fault is fractional points, and list their results."""
     raw = Lakehouse.temporary(spark).raw
-    documents = raw_documents(Exports(spark, data_dir).documents_as_landed(), F.col("run_time"))
+    documents = raw_documents(Exports(spark, data_dir).landed_documents(), F.col("run_time"))
     raw.table(QUARANTINE).append(quarantined_documents(documents, F.col("load_date_time")))
     replay_quarantine(raw, document_schema(fractional_points=True))
     cars = raw.read(RECOVERED).selectExpr("*", "posexplode(results_nested) AS (result_index, car)")
@@ -119,7 +115,7 @@ def quarantine_replay_half_points(spark: SparkSession, data_dir: str) -> DataFra
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the fitting files as JSON Lines per season, and describe each line as it reads back."""
     archive = Lakehouse.temporary(spark).root / "archive"
-    compact_landing(Exports(spark, data_dir).documents_as_landed(), archive)
+    compact_landing(Exports(spark, data_dir).landed_documents(), archive)
     points = "document.races.results.points"
     return read_archive(spark, archive).selectExpr(
         "file_path",

@@ -1,4 +1,4 @@
-"""The quality reports, each run on a folder of exported tables as ``report(spark, data_dir)``."""
+"""The quality reports, each run on a lakehouse or an export as ``report(spark, data_dir)``."""
 
 from collections.abc import Callable, Sequence
 
@@ -11,7 +11,7 @@ from pitlake.operators.joins import union_all
 from pitlake.operators.json_census import json_census
 from pitlake.operators.profile import heavy_hitters, profile_columns
 from pitlake.plans.curated_zone import set_aside_rejects
-from pitlake.plans.exports import EXPORT_NAMES, Exports
+from pitlake.plans.inputs import EXPORT_NAMES, Inputs, open_inputs
 from pitlake.plans.schemas import CIRCUIT_FEED, DRIVER_FEED, RAW_RACE, RESULT_FEED, TEAM_FEED
 from pitlake.plans.star import DIMENSIONS, DRIVERS, STAR, StarTable
 from pitlake.quality import documents, feeds, files, star
@@ -21,44 +21,44 @@ from pitlake.sources.zones import Lakehouse
 
 def rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place where a landed document departs from the schema."""
-    return files.rescued_values(Exports(spark, data_dir).documents_as_landed())
+    return files.rescued_values(open_inputs(spark, data_dir).landed_documents())
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which schema departures fill the quarantine, how often and since when."""
-    return files.schema_drift(Exports(spark, data_dir).documents_as_landed())
+    return files.schema_drift(open_inputs(spark, data_dir).landed_documents())
 
 
 def document_schema_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed schema of the landed documents, from which to revise the fixed one."""
-    return json_census(Exports(spark, data_dir).documents_as_landed(), "content")
+    return json_census(open_inputs(spark, data_dir).landed_documents(), "content")
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell identical re-fetches of a race from real corrections."""
-    return files.redeliveries(Exports(spark, data_dir).documents_as_landed())
+    return files.redeliveries(open_inputs(spark, data_dir).landed_documents())
 
 
 def cast_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the values that pass the quarantine but become null when they are typed."""
-    return documents.cast_losses(Exports(spark, data_dir).read(RAW_RACE))
+    return documents.cast_losses(open_inputs(spark, data_dir).read(RAW_RACE))
 
 
 def missing_rounds_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races of each series and season that should be fetched again."""
-    return documents.missing_rounds(Exports(spark, data_dir).read(RAW_RACE))
+    return documents.missing_rounds(open_inputs(spark, data_dir).read(RAW_RACE))
 
 
 def result_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted documents whose number of results contradicts their own total."""
-    return documents.count_mismatches(Exports(spark, data_dir).read(RAW_RACE))
+    return documents.count_mismatches(open_inputs(spark, data_dir).read(RAW_RACE))
 
 
 def change_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the feed rows that cannot be merged, and count them per load and reason."""
-    exports, curated = Exports(spark, data_dir), Lakehouse.temporary(spark).curated
-    map_concurrently(spark, lambda target: set_aside_rejects(exports.read(target.feed), curated, target), STAR)
-    return _per_feed(exports, STAR, feeds.rejects_per_load)
+    inputs, curated = open_inputs(spark, data_dir), Lakehouse.temporary(spark).curated
+    map_concurrently(spark, lambda target: set_aside_rejects(inputs.read(target.feed), curated, target), STAR)
+    return _per_feed(inputs, STAR, feeds.rejects_per_load)
 
 
 def sequence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,69 +67,69 @@ def sequence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     def by_entity(feed: DataFrame, target: StarTable) -> DataFrame:
         return feeds.conflicts(feed, target).withColumnRenamed(target.order.keys[-1], "entity_id")
 
-    return _per_feed(Exports(spark, data_dir), STAR, by_entity).select(
+    return _per_feed(open_inputs(spark, data_dir), STAR, by_entity).select(
         "feed_name", "entity_id", "race_id", "race_date", "load_date_time", "row_count", "variant_count"
     )
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many dimension versions of each load arrive out of order."""
-    return _per_feed(Exports(spark, data_dir), DIMENSIONS, feeds.late_arrivals)
+    return _per_feed(open_inputs(spark, data_dir), DIMENSIONS, feeds.late_arrivals)
 
 
 def dimension_flickers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The driver, team and circuit attributes that were different for one race date only."""
-    return _per_feed(Exports(spark, data_dir), DIMENSIONS, feeds.flickers)
+    return _per_feed(open_inputs(spark, data_dir), DIMENSIONS, feeds.flickers)
 
 
 def race_load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How promptly each year's races reached the result feed."""
-    return feeds.load_latency(Exports(spark, data_dir).read(RESULT_FEED))
+    return feeds.load_latency(open_inputs(spark, data_dir).read(RESULT_FEED))
 
 
 def fact_correction_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The before and after of every result that a later load changed."""
-    return feeds.corrections(Exports(spark, data_dir).read(RESULT_FEED))
+    return feeds.corrections(open_inputs(spark, data_dir).read(RESULT_FEED))
 
 
 def merge_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile each load of the fact with its source rows."""
-    return feeds.load_metrics(Exports(spark, data_dir).read(RESULT_FEED))
+    return feeds.load_metrics(open_inputs(spark, data_dir).read(RESULT_FEED))
 
 
 def result_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, cardinality and untidy text in each column of the result feed."""
-    return profile_columns(Exports(spark, data_dir).read(RESULT_FEED))
+    return profile_columns(open_inputs(spark, data_dir).read(RESULT_FEED))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
     """The races, drivers, teams and circuits that dominate the result feed."""
     ids = ["race_id", "driver_id", "team_id", "circuit_id"]
-    return heavy_hitters(Exports(spark, data_dir).read(RESULT_FEED), ids, share)
+    return heavy_hitters(open_inputs(spark, data_dir).read(RESULT_FEED), ids, share)
 
 
 def orphan_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the summaries silently drop, with the id that is to blame."""
-    exports = Exports(spark, data_dir)
+    inputs = open_inputs(spark, data_dir)
     specs = {"driver": DRIVER_FEED, "team": TEAM_FEED, "circuit": CIRCUIT_FEED}
-    facts = exports.facts("team_id", "circuit_id", POINTS)
-    return star.orphans(facts, {name: exports.read(spec) for name, spec in specs.items()})
+    facts = inputs.facts("team_id", "circuit_id", POINTS)
+    return star.orphans(facts, {name: inputs.read(spec) for name, spec in specs.items()})
 
 
 def race_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races whose merged results are no longer one consistent classification."""
-    return star.broken_races(Exports(spark, data_dir).facts(*star.RACE_HEADER, POSITION, POINTS))
+    return star.broken_races(open_inputs(spark, data_dir).facts(*star.RACE_HEADER, POSITION, POINTS))
 
 
 def driver_duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons who appear under several driver ids, with one id chosen for each."""
-    return star.duplicate_drivers(current_with_extent(Exports(spark, data_dir).read(DRIVER_FEED), DRIVERS))
+    return star.duplicate_drivers(current_with_extent(open_inputs(spark, data_dir).read(DRIVER_FEED), DRIVERS))
 
 
 def _per_feed(
-    exports: Exports, targets: Sequence[StarTable], report: Callable[[DataFrame, StarTable], DataFrame]
+    inputs: Inputs, targets: Sequence[StarTable], report: Callable[[DataFrame, StarTable], DataFrame]
 ) -> DataFrame:
     return union_all(
-        report(exports.read(target.feed), target).select(F.lit(EXPORT_NAMES[target.feed]).alias("feed_name"), "*")
+        report(inputs.read(target.feed), target).select(F.lit(EXPORT_NAMES[target.feed]).alias("feed_name"), "*")
         for target in targets
     )

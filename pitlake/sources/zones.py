@@ -56,6 +56,9 @@ class Zone:
                 self._tables[spec] = table
             return self._tables[spec]
 
+    def has(self, spec: TableSpec) -> bool:
+        return (self.folder / spec.name).exists()
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 
@@ -74,6 +77,10 @@ class Lakehouse:
     curated: Zone
     analytics: Zone
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.root.spark
+
     @classmethod
     def at(
         cls,

@@ -19,7 +19,7 @@ from pitlake.models.form import pre_race_features
 from pitlake.models.predictions import MODEL_EVALUATIONS, model_path, predict_places, predict_podiums
 from pitlake.models.suspect_laps import suspect_laps
 from pitlake.operators.fixed_point import DidNotConverge, solve_fixed_point
-from pitlake.plans.exports import Exports
+from pitlake.plans.inputs import Exports
 from pitlake.sql_definitions import SqlDefinitions
 from tests.comparing import assert_matches_sql, rows_of, run_sql
 

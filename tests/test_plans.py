@@ -8,7 +8,7 @@ from pitlake.analytics import queries as analytics
 from pitlake.operators.change_capture import current_versions
 from pitlake.plans import feeds
 from pitlake.plans.documents import raw_documents, valid_documents
-from pitlake.plans.exports import Exports
+from pitlake.plans.inputs import Exports
 from pitlake.plans.schemas import RAW_RACE, VALID
 from pitlake.plans.star import CIRCUITS, DRIVERS, TEAMS
 from pitlake.plans.summaries import summarize_circuits, summarize_drivers, summarize_teams

@@ -9,8 +9,6 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pitlake.cli import main
-from pitlake.plans.compaction import read_archive
 from pitlake.plans.fetch import REQUEST_COLUMNS
 from pitlake.plans.raw_zone import DERIVED_TABLES, ingest_files, zone_inventory
 from pitlake.plans.replay import still_quarantined
@@ -239,22 +237,3 @@ def test_same_requests_again_change_nothing(spark, lake):
 def test_second_run_is_refused_while_one_is_active(lake):
     with exclusive_run(lake.root), pytest.raises(AnotherRunIsActive):
         load_new_files(lake)
-
-
-def test_command_line_runs_the_workflow_and_answers_sql(spark, tmp_path, capsys):
-    root, recorded = str(tmp_path / "lake"), str(tmp_path / "answers")
-    answers = [(f"https://a.example/2024/{n}/race", 200, json.dumps(body)) for n, body in ((1, SECOND), (2, THIRD))]
-    spark.createDataFrame(answers, "url string, http_status int, body string").write.parquet(recorded)
-
-    main(["run", root, "--base-url", "https://a.example", "--round", "1", "2", "3", "--recorded", recorded])
-    report = capsys.readouterr().out
-    assert (report.count("landed"), report.count("no_answer")) == (2, 1)
-
-    statement = "SELECT driver_name FROM fresh_analytics.driver_performance_summary ORDER BY total_points DESC"
-    main(["sql", root, statement, "--schema-prefix", "fresh_", "--rows", "1"])
-    main(["leaderboard", root, "--rows", "1"])
-    assert capsys.readouterr().out.count("Cy") == 2
-
-    for _ in range(2):
-        main(["compact", root])
-    assert rows_of(read_archive(spark, f"{root}/archive"), "document.races.raceId") == {("r2",): 1, ("r3",): 1}

@@ -9,7 +9,6 @@ from pitlake.plans.inputs import open_inputs
 from pitlake.plans.schemas import DRIVER_FEED, RAW_RACE, RESULT_FEED, TEAM_FEED
 from pitlake.plans.star import CIRCUITS, DRIVERS, TEAMS
 from pitlake.sources.scratch import materialize
-from pitlake.sources.zones import Lakehouse
 
 
 def current_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +69,9 @@ def retirement_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_team_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store sketches per team and load year, and estimate races entered and drivers used from them."""
-    sketches = Lakehouse.temporary(spark).analytics.table(teams.TEAM_SKETCHES)
-    sketches.append(teams.sketch_teams(open_inputs(spark, data_dir).read(RESULT_FEED)))
+    inputs = open_inputs(spark, data_dir)
+    sketches = inputs.output_zone().table(teams.TEAM_SKETCHES)
+    sketches.replace(teams.sketch_teams(inputs.read(RESULT_FEED)))
     return teams.estimate_team_counts(sketches.read())
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
 _PLAIN_KEY = "[A-Za-z0-9_]+"
+# Spark's variant functions recurse, and much deeper nesting than this takes the executor down.
+_MAX_DEPTH = 250
 _NO_FAULTS = "CAST(array() AS array<struct<path: string, pattern: string, reason: string, value: variant>>)"
 
 # For each type of field: the JSON text that certainly fits, and the variant types that fit.
@@ -49,7 +51,8 @@ def schema_misfits(column: str, schema: StructType) -> Column:
 
     An entry has ``json_path``; ``path_pattern``, the path with ``[*]`` for indexes; ``reason``, either
     ``unknown_key`` or ``wrong_kind``; ``value_kind``; and ``rescued_value`` as JSON. Text that is not
-    one object with distinct keys gives a single ``malformed`` entry that holds all of it.
+    one object with distinct keys, or is nested absurdly deep, gives a single ``malformed`` entry that
+    holds all of it.
     """
     text = f"`{column}`"
     plain_fit = _literal(rf"\A\s*{_plain_value(schema)}[ \t\r\n]*\z")
@@ -57,15 +60,16 @@ def schema_misfits(column: str, schema: StructType) -> Column:
     walk = _member_faults(f"try_parse_json({text})", schema, "'$'", "$")
     malformed = _fault("'$'", "'$'", "'malformed'", f"CAST({text} AS variant)")
     faults = f"""CASE WHEN {text} RLIKE {plain_fit} AND try_parse_json({text}) IS NOT NULL THEN {_NO_FAULTS}
+                      WHEN {_is_too_deep(text)} THEN NULL
                       WHEN {seal} = xxhash64({text}) THEN {walk} END"""
     # A variant prints 25.0 as 25, which would hide why the value did not fit.
-    lost_point = r"IF(schema_of_variant(fault.value) RLIKE r'^DECIMAL\((\d|1[0-8]),0\)', '.0', '')"
+    lost_point = rf"IF({_variant_type('fault.value')} RLIKE r'^DECIMAL\((\d|1[0-8]),0\)', '.0', '')"
     return F.expr(
         f"""transform(coalesce({faults}, {malformed}), fault -> struct(
             fault.path AS json_path,
             fault.pattern AS path_pattern,
             fault.reason AS reason,
-            CASE regexp_substr(schema_of_variant(fault.value), '[A-Z]+')
+            CASE regexp_substr({_variant_type("fault.value")}, '[A-Z]+')
                 WHEN 'STRING' THEN IF(fault.reason = 'malformed', 'text', 'string')
                 WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean'
                 WHEN 'VOID' THEN 'null' ELSE 'number' END AS value_kind,
@@ -75,9 +79,9 @@ def schema_misfits(column: str, schema: StructType) -> Column:
 
 def rescued_data(misfits: str) -> Column:
     """A column of ``schema_misfits`` as a JSON object from path to value; null if there are none."""
-    value = "IF(m.reason = 'malformed', CAST(m.rescued_value AS variant), try_parse_json(m.rescued_value))"
-    members = f"transform(`{misfits}`, m -> struct(m.json_path, {value}))"
-    return F.expr(f"IF(size(`{misfits}`) > 0, to_json(map_from_entries({members})), NULL)")
+    value = "IF(m.reason = 'malformed', to_json(m.rescued_value::variant), m.rescued_value)"
+    members = f"transform(`{misfits}`, m -> to_json(m.json_path::variant) || ':' || {value})"
+    return F.expr(f"IF(size(`{misfits}`) > 0, '{{' || array_join({members}, ',') || '}}', NULL)")
 
 
 def key_step(key: str) -> str:
@@ -101,6 +105,13 @@ def _sealed(text: str) -> str:
     return f"concat('[', {text}, ',', xxhash64({text}), ']')"
 
 
+def _is_too_deep(text: str) -> str:
+    """Count the brackets outside strings. The count stays put once it has passed the limit."""
+    brackets = rf"""regexp_replace({text}, r'"[^"\\]*(?:\\.[^"\\]*)*+"?|[^"\[\]{{}}]+', '')"""
+    step = f"IF(depth > {_MAX_DEPTH}, 0, IF(bracket IN ('[', '{{'), 1, -1))"
+    return f"reduce(split({brackets}, ''), 0, (depth, bracket) -> depth + {step}) > {_MAX_DEPTH}"
+
+
 def _plain_value(data_type: DataType) -> str:
     """A pattern for values that fit ``data_type``, provided that the text is valid JSON."""
     if isinstance(data_type, StructType):
@@ -165,7 +176,12 @@ def _element_faults(value: str, array: ArrayType, path: str, pattern: str) -> st
 def _scalar_fits(value: str, data_type: DataType) -> str:
     if data_type == StringType():
         return "true"
-    return f"schema_of_variant({value}) RLIKE '^(VOID|{_VARIANT_TYPES[data_type]})'"
+    return f"{_variant_type(value)} RLIKE '^(VOID|{_VARIANT_TYPES[data_type]})'"
+
+
+def _variant_type(value: str) -> str:
+    """Containers are told by their first character. Spark would work out their whole schema, recursively."""
+    return f"decode(left(to_json({value}), 1), '{{', 'OBJECT', '[', 'ARRAY', schema_of_variant({value}))"
 
 
 def _fault(path: str, pattern: str, reason: str, value: str) -> str:

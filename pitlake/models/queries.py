@@ -10,7 +10,6 @@ from pitlake.models.strength import strength_ratings
 from pitlake.models.suspect_laps import suspect_laps
 from pitlake.plans.inputs import open_inputs
 from pitlake.plans.star import CIRCUITS
-from pitlake.sources.zones import Lakehouse
 
 
 def driver_strength_rating(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,14 +24,14 @@ def driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def podium_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the chance of a podium from the grid and earlier form, and score the later races."""
-    facts = open_inputs(spark, data_dir).facts("team_id", "race_date", GRID, POSITION)
-    return predict_podiums(facts, Lakehouse.temporary(spark).analytics)
+    inputs = open_inputs(spark, data_dir)
+    return predict_podiums(inputs.facts("team_id", "race_date", GRID, POSITION), inputs.output_zone())
 
 
 def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn where a classified car is expected to finish, and score the later races."""
-    facts = open_inputs(spark, data_dir).facts("team_id", "race_date", GRID, POSITION)
-    return predict_places(facts, Lakehouse.temporary(spark).analytics)
+    inputs = open_inputs(spark, data_dir)
+    return predict_places(inputs.facts("team_id", "race_date", GRID, POSITION), inputs.output_zone())
 
 
 def circuit_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

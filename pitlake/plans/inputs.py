@@ -16,7 +16,7 @@ from pitlake.session import spread
 from pitlake.sources.landing import is_document_path, read_landing
 from pitlake.sources.locations import Location
 from pitlake.sources.tables import TableSpec
-from pitlake.sources.zones import Lakehouse
+from pitlake.sources.zones import Lakehouse, Zone
 
 # What the raw zone's tables are called in an export.
 EXPORT_NAMES = {
@@ -50,6 +50,10 @@ class Inputs(ABC):
     def current(self, target: StarTable, *columns: str) -> DataFrame:
         """The open versions of a dimension, with all columns or the key and the ones named."""
 
+    @abstractmethod
+    def output_zone(self) -> Zone:
+        """Where a report keeps what it stores on the way, such as a trained model."""
+
     def facts(self, *columns: str) -> DataFrame:
         """The latest result of each race and driver, with all columns or the key and the ones named."""
         return self.current(RESULTS, *columns)
@@ -71,6 +75,9 @@ class LakehouseInputs(Inputs):
         stored = read_current(self.lake.curated, target)
         return stored.select(*target.order.keys, *columns) if columns else stored
 
+    def output_zone(self) -> Zone:
+        return self.lake.analytics
+
 
 @dataclass(frozen=True)
 class Exports(Inputs):
@@ -101,6 +108,9 @@ class Exports(Inputs):
     def current(self, target: StarTable, *columns: str) -> DataFrame:
         return target.latest(self.read(target.feed), *columns)
 
+    def output_zone(self) -> Zone:
+        return Lakehouse.temporary(self.spark).analytics
+
     def _as_of(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("load_date_time") < self.loaded_before) if self.loaded_before else rows
 

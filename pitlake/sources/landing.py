@@ -49,7 +49,7 @@ def read_landing(spark: SparkSession, root: str | Location, streaming: bool = Fa
         f"substr(path, {len(root) + 2}) AS file_path",
         "modificationTime AS modified_at",
         "length AS size_bytes",
-        "string(content) AS content",
+        "make_valid_utf8(string(content)) AS content",
     ).where(is_document_path(F.col("file_path")) & (F.col("size_bytes") > 0))
 
 
@@ -64,7 +64,7 @@ def stream_json_lines(spark: SparkSession, root: str | Location) -> DataFrame:
     return lines.where("value != ''").selectExpr(
         "concat(md5(_metadata.file_path || value), '/', _metadata.file_name) AS file_path",
         "_metadata.file_modification_time AS modified_at",
-        "value AS content",
+        "make_valid_utf8(value) AS content",
     )
 
 

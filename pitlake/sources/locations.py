@@ -52,8 +52,8 @@ class Location:
                 yield self / status.getPath().getName()
 
     def modified_at(self) -> float:
-        """The modification time in seconds since the epoch, by the file system's own clock."""
-        return self._file_system.getFileStatus(self._path).getModificationTime() / 1000
+        """Seconds since the epoch by the file system's own clock; 0 if nothing is there."""
+        return self._file_system.getFileStatus(self._path).getModificationTime() / 1000 if self.exists() else 0
 
     def make_folder(self) -> None:
         self._file_system.mkdirs(self._path)

@@ -96,7 +96,7 @@ class Table:
 
     def changed_at(self) -> float:
         """When a write last began, in seconds since the epoch; 0 if none ever did."""
-        return self._change_marker.modified_at() if self._change_marker.exists() else 0
+        return self._change_marker.modified_at()
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)

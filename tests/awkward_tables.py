@@ -64,7 +64,7 @@ TEXT_EDITS = [
 ]
 # Deliberately broken or unusual whole texts.
 ODD_TEXTS = ["", " ", "{}", "null", "[]", "7", "{} {}", "{}]", "{'api': 'x'}", '{"api": "x"', "<html>502</html>"]
-FOLDERS = ["", "", "a/", "a/b c/", "100%/", "k=v/", "x+y/", "_hidden/", "_k=v/", "a/.git/", "d.json/"]
+FOLDERS = ["", "", "a/", "a/b c/", "100%/", "k=v/", "x+é/", "[*]{?}#/", "_hidden/", "_k=v/", "a/.git/", "d.json/"]
 FILE_NAMES = ["f{}.json"] * 8 + ["f {}%20.json", "_f{}.json", ".f{}.json", "f{}.JSON", "f{}.json.tmp"]
 
 FEEDS = {

@@ -119,6 +119,14 @@ def test_replace_leaves_nothing_of_the_old_content(spark, lake):
     assert rows_of(table.read()) == {(0, 2): 1}
 
 
+def test_buckets_are_written_in_clustering_order(spark, lake):
+    table = lake.curated.table(KEYED)
+    for seed in (1, 2):
+        merge_latest(table, spark.range(500).selectExpr("id", f"hash(id, {seed}) AS version"), ORDER)
+        files = [pq.read_table(path)["version"].to_pylist() for path in table.read().inputFiles()]
+        assert len(files) > 1 and files == list(map(sorted, files))
+
+
 def test_hot_clustering_value_is_spread_over_files(spark, lake):
     table = lake.curated.table(replace(PLAIN, cluster_by=("version",)))
     table.replace(readings(spark, 4000, 1), files=4)

@@ -151,6 +151,10 @@ def test_rebuild_needs_only_the_raw_table_and_later_runs_continue_from_it(spark,
     lake.raw.table(RESULT_FEED).append(results(spark, result("stray", "ann", team_id="red")))
     load_new_files(lake)
     land(lake, "r1.json", "overwritten, so that reading it again would show")
+    with stopping(lake.raw.table(VALID), "replace"):
+        rebuild(lake)
+    with pytest.raises(RuntimeError, match="rebuild again"):
+        load_new_files(lake)
     rebuild(lake)
     assert rows_of(lake.curated.read(RESULTS.table), "race_id") == {("r1",): 3}
     land_everything(lake)
@@ -214,6 +218,14 @@ def test_each_path_is_read_once_however_old_the_file(lake):
     }
 
 
+def test_bytes_that_are_no_text_are_quarantined(lake):
+    land(lake, "noise.json", "")
+    # Deliberately corrupt, made-up content.
+    (local_path(lake.landing) / "noise.json").write_bytes(b"\xff\xfe{\x00")
+    ingest_files(lake.landing, lake.raw)
+    assert lake.raw.read(RAW_RACE).toArrow()["rescued_text"].to_pylist() == ["\ufffd\ufffd{\x00"]
+
+
 def test_discovery_skips_hidden_empty_and_other_files(spark, lake):
     for skipped in ("notes.txt", "a.JSON", "_a.json", ".a.json", "_work/a.json", "_k=v/a.json"):
         land(lake, skipped, FIRST)

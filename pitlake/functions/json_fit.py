@@ -52,7 +52,7 @@ def schema_misfits(column: str, schema: StructType) -> Column:
     An entry has ``json_path``; ``path_pattern``, the path with ``[*]`` for indexes; ``reason``, either
     ``unknown_key`` or ``wrong_kind``; ``value_kind``; and ``rescued_value`` as JSON. Text that is not
     one object with distinct keys, or is nested absurdly deep, gives a single ``malformed`` entry that
-    holds all of it.
+    holds all of it. Rescued numbers of over 38 digits are rounded.
     """
     text = f"`{column}`"
     plain_fit = _literal(rf"\A\s*{_plain_value(schema)}[ \t\r\n]*\z")

@@ -31,9 +31,9 @@ def solve_fixed_point(
     ``step`` returns the rows that it is given with one more column, ``next_value``. ``error`` aggregates
     the residual, which is the difference between the two.
 
-    Each guess is the blend of the latest steps with the least residual (Anderson, 1965), which takes
-    about a third of the passes of plain repetition. The vectors stay in a stored table; only their
-    inner products are fetched.
+    Each guess is the blend of the latest steps with the least residual (Anderson, 1965), which on race
+    results takes about a third of the passes of plain repetition. The vectors stay in a stored table;
+    only their inner products are fetched.
     """
     columns, products = start.columns, np.zeros((0, 0))
     # The latest steps are kept newest first in arrays, so every pass runs the same generated code.

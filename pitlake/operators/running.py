@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitlake.session import shuffle_partitions
@@ -140,7 +140,10 @@ class OrderedGroups:
     def cached(self) -> Iterator[OrderedGroups]:
         """Keep the rows grouped and sorted for the length of a block that scans them many times."""
         columns = [name for name in (*self.keys, _SLICE) if name in self.rows.columns]
-        rows = self.rows.repartition(*columns).sortWithinPartitions(*columns, *self._ordering()).persist()
+        # Adaptive execution does not merge the small partitions of a cached plan.
+        spark = self.rows.sparkSession
+        partitions = min(shuffle_partitions(spark), 1 + self.rows.count() // _min_hot_rows(spark))
+        rows = self.rows.repartition(partitions, *columns).sortWithinPartitions(*columns, *self._ordering()).persist()
         try:
             yield replace(self, rows=rows)
         finally:
@@ -209,8 +212,7 @@ def ordered_groups(
     groups = OrderedGroups(materialize(rows), keys, order, descending)
     sizes = groups.rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     total, largest = sizes.selectExpr("zeroifnull(sum(_rows))", "zeroifnull(max(_rows))").first()
-    least = int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
-    limit = max(least, total / min(2 * shuffle_partitions(spark), _MAX_HOT_GROUPS))
+    limit = max(_min_hot_rows(spark), total / min(2 * shuffle_partitions(spark), _MAX_HOT_GROUPS))
     if not keys:
         return groups._sliced(2 * total / limit)
     if largest <= limit:
@@ -224,5 +226,9 @@ def ordered_groups(
     return replace(groups, rows=ordinary.unionByName(sliced.rows, allowMissingColumns=True))
 
 
+def _min_hot_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MIN_HOT_ROWS_SETTING, _DEFAULT_MIN_HOT_ROWS))
+
+
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -1,9 +1,13 @@
 """Stage three: merge the change feeds into the stored star schema."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 
 from pitlake.operators.change_capture import current_versions, rejected_changes
 from pitlake.plans.star import STAR, StarTable
+from pitlake.session import map_concurrently
 from pitlake.sources.zones import StreamSource, Zone
 from pitlake.streaming.flows import Flow, catch_up, merge_history, merge_latest
 
@@ -27,9 +31,12 @@ def apply_feed(feed_rows: DataFrame, curated: Zone, target: StarTable, load_id:
 
     Nothing is deleted and no row is too late. Any split, order or replay of a feed gives the same table.
     """
-    set_aside_rejects(feed_rows, curated, target, load_id)
     merge = merge_history if target.keeps_history else merge_latest
-    merge(curated.table(target.table), target.changes(feed_rows), target.order)
+    writes = [
+        partial(merge, curated.table(target.table), target.changes(feed_rows), target.order),
+        partial(set_aside_rejects, feed_rows, curated, target, load_id),
+    ]
+    map_concurrently(curated.spark, call, writes)
 
 
 def set_aside_rejects(

@@ -18,6 +18,13 @@ settings.register_profile(
 )
 settings.load_profile("spark")
 
+# Tests run thousands of tiny jobs, whose time goes into compiling code and describing plans.
+TINY_JOB_SETTINGS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.default.parallelism": "4",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+}
 # Far from UTC, with every sizeable group treated as hot and no join allowed to broadcast by itself.
 AWKWARD_SETTINGS = {
     "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -32,11 +39,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            # Tests run thousands of tiny jobs, on which the optimising compiler only costs time.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.default.parallelism": "4",
-            "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.ui.explainMode": "simple",
+            **TINY_JOB_SETTINGS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",

@@ -8,7 +8,7 @@ from pitlake.operators.change_capture import full_history
 from pitlake.plans.inputs import open_inputs
 from pitlake.plans.schemas import DRIVER_FEED, RAW_RACE, RESULT_FEED, TEAM_FEED
 from pitlake.plans.star import CIRCUITS, DRIVERS, TEAMS
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 
 
 def current_drivers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pitlake.functions.results import classified, place, points_or_zero
 from pitlake.operators.graph import connected_components, distances, neighbour_counts
 from pitlake.operators.joins import lookup
 from pitlake.operators.pairs import pairs_within
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 
 
 def head_to_head(facts: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pitlake.functions.conversions import fold_text, utc_year
 from pitlake.functions.results import POINTS, place, tallies
 from pitlake.operators.joins import lookup, null_safe_lookup
 from pitlake.operators.running import ordered_groups, run_number
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 from pitlake.sources.tables import TableSpec
 
 TEAM_SKETCHES = TableSpec(

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pitlake.analytics.circuits import grid_conversion
 from pitlake.functions.conversions import length_in_metres
+from pitlake.scratch import materialize
 from pitlake.session import map_concurrently
-from pitlake.sources.scratch import materialize
 
 FEATURES = ["length_m", "corners", "finish_rate", "avg_places_moved"]
 

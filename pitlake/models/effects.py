@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitlake.functions.results import POINTS
 from pitlake.operators.fixed_point import solve_fixed_point
 from pitlake.operators.joins import lookup, union_all
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 
 
 def driver_and_team_effects(facts: DataFrame, penalty: float = 10.0, excess_loss: float = 5e-4) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.results import PODIUM_PLACES, classified, grid_place, place
 from pitlake.operators.joins import lookup
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 
 _FORM_DAYS = 730
 # Form is a mean over earlier races, drawn towards these values as if by a few ordinary starts.

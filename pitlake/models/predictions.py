@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.models.form import FEATURES, pre_race_features
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 from pitlake.sources.tables import TableSpec
 from pitlake.sources.zones import Zone
 

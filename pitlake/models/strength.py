@@ -9,7 +9,7 @@ from pitlake.functions.results import classified, place
 from pitlake.operators.fixed_point import solve_fixed_point
 from pitlake.operators.joins import lookup, union_all
 from pitlake.operators.running import OrderedGroups, ordered_groups, sum_ahead
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 
 DAMPING = 0.85
 

@@ -7,7 +7,7 @@ from pitlake.functions.conversions import length_in_metres
 from pitlake.functions.race_times import lap_ms
 from pitlake.functions.results import FAST_LAP
 from pitlake.operators.joins import lookup, null_safe_lookup
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 
 # A race needs this many laps for its own median to outvote the wrong ones.
 _MIN_RACE_LAPS = 5

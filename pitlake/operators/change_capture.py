@@ -48,6 +48,7 @@ def rejected_changes(changes: DataFrame, order: ChangeOrder) -> DataFrame:
 
 
 def accepted_changes(changes: DataFrame, order: ChangeOrder) -> DataFrame:
+    """The changes that have a key and a sequence value."""
     return changes.where(_is_mergeable(order))
 
 

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 
 _log = logging.getLogger(__name__)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.joins import lookup, union_all
 from pitlake.operators.top import top_row
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 
 # Search levels are gathered into one table this often, to keep the final union small.
 _LEVELS_PER_TABLE = 32

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.joins import lookup
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 
 
 def pairs_within(rows: DataFrame, keys: Sequence[str], member: str, tile_rows: int = 500) -> DataFrame:

@@ -15,8 +15,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitlake.scratch import materialize
 from pitlake.session import shuffle_partitions
-from pitlake.sources.scratch import materialize
 
 # Session setting: groups of up to this many rows are never cut.
 MIN_HOT_ROWS_SETTING = "spark.pitlake.minHotGroupRows"

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from pitlake.functions.json_fit import fitting_document
+from pitlake.locations import Location
 from pitlake.plans.schemas import document_schema
-from pitlake.sources.locations import Location
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 

@@ -42,6 +42,7 @@ def apply_feed(feed_rows: DataFrame, curated: Zone, target: StarTable, load_id:
 def set_aside_rejects(
     feed_rows: DataFrame, curated: Zone, target: StarTable, load_id: str | None = None
 ) -> None:
+    """Append the rows that no merge can take, whole and with the reason, to the target's rejects table."""
     rejects = rejected_changes(target.changes(feed_rows), target.order)
     curated.table(target.rejects).append(rejects.withColumnRenamed(target.loaded_at, "load_date_time"), load_id)
 

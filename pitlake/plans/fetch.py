@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.addresses import race_file_name, race_url, storable_file_name
 from pitlake.functions.json_fit import is_json
+from pitlake.locations import Location
 from pitlake.operators.joins import lookup
 from pitlake.operators.top import top_row
+from pitlake.scratch import materialize
 from pitlake.sources.landing import read_files, write_files
-from pitlake.sources.locations import Location
-from pitlake.sources.scratch import materialize
 from pitlake.sources.service import Service
 
 REQUEST_COLUMNS = """request_id bigint, base_url string, season_year string, season_round string,

@@ -8,13 +8,13 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitlake.locations import Location
 from pitlake.plans.curated_zone import read_current
 from pitlake.plans.fetch import REQUEST_COLUMNS
 from pitlake.plans.schemas import CIRCUIT_FEED, DRIVER_FEED, RAW_RACE, RESULT_FEED, TEAM_FEED
 from pitlake.plans.star import RESULTS, StarTable
 from pitlake.session import spread
 from pitlake.sources.landing import is_document_path, read_landing
-from pitlake.sources.locations import Location
 from pitlake.sources.tables import TableSpec
 from pitlake.sources.zones import Lakehouse, Zone
 

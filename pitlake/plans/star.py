@@ -39,16 +39,16 @@ class StarTable:
         return latest_state(self.changes(feed_rows), self.order, columns or None)
 
 
-def _dimension(name: str, comment: str, feed: TableSpec, key: str, is_clustered: bool) -> StarTable:
+def _dimension(name: str, comment: str, feed: TableSpec, key: str, is_clustered: bool = True) -> StarTable:
     # With open versions first, a read of the current state skips the row groups of closed ones.
     cluster_by = (END_AT, key) if is_clustered else ()
     table = TableSpec(name, comment, f"{feed.columns}, {START_AT} date, {END_AT} date", (key,), cluster_by)
     return StarTable(table, feed, ChangeOrder((key,), "race_date", ("load_date_time",)), keeps_history=True)
 
 
-DRIVERS = _dimension("dim_drivers", "Every version of each driver", DRIVER_FEED, "driver_id", True)
-TEAMS = _dimension("dim_teams", "Every version of each team", TEAM_FEED, "team_id", True)
-CIRCUITS = _dimension("dim_circuits", "Every version of each circuit", CIRCUIT_FEED, "circuit_id", False)
+DRIVERS = _dimension("dim_drivers", "Every version of each driver", DRIVER_FEED, "driver_id")
+TEAMS = _dimension("dim_teams", "Every version of each team", TEAM_FEED, "team_id")
+CIRCUITS = _dimension("dim_circuits", "Every version of each circuit", CIRCUIT_FEED, "circuit_id", is_clustered=False)
 RESULTS = StarTable(
     TableSpec(
         "fact_race_results",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from pitlake.functions.json_fit import fitting_document, schema_misfits
 from pitlake.operators.running import ordered_groups, previous
 from pitlake.plans.schemas import document_schema
-from pitlake.sources.scratch import materialize
+from pitlake.scratch import materialize
 
 _CLASSIFICATION = """races struct<raceId string,
     results array<struct<driver struct<driverId string>, position string, points bigint>>>"""

@@ -4,7 +4,10 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlake.sources.locations import Location
+from pitlake.locations import Location
+
+# For Parquet that is read once or twice and then dropped: twice the size, but half the time to write.
+SHORT_LIVED_PARQUET = {"parquet.enable.dictionary": "false"}
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Location:
@@ -23,7 +26,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = str(scratch_folder(spark, "step") / "rows")
-    rows.write.parquet(path)
+    rows.write.options(**SHORT_LIVED_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

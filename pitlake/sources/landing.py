@@ -15,7 +15,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitlake.sources.locations import ANY_FILE_AGE, Location
+from pitlake.locations import ANY_FILE_AGE, Location
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

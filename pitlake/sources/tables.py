@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitlake.locations import ANY_FILE_AGE, Location
 from pitlake.operators.conform import conform
 from pitlake.operators.layout import clustered
-from pitlake.sources.locations import ANY_FILE_AGE, Location
+from pitlake.scratch import SHORT_LIVED_PARQUET
 
 # Bucket folders are named like ``bucket_of_64=7``, so the files themselves say how keys were hashed.
 _BUCKET_PREFIX = "bucket_of_"
@@ -69,6 +70,7 @@ class Table:
         self._buckets_if_empty = buckets
 
     def create_if_missing(self) -> None:
+        """Register the table's folder in the catalog, refusing a name that is taken by another folder."""
         self._data.make_folder()
         if self.spark.catalog.tableExists(self.name):
             described = self.spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name) AS JSON", {"name": self.name}).first()
@@ -164,7 +166,7 @@ class Table:
             self._publish(merged)
             return
         staged = self._staging.new_child("merge")
-        merged.write.parquet(str(staged))
+        merged.write.options(**SHORT_LIVED_PARQUET).parquet(str(staged))
         (staged / _COMPLETE).touch()
         self._publish(self._read_folders([staged]))
         staged.remove(first=_COMPLETE)

@@ -9,8 +9,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlake.sources.locations import Location
-from pitlake.sources.scratch import scratch_folder
+from pitlake.locations import Location
+from pitlake.scratch import scratch_folder
 from pitlake.sources.tables import Table, TableSpec
 
 _MIN_BUCKETS = 4
@@ -96,6 +96,9 @@ class Lakehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
-        """An empty lakehouse in the shared scratch folder, which lasts until the application ends."""
+        """An empty lakehouse in the shared scratch folder, whose files last until the application ends.
+
+        Its schemas are named ``pitlake_lake_*``, and a persistent catalog keeps them until they are dropped.
+        """
         root = scratch_folder(spark, "lake")
         return cls.at(spark, root, prefix=root.name.replace("-", "_") + "_")

@@ -10,8 +10,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitlake.locations import Location
 from pitlake.plans.schemas import RESULT_FEED
-from pitlake.sources.locations import Location
 from pitlake.sources.tables import TableSpec
 from pitlake.sources.zones import Lakehouse
 

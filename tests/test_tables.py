@@ -10,11 +10,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
+from pitlake.locations import Location
 from pitlake.operators.change_capture import ChangeOrder
 from pitlake.plans.queries import clustered_fact_write
+from pitlake.scratch import scratch_folder
 from pitlake.sources.lease import AnotherRunIsActive, exclusive_run
-from pitlake.sources.locations import Location
-from pitlake.sources.scratch import scratch_folder
 from pitlake.sources.tables import TableSpec
 from pitlake.sources.zones import Zone
 from pitlake.sql_definitions import SqlDefinitions

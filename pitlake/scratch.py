@@ -1,17 +1,64 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+from __future__ import annotations
+
 import tempfile
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitlake.locations import Location
+from pitlake.locations import Location, OwnLocation
 
 # For Parquet that is read once or twice and then dropped: twice the size, but half the time to write.
 SHORT_LIVED_PARQUET = {"parquet.enable.dictionary": "false"}
 
+_innermost: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
+
+
+class Scratch:
+    """A set of scratch tables that can be removed before the application ends.
+
+    As a ``with`` block, it takes the tables that ``materialize`` stores inside the block and removes them at its end.
+    What must outlive the block is stored in another ``Scratch``.
+    """
+
+    def __init__(self) -> None:
+        self._folders: list[OwnLocation] = []
+
+    @staticmethod
+    def current() -> Scratch:
+        """That of the innermost block; outside any block, one that lasts until the application ends."""
+        return _innermost.get() or Scratch()
+
+    def __enter__(self) -> Scratch:
+        self._token = _innermost.set(self)
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        _innermost.reset(self._token)
+        self.clear()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        self._folders.append(scratch_folder(spark, "step"))
+        path = str(self._folders[-1] / "rows")
+        rows.write.options(**SHORT_LIVED_PARQUET).parquet(path)
+        return spark.read.schema(rows.schema).parquet(path)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the next state of a loop, then remove the tables stored here before."""
+        stored = self.store(rows)
+        self.clear(keep=1)
+        return stored
+
+    def clear(self, keep: int = 0) -> None:
+        """Remove all tables but the latest ``keep``."""
+        while len(self._folders) > keep:
+            self._folders.pop(0).remove()
+
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+def scratch_folder(spark: SparkSession, label: str) -> OwnLocation:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends at the latest."""
     folder = Location(spark, _shared_root(spark)).qualified().new_child(f"pitlake-{label}")
     folder.make_folder()
     folder.remove_at_exit()
@@ -19,15 +66,12 @@ def scratch_folder(spark: SparkSession, label: str) -> Location:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and continue from there.
+    """Compute ``rows`` once into a table of the current ``Scratch`` and continue from there.
 
     Besides cutting the lineage, this lets later steps read single columns, and gives the optimizer
     the true size of the result to decide on broadcasts by.
     """
-    spark = rows.sparkSession
-    path = str(scratch_folder(spark, "step") / "rows")
-    rows.write.options(**SHORT_LIVED_PARQUET).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return Scratch.current().store(rows)
 
 
 def _shared_root(spark: SparkSession) -> str:

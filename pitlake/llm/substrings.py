@@ -32,6 +32,7 @@ from pitlake.llm.frames import (
 )
 from pitlake.llm.suffix_automaton import Automaton, build_automaton, maximal_matches
 from pitlake.llm.words import gram_hashes, hash_words, portions, sliding_minima
+from pitlake.operators.joins import union_all
 from pitlake.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -166,15 +167,15 @@ def _match_by_broadcast(references: DataFrame, streams: DataFrame, window: int)
 
 
 def _match_by_copying(references: DataFrame, streams: DataFrame, window: int, task_words: int) -> DataFrame:
-    def stream(passages: pa.Table, shard: pa.Table) -> pa.Table:
-        return _stream({shard["shard"][0].as_py(): _index(shard)}, passages, window)
+    def stream(task: pa.Table) -> pa.Table:
+        shard, passages = task.filter(task["offset"].is_null()), task.filter(task["offset"].is_valid())
+        return _stream({task["shard"][0].as_py(): _index(shard)}, passages, window)
 
     copies = join_side(streams.groupBy("shard").agg(F.ceil(F.sum("n_words") / task_words).alias("copies")))
     salt = F.xxhash64(F.monotonically_increasing_id())
     dealt = streams.withColumn("salt", salt).join(copies, "shard").withColumn("copy", F.pmod("salt", "copies"))
     copied = references.join(copies, "shard").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
-    together = dealt.groupBy("shard", "copy").cogroup(copied.groupBy("shard", "copy"))
-    return together.applyInArrow(stream, from_arrow_schema(_SPANS))
+    return union_all([dealt, copied]).groupBy("shard", "copy").applyInArrow(stream, from_arrow_schema(_SPANS))
 
 
 def _word_lists(texts: pa.Array | pa.ChunkedArray) -> Iterator[list[int]]:

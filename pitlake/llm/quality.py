@@ -1,8 +1,8 @@
 """A quality classifier: random-indexing word vectors, pooled per document, under a small calibrated network.
 
 Every word is hashed to a sparse random index vector. Its word vector adds to that the index vectors of the words seen
-near it (Kanerva, Kristoferson and Holst, 2000), so words of like use point alike. Runs of punctuation and of digits are
-words too. A score depends on the text alone, and scoring needs no shuffle.
+near it (Kanerva, Kristoferson and Holst, 2000) and one for its shape, so words of like use or look point alike, even
+unseen ones. Runs of punctuation and of digits are words too. A score depends on the text alone and needs no shuffle.
 """
 
 from collections.abc import Iterator
@@ -17,15 +17,18 @@ from pyspark.sql import functions as F
 
 from pitlake.llm.frames import join_side
 from pitlake.llm.network import Network, fit_network
-from pitlake.llm.words import hash_words, portions
+from pitlake.llm.words import hash_strings, hash_words, portions
 from pitlake.scratch import materialize
 
 THRESHOLD = 0.3
 
 # Words share the rows of a table of fixed size, which bounds the model at 8 MB.
 _ROWS, _DIMENSIONS, _NONZEROS = 1 << 15, 64, 4
+# A word has the first of these shapes that it matches, or one more. Its row's remainder tells which.
+_SHAPES = (r"^[.,;:?!'\"()-]$", r"^[[:punct:]]", r"^[0-9]", r"^\p{Lu}{2}", r"^\p{Lu}", r"^.{1,3}$", r"^.{4,7}$")
+_SHAPE_COUNT = len(_SHAPES) + 1
 _CONTEXT_WORDS = 2
-_FEATURES = _DIMENSIONS + 4
+_FEATURES = _DIMENSIONS + _CONTEXT_WORDS + 2
 _POOLED_WORDS = 1 << 14
 
 
@@ -88,8 +91,13 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, threshold: float = TH
 def _word_rows(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each portion of the texts, the table row of every word and the bounds of each text among them."""
     for rows in portions(texts):
-        words = hash_words(pc.replace_substring_regex(texts[rows], r"[[:punct:]]+|[0-9]+", r" \0 "))
-        yield (words.hashes % np.uint64(_ROWS)).astype(np.intp), words.bounds
+        yield hash_words(pc.replace_substring_regex(texts[rows], r"[[:punct:]]+|[0-9]+", r" \0 "), _table_rows)
+
+
+def _table_rows(words: pa.Array) -> np.ndarray:
+    matches = [pc.match_substring_regex(words, shape).to_numpy(zero_copy_only=False) for shape in _SHAPES]
+    shapes = np.select(matches, range(len(_SHAPES)), len(_SHAPES))
+    return (hash_strings(words) % np.uint64(_ROWS // _SHAPE_COUNT)).astype(np.intp) * _SHAPE_COUNT + shapes
 
 
 def _index_entries() -> tuple[np.ndarray, np.ndarray]:
@@ -117,12 +125,17 @@ def _learn_word_vectors(examples: DataFrame) -> np.ndarray:
     partial = examples.select("text").mapInArrow(_sum_contexts, "row bigint, sums array<bigint>")
     added = F.expr(f"array({', '.join(f'sum(sums[{dimension}])' for dimension in range(_DIMENSIONS))})")
     totals = partial.groupBy("row").agg(added.cast("array<float>").alias("sums")).toArrow().sort_by("row")
+    return _word_vectors(totals["row"].to_numpy(), _as_matrix(totals["sums"], _DIMENSIONS))
+
+
+def _word_vectors(seen: np.ndarray, context_sums: np.ndarray) -> np.ndarray:
     vectors, (dimensions, signs) = np.zeros((_ROWS, _DIMENSIONS), np.float32), _index_entries()
     vectors[np.arange(_ROWS), dimensions] = signs / np.sqrt(_NONZEROS)
-    if len(totals):
+    vectors += vectors[np.arange(_ROWS) % _SHAPE_COUNT]
+    if len(seen):
         # The commonest words stand next to everything; taking out the mean leaves what is particular to a word.
-        contexts = _unit_rows(_as_matrix(totals["sums"], _DIMENSIONS))
-        vectors[totals["row"].to_numpy()] += contexts - contexts.mean(axis=0)
+        contexts = _unit_rows(context_sums)
+        vectors[seen] += contexts - contexts.mean(axis=0)
     return _unit_rows(vectors)
 
 
@@ -132,19 +145,15 @@ def _pool(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
 
 
 def _pool_words(rows: np.ndarray, word_vectors: np.ndarray) -> np.ndarray:
-    """The mean word vector, its length, the mean likeness of words one and two apart, and the text's brevity.
+    """The mean word vector, its length, how often a vector recurs within the context, and the text's brevity.
 
     Means are taken as if a few blank words were added, since a handful of words says little.
     """
-    total, likeness = np.zeros(_DIMENSIONS), np.zeros(2)
+    total = np.zeros(_DIMENSIONS)
     for start in range(0, len(rows), _POOLED_WORDS):
-        vectors = word_vectors.take(rows[start : start + _POOLED_WORDS + 2], axis=0)
-        total += vectors[:_POOLED_WORDS].sum(axis=0)
-        for distance in (1, 2):
-            later = vectors[distance : _POOLED_WORDS + distance]
-            likeness[distance - 1] += np.vdot(vectors[: len(later)], later)
-    padded = len(rows) + 8
-    return 4 * np.concatenate((total, [np.sqrt(total @ total)], likeness, [2])) / padded
+        total += word_vectors.take(rows[start : start + _POOLED_WORDS], axis=0).sum(axis=0)
+    echoes = [2 * np.count_nonzero(rows[gap:] == rows[:-gap]) for gap in range(1, _CONTEXT_WORDS + 1)]
+    return 4 * np.concatenate((total, [np.sqrt(total @ total), *echoes, 1])) / (len(rows) + 3)
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:

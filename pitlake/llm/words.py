@@ -27,12 +27,16 @@ def portions(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[slice]:
         start = stop
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space and hash each word. A null text has no words."""
+def hash_strings(strings: pa.Array) -> np.ndarray:
+    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, encoded), np.uint64, len(encoded))
+
+
+def hash_words(texts: pa.Array, hasher: Callable[[pa.Array], np.ndarray] = hash_strings) -> Words:
+    """Split at ASCII white space and hash each distinct word once. A null text has no words."""
     split = pc.ascii_split_whitespace(texts.fill_null(""))
     pieces = split.values.dictionary_encode()
-    distinct = pieces.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+    hashes = hasher(pieces.dictionary)
     # White space at either end of a text leaves an empty piece.
     empty = np.flatnonzero(pc.binary_length(split.values).to_numpy() == 0)
     offsets = split.offsets.to_numpy()

@@ -6,6 +6,7 @@ word by word. The index is as small as the templates and travels with the tasks;
 """
 
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
@@ -89,8 +90,9 @@ class LicenseIndex:
         candidates = []
         for number, found in diagonals.items():
             template = self._words[number]
-            for low, high in _bands(sorted(found), min(len(template) // 2, _MAX_DRIFT)):
-                margin = min(_MARGIN, len(template) // 2)
+            # A band stays narrower than the template is long, so that it never holds two occurrences.
+            margin, drift = (min(limit, (len(template) - 1) // 4) for limit in (_MARGIN, _MAX_DRIFT))
+            for low, high in _bands(sorted(found), drift):
                 alignment = align_in_band(template, words, low - margin, high + margin)
                 if alignment.matched >= self._needed[number]:
                     candidates.append((number, alignment))
@@ -129,12 +131,10 @@ def _winnow(grams: np.ndarray) -> list[int]:
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows))).tolist()
 
 
-def _bands(diagonals: list[int], width: int) -> Iterator[tuple[int, int]]:
-    """Cover sorted diagonals with ranges of at most ``width``."""
-    low = high = diagonals[0]
-    for diagonal in diagonals:
-        if diagonal > low + width:
-            yield low, high
-            low = diagonal
-        high = diagonal
-    yield low, high
+def _bands(diagonals: list[int], drift: int) -> Iterator[tuple[int, int]]:
+    """Overlapping ranges of sorted diagonals, such that any two at most ``drift`` apart lie in one range."""
+    first = 0
+    while first < len(diagonals):
+        low = diagonals[first]
+        yield low, diagonals[bisect_right(diagonals, low + 2 * drift) - 1]
+        first = bisect_right(diagonals, low + drift)

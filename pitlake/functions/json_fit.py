@@ -1,115 +1,119 @@
-"""Finding the places where a JSON document departs from a schema.
+"""Typing a JSON document by a schema, and finding the places where it departs from it.
 
-``from_json`` drops unknown keys without a word, so the check is a separate expression, generated from
-the schema. A document fits if it is one object, repeats no key, has only keys of the schema (case
-counts) and every value is null or of its field's kind. String fields take any value.
+A document fits if it is one object, repeats no key, has only keys of the schema (case counts) and every
+value is null or of its field's kind. String fields take any value, as its JSON text.
 
-Walking a document value by value is slow, so a regular expression first recognises the documents that
-plainly fit, and only the others are walked.
+A regular expression generated from the schema recognises the documents that plainly fit, and those never
+leave the JVM. Spark's parsers drop unknown keys, respell numbers and give up on very deep or long values,
+so each of the other texts is read by a small Python function that does none of that.
 """
 
 import re
+import sys
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructType
 
-_PLAIN_KEY = "[A-Za-z0-9_]+"
-# Spark's variant functions recurse, and much deeper nesting than this takes the executor down.
-_MAX_DEPTH = 250
-_NO_FAULTS = "CAST(array() AS array<struct<path: string, pattern: string, reason: string, value: variant>>)"
+from pitlake.functions.json_text import PLAIN_KEY, is_integer, key_step, kind_of, parse, render, storable
 
-# For each type of field: the JSON text that certainly fits, and the variant types that fit.
+# Tasks receive this module's functions by value, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# For each type of field, the JSON text that certainly fits and that Spark reads without changing it.
 _PLAIN_VALUES = {
-    StringType(): r'"[^"\\]*(?:\\.[^"\\]*)*+"|[\w.+-]++',
+    StringType(): r'"[^"\\]*(?:\\.[^"\\]*)*+"|\d{1,18}+|true|false',
     LongType(): r"-?\d{1,18}+",
-    DoubleType(): r"[\d.eE+-]++",
+    DoubleType(): r"-?\d{1,18}+(?:\.\d{1,18}+)?+",
     BooleanType(): "true|false",
 }
-_VARIANT_TYPES = {LongType(): "BIGINT", DoubleType(): "BIGINT|DECIMAL|DOUBLE", BooleanType(): "BOOLEAN"}
+_MISFIT = pa.struct(dict.fromkeys(["json_path", "path_pattern", "reason", "value_kind", "rescued_value"], pa.string()))
 
 
 def is_json(column: str) -> Column:
     """Whether the text is exactly one JSON value, of any kind. Repeated keys are allowed."""
-    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
-    sealed = f"from_json({_sealed(f'`{column}`')}, 'array<string>', {strict})"
-    return F.expr(f"get({sealed}, 1) <=> string(xxhash64(`{column}`))")
+    # Spark's parser ignores what follows a value, so the text must leave its own hash as the second element.
+    text, strict = F.col(column), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", strict)
+    return F.coalesce(F.arrow_udf(_parses, "boolean")(_unless(F.get(sealed, 1) == seal, text)), F.lit(True))
 
 
-def fitting_document(column: str, schema: StructType, read_as: StructType | str | None = None) -> Column:
-    """A generator that gives the typed document if the text fits ``schema``, and else drops the row.
+def text_at(column: str, *keys: str) -> Column:
+    """The value under ``keys`` in any JSON text, as a string field would hold it; null if there is none."""
 
-    ``read_as`` may be a part of the schema. Unlike a filter, a generator stays where it is put, instead of
-    being pushed below the shuffle that spreads the parsing over the cluster.
-    """
-    fits = F.size(schema_misfits(column, schema)) == 0
-    return F.explode(F.when(fits, F.array(F.from_json(column, read_as or schema))))
+    def look_up(text: str) -> str | None:
+        value = _parsed_or_none(text, repeated_keys=True)
+        for key in keys:
+            value = value.get(key) if isinstance(value, dict) else None
+        return None if value is None else _as_text(value)
 
+    def look_up_batch(found: pa.Array, texts: pa.Array) -> pa.Array:
+        looked_up = [look_up(text.as_py()) if text.is_valid else None for text in texts]
+        return pc.coalesce(found, pa.array(looked_up, found.type))
 
-def schema_misfits(column: str, schema: StructType) -> Column:
-    """An array with one entry per offending value, which is empty if the text fits ``schema``.
+    # Only what may be a number, or is not found, needs a second look.
+    found = F.get_json_object(column, "$" + "".join(map(key_step, keys)))
+    is_settled = found.rlike(r"\A[^-\d\[{]") & (found != "null")
+    return F.arrow_udf(look_up_batch, "string")(F.when(is_settled, found), _unless(is_settled, F.col(column)))
 
-    An entry has ``json_path``; ``path_pattern``, the path with ``[*]`` for indexes; ``reason``, either
-    ``unknown_key`` or ``wrong_kind``; ``value_kind``; and ``rescued_value`` as JSON. Text that is not
-    one object with distinct keys, or is nested absurdly deep, gives a single ``malformed`` entry that
-    holds all of it. Rescued numbers of over 38 digits are rounded.
-    """
-    text = f"`{column}`"
-    plain_fit = _literal(rf"\A\s*{_plain_value(schema)}[ \t\r\n]*\z")
-    seal = f"try_variant_get(try_parse_json({_sealed(text)}), '$[1]', 'bigint')"
-    walk = _member_faults(f"try_parse_json({text})", schema, "'$'", "$")
-    malformed = _fault("'$'", "'$'", "'malformed'", f"CAST({text} AS variant)")
-    faults = f"""CASE WHEN {text} RLIKE {plain_fit} AND try_parse_json({text}) IS NOT NULL THEN {_NO_FAULTS}
-                      WHEN {_is_too_deep(text)} THEN NULL
-                      WHEN {seal} = xxhash64({text}) THEN {walk} END"""
-    # A variant prints 25.0 as 25, which would hide why the value did not fit.
-    lost_point = rf"IF({_variant_type('fault.value')} RLIKE r'^DECIMAL\((\d|1[0-8]),0\)', '.0', '')"
-    return F.expr(
-        f"""transform(coalesce({faults}, {malformed}), fault -> struct(
-            fault.path AS json_path,
-            fault.pattern AS path_pattern,
-            fault.reason AS reason,
-            CASE regexp_substr({_variant_type("fault.value")}, '[A-Z]+')
-                WHEN 'STRING' THEN IF(fault.reason = 'malformed', 'text', 'string')
-                WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'BOOLEAN' THEN 'boolean'
-                WHEN 'VOID' THEN 'null' ELSE 'number' END AS value_kind,
-            IF(fault.reason = 'malformed', {text}, to_json(fault.value) || {lost_point}) AS rescued_value))"""
-    )
 
+def read_document(column: str, schema: StructType, read_as: StructType | None = None) -> tuple[Column, Column]:
+    """The typed document and its misfits. ``read_as`` may be the part of the schema that is wanted.
 
-def rescued_data(misfits: str) -> Column:
-    """A column of ``schema_misfits`` as a JSON object from path to value; null if there are none."""
-    value = "IF(m.reason = 'malformed', to_json(m.rescued_value::variant), m.rescued_value)"
-    members = f"transform(`{misfits}`, m -> to_json(m.json_path::variant) || ':' || {value})"
-    return F.expr(f"IF(size(`{misfits}`) > 0, '{{' || array_join({members}, ',') || '}}', NULL)")
+    Offending values are null in the document, and have an entry each among the misfits, with ``json_path``;
+    ``path_pattern``, the path with ``[*]`` for indexes; ``reason``, either ``unknown_key`` or ``wrong_kind``;
+    ``value_kind``; and ``rescued_value`` as JSON. Numbers keep their spelling there and in string fields.
+    Text that is not one object with distinct keys gives no document, and a single ``malformed`` entry that
+    holds all of it.
+    """
+    text, read_as = F.col(column), read_as or schema
+    is_plain = text.rlike(rf"\A\s*(?=\{{){_plain_value(schema)}[ \t\r\n]*\z") & F.try_parse_json(text).isNotNull()
+    result = pa.struct({"document": to_arrow_type(read_as), "misfits": pa.list_(_MISFIT)})
+    judge = partial(_judge, schema=to_arrow_type(schema))
 
+    def judge_batch(texts: pa.Array) -> pa.Array:
+        return pa.array([judge(text.as_py()) if text.is_valid else {} for text in texts], result)
 
-def key_step(key: str) -> str:
-    """How a key extends a JSON path: ``.key``, or ``["key"]`` if it has other than word characters."""
-    if re.fullmatch(_PLAIN_KEY, key):
-        return f".{key}"
-    return '["' + re.sub(r'["\\]', r"\\\g<0>", key) + '"]'
+    judged = F.arrow_udf(judge_batch, from_arrow_type(result))(_unless(is_plain, text))
+    document = F.when(judged["misfits"].isNull(), F.from_json(text, read_as)).otherwise(judged["document"])
+    return document, F.coalesce(judged["misfits"], F.array())
 
 
-def _key_step_sql(key: str) -> str:
-    quoted = rf"""concat('["', regexp_replace({key}, r'["\\]', r'\\$0'), '"]')"""
-    return rf"IF({key} RLIKE r'\A{_PLAIN_KEY}\z', concat('.', {key}), {quoted})"
+def schema_misfits(column: str, schema: StructType) -> Column:
+    """The misfits of ``read_document``: an array that is empty if the text fits ``schema``."""
+    return read_document(column, schema, StructType(schema.fields[:1]))[1]
 
 
-def _sealed(text: str) -> str:
-    """Put ``text`` in an array before its own hash.
+def fitting_document(column: str, schema: StructType, read_as: StructType | None = None) -> Column:
+    """A generator that gives the typed document if the text fits ``schema``, and else drops the row.
 
-    Spark's parsers stop after the first value and ignore whatever follows. The hash comes out as the
-    second element only if the text is one complete value.
+    Unlike a filter, a generator stays where it is put, instead of being pushed below the shuffle that
+    spreads the parsing over the cluster.
     """
-    return f"concat('[', {text}, ',', xxhash64({text}), ']')"
+    document, misfits = read_document(column, schema, read_as)
+    return F.explode(F.when(F.size(misfits) == 0, F.array(document)))
 
 
-def _is_too_deep(text: str) -> str:
-    """Count the brackets outside strings. The count stays put once it has passed the limit."""
-    brackets = rf"""regexp_replace({text}, r'"[^"\\]*(?:\\.[^"\\]*)*+"?|[^"\[\]{{}}]+', '')"""
-    step = f"IF(depth > {_MAX_DEPTH}, 0, IF(bracket IN ('[', '{{'), 1, -1))"
-    return f"reduce(split({brackets}, ''), 0, (depth, bracket) -> depth + {step}) > {_MAX_DEPTH}"
+def rescued_data(misfits: str) -> Column:
+    """A column of misfits as a JSON object from path to value; null if there are none."""
+    value = f"IF(m.reason = 'malformed', {_quoted('m.rescued_value')}, m.rescued_value)"
+    members = f"transform(`{misfits}`, m -> {_quoted('m.json_path')} || ':' || {value})"
+    return F.expr(f"IF(size(`{misfits}`) > 0, '{{' || array_join({members}, ',') || '}}', NULL)")
+
+
+def _quoted(text: str) -> str:
+    return f"btrim(to_json(array({text})), '[]')"
+
+
+def _unless(is_settled: Column, text: Column) -> Column:
+    """What Python is given: null for a text that the JVM has settled."""
+    return F.when(is_settled, None).otherwise(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
 
 def _plain_value(data_type: DataType) -> str:
@@ -118,7 +122,7 @@ def _plain_value(data_type: DataType) -> str:
         members = (
             rf"{field.name}\"\s*:\s*(?:{_plain_value(field.dataType)}|null)"
             for field in data_type
-            if re.fullmatch(_PLAIN_KEY, field.name)
+            if re.fullmatch(PLAIN_KEY, field.name)
         )
         return _plain_list(r"\{", '"(?:' + "|".join(members) + ")", r"\}")
     if isinstance(data_type, ArrayType):
@@ -132,65 +136,52 @@ def _plain_list(opening: str, item: str, closing: str) -> str:
     return rf"{opening}\s*(?:(?>{item})\s*(?:,\s*|(?={closing})))*+{closing}"
 
 
-def _faults(value: str, data_type: DataType, path: str, pattern: str) -> str:
-    """SQL for the faults in the variant ``value``. ``path`` is SQL too, ``pattern`` plain text."""
-    if isinstance(data_type, StructType):
-        inside = _member_faults(value, data_type, path, pattern)
-    elif isinstance(data_type, ArrayType):
-        inside = _element_faults(value, data_type, path, pattern)
-    else:
-        inside = f"IF({_scalar_fits(value, data_type)}, {_NO_FAULTS}, NULL)"
-    wrong_kind = _fault(path, _literal(pattern), "'wrong_kind'", value)
-    return f"IF(is_variant_null({value}), {_NO_FAULTS}, coalesce({inside}, {wrong_kind}))"
-
-
-def _member_faults(value: str, schema: StructType, path: str, pattern: str) -> str:
-    """SQL for the faults among an object's members; null if ``value`` is no object."""
-    member = f"member{len(pattern)}"
-    key, child = f"{member}.key", f"{member}.value"
-    cases, scalar_keys = [], {}
-    for field in schema:
-        if field.dataType in _PLAIN_VALUES:
-            scalar_keys.setdefault(field.dataType, []).append(field.name)
-        else:
-            step = key_step(field.name)
-            inside = _faults(child, field.dataType, f"{path} || {_literal(step)}", pattern + step)
-            cases.append(f"WHEN {key} = {_literal(field.name)} THEN {inside}")
-    for data_type, names in scalar_keys.items():
-        cases.append(f"WHEN {_is_among(key, names)} AND {_scalar_fits(child, data_type)} THEN {_NO_FAULTS}")
+def _parses(texts: pa.Array) -> pa.Array:
+    def parses(text: str) -> bool:
+        try:
+            parse(text, repeated_keys=True)
+        except ValueError:
+            return False
+        return True
 
-    step = _key_step_sql(key)
-    reason = f"IF({_is_among(key, schema.names)}, 'wrong_kind', 'unknown_key')"
-    fault = _fault(f"{path} || {step}", f"{_literal(pattern)} || {step}", reason, child)
-    members = f"map_entries(try_cast({value} AS map<string, variant>))"
-    return f"flatten(transform({members}, {member} -> CASE {' '.join(cases)} ELSE {fault} END))"
+    return pa.array([parses(text.as_py()) if text.is_valid else None for text in texts], pa.bool_())
 
 
-def _element_faults(value: str, array: ArrayType, path: str, pattern: str) -> str:
-    """SQL for the faults among an array's elements; null if ``value`` is no array."""
-    element, index = f"element{len(pattern)}", f"index{len(pattern)}"
-    inside = _faults(element, array.elementType, f"concat({path}, '[', {index}, ']')", pattern + "[*]")
-    return f"flatten(transform(try_cast({value} AS array<variant>), ({element}, {index}) -> {inside}))"
+def _parsed_or_none(text: str, repeated_keys: bool = False) -> object:
+    try:
+        return parse(text, repeated_keys)
+    except ValueError:
+        return None
 
 
-def _scalar_fits(value: str, data_type: DataType) -> str:
-    if data_type == StringType():
-        return "true"
-    return f"{_variant_type(value)} RLIKE '^(VOID|{_VARIANT_TYPES[data_type]})'"
+def _as_text(value: object) -> str:
+    return storable(value) if isinstance(value, str) else render(value)
 
 
-def _variant_type(value: str) -> str:
-    """Containers are told by their first character. Spark would work out their whole schema, recursively."""
-    return f"decode(left(to_json({value}), 1), '{{', 'OBJECT', '[', 'ARRAY', schema_of_variant({value}))"
-
-
-def _fault(path: str, pattern: str, reason: str, value: str) -> str:
-    return f"array(struct({path} AS path, {pattern} AS pattern, {reason} AS reason, {value} AS value))"
-
-
-def _is_among(key: str, names: list[str]) -> str:
-    return f"{key} IN ({', '.join(map(_literal, names))})"
+def _judge(text: str, schema: pa.StructType) -> dict:
+    misfits = []
 
+    def typed(value: object, expected: pa.DataType | None, path: str, pattern: str) -> object:
+        if expected is None:
+            misfits.append((path, pattern, "unknown_key", kind_of(value), render(value)))
+        elif value is None or (expected == pa.bool_() and isinstance(value, bool)):
+            return value
+        elif expected == pa.string():
+            return _as_text(value)
+        elif expected == pa.int64() and is_integer(value) and len(value) <= 20 and -(2**63) <= int(value) < 2**63:
+            return int(value)
+        elif expected == pa.float64() and kind_of(value) == "number":
+            return float(value)
+        elif pa.types.is_list(expected) and isinstance(value, list):
+            return [typed(item, expected.value_type, f"{path}[{n}]", f"{pattern}[*]") for n, item in enumerate(value)]
+        elif pa.types.is_struct(expected) and isinstance(value, dict):
+            fields, steps = {field.name: field.type for field in expected}, zip(value, map(key_step, value))
+            return {key: typed(value[key], fields.get(key), path + step, pattern + step) for key, step in steps}
+        else:
+            misfits.append((path, pattern, "wrong_kind", kind_of(value), render(value)))
+        return None
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    root = _parsed_or_none(text)
+    if not isinstance(root, dict):
+        return {"misfits": [("$", "$", "malformed", "text", text)]}
+    return {"document": typed(root, schema, "$", "$"), "misfits": misfits}

@@ -1,33 +1,24 @@
 """The observed schema of JSON documents: which kinds of value occur at which paths."""
 
-import json
 import sys
 from collections import Counter
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.functions import json_fit
-from pitlake.functions.json_fit import key_step
+from pitlake.functions.json_text import is_integer, key_step, kind_of, parse
 
-# Tasks receive these modules' functions by value, so executors need not have the package installed.
+# Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
-cloudpickle.register_pickle_by_value(json_fit)
 
-_KINDS = {
-    "dict": "object",
-    "list": "array",
-    "str": "string",
-    "bool": "boolean",
-    "NoneType": "null",
-    "int": "integer",
-    "float": "decimal",
-}
 _COLUMNS = "path_pattern string, value_kind string, occurrences bigint, file_count bigint"
+# Paths grow with the depth of a document, so counts return in small batches.
+_ROWS_PER_BATCH = 256
 
 
 def json_census(documents: DataFrame, column: str) -> DataFrame:
@@ -43,47 +34,35 @@ def json_census(documents: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        occurrences, files = Counter(), Counter()
-        # A JSON key can spell half a surrogate pair, which UTF-8 cannot hold.
-        step = cache(lambda key: key_step(key).encode(errors="replace").decode())
-        for text in batch.column(0):
-            found = list(_paths_and_kinds(_parse_object(text.as_py()), step))
-            occurrences.update(found)
-            files.update(set(found))
-        rows = [
-            {"path_pattern": path, "value_kind": kind, "occurrences": count, "file_count": files[path, kind]}
-            for (path, kind), count in occurrences.items()
-        ]
-        if rows:
-            yield pa.RecordBatch.from_pylist(rows)
-
-
-def _paths_and_kinds(document: dict, step: Callable[[str], str]) -> Iterator[tuple[str, str]]:
-    containers = [("$", document)]
+def paths_and_kinds(text: str, step: Callable[[str], str] = key_step) -> Iterator[tuple[str, str]]:
+    """The path pattern and kind of every value below the root, if the text is one sound object."""
+    try:
+        document = parse(text)
+    except ValueError:
+        return
+    containers = [("$", document)] if isinstance(document, dict) else []
     while containers:
         parent, container = containers.pop()
         is_object = isinstance(container, dict)
         for key, value in container.items() if is_object else enumerate(container):
-            path = parent + (step(key) if is_object else "[*]")
-            yield path, _KINDS[type(value).__name__]
-            if isinstance(value, (dict, list)):
+            path, kind = parent + (step(key) if is_object else "[*]"), kind_of(value)
+            if kind == "number":
+                kind = "integer" if is_integer(value) else "decimal"
+            elif kind in ("object", "array"):
                 containers.append((path, value))
+            yield path, kind
 
 
-def _parse_object(text: str) -> dict:
-    """The object in ``text`` with its numbers reduced to their kind; empty if there is no sound one."""
-
-    def distinct_members(pairs: list[tuple]) -> dict:
-        members = dict(pairs)
-        return members if len(members) == len(pairs) else refuse("a repeated key")
-
-    def refuse(what: str) -> None:
-        raise ValueError(f"{what} is not allowed")
-
-    try:
-        document = json.loads(text, object_pairs_hook=distinct_members, parse_int=len, parse_constant=refuse)
-    except (ValueError, RecursionError):
-        return {}
-    return document if isinstance(document, dict) else {}
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        occurrences, files, step = Counter(), Counter(), cache(key_step)
+        for text in batch.column(0):
+            found = list(paths_and_kinds(text.as_py(), step))
+            occurrences.update(found)
+            files.update(set(found))
+        rows = (
+            {"path_pattern": path, "value_kind": kind, "occurrences": count, "file_count": files[path, kind]}
+            for (path, kind), count in occurrences.items()
+        )
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pitlake.functions.json_fit import fitting_document, schema_misfits
 from pitlake.operators.running import ordered_groups, previous
@@ -51,7 +52,7 @@ def redeliveries(files: DataFrame) -> DataFrame:
     Only a digest of the text and the classification are shuffled. Each result is kept as one string,
     for which Spark's set operations hash instead of comparing all pairs.
     """
-    document = fitting_document("content", document_schema(), _CLASSIFICATION)
+    document = fitting_document("content", document_schema(), StructType.fromDDL(_CLASSIFICATION))
     parsed = files.withColumn("document", document).selectExpr(
         "file_path", "modified_at", "sha2(content, 256) AS digest", "document.races.*"
     )

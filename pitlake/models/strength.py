@@ -1,5 +1,6 @@
 """Rating drivers across series by whom they beat."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.results import classified, place
 from pitlake.operators.fixed_point import solve_fixed_point
-from pitlake.operators.joins import lookup, union_all
+from pitlake.operators.joins import union_all
 from pitlake.operators.running import OrderedGroups, ordered_groups, sum_ahead
 from pitlake.scratch import materialize
 
@@ -18,30 +19,30 @@ def strength_ratings(facts: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Weighted PageRank with mean 1, where each defeat in a race is a link from the loser to the winner.
 
     The links are never listed. What a car receives from all cars behind it is a running sum from the
-    back of the field, so a pass is linear in the facts however large a race is.
+    back of the field, so a pass is linear in the facts however large a race is. The facts stay where
+    they are from pass to pass; only the drivers' shares travel.
 
     Drivers without losses hand their rating to everyone alike. That only scales the solution, so it is
     left out of the passes and restored by scaling to mean 1 at the end.
     """
     results = materialize(facts.select("race_id", "driver_id", classified(place()).alias("place")))
     from_front = ordered_groups(results.where("place IS NOT NULL"), ["race_id"], ["place", "driver_id"])
-    cars_passed = sum_ahead(F.lit(1), F.col("place"))
-    with from_front.reversed().cached() as from_back:
-        records = (
-            union_all([results, from_back.scan(victories=cars_passed), from_front.scan(losses=cars_passed)])
-            .groupBy("driver_id")
-            .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("victories", "losses")])
-        )
-        start = materialize(records.withColumn("value", F.lit(1.0)))
-        solved = solve_fixed_point(start, partial(_pass_ratings_on, from_back), _largest_change, tolerance)
+    from_back, cars_passed = from_front.reversed(), sum_ahead(F.lit(1), F.col("place"))
+    records = (
+        union_all([results, from_back.scan(victories=cars_passed), from_front.scan(losses=cars_passed)])
+        .groupBy("driver_id")
+        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("victories", "losses")])
+    )
+    start = materialize(records.withColumn("value", F.lit(1.0)))
+    with from_back.pinned("driver_id") as cars_with:
+        solved = solve_fixed_point(start, partial(_pass_ratings_on, cars_with), _largest_change, tolerance)
     mean = solved.agg(F.avg("value")).scalar()
     return solved.select("driver_id", "victories", "losses", (F.col("value") / mean).alias("rating"))
 
 
-def _pass_ratings_on(from_back: OrderedGroups, drivers: DataFrame) -> DataFrame:
+def _pass_ratings_on(cars_with: Callable[[DataFrame], OrderedGroups], drivers: DataFrame) -> DataFrame:
     shares = drivers.selectExpr("driver_id", "value / greatest(losses, 1) AS share")
-    with_shares = from_back.transform(lambda cars: lookup(cars, shares, ["driver_id"], "left"))
-    cars = with_shares.scan(received=sum_ahead(F.col("share"), F.col("place")))
+    cars = cars_with(shares).scan(received=sum_ahead(F.col("share"), F.col("place")))
     received = cars.groupBy("driver_id").agg(F.expr("sum(received) AS received"))
     next_value = f"{1 - DAMPING}D + {DAMPING}D * zeroifnull(received) AS next_value"
     return drivers.join(received, "driver_id", "left").selectExpr("*", next_value)

@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.scratch import materialize
+from pitlake.scratch import Scratch
 
 _log = logging.getLogger(__name__)
 
@@ -32,8 +32,8 @@ def solve_fixed_point(
     the residual, which is the difference between the two.
 
     Each guess is the blend of the latest steps with the least residual (Anderson, 1965), which on race
-    results takes about a third of the passes of plain repetition. The vectors stay in a stored table;
-    only their inner products are fetched.
+    results takes about a third of the passes of plain repetition. The vectors stay in a stored table, which
+    each pass replaces; only their inner products are fetched.
     """
     columns, products = start.columns, np.zeros((0, 0))
     # The latest steps are kept newest first in arrays, so every pass runs the same generated code.
@@ -45,8 +45,9 @@ def solve_fixed_point(
     measures = [error(F.col("_residuals")[0]), F.expr(f"array_compact(array({inner}))")]
 
     state = start.withColumns(dict.fromkeys(["_steps", "_residuals"], F.array().cast("array<double>")))
+    passes = Scratch()
     for number in range(1, max_steps + 1):
-        stored = materialize(step(state).selectExpr(*columns, *remember))
+        stored = passes.replace(step(state).selectExpr(*columns, *remember))
         size, newest = stored.agg(*measures).first()
         _log.info("step %d has error %s", number, size)
         if size is None or size <= tolerance:

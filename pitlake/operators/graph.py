@@ -2,7 +2,7 @@
 
 A graph is given as distinct memberships: rows of ``group`` and ``node``. Working on those instead of on
 edges keeps a group of n nodes at n rows rather than n squared. Every pass is stored, so a lost executor
-costs at most one pass and plans do not grow.
+costs at most one pass and plans do not grow. What a pass has used up is removed.
 """
 
 from itertools import count
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.joins import lookup, union_all
 from pitlake.operators.top import top_row
-from pitlake.scratch import materialize
+from pitlake.scratch import Scratch, materialize
 
 # Search levels are gathered into one table this often, to keep the final union small.
 _LEVELS_PER_TABLE = 32
@@ -25,12 +25,14 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
     the least hash, which shrinks the graph by a constant factor per pass whatever its diameter.
     """
     hubs = memberships.groupBy("group").agg(F.min("node").alias("other"))
-    edges = _undirected(lookup(memberships, hubs, ["group"]))
-    merges = []
+    merges, graphs = [], Scratch()
+    edges = graphs.replace(_undirected(lookup(memberships, hubs, ["group"])))
     while not edges.isEmpty():
         merge = _least_neighbours(edges, seed=len(merges))
-        edges = _undirected(_relabel(_relabel(edges.where("node < other"), "node", merge), "other", merge))
+        contracted = _relabel(_relabel(edges.where("node < other"), "node", merge), "other", merge)
+        edges = graphs.replace(_undirected(contracted))
         merges.append(merge)
+    graphs.clear()
 
     # Going from the last and smallest merge back to the first touches each one once.
     roots = nodes.selectExpr("node", "node AS label").limit(0)
@@ -44,45 +46,65 @@ def connected_components(nodes: DataFrame, memberships: DataFrame) -> DataFrame:
 def distances(origin: DataFrame, memberships: DataFrame) -> DataFrame:
     """Breadth-first search: each ``node`` that ``origin`` reaches, with its ``distance`` in links.
 
-    ``via`` is the least neighbour that is one link nearer. The search runs until nothing is left.
+    ``via`` is the least neighbour that is one link nearer. The search runs until nothing is left. A group
+    is entered once and then dropped, so each level reads fewer memberships than the one before.
     """
     frontier = materialize(origin.selectExpr("node", "0 AS distance", "nullif(node, node) AS via"))
-    levels, nearer = [frontier], frontier.limit(0)
+    levels, passes = [frontier], Scratch()
     for distance in count(1):
-        entered = lookup(memberships, frontier.select("node"), ["node"], "left_semi")
-        groups = entered.groupBy("group").agg(F.min("node").alias("via"))
-        reached = lookup(memberships, groups, ["group"]).groupBy("node").agg(F.min("via").alias("via"))
-        # Links go both ways, so only the last two levels can be reached again.
-        new = reached.join(frontier.union(nearer), "node", "left_anti")
-        nearer, frontier = frontier, materialize(new.selectExpr("node", f"{distance} AS distance", "via"))
+        entrances = lookup(memberships, frontier.select("node"), ["node"], "left_semi")
+        entered = entrances.groupBy("group").agg(F.min("node").alias("via"))
+        marked = passes.replace(lookup(memberships, entered, ["group"], "left"))
+        reached = marked.where("via IS NOT NULL").groupBy("node").agg(F.min("via").alias("via"))
+        # All groups of nearer levels are gone, so only the last level can be reached again.
+        new = reached.join(frontier, "node", "left_anti")
+        frontier = materialize(new.selectExpr("node", f"{distance} AS distance", "via"))
+        memberships = marked.where("via IS NULL").drop("via")
         if frontier.isEmpty():
             break
         levels.append(frontier)
         if len(levels) == _LEVELS_PER_TABLE:
             levels = [materialize(union_all(levels))]
+    passes.clear()
     return union_all(levels)
 
 
-def neighbour_counts(memberships: DataFrame) -> DataFrame:
+def neighbour_counts(memberships: DataFrame, large_group: int = 32) -> DataFrame:
     """Each ``node`` with its exact number of distinct ``neighbours``.
 
-    A node's largest group is counted by its size and never expanded. Only the members of its other
-    groups are listed, to add those who are not in the largest one.
+    A node's largest group, its home, is counted by its size and never expanded. Nodes with the same groups
+    of more than ``large_group`` members share a ``twin``, for which alone those groups are listed. Only
+    smaller groups are listed for each of their members.
     """
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-    largest = top_row(lookup(memberships, sizes, ["group"]), ["node"], [F.desc("size"), "group"])
-    homes = materialize(largest.withColumnRenamed("group", "home"))
-    away = lookup(memberships, homes.drop("size"), ["node"]).where("group != home")
-    met = lookup(away, memberships.selectExpr("group", "node AS other"), ["group"]).drop("group").distinct()
+    sized = materialize(lookup(memberships, sizes, ["group"])).withColumn("is_large", F.col("size") > large_group)
+    largest = top_row(sized, ["node"], [F.desc("size"), "group"]).selectExpr("node", "group AS home", "size")
+    homes = materialize(largest.join(_twins(sized.where("is_large")), "node", "left"))
+
+    away = lookup(sized, homes.drop("size"), ["node"]).where("group != home AND (node = twin OR NOT is_large)")
+    met = lookup(away, memberships.selectExpr("group", "node AS other"), ["group"])
+    met = met.groupBy("node", "twin", "home", "other").agg(F.max("is_large").alias("is_large"))
     at_home = memberships.selectExpr("group AS home", "node AS other")
-    outsiders = lookup(met, at_home, ["home", "other"], "left_anti").groupBy("node").count()
-    return homes.join(outsiders, "node", "left").selectExpr("node", "size - 1 + zeroifnull(count) AS neighbours")
+    outsiders = materialize(lookup(met, at_home, ["home", "other"], "left_anti"))
+    shared = outsiders.where("is_large").select("twin", "other")
+    own = lookup(outsiders.where("NOT is_large"), shared, ["twin", "other"], "left_anti")
+
+    counted = lookup(homes, shared.groupBy("twin").agg(F.count("*").alias("shared")), ["twin"], "left")
+    neighbours = "size - 1 + zeroifnull(shared) + zeroifnull(count) AS neighbours"
+    return counted.join(own.groupBy("node").count(), "node", "left").selectExpr("node", neighbours)
+
+
+def _twins(memberships: DataFrame) -> DataFrame:
+    """Each ``node`` with the least node that has the same set of groups, as told by a 128-bit digest."""
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "group")) for half in range(2)))
+    sets = memberships.groupBy("node").agg(digest.alias("groups"))
+    return lookup(sets, sets.groupBy("groups").agg(F.min("node").alias("twin")), ["groups"]).drop("groups")
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
-    """Store the distinct edges between different nodes, in both directions."""
+    """The distinct edges between different nodes, in both directions."""
     both_ways = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
-    return materialize(edges.where("node != other").selectExpr(both_ways).distinct())
+    return edges.where("node != other").selectExpr(both_ways).distinct()
 
 
 def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:

@@ -15,15 +15,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitlake.operators.joins import lookup
 from pitlake.scratch import materialize
-from pitlake.session import shuffle_partitions
+from pitlake.session import session_settings, shuffle_partitions
 
 # Session setting: groups of up to this many rows are never cut.
 MIN_HOT_ROWS_SETTING = "spark.pitlake.minHotGroupRows"
 _DEFAULT_MIN_HOT_ROWS = "20000"
 _MAX_HOT_GROUPS = 10_000
+_BLOCKS_PER_PARTITION = 8
 
-_SLICE, _GROUP, _STATE, _EARLIER = "_slice", "_group", "_state", "_earlier"
+_SLICE, _BLOCK, _GROUP, _STATE, _EARLIER = "_slice", "_block", "_group", "_state", "_earlier"
 
 
 @dataclass(frozen=True)
@@ -127,25 +129,34 @@ class OrderedGroups:
     order: Sequence[str]
     descending: bool = False
 
-    def transform(self, function: Callable[[DataFrame], DataFrame]) -> OrderedGroups:
-        """Add columns to the rows or drop some rows, keeping the slices."""
-        return replace(self, rows=function(self.rows))
-
     def reversed(self) -> OrderedGroups:
         """The same groups and slices in the opposite order."""
         rows = self.rows.withColumn(_SLICE, -F.col(_SLICE)) if _SLICE in self.rows.columns else self.rows
         return replace(self, rows=rows, descending=not self.descending)
 
     @contextmanager
-    def cached(self) -> Iterator[OrderedGroups]:
-        """Keep the rows grouped and sorted for the length of a block that scans them many times."""
-        columns = [name for name in (*self.keys, _SLICE) if name in self.rows.columns]
+    def pinned(self, member: str) -> Iterator[Callable[[DataFrame], OrderedGroups]]:
+        """Keep the rows in place for a block that scans them many times, with new values for their members.
+
+        Yields a function that joins a table, unique on the column ``member``, to the rows. Groups that share
+        members are put into the same blocks, and only one value per member and block is shuffled to them.
+        """
+        spark, columns = self.rows.sparkSession, [name for name in (*self.keys, _SLICE) if name in self.rows.columns]
         # Adaptive execution does not merge the small partitions of a cached plan.
-        spark = self.rows.sparkSession
         partitions = min(shuffle_partitions(spark), 1 + self.rows.count() // _min_hot_rows(spark))
-        rows = self.rows.repartition(partitions, *columns).sortWithinPartitions(*columns, *self._ordering()).persist()
+        anchored = self.rows.withColumn(_BLOCK, F.min(F.xxhash64(member)).over(Window.partitionBy(*columns)))
+        ranged = anchored.repartitionByRange(_BLOCKS_PER_PARTITION * partitions, _BLOCK, *columns)
+        blocks = materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+        presence = materialize(blocks.select(member, _BLOCK).distinct())
+        rows = blocks.repartition(partitions, _BLOCK).persist()
+
+        def joined_with(values: DataFrame) -> OrderedGroups:
+            dealt = lookup(presence, values, [member]).repartition(partitions, _BLOCK)
+            return replace(self, rows=rows.join(dealt.hint("shuffle_hash"), [_BLOCK, member], "left"))
+
         try:
-            yield replace(self, rows=rows)
+            with session_settings(spark, {"spark.sql.requireAllClusterKeysForCoPartition": "false"}):
+                yield joined_with
         finally:
             rows.unpersist()
 
@@ -182,7 +193,8 @@ class OrderedGroups:
         return replace(self, rows=materialize(ranged.withColumn(_SLICE, F.spark_partition_id())))
 
     def _window(self, *more_keys: str) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *more_keys).orderBy(*self._ordering())
+        block = [_BLOCK] if _BLOCK in self.rows.columns else []
+        return Window.partitionBy(*block, *self.keys, *more_keys).orderBy(*self._ordering())
 
     def _states_before(self, slice_ends: DataFrame, combine: Callable[[Column, Column], Column]) -> DataFrame:
         """For each slice of a group, the combined state of all its earlier slices."""

@@ -3,13 +3,18 @@
 import io
 import math
 from collections import Counter
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from pitlake.scratch import Scratch
 from pitlake.session import session_settings
 
 
@@ -18,6 +23,12 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(tuple, frame.select(*columns or ["*"]).collect()))
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """The same rows in any order. Timestamps are compared as instants."""
+    rows = ([value.astimezone() if isinstance(value, datetime) else value for value in row] for row in frame.collect())
+    assert Counter(map(tuple, rows)) == Counter(expected)
+
+
 def final_plan(frame: DataFrame) -> str:
     """Run a query and describe the plan that adaptive execution settled on."""
     untruncated = session_settings(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"})
@@ -27,6 +38,21 @@ def final_plan(frame: DataFrame) -> str:
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def stored_steps() -> Iterator[list[tuple[str, int]]]:
+    """Record the physical plan and the number of rows of every scratch table that a block stores."""
+    steps, store = [], Scratch.store
+
+    def record(scratch: Scratch, rows: DataFrame) -> DataFrame:
+        stored = store(scratch, rows)
+        count = sum(pq.read_metadata(path).num_rows for path in stored.inputFiles())
+        steps.append((rows._jdf.queryExecution().executedPlan().toString(), count))
+        return stored
+
+    with patch.object(Scratch, "store", record):
+        yield steps
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB, with the exported tables as views."""
     with duckdb.connect() as database:

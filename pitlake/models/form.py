@@ -7,7 +7,8 @@ from pitlake.functions.results import PODIUM_PLACES, classified, grid_place, pla
 from pitlake.operators.joins import lookup
 from pitlake.scratch import materialize
 
-_FORM_DAYS = 730
+DEFAULT_FORM_DAYS = 730
+
 # Form is a mean over earlier races, drawn towards these values as if by a few ordinary starts.
 _ORDINARY = {"podium": 0.15, "place_share": 0.45, "grid_share": 0.5}
 _ORDINARY_STARTS = 2
@@ -24,10 +25,11 @@ FEATURES = [
 ]
 
 
-def pre_race_features(facts: DataFrame) -> DataFrame:
+def pre_race_features(facts: DataFrame, form_days: int = DEFAULT_FORM_DAYS) -> DataFrame:
     """Each dated fact with ``grid_place``, ``final_place``, ``field_size`` and the ``FEATURES``.
 
-    No feature is null, and none depends on an outcome of the race's own date or later.
+    Form looks back ``form_days``. No feature is null, and none depends on an outcome of the race's own
+    date or later.
     """
     race = ["race_id", "race_date"]
     cars = materialize(
@@ -40,16 +42,15 @@ def pre_race_features(facts: DataFrame) -> DataFrame:
         )
     )
     sizes = cars.groupBy(*race).agg(F.count("*").alias("field_size"))
-    # Shares of the field make races of any size comparable. The cap keeps a mistyped place harmless.
     cars = lookup(cars, sizes, race).selectExpr(
         "*",
         f"double((final_place <= {PODIUM_PLACES}) IS TRUE) AS podium",
-        "IF(final_place > 2 * field_size, 2, final_place / field_size) AS place_share",
-        "IF(grid_place > 2 * field_size, 2, grid_place / field_size) AS grid_share",
+        f"{_share_of_field('final_place')} AS place_share",
+        f"{_share_of_field('grid_place')} AS grid_share",
     )
     with_form = cars
     for entity in ("driver", "team"):
-        with_form = lookup(with_form, _form(cars, entity), [f"{entity}_id", "race_date"], "left")
+        with_form = lookup(with_form, _form(cars, entity, form_days), [f"{entity}_id", "race_date"], "left")
     with_form = materialize(with_form.fillna({f"team_{name}": value for name, value in _ORDINARY.items()}))
 
     opposition = with_form.groupBy(*race).agg(*[F.avg(name).alias(f"field_{name}") for name in _FORMS])
@@ -63,7 +64,13 @@ def pre_race_features(facts: DataFrame) -> DataFrame:
     )
 
 
-def _form(cars: DataFrame, entity: str) -> DataFrame:
+def _share_of_field(place_column: str) -> str:
+    """Makes races of any size comparable. Beyond the stored field it keeps the order but grows only slowly."""
+    share = f"{place_column} / field_size"
+    return f"IF({share} > 1, 1 + ln({share}), {share})"
+
+
+def _form(cars: DataFrame, entity: str, form_days: int) -> DataFrame:
     """The form of each driver or team on the eve of each of its race dates.
 
     Results are summed per day first, so the calendar bounds the window even for a team in every race.
@@ -72,7 +79,7 @@ def _form(cars: DataFrame, entity: str) -> DataFrame:
     days = cars.groupBy(key, "race_date").agg(
         *[F.expr(f"{total}({name}) AS {total}_{name}") for name in _ORDINARY for total in ("sum", "count")]
     )
-    recent = Window.partitionBy(key).orderBy(F.unix_date("race_date")).rangeBetween(-_FORM_DAYS, -1)
+    recent = Window.partitionBy(key).orderBy(F.unix_date("race_date")).rangeBetween(-form_days, -1)
     means = [
         (F.zeroifnull(F.sum(f"sum_{name}").over(recent)) + ordinary * _ORDINARY_STARTS)
         / (F.zeroifnull(F.sum(f"count_{name}").over(recent)) + _ORDINARY_STARTS)

@@ -2,7 +2,8 @@
 
 Each model learns from the races before ``split_date`` and scores the later ones. The trained model is
 saved under the zone's ``models`` folder, and its held-out error is appended to ``model_evaluations``
-beside that of a naive baseline.
+beside that of a naive baseline. With nothing to learn from, a job fails, unless ``allow_rule_of_thumb``
+lets it answer by a fixed rule, which it logs and evaluates under a name of its own.
 """
 
 import logging
@@ -16,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitlake.models.form import FEATURES, pre_race_features
+from pitlake.models.form import DEFAULT_FORM_DAYS, FEATURES, pre_race_features
 from pitlake.scratch import materialize
 from pitlake.sources.tables import TableSpec
 from pitlake.sources.zones import Zone
@@ -32,32 +33,58 @@ MODEL_EVALUATIONS = TableSpec(
 )
 
 
-def predict_podiums(facts: DataFrame, analytics: Zone, split_date: date = DEFAULT_SPLIT_DATE) -> DataFrame:
-    """The chance of a podium, by logistic regression. The baseline is the training podium rate."""
-    training, later = _split(pre_race_features(facts), split_date)
-    rate = training.agg(F.avg("podium")).first()[0]
+class NothingToLearn(ValueError):
+    """Raised where the earlier races all had one outcome, or there are none."""
+
+
+def predict_podiums(
+    facts: DataFrame,
+    analytics: Zone,
+    split_date: date = DEFAULT_SPLIT_DATE,
+    form_days: int = DEFAULT_FORM_DAYS,
+    allow_rule_of_thumb: bool = False,
+) -> DataFrame:
+    """The chance of a podium, by logistic regression. The baseline is the training podium rate.
+
+    The rule of thumb is three places divided by the size of the field.
+    """
+    training, later = _split(pre_race_features(facts, form_days), split_date)
+    rate, name = training.agg(F.avg("podium")).first()[0], "podium_probability"
     if rate in (None, 0, 1):
-        probability = F.least(3 / F.col("field_size"), F.lit(1.0))
+        probability, name = F.least(3 / F.col("field_size"), F.lit(1.0)), _rule_of_thumb(name, allow_rule_of_thumb)
     else:
         learner = LogisticRegression(labelCol="podium", regParam=1e-3, maxIter=25, tol=1e-4)
-        probability = 1 / (1 + F.exp(-_train(learner, training, analytics, "podium_probability")))
+        probability = 1 / (1 + F.exp(-_train(learner, training, analytics, name)))
     scored = later.withColumn("podium_probability", probability)
-    _evaluate(scored, "podium", "podium_probability", F.lit(rate), analytics)
+    _evaluate(name, scored, "podium", "podium_probability", F.lit(rate), analytics)
     return scored.selectExpr("race_id", "driver_id", "podium = 1 AS is_podium", "podium_probability")
 
 
-def predict_places(facts: DataFrame, analytics: Zone, split_date: date = DEFAULT_SPLIT_DATE) -> DataFrame:
-    """Where a classified car is expected to finish, by linear regression. The baseline is its grid slot."""
-    eligible = pre_race_features(facts).where("grid_place IS NOT NULL AND final_place IS NOT NULL")
-    # The label is a share of the field; this weight makes the fit minimise the error in places.
-    training, later = _split(eligible.selectExpr("*", "pow(field_size, 2) AS weight"), split_date)
-    if training.agg(F.var_pop("place_share")).first()[0]:
-        learner = LinearRegression(labelCol="place_share", weightCol="weight", regParam=1e-4, solver="normal")
-        expected = _train(learner, training, analytics, "expected_place") * F.col("field_size")
+def predict_places(
+    facts: DataFrame,
+    analytics: Zone,
+    split_date: date = DEFAULT_SPLIT_DATE,
+    form_days: int = DEFAULT_FORM_DAYS,
+    allow_rule_of_thumb: bool = False,
+) -> DataFrame:
+    """Where a classified car is expected to finish, by linear regression.
+
+    The baseline, and the rule of thumb, is its grid slot.
+    """
+    eligible = pre_race_features(facts, form_days).where("grid_place IS NOT NULL AND final_place IS NOT NULL")
+    # The label is the true place as a share of the field. The weight makes the fit minimise the error in places,
+    # and for a place beyond the stored field the relative error, so that a mistyped one cannot dominate.
+    labelled = eligible.selectExpr(
+        "*", "final_place / field_size AS label", "pow(field_size / greatest(label, 1), 2) AS weight"
+    )
+    (training, later), name = _split(labelled, split_date), "expected_place"
+    if training.agg(F.var_pop("label")).first()[0]:
+        learner = LinearRegression(weightCol="weight", regParam=1e-4, solver="normal")
+        expected = _train(learner, training, analytics, name) * F.col("field_size")
     else:
-        expected = F.col("grid_place").cast("double")
+        expected, name = F.col("grid_place").cast("double"), _rule_of_thumb(name, allow_rule_of_thumb)
     scored = later.withColumn("expected_place", F.greatest(expected, F.lit(1.0)))
-    _evaluate(scored, "final_place", "expected_place", F.col("grid_place"), analytics)
+    _evaluate(name, scored, "final_place", "expected_place", F.col("grid_place"), analytics)
     return scored.select("race_id", "driver_id", "grid_place", "final_place", "expected_place")
 
 
@@ -66,6 +93,13 @@ def model_path(analytics: Zone, name: str) -> str:
     return str(analytics.folder / "models" / name)
 
 
+def _rule_of_thumb(name: str, is_allowed: bool) -> str:
+    if not is_allowed:
+        raise NothingToLearn(f"the races before the split date cannot train {name}")
+    _log.warning("the races before the split date cannot train %s; using a rule of thumb", name)
+    return f"{name}_rule_of_thumb"
+
+
 def _split(cars: DataFrame, split_date: date) -> tuple[DataFrame, DataFrame]:
     cars = materialize(cars)
     is_earlier = F.col("race_date") < split_date
@@ -81,12 +115,12 @@ def _train(learner: Estimator, training: DataFrame, analytics: Zone, name: str)
     return F.expr(" + ".join([f"{fitted.intercept}D", *terms]))
 
 
-def _evaluate(scored: DataFrame, actual: str, predicted: str, baseline: Column, analytics: Zone) -> None:
+def _evaluate(name: str, scored: DataFrame, actual: str, predicted: str, baseline: Column, analytics: Zone) -> None:
     def error(prediction: Column) -> Column:
         return F.sqrt(F.avg((prediction - F.col(actual).cast("double")) ** 2))
 
     report = scored.select(
-        F.lit(predicted).alias("model_name"),
+        F.lit(name).alias("model_name"),
         F.count("*").alias("held_out_rows"),
         error(F.col(predicted)).alias("model_error"),
         error(baseline).alias("baseline_error"),

@@ -9,8 +9,6 @@ from pitlake.functions.results import FAST_LAP
 from pitlake.operators.joins import lookup, null_safe_lookup
 from pitlake.scratch import materialize
 
-# A race needs this many laps for its own median to outvote the wrong ones.
-_MIN_RACE_LAPS = 5
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
 # Laps are never expected to agree more closely than this share of their time.
@@ -19,12 +17,12 @@ _MIN_SPREAD = 0.01
 _POSSIBLE_KMH = (30, 400)
 
 
-def suspect_laps(facts: DataFrame, circuits: DataFrame, threshold: float = 8.0) -> DataFrame:
+def suspect_laps(facts: DataFrame, circuits: DataFrame, threshold: float = 8.0, min_race_laps: int = 5) -> DataFrame:
     """The laps over ``threshold`` spreads from normal pace, or impossible for the circuit's length.
 
     Normal pace is the median lap of the race, which allows for weather and for the class of car, or the
-    circuit's median where a race has few laps. The spread around it is learned per circuit. Both are
-    medians from sketches of bounded size, so the wrong laps do not distort them.
+    circuit's median where a race has under ``min_race_laps``, too few to outvote a wrong one. The spread
+    around it is learned per circuit. Both are medians from sketches of bounded size.
 
     Returns ``expected_ms``, the signed ``score`` in spreads, ``speed_kmh`` and a ``reason``:
     ``too_fast``, ``too_slow`` or ``impossible_speed``.
@@ -35,7 +33,7 @@ def suspect_laps(facts: DataFrame, circuits: DataFrame, threshold: float = 8.0)
     races = laps.groupBy(*race).agg(_median(F.col("lap_ms")).alias("race_pace"), F.count("*").alias("laps"))
     tracks = laps.groupBy("circuit_id").agg(_median(F.col("lap_ms")).alias("circuit_pace"))
     paces = lookup(races, tracks, ["circuit_id"], "left").selectExpr(
-        *race, f"IF(laps >= {_MIN_RACE_LAPS}, race_pace, coalesce(circuit_pace, race_pace)) AS expected_ms"
+        *race, f"IF(laps >= {min_race_laps}, race_pace, coalesce(circuit_pace, race_pace)) AS expected_ms"
     )
     # In logarithms, half the time is as far off as double.
     compared = materialize(

@@ -1,31 +1,60 @@
 """Archiving many small indented landing files as few large JSON Lines files per season.
 
-Unlike one document per file, JSON Lines files are cheap to list and can be split between tasks.
+Unlike one document per file, JSON Lines files are cheap to list and can be split between tasks. A Parquet
+manifest names the files of each run, so later runs open neither those files nor the archive.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.functions.json_fit import fitting_document
 from pitlake.locations import Location
 from pitlake.plans.schemas import document_schema
+from pitlake.session import spread
+from pitlake.sources.landing import read_files, read_landing
 
 _JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-
-
-def compact_landing(files: DataFrame, archive: str | Location) -> None:
-    """Add each fitting file that the archive lacks as one line, with its path and time."""
-    spark = files.sparkSession
-    Location(spark, archive).make_folder()
-    new = files.join(read_archive(spark, archive), "file_path", "left_anti")
-    lines = new.select("file_path", "modified_at", fitting_document("content", document_schema()).alias("document"))
-    # Rebalancing merges small seasons and splits a large one into files of the advisory size.
-    by_season = lines.select("*", "document.season").hint("rebalance", "season")
-    by_season.write.options(**_JSON_OPTIONS).partitionBy("season").json(str(archive), mode="append")
+_LINEAGE = "file_path string, modified_at timestamp"
+_ARCHIVED = "_ARCHIVED"
+
+
+def compact_landing(landing: Location, archive: str | Location) -> None:
+    """Add each fitting file of a landing folder that the archive lacks as one line, with its path and time."""
+    landing.make_folder()
+    compact_files(read_landing(landing.spark, landing), partial(read_files, root=landing), archive)
+
+
+def compact_files(listing: DataFrame, open_files: Callable[[DataFrame], DataFrame], archive: str | Location) -> None:
+    """Archive the new files in ``listing``. ``open_files`` adds the ``content`` to rows of path and time.
+
+    A run first fixes its files in the manifest, and then overwrites its own folder in each season. So the
+    next run can finish one that was stopped, without doubling a line.
+    """
+    spark = listing.sparkSession
+    manifest = Location(spark, archive) / "_manifest"
+    runs, planned = manifest / "runs", manifest.new_child("run")
+    runs.make_folder()
+    seen = spark.read.schema(_LINEAGE).parquet(str(runs), recursiveFileLookup=True)
+    listing.select("file_path", "modified_at").join(seen, "file_path", "left_anti").write.parquet(str(planned))
+    planned.move_to(runs / planned.name)
+
+    for run in runs.children():
+        if not (run / _ARCHIVED).exists():
+            files = open_files(spread(spark.read.schema(_LINEAGE).parquet(str(run))))
+            document = fitting_document("content", document_schema()).alias("document")
+            lines = files.select("file_path", "modified_at", document, F.lit(run.name).alias("run"))
+            # Rebalancing merges small seasons and splits a large one into files of the advisory size.
+            by_season = lines.select("*", "document.season").hint("rebalance", "season")
+            writer = by_season.write.options(**_JSON_OPTIONS, partitionOverwriteMode="dynamic")
+            writer.partitionBy("season", "run").json(str(archive), mode="overwrite")
+            (run / _ARCHIVED).touch()
 
 
 def read_archive(spark: SparkSession, archive: str | Location) -> DataFrame:
     """One row per archived file: ``file_path``, ``modified_at``, the typed ``document`` and ``season``."""
-    lineage = StructType.fromDDL("file_path string, modified_at timestamp")
-    schema = lineage.add("document", document_schema()).add("season", "long")
-    return spark.read.options(**_JSON_OPTIONS).schema(schema).json(str(archive))
+    schema = StructType.fromDDL(_LINEAGE).add("document", document_schema()).add("season", "long")
+    return spark.read.options(**_JSON_OPTIONS).schema(schema).json(str(archive)).drop("run")

@@ -50,6 +50,5 @@ def set_aside_rejects(
 def read_current(curated: Zone, target: StarTable) -> DataFrame:
     """The stored facts, or the open versions of a stored dimension."""
     table = curated.table(target.table)
-    if not table.is_settled():
-        raise RuntimeError(f"{table.name} is in the middle of a merge; let the curated load finish first")
+    table.require_settled()
     return current_versions(table.read()) if target.keeps_history else table.read()

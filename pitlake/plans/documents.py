@@ -1,37 +1,44 @@
 """From landed files to raw documents, and their split into quarantined and valid ones."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitlake.functions.conversions import text_to_date, text_to_int
-from pitlake.functions.json_fit import rescued_data, schema_misfits
+from pitlake.functions.json_fit import read_document, rescued_data
 from pitlake.plans.schemas import document_schema
 from pitlake.sources.landing import base_name
 
 
 def clock_or_now(clock: Column | None) -> Column:
-    """Jobs stamp rows with the time of the run, unless a backfill supplies another timestamp column."""
-    return F.current_timestamp() if clock is None else clock
+    """Jobs stamp rows with the time of the run, unless a backfill supplies another timestamp column.
+
+    The time is a constant, so all batches and stages that are handed the result share it.
+    """
+    return F.lit(datetime.now(UTC)) if clock is None else clock
 
 
 def raw_documents(files: DataFrame, clock: Column | None = None, schema: StructType | None = None) -> DataFrame:
-    """Type each file by the document schema. No content makes this fail.
+    """Type each file, or each line with a ``line_number``, by the document schema. No content makes this fail.
 
     ``rescued_data`` is null exactly when the file fits. Otherwise it maps each offending path to its
     value, and ``rescued_text`` keeps the whole file so that it can be read again later.
     """
-    schema = schema or document_schema()
+    document, misfits = read_document("content", schema or document_schema())
     parsed = files.select(
         "file_path",
+        "line_number" if "line_number" in files.columns else F.lit(None).cast("bigint").alias("line_number"),
         "modified_at",
         "content",
-        F.from_json("content", schema).alias("document"),
-        schema_misfits("content", schema).alias("misfits"),
+        document.alias("document"),
+        misfits.alias("misfits"),
         clock_or_now(clock).alias("load_date_time"),
     )
     return parsed.select(
         "file_path",
+        "line_number",
         base_name(F.col("file_path")).alias("source_file_name"),
         "document.api",
         F.col("document.limit").alias("page_limit"),
@@ -41,6 +48,7 @@ def raw_documents(files: DataFrame, clock: Column | None = None, schema: StructT
         "document.total",
         "document.url",
         rescued_data("misfits").alias("rescued_data"),
+        F.size("misfits").cast("bigint").alias("rescued_count"),
         F.when(F.size("misfits") > 0, F.col("content")).alias("rescued_text"),
         F.col("modified_at").alias("source_file_load_date"),
         "load_date_time",

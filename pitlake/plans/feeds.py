@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from pitlake.functions.conversions import text_to_date
 
 
-def result_rows(valid: DataFrame) -> DataFrame:
-    """One row per car and document, at the document's first circuit."""
+def result_rows(valid: DataFrame, *also: str) -> DataFrame:
+    """One row per car and document, at the document's first circuit, after the columns named in ``also``."""
     cars = """arrays_zip(
         results_nested.driver.driverId, results_nested.team.teamId, results_nested.grid,
         results_nested.position, results_nested.points, results_nested.fastLap, results_nested.time)"""
     races = valid.withColumn("circuit_id", F.get("circuit_nested.circuitId", 0))
     return races.selectExpr("*", f"explode({cars}) AS car").selectExpr(
+        *also,
         "try_cast(season_year AS int) AS season_year",
         "race_id",
         "car.driverId AS driver_id",

@@ -1,16 +1,18 @@
 """Stage one: fetch the requested races and land each answer as a JSON file."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.addresses import race_file_name, race_url, storable_file_name
-from pitlake.functions.json_fit import is_json
+from pitlake.functions.json_fit import is_json, text_at
 from pitlake.locations import Location
 from pitlake.operators.joins import lookup
 from pitlake.operators.top import top_row
 from pitlake.scratch import materialize
-from pitlake.sources.landing import read_files, write_files
+from pitlake.sources.landing import land_files, read_files
 from pitlake.sources.service import Service
+from pitlake.sources.tables import TableSpec
+from pitlake.sources.zones import Zone
 
 REQUEST_COLUMNS = """request_id bigint, base_url string, season_year string, season_round string,
     file_prefix string, requested_at timestamp"""
@@ -21,41 +23,96 @@ DEFAULT_ROUND = "1"
 DEFAULT_FILE_PREFIX = "race_results_export"
 DEFAULT_SUBFOLDER = "race_results_dumps"
 
+LANDED_ANSWERS = TableSpec(
+    "landed_answers",
+    "Every new or changed answer of each address, with its SHA-256 digest and its file",
+    "url string, revision int, digest string, stored_path string, requested_at timestamp",
+)
+
 
 def fetch_and_land(
     requests: DataFrame, service: Service, landing_root: str | Location, subfolder: str = DEFAULT_SUBFOLDER
 ) -> DataFrame:
-    """Ask ``service`` once for each address, land the JSON answers and report on every request.
+    """Ask ``service`` once for each address, land the JSON answers by file name and report on every request.
 
     ``outcome`` is ``no_answer``, ``not_json``, ``landed``, or ``overwritten`` where a later request has
     the same file name. JSON error bodies land too, and end in quarantine where they can be seen. A
-    file's own time is its request's, and ``race_id`` is read back from the written file.
+    file's own time is its request's, ``stored_path`` is its name within the subfolder, and ``race_id``
+    is read back from it.
 
-    A load reads each path once, so give a fetch of corrected races a ``subfolder`` of its own.
+    A load reads each path once, so use ``land_changes`` to fetch races that may have been corrected.
     """
-    folder = Location(requests.sparkSession, landing_root) / subfolder
-    planned = _plan(requests)
-    # Stored at once, because evaluating the answers a second time would call the service again.
-    answers = materialize(service(planned.select("url").distinct()).withColumn("is_json", is_json("body")))
+    root, planned = Location(requests.sparkSession, landing_root), _plan(requests)
+    answers = _ask(service, planned)
     answered = lookup(planned, answers.drop("body"), ["url"], "left")
+    landing = top_row(answered.where("is_json"), ["file_name"], _newest_first())
+    landing = landing.withColumn("stored_path", storable_file_name(F.col("file_name")))
+    _land(answers, landing, root, subfolder)
 
-    newest_first = [F.desc("requested_at"), F.desc("request_id")]
-    landing = top_row(answered.where("is_json"), ["file_name"], newest_first).select(
-        "request_id",
-        "url",
-        storable_file_name(F.col("file_name")).alias("file_path"),
-        F.col("requested_at").alias("modified_at"),
+    written = read_files(landing.selectExpr("request_id", "stored_path AS file_path"), root / subfolder)
+    race_id = text_at("content", "races", "raceId")
+    landed = written.select("request_id", F.col("file_path").alias("stored_path"), race_id.alias("race_id"))
+    outcome = _outcome("IF(stored_path IS NULL, 'overwritten', 'landed')")
+    return answered.join(landed, "request_id", "left").selectExpr(
+        "request_id", "url", "http_status", "file_name", outcome, "race_id", "stored_path", "error"
+    )
+
+
+def land_changes(
+    requests: DataFrame, service: Service, landing_root: str | Location, raw: Zone, subfolder: str = DEFAULT_SUBFOLDER
+) -> DataFrame:
+    """Ask ``service`` once for each address, and land the JSON answers that differ from the address's last one.
+
+    ``outcome`` is ``no_answer``, ``not_json``, ``new``, ``changed`` or ``unchanged``. Each ``revision`` of an
+    address gets a ``stored_path`` of its own, so a load reads it and earlier ones are kept. The path follows
+    from address and answer, so a fetch that is stopped and repeated lands nothing twice.
+    """
+    planned, log = _plan(requests), raw.table(LANDED_ANSWERS)
+    answers = _ask(service, planned)
+    previous = F.max(F.struct("revision", "digest", "stored_path")).alias("previous")
+    digested = answers.where("is_json").select(
+        "url", F.sha2("body", 256).alias("digest"), text_at("body", "races", "raceId").alias("race_id")
+    )
+    is_same = F.col("digest") == F.col("previous.digest")
+    revision = F.zeroifnull("previous.revision") + F.when(is_same, 0).otherwise(1)
+    name = storable_file_name(F.concat_ws("_", F.sha2(F.concat("url", "digest"), 256).substr(1, 32), "file_name"))
+    path = F.when(is_same, F.col("previous.stored_path")).otherwise(F.format_string("revision_%d/%s", revision, name))
+    change = F.when(is_same, "unchanged").when(revision == 1, "new").otherwise("changed")
+    judged = materialize(
+        digested.join(top_row(planned, ["url"], _newest_first()), "url")
+        .join(log.read().groupBy("url").agg(previous), "url", "left")
+        .withColumns({"revision": revision, "stored_path": path, "change": change})
+        .select(*LANDED_ANSWERS.schema.names, "race_id", "change")
     )
-    write_files(lookup(answers.selectExpr("url", "body AS content"), landing, ["url"]), folder)
+    landing = judged.where("change != 'unchanged'").drop("race_id", "change")
+    if not landing.isEmpty():
+        _land(answers, landing, Location(requests.sparkSession, landing_root), subfolder)
+        log.append(landing)
 
-    written = F.from_json("content", "races struct<raceId string>")
-    landed = read_files(landing.select("request_id", "file_path"), folder).select(
-        "request_id", "file_path", written["races"]["raceId"].alias("race_id")
+    findings = answers.drop("body").join(judged.drop("requested_at"), "url", "left")
+    return lookup(planned, findings, ["url"], "left").selectExpr(
+        "request_id", "url", "http_status", _outcome("change"), "revision", "race_id", "stored_path", "error"
     )
-    outcome = """CASE WHEN http_status IS NULL THEN 'no_answer' WHEN NOT is_json THEN 'not_json'
-                      WHEN file_path IS NULL THEN 'overwritten' ELSE 'landed' END AS outcome"""
-    report = answered.join(landed, "request_id", "left")
-    return report.selectExpr("request_id", "url", "http_status", "file_name", outcome, "race_id", "error")
+
+
+def _ask(service: Service, planned: DataFrame) -> DataFrame:
+    """The answers are stored at once, because evaluating them a second time would call the service again."""
+    return materialize(service(planned.select("url").distinct()).withColumn("is_json", is_json("body")))
+
+
+def _land(answers: DataFrame, landing: DataFrame, root: Location, subfolder: str) -> None:
+    (root / subfolder).make_folder()
+    path = F.concat(F.lit(f"{subfolder.strip('/')}/".lstrip("/")), "stored_path")
+    files = landing.select("url", path.alias("file_path"), F.col("requested_at").alias("modified_at"))
+    land_files(lookup(answers.selectExpr("url", "body AS content"), files, ["url"]), root)
+
+
+def _newest_first() -> list[Column]:
+    return [F.desc("requested_at"), F.desc("request_id")]
+
+
+def _outcome(of_json: str) -> str:
+    return f"CASE WHEN http_status IS NULL THEN 'no_answer' WHEN is_json THEN {of_json} ELSE 'not_json' END AS outcome"
 
 
 def _plan(requests: DataFrame) -> DataFrame:

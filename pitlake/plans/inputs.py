@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.locations import Location
-from pitlake.plans.curated_zone import read_current
+from pitlake.plans.curated_zone import read_current, set_aside_rejects
 from pitlake.plans.fetch import REQUEST_COLUMNS
 from pitlake.plans.schemas import CIRCUIT_FEED, DRIVER_FEED, RAW_RACE, RESULT_FEED, TEAM_FEED
 from pitlake.plans.star import RESULTS, StarTable
@@ -18,6 +18,9 @@ from pitlake.sources.landing import is_document_path, read_landing
 from pitlake.sources.tables import TableSpec
 from pitlake.sources.zones import Lakehouse, Zone
 
+# Session setting: the landing folder of the lakehouse that reports open, if it lies outside of it.
+LANDING_SETTING = "spark.pitlake.landing"
+
 # What the raw zone's tables are called in an export.
 EXPORT_NAMES = {
     RAW_RACE: "race_documents",
@@ -26,10 +29,12 @@ EXPORT_NAMES = {
     TEAM_FEED: "team_feed",
     CIRCUIT_FEED: "circuit_feed",
 }
+_FILE_COLUMNS = "file_path string, modified_at timestamp, run_time timestamp, content string"
 _EXPORTED_COLUMNS = {
     "fetch_requests": REQUEST_COLUMNS,
     "api_responses": "url string, http_status int, body string",
-    "landed_files": "file_path string, modified_at timestamp, run_time timestamp, content string",
+    "landed_files": _FILE_COLUMNS,
+    "history_files": _FILE_COLUMNS,
     "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
     **{name: spec.columns for spec, name in EXPORT_NAMES.items()},
 }
@@ -50,6 +55,10 @@ class Inputs(ABC):
     def current(self, target: StarTable, *columns: str) -> DataFrame:
         """The open versions of a dimension, with all columns or the key and the ones named."""
 
+    @abstractmethod
+    def rejects(self, target: StarTable) -> DataFrame:
+        """The stored rows of the target's feed that no merge can take, with their ``reason``."""
+
     @abstractmethod
     def output_zone(self) -> Zone:
         """Where a report keeps what it stores on the way, such as a trained model."""
@@ -75,6 +84,9 @@ class LakehouseInputs(Inputs):
         stored = read_current(self.lake.curated, target)
         return stored.select(*target.order.keys, *columns) if columns else stored
 
+    def rejects(self, target: StarTable) -> DataFrame:
+        return self.lake.curated.read(target.rejects)
+
     def output_zone(self) -> Zone:
         return self.lake.analytics
 
@@ -108,6 +120,11 @@ class Exports(Inputs):
     def current(self, target: StarTable, *columns: str) -> DataFrame:
         return target.latest(self.read(target.feed), *columns)
 
+    def rejects(self, target: StarTable) -> DataFrame:
+        curated = Lakehouse.temporary(self.spark).curated
+        set_aside_rejects(self.read(target.feed), curated, target)
+        return curated.read(target.rejects)
+
     def output_zone(self) -> Zone:
         return Lakehouse.temporary(self.spark).analytics
 
@@ -120,5 +137,5 @@ def open_inputs(spark: SparkSession, folder: str) -> Inputs:
     if (Location(spark, folder) / "curated" / RESULTS.table.name).exists():
         # Schemas named after the folder cannot clash with those of another lakehouse.
         prefix = f"pitlake_{sha256(str(folder).encode()).hexdigest()[:12]}_"
-        return LakehouseInputs(Lakehouse.at(spark, folder, prefix))
+        return LakehouseInputs(Lakehouse.at(spark, folder, prefix, landing=spark.conf.get(LANDING_SETTING, None)))
     return Exports(spark, folder)

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.results import POINTS, POSITION
 from pitlake.operators.change_capture import END_AT, START_AT, ChangeOrder, change_history
-from pitlake.operators.joins import union_all
 from pitlake.plans.analytics_zone import publish_driver_summary_changes, publish_summary, refresh_analytics_zone
-from pitlake.plans.compaction import compact_landing, read_archive
+from pitlake.plans.compaction import compact_files, read_archive
 from pitlake.plans.curated_zone import apply_feed, load_curated_zone
 from pitlake.plans.documents import quarantined_documents, raw_documents, valid_documents
 from pitlake.plans.feeds import circuit_rows, driver_rows, result_rows, team_rows
 from pitlake.plans.fetch import fetch_and_land
 from pitlake.plans.inputs import Exports
+from pitlake.plans.listings import list_headers, list_star, list_summaries, withdrawal_effects
 from pitlake.plans.replay import replay_quarantine
 from pitlake.plans.schemas import (
     CIRCUIT_FEED,
@@ -33,7 +33,7 @@ from pitlake.plans.schemas import (
     document_schema,
 )
 from pitlake.plans.soft_deletes import FACT_WITH_DELETES, merge_with_deletes
-from pitlake.plans.star import CIRCUITS, DIMENSIONS, DRIVERS, RESULTS, STAR, TEAMS, StarTable
+from pitlake.plans.star import CIRCUITS, DRIVERS, RESULTS, STAR, TEAMS, StarTable
 from pitlake.plans.summaries import (
     CIRCUIT_SUMMARY,
     DRIVER_SUMMARY,
@@ -44,7 +44,9 @@ from pitlake.plans.summaries import (
     summarize_drivers,
     summarize_teams,
 )
-from pitlake.plans.workflow import rebuild, run_workflow
+from pitlake.plans.withdrawn import LoadPeriod
+from pitlake.plans.workflow import import_feeds, rebuild, run_workflow, withdraw_loads
+from pitlake.scratch import materialize
 from pitlake.session import map_concurrently, shuffle_partitions
 from pitlake.sources.service import HttpService, RecordedService
 from pitlake.sources.tables import TableSpec
@@ -52,6 +54,7 @@ from pitlake.sources.zones import Lakehouse
 
 # Where the jobs that compare or chain two states of a feed divide its loads, unless told otherwise.
 DEFAULT_CUTOFF = datetime(2024, 1, 1, tzinfo=UTC)
+DEFAULT_WITHDRAWAL = LoadPeriod(datetime(2024, 4, 1, tzinfo=UTC), datetime(2024, 10, 1, tzinfo=UTC))
 
 TEAM_ATTRIBUTES = (
     "name",
@@ -71,27 +74,17 @@ def fetch_and_land_races(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.drop("error")
 
 
-def fetch_from_live_service(spark: SparkSession, data_dir: str) -> DataFrame:
+def fetch_from_live_service(spark: SparkSession, data_dir: str, service: HttpService = HttpService()) -> DataFrame:
     """Fetch each request over HTTP. ``error`` says why an address gave no answer."""
     requests = Exports(spark, data_dir).table("fetch_requests")
-    return fetch_and_land(requests, HttpService(), Lakehouse.temporary(spark).landing)
+    return fetch_and_land(requests, service, Lakehouse.temporary(spark).landing)
 
 
 def raw_race_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed files as ``raw_race``, and show the header of each one that fits."""
     files = Exports(spark, data_dir).landed_documents()
     stored = _appended(raw_documents(files, F.col("run_time")), RAW_RACE)
-    header = """struct(api, url, season, total, races.raceId AS race_id, races.round AS round_text,
-        races.date AS date_text, array_size(races.circuit.corners) AS circuit_count,
-        array_size(races.results.points) AS result_count)"""
-    return stored.selectExpr("*", f"IF(rescued_data IS NULL, {header}, NULL) AS header").selectExpr(
-        "file_path",
-        "rescued_data IS NOT NULL AS is_rescued",
-        "header.*",
-        "source_file_name",
-        "source_file_load_date",
-        "load_date_time",
-    )
+    return list_headers(stored).drop("line_number", "rescued_count")
 
 
 def quarantine_replay_half_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,8 +107,8 @@ def quarantine_replay_half_points(spark: SparkSession, data_dir: str) -> DataFra
 
 def landing_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the fitting files as JSON Lines per season, and describe each line as it reads back."""
-    archive = Lakehouse.temporary(spark).root / "archive"
-    compact_landing(Exports(spark, data_dir).landed_documents(), archive)
+    files, archive = Exports(spark, data_dir).landed_documents(), Lakehouse.temporary(spark).root / "archive"
+    compact_files(files, lambda wanted: files.join(wanted, "file_path", "left_semi"), archive)
     points = "document.races.results.points"
     return read_archive(spark, archive).selectExpr(
         "file_path",
@@ -221,7 +214,7 @@ def clustered_fact_write(
     spark: SparkSession, data_dir: str, cluster_by: tuple[str, ...] = ("team_id", "race_date")
 ) -> DataFrame:
     """Store the fact in files whose ranges of ``cluster_by`` do not overlap, and name each row's file."""
-    table = Lakehouse.temporary(spark).curated.table(replace(RESULTS.table, bucket_by=(), cluster_by=cluster_by))
+    table = Lakehouse.temporary(spark).curated.table(replace(RESULTS.table, period_of=None, cluster_by=cluster_by))
     table.replace(Exports(spark, data_dir).facts(), files=max(2, shuffle_partitions(spark)))
     return table.read().selectExpr(
         "race_id",
@@ -239,25 +232,16 @@ def curated_zone_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the four feeds into the star schema, and list every stored row in one layout."""
     curated = Lakehouse.temporary(spark).curated
     load_curated_zone(Exports(spark, data_dir), curated)
-    versions = [
-        curated.read(dimension.table).selectExpr(
-            f"'{dimension.table.name}' AS table_name",
-            f"{dimension.order.keys[0]} AS entity_id",
-            f"string({START_AT}) AS version_key",
-            f"{END_AT} AS end_at",
-            "name AS label",
-            "load_date_time AS loaded_at",
-        )
-        for dimension in DIMENSIONS
-    ]
-    facts = curated.read(RESULTS.table).selectExpr(
-        f"'{RESULTS.table.name}' AS table_name",
-        "driver_id AS entity_id",
-        "race_id AS version_key",
-        f"{POSITION} AS label",
-        "refreshed_at AS loaded_at",
-    )
-    return union_all([*versions, facts])
+    return list_star(curated)
+
+
+def withdraw_bad_loads(spark: SparkSession, data_dir: str, period: LoadPeriod = DEFAULT_WITHDRAWAL) -> DataFrame:
+    """Load all feeds, withdraw the loads of ``period``, and report the effect on each row of the star schema."""
+    exports, lake = Exports(spark, data_dir), Lakehouse.temporary(spark)
+    import_feeds(lake, {target.feed: exports.read(target.feed) for target in STAR}, "export")
+    before = materialize(list_star(lake.curated))
+    withdraw_loads(lake, period)
+    return withdrawal_effects(before, list_star(lake.curated))
 
 
 def driver_performance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -299,20 +283,7 @@ def analytics_zone_refresh(spark: SparkSession, data_dir: str, cutoff: datetime
         batches = [(exports.read(target.feed).where(is_in_batch), lake.curated, target) for target in STAR]
         map_concurrently(spark, lambda batch: apply_feed(*batch), batches)
         refresh_analytics_zone(lake.curated, lake.analytics)
-
-    def listed(spec: TableSpec, entity: str, races: str, *others: str) -> DataFrame:
-        names = [f"'{spec.name}' AS table_name", f"{entity}_id AS entity_id", f"{entity}_name AS entity_name"]
-        return lake.analytics.read(spec).selectExpr(*names, f"{races} AS races", *others)
-
-    tallies = ("wins", "podiums", "total_points")
-    summaries = [
-        listed(DRIVER_SUMMARY, "driver", "races_entered", "season_year", "team_id", *tallies),
-        listed(TEAM_SUMMARY, "team", "races_entered", *tallies),
-        listed(CIRCUIT_SUMMARY, "circuit", "total_races_held"),
-    ]
-    return union_all(summaries).select(
-        "table_name", "entity_id", "season_year", "team_id", "entity_name", "races", *tallies
-    )
+    return list_summaries(lake.analytics)
 
 
 def requests_to_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:

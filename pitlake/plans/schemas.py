@@ -88,9 +88,11 @@ def _valid_columns(schema: StructType) -> str:
 RAW_RACE = TableSpec(
     "raw_race",
     "Every landed document, typed, with its lineage and whatever did not fit the schema",
-    f"""file_path string, source_file_name string, api string, page_limit bigint, page_offset bigint,
+    f"""file_path string, line_number bigint, source_file_name string,
+        api string, page_limit bigint, page_offset bigint,
         races {document_schema()["races"].dataType.simpleString()}, season bigint, total bigint, url string,
-        rescued_data string, rescued_text string, source_file_load_date timestamp, load_date_time timestamp""",
+        rescued_data string, rescued_count bigint, rescued_text string,
+        source_file_load_date timestamp, load_date_time timestamp""",
 )
 QUARANTINE = TableSpec(
     "race_raw_quarantined", "Whole documents that do not fit the schema, with their text", RAW_RACE.columns
@@ -101,7 +103,7 @@ VALID = TableSpec(
 RECOVERED = TableSpec(
     "race_results_recovered",
     "Quarantined documents that were accepted under a widened schema",
-    f"file_path string, {_valid_columns(document_schema(fractional_points=True))}",
+    f"file_path string, line_number bigint, {_valid_columns(document_schema(fractional_points=True))}",
 )
 RESULT_FEED = TableSpec(
     "race_results_unnested",

@@ -42,7 +42,7 @@ class StarTable:
 def _dimension(name: str, comment: str, feed: TableSpec, key: str, is_clustered: bool = True) -> StarTable:
     # With open versions first, a read of the current state skips the row groups of closed ones.
     cluster_by = (END_AT, key) if is_clustered else ()
-    table = TableSpec(name, comment, f"{feed.columns}, {START_AT} date, {END_AT} date", (key,), cluster_by)
+    table = TableSpec(name, comment, f"{feed.columns}, {START_AT} date, {END_AT} date", "race_date", cluster_by)
     return StarTable(table, feed, ChangeOrder((key,), "race_date", ("load_date_time",)), keeps_history=True)
 
 
@@ -54,7 +54,7 @@ RESULTS = StarTable(
         "fact_race_results",
         "The latest result of each race and driver",
         RESULT_FEED.columns.replace("load_date_time", "refreshed_at"),
-        bucket_by=("race_id",),
+        period_of="race_date",
         cluster_by=("season_year", "team_id", "race_date"),
     ),
     RESULT_FEED,

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.conversions import fold_text, utc_date
 from pitlake.functions.results import POINTS, POSITION
-from pitlake.operators.change_capture import accepted_changes, reject_reason, state_per_sequence
+from pitlake.operators.change_capture import accepted_changes, state_per_sequence
+from pitlake.operators.joins import null_safe_lookup
 from pitlake.operators.running import ordered_groups, running_sum
 from pitlake.plans.star import RESULTS, StarTable
 
@@ -16,15 +17,11 @@ _LINEAGE = ("load_date_time", "refreshed_at", "source_file_load_date")
 _CORRECTABLE = {"position": POSITION, "points": POINTS, "team_id": "team_id", "race_date": "race_date"}
 
 
-def rejects_per_load(feed: DataFrame, target: StarTable) -> DataFrame:
+def rejects_per_load(feed: DataFrame, rejects: DataFrame) -> DataFrame:
     """How many rows of each load lack a key or a sequence, beside the size of the load."""
-    counts = (
-        target.changes(feed)
-        .groupBy(F.col(target.loaded_at).alias("load_date_time"), reject_reason(target.order).alias("reason"))
-        .agg(F.count("*").alias("rejected_rows"))
-    )
-    load_rows = F.sum("rejected_rows").over(Window.partitionBy("load_date_time"))
-    return counts.withColumn("load_rows", load_rows).where("reason IS NOT NULL")
+    counts = rejects.groupBy("load_date_time", "reason").agg(F.count("*").alias("rejected_rows"))
+    sizes = feed.groupBy("load_date_time").agg(F.count("*").alias("load_rows"))
+    return null_safe_lookup(counts, sizes, ["load_date_time"])
 
 
 def conflicts(feed: DataFrame, target: StarTable) -> DataFrame:

@@ -10,13 +10,11 @@ from pitlake.functions.results import POINTS, POSITION
 from pitlake.operators.joins import union_all
 from pitlake.operators.json_census import json_census
 from pitlake.operators.profile import heavy_hitters, profile_columns
-from pitlake.plans.curated_zone import set_aside_rejects
 from pitlake.plans.inputs import EXPORT_NAMES, Inputs, open_inputs
 from pitlake.plans.schemas import CIRCUIT_FEED, DRIVER_FEED, RAW_RACE, RESULT_FEED, TEAM_FEED
 from pitlake.plans.star import DIMENSIONS, DRIVERS, STAR, StarTable
 from pitlake.quality import documents, feeds, files, star
 from pitlake.session import map_concurrently
-from pitlake.sources.zones import Lakehouse
 
 
 def rescued_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,10 +53,10 @@ def result_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside the feed rows that cannot be merged, and count them per load and reason."""
-    inputs, curated = open_inputs(spark, data_dir), Lakehouse.temporary(spark).curated
-    map_concurrently(spark, lambda target: set_aside_rejects(inputs.read(target.feed), curated, target), STAR)
-    return _per_feed(inputs, STAR, feeds.rejects_per_load)
+    """Count the feed rows that were set aside as unfit to merge, per load and reason."""
+    inputs = open_inputs(spark, data_dir)
+    rejects = dict(zip(STAR, map_concurrently(spark, inputs.rejects, STAR)))
+    return _per_feed(inputs, STAR, lambda feed, target: feeds.rejects_per_load(feed, rejects[target]))
 
 
 def sequence_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The landing folder: one JSON document per file, at any depth.
+"""The landing folder: one JSON document per file or per line, at any depth.
 
 Files travel as rows of ``file_path`` (relative to the folder), ``modified_at`` and ``content``.
 """
@@ -7,15 +7,17 @@ import os
 import posixpath
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitlake.locations import ANY_FILE_AGE, Location
+from pitlake.scratch import materialize
 
 # Tasks receive this module's functions by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -23,12 +25,25 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 # A backlog is taken in several batches, so that a failure loses only one of them.
 _STREAM_OPTIONS = {"maxFileAge": ANY_FILE_AGE, "maxFilesPerTrigger": 1_000_000}
+# Hadoop's usual local file system cannot name the checksum of a file with a colon, and fails to open it.
+_READ_OPTIONS = {
+    "recursiveFileLookup": True,
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
 _FILES_PER_ARROW_BATCH = 256
+_HIDDEN_SEGMENT = r"(?:\A|/)[_.]"
+_LISTED_LEVELS = 2
+
+# What fetches record about their files. Being hidden, the folder is never loaded.
+RECORDS_FOLDER = "_pitlake"
+_MANIFEST = f"{RECORDS_FOLDER}/file_times"
+_MANIFEST_COLUMNS = "file_path string, modified_at timestamp, landed_at timestamp"
 
 
 def is_document_path(file_path: Column) -> Column:
     """Whether a path ends in ``.json`` and has no hidden segment, one starting with ``_`` or a dot."""
-    return file_path.endswith(".json") & ~file_path.rlike(r"(?:\A|/)[_.]")
+    return file_path.endswith(".json") & ~file_path.rlike(_HIDDEN_SEGMENT)
 
 
 def base_name(file_path: Column) -> Column:
@@ -42,9 +57,7 @@ def read_landing(spark: SparkSession, root: str | Location, streaming: bool = Fa
     """
     root = str(Location(spark, root).qualified())
     reader = spark.readStream.options(**_STREAM_OPTIONS) if streaming else spark.read
-    files = reader.load(
-        root, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter="*.json", recursiveFileLookup=True
-    )
+    files = reader.options(**_READ_OPTIONS).load(root, "binaryFile", _BINARY_FILE_COLUMNS, pathGlobFilter="*.json")
     return files.selectExpr(
         f"substr(path, {len(root) + 2}) AS file_path",
         "modificationTime AS modified_at",
@@ -53,19 +66,45 @@ def read_landing(spark: SparkSession, root: str | Location, streaming: bool = Fa
     ).where(is_document_path(F.col("file_path")) & (F.col("size_bytes") > 0))
 
 
-def stream_json_lines(spark: SparkSession, root: str | Location) -> DataFrame:
-    """Stream the ``.jsonl`` files under ``root``, compressed or not, as one document per line.
+def with_recorded_times(files: DataFrame, root: str | Location) -> DataFrame:
+    """Give each file that ``land_files`` wrote under ``root`` the ``modified_at`` that it was last landed with."""
+    manifest = Location(files.sparkSession, root) / _MANIFEST
+    if not manifest.exists():
+        return files
+    entries = files.sparkSession.read.schema(_MANIFEST_COLUMNS).parquet(str(manifest))
+    recorded = entries.groupBy("file_path").agg(F.max_by("modified_at", "landed_at").alias("recorded"))
+    joined = files.join(recorded, "file_path", "left")
+    return joined.withColumn("modified_at", F.coalesce("recorded", "modified_at")).drop("recorded")
+
 
-    This is the way in for bulk history, as Spark lists and remembers every file of a stream. A line's
-    ``file_path`` is its file's name under a folder named for a digest of the line.
+def stream_lines(spark: SparkSession, root: str | Location, suffixes: Sequence[str] = (".json",)) -> DataFrame:
+    """Stream the lines of the files under ``root``, for ``numbered_lines``. Only LF ends a line.
+
+    This is the way in for bulk history: a large file is divided between tasks, unless its suffix says that
+    it is compressed with gzip.
     """
-    reader = spark.readStream.options(**_STREAM_OPTIONS)
-    lines = reader.text(str(root), pathGlobFilter="*.{jsonl,jsonl.gz,jsonl.bz2}", recursiveFileLookup=True)
-    return lines.where("value != ''").selectExpr(
-        "concat(md5(_metadata.file_path || value), '/', _metadata.file_name) AS file_path",
+    root = str(Location(spark, root).qualified())
+    reader = spark.readStream.options(**_STREAM_OPTIONS, **_READ_OPTIONS)
+    lines = reader.text(root, lineSep="\n", pathGlobFilter=f"*{{{','.join(suffixes)}}}")
+    return lines.selectExpr(
+        f"substr(url_decode(replace(_metadata.file_path, '+', '%2B')), {len(root) + 2}) AS file_path",
         "_metadata.file_modification_time AS modified_at",
+        "_metadata.file_block_start AS block_start",
         "make_valid_utf8(value) AS content",
-    )
+    ).where(~F.col("file_path").rlike(_HIDDEN_SEGMENT))
+
+
+def numbered_lines(batch: DataFrame) -> DataFrame:
+    """The lines of a batch of ``stream_lines`` that are not blank, each with its ``line_number`` from 1.
+
+    A task numbers the lines of its block of a file, and a first pass counts those of the blocks before it.
+    """
+    lines = batch.withColumn("position", F.monotonically_increasing_id())
+    blocks = lines.groupBy("file_path", "block_start").agg(F.max("position").alias("last"), F.count("*").alias("lines"))
+    so_far = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
+    shifts = materialize(blocks.select("file_path", "block_start", (so_far - F.col("last")).alias("shift")))
+    filled = lines.where(F.col("content").rlike(r"[^ \t\r]")).join(shifts, ["file_path", "block_start"])
+    return filled.selectExpr("file_path", "position + shift AS line_number", "modified_at", "content")
 
 
 def discover_files(spark: SparkSession, root: str | Location) -> DataFrame:
@@ -78,24 +117,44 @@ def discover_files(spark: SparkSession, root: str | Location) -> DataFrame:
     )
 
 
+def list_all_files(root: Location) -> DataFrame:
+    """The ``file_path`` and ``size_bytes`` of every file under ``root``, also the hidden and empty ones.
+
+    Spark's own listing leaves those out. Here the folders of the upper levels are dealt out to tasks.
+    """
+    address = str(root.qualified())
+
+    def expand(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        file_system, folder = _open_folder(address)
+        for batch in batches:
+            yield batch.filter(batch["size_bytes"].is_valid())
+            for path in batch.filter(batch["size_bytes"].is_null())["file_path"].to_pylist():
+                found = file_system.get_file_info(fs.FileSelector(f"{folder}/{path}".rstrip("/"), True, recursive))
+                found = [entry for entry in found if entry.is_file or not recursive]
+                columns = [entry.path[len(folder) + 1 :] for entry in found], [entry.size for entry in found]
+                yield pa.record_batch(list(columns), batch.schema)
+
+    entries = root.spark.sql("SELECT '' AS file_path, bigint(NULL) AS size_bytes")
+    for level in range(_LISTED_LEVELS + 1):
+        dealt = entries.repartition(root.spark.sparkContext.defaultParallelism, "file_path") if level else entries
+        expand_level = partial(expand, recursive=level == _LISTED_LEVELS)
+        entries = dealt.mapInArrow(expand_level, "file_path string, size_bytes bigint")
+    return entries
+
+
 def write_files(files: DataFrame, root: Location) -> None:
     """Write each row as a file under ``root`` from the executors, replacing one of the same path.
 
     A file appears whole or not at all, so tasks may be retried. It takes ``modified_at`` as its own
     time where the file system allows that.
     """
-    root.make_folder()
-    address = str(root.qualified())
+    _written(files, root).write.format("noop").mode("append").save()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, folder = _open_folder(address)
-        for batch in batches:
-            for file_path, content, micros in zip(*batch.to_pydict().values()):
-                _write_file(file_system, _inside(folder, file_path), content, micros)
-            yield batch.select(["file_path"])
 
-    encoded = files.select("file_path", F.col("content").cast("binary"), F.unix_micros("modified_at"))
-    encoded.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
+def land_files(files: DataFrame, root: Location) -> None:
+    """``write_files``, and record each ``modified_at`` as data, since most file systems set their own times."""
+    entries = _written(files, root).withColumn("landed_at", F.current_timestamp())
+    entries.write.mode("append").parquet(str(root / _MANIFEST))
 
 
 def read_files(paths: DataFrame, root: Location) -> DataFrame:
@@ -113,7 +172,23 @@ def read_files(paths: DataFrame, root: Location) -> DataFrame:
             yield batch.append_column("content", pa.array(contents, pa.binary()))
 
     with_content = paths.mapInArrow(read, f"{paths.schema.toDDL()}, content binary")
-    return with_content.withColumn("content", F.col("content").cast("string"))
+    return with_content.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+
+
+def _written(files: DataFrame, root: Location) -> DataFrame:
+    root.make_folder()
+    address = str(root.qualified())
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, folder = _open_folder(address)
+        for batch in batches:
+            for file_path, micros, content in zip(*batch.to_pydict().values()):
+                _write_file(file_system, _inside(folder, file_path), content, micros)
+            yield batch.drop_columns("content")
+
+    encoded = files.select("file_path", F.unix_micros("modified_at").alias("micros"), F.col("content").cast("binary"))
+    written = encoded.mapInArrow(write, "file_path string, micros bigint")
+    return written.select("file_path", F.timestamp_micros("micros").alias("modified_at"))
 
 
 def _open_folder(address: str) -> tuple[fs.FileSystem, str]:

@@ -1,33 +1,39 @@
 """Named Parquet tables, with writes that are safe to repeat after a failure.
 
 A table's folder holds ``data`` (plain Parquet, registered in the catalog), ``progress`` (checkpoints
-of the streams that feed it) and ``staging`` (output that does not count yet). A table has one
-writing run at a time; see ``pitlake.sources.lease``.
+of the streams that feed it) and ``staging`` (output that does not count yet). Within ``data``, a table
+that is appended to has a folder per load, and any other a folder per period. A table has one writing run
+at a time; see ``pitlake.sources.lease``.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from hashlib import sha256
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType, TimestampNTZType, TimestampType
 
+from pitlake.functions.conversions import utc_date
 from pitlake.locations import ANY_FILE_AGE, Location
 from pitlake.operators.conform import conform
+from pitlake.operators.joins import null_safe_lookup
 from pitlake.operators.layout import clustered
-from pitlake.scratch import SHORT_LIVED_PARQUET
+from pitlake.scratch import SHORT_LIVED_PARQUET, Scratch
 
-# Bucket folders are named like ``bucket_of_64=7``, so the files themselves say how keys were hashed.
-_BUCKET_PREFIX = "bucket_of_"
-_COMPLETE = "_SUCCESS"
-_PUBLISHED = "_PUBLISHED"
+PERIODS = ("year", "quarter", "month", "week")
+
+# Folders are named like ``period_month=2024-03-01``, so the files themselves say how rows were divided.
+_PERIOD_PREFIX = "period_"
+_NO_PERIOD = "none"
+_STAGED, _PUBLISHED, _SUPERSEDED = "_STAGED", "_PUBLISHED", "_SUPERSEDED"
 _MAX_ROWS_PER_FILE = 20_000_000
 
 
@@ -35,18 +41,19 @@ _MAX_ROWS_PER_FILE = 20_000_000
 class TableSpec:
     """What a table is called, what it holds and how its files are laid out.
 
-    ``columns`` is a DDL column list. ``bucket_by`` names key columns whose hash picks a row's folder,
-    so that a merge rewrites only the folders it touches. ``cluster_by`` orders rows within files.
+    ``columns`` is a DDL column list. ``period_of`` names a date or timestamp whose calendar period picks a
+    row's folder, or a column such as a season that is a period itself. Recent changes then leave the files
+    of earlier periods alone. ``cluster_by`` orders rows within files.
     """
 
     name: str
     comment: str
     columns: str
-    bucket_by: tuple[str, ...] = ()
+    period_of: str | None = None
     cluster_by: tuple[str, ...] = ()
 
     @classmethod
-    def like(cls, rows: DataFrame, name: str, comment: str, **layout: tuple[str, ...]) -> TableSpec:
+    def like(cls, rows: DataFrame, name: str, comment: str, **layout: object) -> TableSpec:
         """Declare a table with the columns of a query."""
         columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.schema)
         return cls(name, comment, columns, **layout)
@@ -59,7 +66,7 @@ class TableSpec:
 class Table:
     """A stored table. Get one from ``Zone.table``, which creates it if it is missing."""
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, folder: Location, buckets: int):
+    def __init__(self, spark: SparkSession, spec: TableSpec, name: str, folder: Location, period: str):
         self.spark = spark
         self.spec = spec
         self.name = name
@@ -67,7 +74,7 @@ class Table:
         self._staging = folder / "staging"
         self._progress = folder / "progress"
         self._change_marker = folder / "changed"
-        self._buckets_if_empty = buckets
+        self._period_if_empty = period
 
     def create_if_missing(self) -> None:
         """Register the table's folder in the catalog, refusing a name that is taken by another folder."""
@@ -89,17 +96,34 @@ class Table:
         )
 
     def is_empty(self) -> bool:
-        """Whether the table has no files. Tells without running a job."""
-        return all(entry.name.startswith(("_", ".")) for entry in self._data.children())
+        """Whether the table has no folder of rows. Tells without running a job."""
+        return not any(entry.name.startswith(("load-", _PERIOD_PREFIX)) for entry in self._data.children())
 
     def is_settled(self) -> bool:
         """False while a merge is overwriting the table, and after one that was stopped doing so."""
         return not self._unpublished_merges()
 
+    def require_settled(self) -> None:
+        if not self.is_settled():
+            raise RuntimeError(f"{self.name} is in the middle of a merge; let the load finish first")
+
     def changed_at(self) -> float:
         """When a write last began, in seconds since the epoch; 0 if none ever did."""
         return self._change_marker.modified_at()
 
+    def period(self) -> Column:
+        """The period, as text, that a row with the column ``period_of`` belongs to."""
+        if not self.spec.period_of:
+            return F.lit(_NO_PERIOD)
+        value, kind = F.col(self.spec.period_of), self.spec.schema[self.spec.period_of].dataType
+        if kind in (DateType(), TimestampType(), TimestampNTZType()):
+            value = F.trunc(utc_date(value) if kind == TimestampType() else value, self._unit())
+        return F.coalesce(value.cast("string"), F.lit(_NO_PERIOD))
+
+    def periods_of(self, rows: DataFrame) -> list[str]:
+        """The periods that ``rows`` fall into. The calendar bounds their number."""
+        return rows.select(F.collect_set(self.period())).first()[0]
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
@@ -111,17 +135,17 @@ class Table:
         """The rows that were appended under ``load_id``."""
         return self._read_folders([self._data / f"load-{load_id}"])
 
-    def read_near(self, keys: DataFrame) -> DataFrame:
-        """Every stored row that may share a key with ``keys``: those in the same buckets."""
-        if not self.spec.bucket_by:
-            return self.read()
-        if self.is_empty():
-            return self._read_folders([]).limit(0)
-        count = self._bucket_count()
-        # At most ``count`` small integers come back.
-        touched = keys.select(F.collect_set(self._bucket(count))).first()[0]
-        folders = [self._data / f"{_BUCKET_PREFIX}{count}={bucket}" for bucket in touched]
-        return self._read_folders([folder for folder in folders if folder.exists()])
+    def read_periods(self, periods: Collection[str]) -> DataFrame:
+        """The rows of those periods. No other file is opened."""
+        return self._read_folders(folder for name, folder in _period_folders(self._data).items() if name in periods)
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys`` in its columns, null equalling null.
+
+        Only those columns are read from the periods that hold no such row.
+        """
+        periods = [] if self.is_empty() else self.periods_of(_matching(self.read(), keys))
+        return _matching(self.read_periods(periods), keys)
 
     def append(self, rows: DataFrame, load_id: str | None = None) -> bool:
         """Add ``rows``, unless a load of that id is there already. Returns whether they were added.
@@ -141,42 +165,96 @@ class Table:
                     file.move_to(target / file.name)
         return is_new
 
-    def replace(self, rows: DataFrame, files: int | None = None) -> None:
-        """Make ``rows``, which must not read this table, its whole content."""
-        self._overwrite(rows, self._buckets_if_empty, "static", files)
+    def take_out(self, condition: Column, label: str) -> None:
+        """Empty the appended loads that have rows meeting ``condition``, and append their other rows anew.
+
+        After a failure, call it again with the same ``label``. Streams see the rows that stay once more.
+        """
+        load = F.regexp_extract("_metadata.file_path", "/load-([^/]+)/[^/]+$", 1)
+        for load_id in map(unquote, self.read().where(condition).select(F.collect_set(load)).first()[0]):
+            staying = self.read_load(load_id).where(~condition.eqNullSafe(True))
+            self.append(staying, f"rest-{_digest(load_id, label)}")
+            with self._changing():
+                self._make_empty(self._data / f"load-{load_id}")
+
+    def replace(self, rows: DataFrame, periods: Collection[str] | None = None, files: int | None = None) -> None:
+        """Make ``rows``, which must not read this table, the whole content of ``periods``, by default all.
+
+        Spark exchanges folders only after all rows are written, so a job that fails leaves the old content.
+        """
+        column = _PERIOD_PREFIX + self._unit()
+        rows = conform(rows, self.spec.schema).withColumn(column, self.period())
+        if self.spec.cluster_by:
+            rows = clustered(rows, [column, *self.spec.cluster_by], files)
+        elif self.spec.period_of:
+            rows = rows.hint("rebalance", column)
+        outgoing = [each for name, each in _period_folders(self._data).items() if periods is None or name in periods]
+        writer = rows.write.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=_MAX_ROWS_PER_FILE)
+        with self._changing():
+            for folder in outgoing:
+                (folder / _SUPERSEDED).touch()
+            writer.parquet(str(self._data), mode="overwrite", partitionBy=column)
+            # Spark leaves a folder alone if no row goes there.
+            for folder in outgoing:
+                if (folder / _SUPERSEDED).exists():
+                    self._make_empty(folder)
 
     def refresh(self, rows: DataFrame, sources: Sequence[Table]) -> None:
         """``replace`` the content by ``rows``, unless none of their ``sources`` changed since last time."""
-        # Any overwrite takes this marker with it.
-        marker = self._data / "_".join(["_computed_from", *(str(source.changed_at()) for source in sources)])
+        marker = self._origin_marker(_NO_PERIOD, *(source.changed_at() for source in sources))
         if not marker.exists():
             self.replace(rows)
             marker.touch()
 
-    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the stored rows near ``changes`` by ``combine(stored rows)``.
-
-        ``combine`` must give the same rows when its own output is fed back, which makes a replay
-        harmless, and must leave at least one row in every bucket that it is given. Its result is
-        staged before anything is overwritten, so an interrupted overwrite can always be finished.
+    def refresh_periods(self, source: Table, derive: Callable[[DataFrame], DataFrame]) -> None:
+        """Compute anew, as ``derive(their rows)``, the periods whose files in ``source`` changed since last time."""
+        folders = _period_folders(source._data)
+        files = {name: sorted(file.name for file in folder.children()) for name, folder in folders.items()}
+        markers = {name: self._origin_marker(name, files.get(name)) for name in {*files, *_period_folders(self._data)}}
+        outdated = [name for name, marker in markers.items() if not marker.exists()]
+        if outdated:
+            self.replace(derive(source.read_periods(outdated)), outdated)
+            for name in outdated:
+                markers[name].touch()
+
+    def merge(self, find: Callable[[], DataFrame], combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the stored rows that ``find`` returns by ``combine(those rows)``. No row may be there twice.
+
+        Only the periods in which a row changes are written. ``combine`` must give the same rows when its own
+        output is fed back, which makes a replay harmless. The new content is staged before anything is
+        overwritten, so an interrupted overwrite can always be finished.
         """
         self._finish_stopped_merges()
-        merged = conform(combine(self.read_near(changes)), self.spec.schema)
         if self.is_empty():
-            self._publish(merged)
+            self.replace(combine(self._read_folders([])))
             return
-        staged = self._staging.new_child("merge")
-        merged.write.options(**SHORT_LIVED_PARQUET).parquet(str(staged))
-        (staged / _COMPLETE).touch()
-        self._publish(self._read_folders([staged]))
-        staged.remove(first=_COMPLETE)
+        columns, stored, scratch = self.spec.schema.names, find(), Scratch()
+        merged = conform(combine(stored), self.spec.schema)
+        both = stored.withColumn("_sign", F.lit(-1)).unionByName(merged.withColumn("_sign", F.lit(1)))
+        changes = scratch.store(both.groupBy(columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0"))
+        if periods := self.periods_of(changes):
+            gone, new = (changes.where(side).select(columns) for side in ("_sign < 0", "_sign > 0"))
+            staged = self._staging.new_child("merge")
+            content = _matching(self.read_periods(periods), gone, "left_anti").union(new)
+            content.write.options(**SHORT_LIVED_PARQUET).parquet(str(staged / "rows"))
+            for name in periods:
+                (staged / f"{_PERIOD_PREFIX}={name}").make_folder()
+            (staged / _STAGED).touch()
+            self._publish(staged)
+            staged.remove(first=_STAGED)
+        scratch.clear()
+
+    def merge_keys(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """``merge`` the rows that ``read_keys`` finds."""
+        self.merge(lambda: self.read_keys(keys), combine)
 
     def reset(self) -> None:
         """Empty the table and make the streams that feed it start again from the beginning."""
         for staged in self._unpublished_merges():
             (staged / _PUBLISHED).touch()
-        if not self.is_empty():
-            self.replace(self._read_folders([]))
+        if any(self._data.children()):
+            with self._changing():
+                self._make_empty(self._data)
         (self._progress / str(self._generation() + 1)).make_folder()
 
     def checkpoint(self, flow_name: str) -> str:
@@ -186,41 +264,35 @@ class Table:
     def _generation(self) -> int:
         return max((int(folder.name) for folder in self._progress.children()), default=0)
 
+    def _publish(self, staged: Location) -> None:
+        self.replace(self._read_folders([staged / "rows"]), _period_folders(staged))
+
     def _finish_stopped_merges(self) -> None:
         for staged in self._unpublished_merges():
-            self._publish(self._read_folders([staged]))
+            self._publish(staged)
             (staged / _PUBLISHED).touch()
 
     def _unpublished_merges(self) -> list[Location]:
         merges = (folder for folder in self._staging.children() if folder.name.startswith("merge-"))
-        return [each for each in merges if (each / _COMPLETE).exists() and not (each / _PUBLISHED).exists()]
+        return [each for each in merges if (each / _STAGED).exists() and not (each / _PUBLISHED).exists()]
 
-    def _read_folders(self, folders: list[Location]) -> DataFrame:
-        return self.spark.read.schema(self.spec.schema).parquet(*map(str, folders))
+    def _read_folders(self, folders: Iterable[Location]) -> DataFrame:
+        paths = list(map(str, folders))
+        rows = self.spark.read.schema(self.spec.schema).parquet(*paths, recursiveFileLookup=True)
+        return rows if paths else rows.limit(0)
 
-    def _bucket_count(self) -> int:
-        for folder in self._data.children():
-            if folder.name.startswith(_BUCKET_PREFIX):
-                return int(folder.name.removeprefix(_BUCKET_PREFIX).partition("=")[0])
-        return self._buckets_if_empty
+    def _make_empty(self, folder: Location) -> None:
+        self._read_folders([]).write.mode("overwrite").parquet(str(folder))
 
-    def _bucket(self, count: int) -> Column:
-        keys = [F.col(name).cast(self.spec.schema[name].dataType) for name in self.spec.bucket_by]
-        return F.pmod(F.xxhash64(*keys), count)
-
-    def _publish(self, rows: DataFrame) -> None:
-        self._overwrite(rows, self._bucket_count(), "dynamic")
+    def _unit(self) -> str:
+        for folder in self._data.children():
+            if folder.name.startswith(_PERIOD_PREFIX):
+                return folder.name.removeprefix(_PERIOD_PREFIX).partition("=")[0]
+        return self._period_if_empty
 
-    def _overwrite(self, rows: DataFrame, buckets: int, mode: str, files: int | None = None) -> None:
-        partitions = {f"{_BUCKET_PREFIX}{buckets}": self._bucket(buckets)} if self.spec.bucket_by else {}
-        rows = conform(rows, self.spec.schema).withColumns(partitions)
-        if self.spec.cluster_by:
-            rows = clustered(rows, [*partitions, *self.spec.cluster_by], files)
-        elif partitions:
-            rows = rows.hint("rebalance", *partitions)
-        writer = rows.write.options(partitionOverwriteMode=mode, maxRecordsPerFile=_MAX_ROWS_PER_FILE)
-        with self._changing():
-            writer.parquet(str(self._data), mode="overwrite", partitionBy=list(partitions) or None)
+    def _origin_marker(self, period: str, *origin: object) -> Location:
+        """A file that says what a period was computed from. Any overwrite of the period takes it away."""
+        return self._data / f"{_PERIOD_PREFIX}{self._unit()}={period}" / f"_computed_from_{_digest(*origin)}"
 
     @contextmanager
     def _changing(self) -> Iterator[None]:
@@ -230,3 +302,15 @@ class Table:
             yield
         finally:
             self.spark.catalog.refreshTable(self.name)
+
+
+def _period_folders(parent: Location) -> dict[str, Location]:
+    return {each.name.partition("=")[2]: each for each in parent.children() if each.name.startswith(_PERIOD_PREFIX)}
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+    return null_safe_lookup(rows, keys, keys.columns, how)
+
+
+def _digest(*parts: object) -> str:
+    return sha256(repr(parts).encode()).hexdigest()[:32]

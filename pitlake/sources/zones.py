@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import threading
 from dataclasses import dataclass
@@ -11,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitlake.locations import Location
 from pitlake.scratch import scratch_folder
-from pitlake.sources.tables import Table, TableSpec
+from pitlake.sources.tables import PERIODS, Table, TableSpec
+
+DEFAULT_PERIOD = "year"
 
-_MIN_BUCKETS = 4
 _CREATE_SCHEMA = "CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder"
 
 
@@ -27,8 +29,8 @@ class Zone:
     """A schema, named ``schema`` or ``catalog.schema``, and the folder that holds its tables.
 
     Without ``folder``, the schema must be in the catalog already. With it, the files are the truth: a
-    session with an empty catalog registers them again on first use. ``buckets`` applies to keyed tables
-    that are still empty, and defaults to the number of the cluster's cores.
+    session with an empty catalog registers them again on first use. ``period``, one of ``PERIODS``, says
+    how finely the tables that are still empty will be divided by date.
     """
 
     def __init__(
@@ -36,12 +38,14 @@ class Zone:
         spark: SparkSession,
         name: str,
         folder: str | os.PathLike | Location | None = None,
-        buckets: int | None = None,
+        period: str = DEFAULT_PERIOD,
     ):
+        if period not in PERIODS:
+            raise ValueError(f"a period is one of {', '.join(PERIODS)}")
         self.spark = spark
         self.name = name
         self.folder = Location(spark, folder or spark.catalog.getDatabase(name).locationUri).qualified()
-        self.buckets = buckets or max(_MIN_BUCKETS, spark.sparkContext.defaultParallelism)
+        self.period = period
         self._tables: dict[TableSpec, Table] = {}
         self._lock = threading.Lock()
 
@@ -51,7 +55,7 @@ class Zone:
             if not self._tables:
                 self.spark.sql(_CREATE_SCHEMA, {"name": self.name, "folder": str(self.folder)})
             if spec not in self._tables:
-                table = Table(self.spark, spec, f"{self.name}.{spec.name}", self.folder / spec.name, self.buckets)
+                table = Table(self.spark, spec, f"{self.name}.{spec.name}", self.folder / spec.name, self.period)
                 table.create_if_missing()
                 self._tables[spec] = table
             return self._tables[spec]
@@ -87,18 +91,30 @@ class Lakehouse:
         spark: SparkSession,
         root: str | os.PathLike | Location,
         prefix: str = "",
-        buckets: int | None = None,
+        period: str = DEFAULT_PERIOD,
+        landing: str | os.PathLike | Location | None = None,
+        bulk_landing: str | os.PathLike | Location | None = None,
     ) -> Lakehouse:
-        """The usual layout under one folder. ``prefix``, such as ``dev_``, goes before the schema names."""
+        """The usual layout under one folder, unless a landing folder is given that lies elsewhere.
+
+        ``prefix``, such as ``dev_``, goes before the schema names.
+        """
         root = Location(spark, root).qualified()
-        zones = [Zone(spark, prefix + name, root / name, buckets) for name in ("raw", "curated", "analytics")]
-        return cls(root, root / "landing", root / "bulk_landing", *zones)
+        inboxes = landing or root / "landing", bulk_landing or root / "bulk_landing"
+        zones = [Zone(spark, prefix + name, root / name, period) for name in ("raw", "curated", "analytics")]
+        return cls(root, *(Location(spark, inbox).qualified() for inbox in inboxes), *zones)
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Lakehouse:
-        """An empty lakehouse in the shared scratch folder, whose files last until the application ends.
-
-        Its schemas are named ``pitlake_lake_*``, and a persistent catalog keeps them until they are dropped.
-        """
+        """An empty lakehouse in the shared scratch folder, whose files and schemas last until the application ends."""
         root = scratch_folder(spark, "lake")
-        return cls.at(spark, root, prefix=root.name.replace("-", "_") + "_")
+        lake, context = cls.at(spark, root, prefix=root.name.replace("-", "_") + "_"), spark.sparkContext
+
+        def drop_schemas() -> None:
+            if context._jsc:
+                for zone in (lake.raw, lake.curated, lake.analytics):
+                    spark.sql("DROP SCHEMA IF EXISTS IDENTIFIER(:name) CASCADE", {"name": zone.name})
+
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(drop_schemas)
+        return lake

@@ -9,13 +9,13 @@ from contextlib import ExitStack
 from dataclasses import dataclass, field
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitlake.operators.change_capture import ChangeOrder, full_history, latest_state
+from pitlake.operators.change_capture import END_AT, ChangeOrder, accepted_changes, full_history, latest_state
 from pitlake.operators.conform import conform
-from pitlake.operators.joins import null_safe_lookup
+from pitlake.operators.joins import lookup, null_safe_lookup
 from pitlake.session import session_settings
 from pitlake.sources.tables import Table
 
@@ -87,16 +87,20 @@ def distinct_flow(source: DataFrame, target: Table, loaded_at: str, **options) -
     def apply(batch: DataFrame, load_id: str) -> None:
         rows = conform(batch, target.spec.schema).distinct()
         if not target.is_empty():
-            micros = F.unix_micros(loaded_at)
-            bounds = batch.agg(F.min(micros), F.max(micros)).first()
-            in_range = F.col(loaded_at).between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds])
-            stored = target.read().where(in_range | F.isnull(loaded_at))
+            stored = target.read().where(within_times_of(batch, loaded_at) | F.isnull(loaded_at))
             rows = null_safe_lookup(rows, stored, rows.columns, "left_anti")
         target.append(rows, load_id)
 
     return Flow(source, target, apply, **options)
 
 
+def within_times_of(batch: DataFrame, timestamp: str) -> Column:
+    """A filter, which scans can push down, for the range that the column ``timestamp`` has in ``batch``."""
+    micros = F.unix_micros(timestamp)
+    bounds = batch.agg(F.min(micros), F.max(micros)).first()
+    return F.col(timestamp).between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds])
+
+
 def upsert_flow(source: DataFrame, target: Table, order: ChangeOrder, **options) -> Flow:
     """Keep the latest state of each key of ``source``."""
     return Flow(source, target, lambda batch, _: merge_latest(target, batch, order), **options)
@@ -105,12 +109,24 @@ def upsert_flow(source: DataFrame, target: Table, order: ChangeOrder, **options)
 def merge_latest(target: Table, changes: DataFrame, order: ChangeOrder) -> None:
     """Upsert ``changes`` into a latest-state table. An old row never replaces a newer one."""
     changes = conform(changes, target.spec.schema)
-    target.merge(changes, lambda stored: latest_state(changes.unionByName(stored), order))
+    keys = accepted_changes(changes, order).select(*order.keys)
+    target.merge_keys(keys, lambda stored: latest_state(changes.unionByName(stored), order))
 
 
 def merge_history(target: Table, changes: DataFrame, order: ChangeOrder) -> None:
-    """Merge ``changes`` into a full history, where a late one takes its place by sequence."""
-    target.merge(changes, lambda stored: full_history(changes.union(stored.select(changes.columns)), order))
+    """Merge ``changes`` into a full history, where a late one takes its place by sequence.
+
+    A version that ended before its key's first change cannot be affected. Parquet statistics skip the
+    files that hold only versions ended before the whole batch.
+    """
+
+    def still_valid() -> DataFrame:
+        firsts = accepted_changes(changes, order).groupBy(*order.keys).agg(F.min(order.sequence_by).alias("_first"))
+        earliest = firsts.agg(F.min("_first")).scalar()
+        recent = target.read().where(F.isnull(END_AT) | (F.col(END_AT) > earliest))
+        return lookup(recent, firsts, order.keys).where(f"{END_AT} IS NULL OR {END_AT} > _first").drop("_first")
+
+    target.merge(still_valid, lambda stored: full_history(changes.union(stored.select(changes.columns)), order))
 
 
 def _file_stream_settings(spark: SparkSession) -> dict[str, str]:

@@ -65,7 +65,7 @@ TEXT_EDITS = [
 # Deliberately broken or unusual whole texts.
 ODD_TEXTS = ["", " ", "{}", "null", "[]", "7", "{} {}", "{}]", "{'api': 'x'}", '{"api": "x"', "<html>502</html>"]
 FOLDERS = ["", "", "a/", "a/b c/", "100%/", "k=v/", "x+é/", "[*]{?}#/", "_hidden/", "_k=v/", "a/.git/", "d.json/"]
-FILE_NAMES = ["f{}.json"] * 8 + ["f {}%20.json", "_f{}.json", ".f{}.json", "f{}.JSON", "f{}.json.tmp"]
+FILE_NAMES = ["f{}.json"] * 8 + ["f {}%20.json", "f10:{}.json", "_f{}.json", ".f{}.json", "f{}.JSON", "f{}.json.tmp"]
 
 FEEDS = {
     "result_feed": {
@@ -153,9 +153,16 @@ def _tables(dice: random.Random) -> dict[str, pa.Table]:
     urls = [f"https://{host}.example/{year}/{n}/race" for host in "ab" for year in (2023, 2024) for n in range(1, 15)]
     answers = {"url": urls, "http_status": pa.array([dice.choice([200, 404]) for _ in urls], pa.int32())}
     tables["api_responses"] = pa.table({**answers, "body": [None] + [_text(dice) for _ in urls[1:]]})
+    tables["history_files"] = pa.Table.from_pylist([_history_file(dice, number) for number in range(40)])
     return tables
 
 
+def _history_file(dice: random.Random, number: int) -> dict:
+    lines = [_text(dice).replace("\n", dice.choice([" "] * 9 + ["\r"])) for _ in range(dice.randrange(6))]
+    content = dice.choice(["", "\ufeff"]) + "".join(line + dice.choice(["\n", "\r\n", "\n\t\n", ""]) for line in lines)
+    return _landed_file(dice, number) | {"content": content}
+
+
 def _feed(dice: random.Random, columns: dict) -> pa.Table:
     arrays = {name: pa.array(dice.choices(values, k=700), kind) for name, (kind, values) in columns.items()}
     return _with_repeats(pa.table(arrays))
@@ -205,7 +212,7 @@ def _document(dice: random.Random) -> dict:
     }
     return {
         "api": pick([None, "https://a.example", "https://a.example/"]),
-        "url": pick([None, "u"]),
+        "url": pick([None, "u", *(f"https://a.example/2024/{number}/race" for number in range(6))]),
         "limit": 30,
         "offset": 0,
         "season": pick([None, 2023, 2024, 2024, BEYOND_32_BITS]),

@@ -23,10 +23,10 @@ from tests.comparing import rows_of
 
 COLUMNS = "id string, day date, load int, colour string"
 ORDER = ChangeOrder(("id",), "day", ("load",))
-LATEST = TableSpec("latest", "Made-up states", COLUMNS, bucket_by=("id",))
-HISTORY = TableSpec("history", "Made-up versions", f"{COLUMNS}, __start_at date, __end_at date", bucket_by=("id",))
+LATEST = TableSpec("latest", "Made-up states", COLUMNS, period_of="day")
+HISTORY = TableSpec("history", "Made-up versions", f"{COLUMNS}, __start_at date, __end_at date", period_of="day")
 
-DAYS = [date(2024, 1, day) for day in range(1, 6)]
+DAYS = [date(2023, 12, 30), date(2023, 12, 31), *(date(2024, 1, day) for day in range(1, 4))]
 CHANGE = st.tuples(
     st.sampled_from(["a", "A", "b", None]),
     st.sampled_from([*DAYS, None]),

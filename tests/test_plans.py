@@ -5,15 +5,20 @@ import re
 import pytest
 
 from pitlake.analytics import queries as analytics
+from pitlake.models import queries as models
+from pitlake.models.strength import strength_ratings
 from pitlake.operators.change_capture import current_versions
+from pitlake.operators.running import MIN_HOT_ROWS_SETTING
 from pitlake.plans import feeds
+from pitlake.plans import queries as plans
 from pitlake.plans.documents import raw_documents, valid_documents
 from pitlake.plans.inputs import Exports
 from pitlake.plans.schemas import RAW_RACE, VALID
 from pitlake.plans.star import CIRCUITS, DRIVERS, TEAMS
 from pitlake.plans.summaries import summarize_circuits, summarize_drivers, summarize_teams
 from pitlake.quality import queries as quality
-from tests.comparing import final_plan
+from pitlake.session import session_settings
+from tests.comparing import final_plan, stored_steps
 
 
 def fields_read(plan: str) -> set[str]:
@@ -34,14 +39,30 @@ def assert_scales(plan: str) -> None:
         analytics.teammate_head_to_head,
         analytics.parse_result_times,
         analytics.lap_record_progression,
-        quality.rescued_fields,
+        analytics.season_points_progression,
+        analytics.teammate_network_components,
+        models.suspect_lap_detection,
+        plans.fact_merge_with_deletes,
         quality.orphan_facts,
         quality.late_arrival_report,
         quality.result_feed_profile,
     ],
 )
 def test_report_has_no_python_no_product_and_no_single_task(spark, sample_dir, query):
-    assert_scales(final_plan(query(spark, sample_dir)))
+    with stored_steps() as steps:
+        assert_scales(final_plan(query(spark, sample_dir)))
+    for plan, _ in steps:
+        assert_scales(plan)
+
+
+def test_a_rating_pass_shuffles_shares_but_never_the_facts(spark, sample_dir):
+    no_broadcasts = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_HOT_ROWS_SETTING: "4000"}
+    with session_settings(spark, no_broadcasts), stored_steps() as steps:
+        strength_ratings(Exports(spark, sample_dir).facts(), tolerance=0.5)
+    from_facts_to_sums = steps[-1][0].partition("InMemoryTableScan")[0].rpartition("partial_sum")[2]
+    assert "Window" in from_facts_to_sums and "Join" in from_facts_to_sums and "Exchange" not in from_facts_to_sums
+    facts, (shares,) = steps[0][1], [rows for plan, rows in steps if re.search(r"keys=\[driver_id#\d+, _block", plan)]
+    assert shares < facts / 3
 
 
 def test_summaries_join_only_what_they_have_aggregated(spark, sample_dir):
@@ -64,10 +85,11 @@ def test_latest_state_is_reduced_before_its_only_shuffle_and_reads_no_needless_c
     assert "race_name" not in fields_read(plan)
 
 
-def test_ingest_types_and_checks_each_document_once(spark, sample_dir):
+def test_ingest_checks_each_document_once_and_hands_python_none_that_plainly_fits(spark, sample_dir):
     plan = final_plan(raw_documents(Exports(spark, sample_dir).table("landed_files")))
-    assert_scales(plan)
     assert plan.count("from_json(") == plan.count("firstAppareance\\") == 1 and "Exchange" not in plan
+    (python_step,) = re.findall(r"\w*EvalPython.*", plan)
+    assert re.match(r"ArrowEvalPython \[judge_batch\(CASE WHEN \(RLIKE.* THEN null ELSE", python_step)
 
 
 @pytest.mark.parametrize("is_stored", [True, False])

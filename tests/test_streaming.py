@@ -16,7 +16,7 @@ from pitlake.streaming.quarantine_rate import QUARANTINE_RATES, maintain_quarant
 from pitlake.streaming.team_totals import COUNTED_RESULTS, TEAM_SEASON_TOTALS, maintain_team_totals
 from tests.comparing import final_plan, rows_of
 from tests.failures import stopping
-from tests.races import FIRST, SECOND, feed_rows, instant, result, results
+from tests.races import FIRST, SECOND, feed_rows, instant, local_path, result, results
 
 DAYS = [date(2024, 1, day) for day in (1, 2, 3)]
 
@@ -114,13 +114,12 @@ def test_quarantine_rates_count_a_replayed_and_a_late_document_once(lake, arrive
     assert rates == {(1, 1.0): 5, (2, 0.5): 2, (1, 0.0): 5}
 
 
-@pytest.mark.parametrize("max_lag", [None, "30 days"])
-def test_unpaired_rows_wait_across_a_stop_whichever_side_comes_first(lake, arrive, max_lag):
+def test_unpaired_rows_wait_across_a_stop_whichever_side_comes_first(lake, arrive):
     def at(circuit_id: str) -> dict:
         return {"circuit_id": circuit_id, "race_date": DAYS[0]}
 
     def run() -> None:
-        pair_results_with_circuits(lake.raw.stream(RESULT_FEED), lake.raw.stream(CIRCUIT_FEED), lake.curated, max_lag)
+        pair_results_with_circuits(lake.raw, lake.curated)
 
     arrive(RESULT_FEED, at("both"), at("result first"), at("result first"), at("never"))
     arrive(CIRCUIT_FEED, at("both"), at("circuit first"))
@@ -129,8 +128,12 @@ def test_unpaired_rows_wait_across_a_stop_whichever_side_comes_first(lake, arriv
     arrive(RESULT_FEED, at("circuit first"))
     arrive(CIRCUIT_FEED, at("both"), at("result first"))
     run()
+    for feed in (CIRCUIT_FEED, RESULT_FEED, CIRCUIT_FEED):
+        arrive(feed, at("years late") | {"load_date_time": instant(1).replace(year=2015)})
+        run()
+    assert not list(local_path(lake.curated.folder).rglob("state"))
     paired = rows_of(lake.curated.read(RESULTS_WITH_CIRCUIT), "circuit_id")
-    assert paired == {("both",): 1, ("result first",): 2, ("circuit first",): 1}
+    assert paired == {("both",): 1, ("result first",): 2, ("circuit first",): 1, ("years late",): 1}
 
 
 def test_deletes_do_not_depend_on_the_order_of_deliveries(spark, lake):

@@ -3,17 +3,22 @@
 import os
 import time
 from dataclasses import replace
+from datetime import date
 from itertools import pairwise
 from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from pitlake.locations import Location
-from pitlake.operators.change_capture import ChangeOrder
+from pitlake.operators.change_capture import ChangeOrder, full_history
+from pitlake.plans.curated_zone import apply_feed
+from pitlake.plans.inputs import Exports
 from pitlake.plans.queries import clustered_fact_write
-from pitlake.scratch import scratch_folder
+from pitlake.plans.star import STAR
+from pitlake.scratch import Scratch, materialize, scratch_folder
 from pitlake.sources.lease import AnotherRunIsActive, exclusive_run
 from pitlake.sources.tables import TableSpec
 from pitlake.sources.zones import Zone
@@ -24,14 +29,18 @@ from tests.failures import stopping
 from tests.races import local_path
 
 PLAIN = TableSpec("readings", "Made-up readings", "id bigint, version bigint")
-KEYED = replace(PLAIN, bucket_by=("id",), cluster_by=("version",))
+KEYED = replace(PLAIN, period_of="version", cluster_by=("id",))
 ORDER = ChangeOrder(("id",), "version")
 
 
-def readings(spark, count: int, version: int):
+def readings(spark, count: int, version: int | str):
     return spark.range(count).selectExpr("id", f"{version} AS version")
 
 
+def periods_of_files(paths: set[str]) -> set[str]:
+    return {os.path.dirname(path).rpartition("=")[2] for path in paths}
+
+
 def test_names_match_in_any_case_and_order(spark, lake):
     table = lake.raw.table(PLAIN)
     table.append(spark.sql("SELECT 2 AS VERSION, 1 AS Id"))
@@ -81,26 +90,47 @@ def test_half_moved_load_is_completed_not_rewritten(spark, lake):
     assert rows_of(table.read()) == rows_of(readings(spark, 100, 1))
 
 
-def test_merge_rewrites_only_the_buckets_it_touches_and_leaves_no_staging(spark, lake):
+def test_merge_rewrites_only_the_periods_that_a_row_enters_or_leaves(spark, lake):
     table = lake.curated.table(KEYED)
-    merge_latest(table, readings(spark, 200, 1), ORDER)
-    before = set(table.read().inputFiles())
-    merge_latest(table, readings(spark, 1, 2), ORDER)
-    rewritten = {os.path.dirname(path) for path in before ^ set(table.read().inputFiles())}
-    assert len(rewritten) == 1
-    assert rows_of(table.read(), "version") == {(1,): 199, (2,): 1}
+
+    def rewritten_by(changes) -> set[str]:
+        before = set(table.read().inputFiles())
+        merge_latest(table, changes, ORDER)
+        return periods_of_files(before ^ set(table.read().inputFiles()))
+
+    assert rewritten_by(spark.range(5).selectExpr("id", "id AS version")) == set("01234")
+    assert rewritten_by(readings(spark, 5, 1)) == set("01")
+    assert rewritten_by(readings(spark, 5, 1)) == set()
+    assert rows_of(table.read(), "version") == {(1,): 2, (2,): 1, (3,): 1, (4,): 1}
     assert not list((lake.curated.folder / KEYED.name / "staging").children())
 
 
-def test_table_keeps_its_bucket_count_in_a_zone_with_another(spark, lake):
-    for name, buckets, version in (("three", 3, 1), ("five", 5, 2)):
-        table = Zone(spark, f"{lake.raw.name}_{name}", lake.raw.folder, buckets).table(KEYED)
-        merge_latest(table, readings(spark, 50, version), ORDER)
-    assert rows_of(table.read(), "version") == {(2,): 50}
+@pytest.mark.parametrize("target", STAR, ids=lambda target: target.table.name)
+def test_weekly_load_leaves_the_files_of_unaffected_years_alone(spark, sample_dir, lake, target):
+    feed, table = Exports(spark, sample_dir).read(target.feed), lake.curated.table(target.table)
+    week = F.lit(feed.where("race_date = date'2024-06-02'").agg(F.min("load_date_time")).first()[0])
+    apply_feed(feed.where(F.col("load_date_time") < week), lake.curated, target)
+    files, rows = set(table.read().inputFiles()), set(table.read().collect())
+    apply_feed(feed.where(F.col("load_date_time") == week), lake.curated, target)
+
+    so_far = feed.where(F.col("load_date_time") <= week)
+    expected = full_history(so_far, target.order) if target.keeps_history else target.latest(so_far)
+    assert rows_of(table.read()) == rows_of(expected)
+    changed = {f"{row.race_date.year}-01-01" if row.race_date else "none" for row in rows ^ set(expected.collect())}
+    assert periods_of_files(files ^ set(table.read().inputFiles())) == changed
+    assert 1 <= len(changed) <= 4 and len(periods_of_files(files)) >= 10
+
+
+def test_table_keeps_its_period_in_a_zone_with_another(spark, lake):
+    spec = TableSpec("dated", "Made-up readings", "id bigint, version date", period_of="version")
+    for period, day in (("month", date(2024, 2, 9)), ("year", date(2024, 3, 9))):
+        table = Zone(spark, f"{lake.raw.name}_{period}", lake.raw.folder, period).table(spec)
+        merge_latest(table, readings(spark, 50, f"date'{day}'"), ORDER)
+    assert rows_of(table.read(), "version") == rows_of(table.read_periods(["2024-03-01"]), "version") == {(day,): 50}
 
 
 @pytest.mark.parametrize("spec", [PLAIN, KEYED])
-def test_merge_that_stopped_with_its_buckets_gone_is_finished_by_the_next(spark, lake, spec):
+def test_merge_that_stopped_with_its_periods_gone_is_finished_by_the_next(spark, lake, spec):
     table = lake.curated.table(spec)
     merge_latest(table, readings(spark, 200, 1), ORDER)
     with stopping(table, "_publish", instead=lambda *_: table.replace(readings(spark, 0, 0))):
@@ -119,14 +149,38 @@ def test_replace_leaves_nothing_of_the_old_content(spark, lake):
     assert rows_of(table.read()) == {(0, 2): 1}
 
 
-def test_buckets_are_written_in_clustering_order(spark, lake):
+@pytest.mark.parametrize("spec", [PLAIN, KEYED])
+def test_replace_that_fails_leaves_the_old_content_readable(spark, lake, spec):
+    table = lake.curated.table(spec)
+    table.replace(readings(spark, 200, 1))
+    with pytest.raises(PySparkException):
+        table.replace(spark.range(100).selectExpr("id", "IF(id = 99, raise_error('lost'), 2) AS version"))
+    assert rows_of(table.read(), "version") == {(1,): 200}
+    table.replace(readings(spark, 0, 3))
+    assert table.read().isEmpty()
+
+
+def test_periods_are_written_in_clustering_order(spark, lake):
     table = lake.curated.table(KEYED)
     for seed in (1, 2):
-        merge_latest(table, spark.range(500).selectExpr("id", f"hash(id, {seed}) AS version"), ORDER)
-        files = [pq.read_table(path)["version"].to_pylist() for path in table.read().inputFiles()]
+        merge_latest(table, spark.range(500).selectExpr(f"hash(id, {seed}) AS id", "id % 3 AS version"), ORDER)
+        files = [pq.ParquetFile(path).read()["id"].to_pylist() for path in table.read().inputFiles()]
         assert len(files) > 1 and files == list(map(sorted, files))
 
 
+def test_scratch_tables_are_removed_when_replaced_or_at_the_end_of_their_block(spark):
+    def is_stored(files: list[str]) -> bool:
+        return all(Location(spark, path).exists() for path in files)
+
+    results = Scratch()
+    with Scratch():
+        step = materialize(spark.range(3))
+        first = results.replace(step)
+        step_files, first_files = step.inputFiles(), first.inputFiles()
+    assert is_stored(first_files) and not is_stored(step_files)
+    assert results.replace(first).count() == 3 and not is_stored(first_files)
+
+
 def test_hot_clustering_value_is_spread_over_files(spark, lake):
     table = lake.curated.table(replace(PLAIN, cluster_by=("version",)))
     table.replace(readings(spark, 4000, 1), files=4)
@@ -141,7 +195,7 @@ def test_clustered_fact_holds_every_fact_in_sorted_files_that_do_not_overlap(spa
 
     ranges = []
     for path in written.inputFiles():
-        rows = pq.read_table(path, columns=["team_id", "race_date"]).to_pylist()
+        rows = pq.ParquetFile(path).read(["team_id", "race_date"]).to_pylist()
         nulls_first = [[(value is not None, value) for value in row.values()] for row in rows]
         assert nulls_first == sorted(nulls_first)
         ranges += [(nulls_first[0], nulls_first[-1])] if rows else []

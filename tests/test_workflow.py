@@ -10,13 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitlake.plans.fetch import REQUEST_COLUMNS
-from pitlake.plans.raw_zone import DERIVED_TABLES, ingest_files, zone_inventory
+from pitlake.plans.raw_zone import DERIVED_TABLES, ingest_files, ingest_json_lines, load_raw_zone, zone_inventory
 from pitlake.plans.replay import still_quarantined
 from pitlake.plans.schemas import QUARANTINE, RAW_RACE, RESULT_FEED, TEAM_FEED, VALID, document_schema
 from pitlake.plans.star import CIRCUITS, DRIVERS, RESULTS, STAR, TEAMS
 from pitlake.plans.summaries import CIRCUIT_SUMMARY, DRIVER_SUMMARY, TEAM_SUMMARY, ranked_leaderboard
 from pitlake.plans.workflow import import_feeds, load_new_files, rebuild, release_quarantine, run_workflow
 from pitlake.quality.star import with_feed_rows
+from pitlake.session import session_settings
+from pitlake.sources import landing
 from pitlake.sources.landing import discover_files
 from pitlake.sources.lease import AnotherRunIsActive, exclusive_run
 from pitlake.sources.service import RecordedService
@@ -124,7 +126,7 @@ def test_inventory_and_feed_rows_reconcile_the_loads(loaded):
 
 def test_every_table_is_in_the_catalog_with_a_comment(spark, loaded):
     listed = [spark.catalog.listTables(zone.name) for zone in (loaded.raw, loaded.curated, loaded.analytics)]
-    assert [len(tables) for tables in listed] == [7, 8, 3]
+    assert [len(tables) for tables in listed] == [7, 8, 4]
     assert all(table.description for tables in listed for table in tables)
 
 
@@ -151,7 +153,7 @@ def test_rebuild_needs_only_the_raw_table_and_later_runs_continue_from_it(spark,
     lake.raw.table(RESULT_FEED).append(results(spark, result("stray", "ann", team_id="red")))
     load_new_files(lake)
     land(lake, "r1.json", "overwritten, so that reading it again would show")
-    with stopping(lake.raw.table(VALID), "replace"):
+    with stopping(lake.raw.table(VALID), "reset"):
         rebuild(lake)
     with pytest.raises(RuntimeError, match="rebuild again"):
         load_new_files(lake)
@@ -194,12 +196,36 @@ def test_json_lines_load_like_single_files(lake, loaded):
     path.write_bytes(gzip.compress(lines.encode()))
     os.utime(path, (instant(1).timestamp(),) * 2)
     land(lake, "r3.json", THIRD)
-    load_new_files(lake)
+    load_new_files(lake, bulk_suffixes=[".jsonl", ".jsonl.gz"])
     actual, expected = contents(lake), contents(loaded)
     assert {name for name in expected if actual[name] != expected[name]} == {RAW_RACE.name, QUARANTINE.name, VALID.name}
     assert rows_of(lake.raw.read(RAW_RACE), "source_file_name") == {("history.jsonl.gz",): 4, ("r3.json",): 1}
 
 
+def test_lines_keep_their_numbers_when_a_file_is_divided_between_tasks(spark, lake):
+    # Made-up lines, some deliberately broken.
+    lines = ["{}", " \t\r", "{} {}", '{"api": "a\u2028b\x85"}\r', "{\r}", "", *(f'{{"total": {n}}}' for n in range(7, 400))]
+    for name in ("a b+c/10:00.json", "_hidden/x.json", "other.jsonl"):
+        path = local_path(lake.bulk_landing) / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("\n".join(lines).encode("utf-8-sig"))
+    for _ in range(2):
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+            ingest_json_lines(lake.bulk_landing, lake.raw)
+    odd = [(1, 0, None), (3, 1, None), (4, 0, None), (5, 0, None)]
+    expected = Counter(("a b+c/10:00.json", *row) for row in [*odd, *((n, 0, n) for n in range(7, 400))])
+    assert rows_of(lake.raw.read(RAW_RACE), "file_path", "line_number", "rescued_count", "total") == expected
+
+
+def test_run_of_several_batches_has_one_load_time_and_reads_names_with_colons(lake, monkeypatch):
+    monkeypatch.setitem(landing._STREAM_OPTIONS, "maxFilesPerTrigger", 1)
+    for name, document in {"race_10:00.json": FIRST, "a:b/r2.json": SECOND, "half.json": HALF_POINTS}.items():
+        land(lake, name, document)
+    load_raw_zone(lake.landing, lake.raw)
+    raw, quarantined = (rows_of(lake.raw.read(spec), "load_date_time") for spec in (RAW_RACE, QUARANTINE))
+    assert list((raw + quarantined).values()) == [4]
+
+
 def test_feeds_are_imported_once(spark, lake):
     for _ in range(2):
         import_feeds(lake, {RESULT_FEED: results(spark, result("r0", "ann"))}, "history")

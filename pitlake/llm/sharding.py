@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 
 from pitlake.operators.running import ordered_groups, running_sum
 
-# Without ties, so that even the rows of one key can be divided between tasks.
-_ORDER = ["key", "content", "copy"]
-
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
     """The shard, from 0, of a key. Shard ``i`` gets keys in proportion to ``weights[i]``; 0 retires it.
@@ -36,14 +33,15 @@ def assign_shards(rows: DataFrame, weights: Sequence[float], key: str = "doc_id"
     Null keys come first, rows with one key are ordered by a hash of their content, and repeated rows take
     consecutive slots. A large shard is numbered in slices, by many tasks.
     """
-    counted = ordered_groups(_placed(rows, weights, key), ["shard"], _ORDER).scan(count=running_sum(F.lit(1)))
+    placed = _placed(rows, weights, key).withColumn("copy", F.monotonically_increasing_id())
+    counted = ordered_groups(placed, ["shard"], ["key", "content", "copy"]).scan(count=running_sum(F.lit(1)))
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("count") - 1)
     return counted.select(row.alias("row")).select("row.*")
 
 
 def write_shards(rows: DataFrame, weights: Sequence[float], folder: str, key: str = "doc_id") -> None:
     """Write a new folder of Parquet with one ``shard=N`` subfolder per shard, in files of sorted key ranges."""
-    ranged = _placed(rows, weights, key).repartitionByRange("shard", *_ORDER)
+    ranged = _placed(rows, weights, key).repartitionByRange("shard", "key", "content")
     unwrapped = ranged.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
     unwrapped.sortWithinPartitions("shard", key).write.partitionBy("shard").parquet(folder)
 
@@ -60,5 +58,4 @@ def _placed(rows: DataFrame, weights: Sequence[float], key: str) -> DataFrame:
         shard_of(F.col(key), weights).alias("shard"),
         F.col(key).alias("key"),
         F.xxhash64(F.to_json(F.struct("*"))).alias("content"),
-        F.monotonically_increasing_id().alias("copy"),
     )

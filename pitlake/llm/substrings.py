@@ -106,6 +106,7 @@ def _shared_passages(texts: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _cut_out(pieces: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The caller stores the result, so that a task that is run again finds each passage's ``salt`` unchanged."""
     cuts = F.collect_list(F.struct("owner", "start", "end", "is_reference")).alias("cuts")
     marked = attach(pieces, stretches.groupBy(IDENTITY).agg(cuts), "inner")
     # As a plain column the words would be moved into the lambda below, and split anew for every cut.
@@ -121,6 +122,7 @@ def _cut_out(pieces: DataFrame, stretches: DataFrame) -> DataFrame:
         "cuts.end - cuts.start AS n_words",
         "cuts.owner",
         "cuts.is_reference",
+        "xxhash64(monotonically_increasing_id()) AS salt",
     )
 
 
@@ -146,7 +148,7 @@ def _match(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
     total = references.select("owner", "digest", "n_words").distinct().agg(F.zeroifnull(F.sum("n_words"))).first()[0]
     shard = F.pmod(F.xxhash64("owner"), 1 + total // shard_words).alias("shard")
     references = references.groupBy(shard, "text").agg(F.min("doc_id").alias("doc_id"))
-    streams = streams.select(shard, *IDENTITY, "offset", "text", "n_words")
+    streams = streams.select(shard, *IDENTITY, "offset", "text", "n_words", "salt")
     if total * _AUTOMATON_BYTES_PER_WORD <= max_broadcast_bytes(passages.sparkSession):
         return _match_by_broadcast(references, streams, window)
     return _match_by_copying(references, streams, window, _STREAM_FACTOR * shard_words)
@@ -172,8 +174,7 @@ def _match_by_copying(references: DataFrame, streams: DataFrame, window: int, ta
         return _stream({task["shard"][0].as_py(): _index(shard)}, passages, window)
 
     copies = join_side(streams.groupBy("shard").agg(F.ceil(F.sum("n_words") / task_words).alias("copies")))
-    salt = F.xxhash64(F.monotonically_increasing_id())
-    dealt = streams.withColumn("salt", salt).join(copies, "shard").withColumn("copy", F.pmod("salt", "copies"))
+    dealt = streams.join(copies, "shard").withColumn("copy", F.pmod("salt", "copies"))
     copied = references.join(copies, "shard").withColumn("copy", F.expr("explode(sequence(0, copies - 1))"))
     return union_all([dealt, copied]).groupBy("shard", "copy").applyInArrow(stream, from_arrow_schema(_SPANS))
 

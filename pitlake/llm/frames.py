@@ -15,6 +15,7 @@ from pitlake.scratch import materialize
 # Session setting: tables that measure more than this are shuffled instead of broadcast.
 MAX_BROADCAST_BYTES_SETTING = "spark.pitlake.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
+_MAX_COMPRESSION, _ROW_OVERHEAD = 64, 32
 
 IDENTITY = ["doc_id", "text_hash"]
 
@@ -40,10 +41,12 @@ def join_side(table: DataFrame) -> DataFrame:
 
     Otherwise it reaches its join straight from a shuffle, which lets adaptive execution split hot keys.
     """
-    stored = materialize(table)
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + 32
-    size = stored.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
-    return F.broadcast(stored) if size <= max_broadcast_bytes(table.sparkSession) else stored
+    stored, limit = materialize(table), max_broadcast_bytes(table.sparkSession)
+    size = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    # The size of the files settles it, unless their compression could make the difference.
+    if size <= limit < size * _MAX_COMPRESSION:
+        size = stored.agg(F.zeroifnull(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD))).first()[0]
+    return F.broadcast(stored) if size <= limit else stored
 
 
 def attach(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:

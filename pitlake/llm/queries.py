@@ -21,7 +21,7 @@ from pitlake.llm.quality import score_quality, train_quality_model
 from pitlake.llm.sharding import assign_shards, shard_of
 from pitlake.llm.substrings import WORD, remove_repeated_passages
 from pitlake.llm.tables import is_held_out, read_table, training_labels
-from pitlake.llm.urls import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, train_url_model
+from pitlake.llm.urls import ALLOW, BLOCK, Rule, judge_urls, label_urls, train_url_model
 
 SHARDS = 24
 
@@ -88,9 +88,9 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Allow or block each page: by ``URL_RULES``, or else by trees trained on the pages that those rules label."""
+    """Allow or block each page: by ``URL_RULES``, or else by trees trained on labels from rules and spam words."""
     pages = read_table(spark, sf_dir, "pages")
-    return judge_urls(pages, train_url_model(label_by_rules(pages, URL_RULES)), URL_RULES)
+    return judge_urls(pages, train_url_model(label_urls(pages, URL_RULES)), URL_RULES)
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ from pitlake.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
+# Words that commonly mark the host of a spam site.
+SPAM_WORDS = ("casino", "cheap", "jackpot", "payday", "pills", "porn", "replica", "spam", "viagra", "warez", "xxx")
+
 _PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 # A suffix's block rate starts from this many imagined examples, half of them blocked.
 _PRIOR_EXAMPLES = 20
@@ -51,10 +54,13 @@ def path_of(url: Column | str) -> Column:
     return F.regexp_extract(text_or_empty(url), _PARTS, 2)
 
 
-def label_by_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Training examples from curated rules: each ``url`` that a rule fits, and whether it is ``blocked``."""
-    ruled = _parsed(pages).select("url", _best_rule(rules)["verdict"].alias("verdict"))
-    return ruled.where("verdict IS NOT NULL").select("url", (F.col("verdict") == BLOCK).alias("blocked"))
+def label_urls(pages: DataFrame, rules: Sequence[Rule], spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """Training examples where no hand-made labels exist: each ``url``, and whether it is ``blocked``.
+
+    A rule that fits decides. Any other address counts as allowed, unless its host has one of ``spam_words``.
+    """
+    is_spam = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(spam_words)).cast("array<string>"))
+    return _parsed(pages).select("url", F.coalesce(_best_rule(rules)["verdict"] == BLOCK, is_spam).alias("blocked"))
 
 
 def train_url_model(labelled: DataFrame, trees: int = 12, depth: int = 3) -> UrlModel:

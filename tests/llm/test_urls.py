@@ -3,13 +3,12 @@
 import random
 from collections import Counter
 
-import pytest
 from pyspark.sql import functions as F
 
 from pitlake.llm.boosting import fit_boosted_trees
 from pitlake.llm.queries import URL_RULES, url_verdicts
 from pitlake.llm.tables import read_table
-from pitlake.llm.urls import ALLOW, BLOCK, Rule, judge_urls, label_by_rules, train_url_model
+from pitlake.llm.urls import ALLOW, BLOCK, Rule, judge_urls, label_urls, train_url_model
 from tests.comparing import final_plan, rows_of
 from tests.llm.corpora import documents
 
@@ -41,7 +40,8 @@ def pages(spark, urls):
 
 def made_up_address(number: int) -> tuple[int, str, bool]:
     draw = random.Random(number)
-    name, topic = draw.choice(["news", "library", "garden", "city-council"]), draw.choice(["about", "blog/2024/may", "faq"])
+    name = draw.choice(["news", "library", "garden", "city-council"])
+    topic = draw.choice(["about", "blog/2024/may", "faq"])
     kinds = [
         f"https://www.{name}.{draw.choice(['example', 'test'])}/{topic}",
         f"https://{name}.example/{topic}.html?page={draw.randrange(9)}",
@@ -60,10 +60,10 @@ def test_the_longest_rule_decides(spark):
     assert judge_urls(pages(spark, []), untrained).collect() == []
 
 
-def test_a_block_wins_between_rules_of_one_length(spark):
+def test_labels_come_from_rules_then_from_spam_words_and_a_block_wins_a_tie(spark):
     rules = [Rule(ALLOW, "a.test", "/"), Rule(BLOCK, "test", "/x/")]
-    labelled = label_by_rules(pages(spark, ["http://a.test/x/", "http://a.test/", "http://other/"]), rules)
-    assert dict(labelled.collect()) == {"http://a.test/x/": True, "http://a.test/": False}
+    expected = {"http://a.test/x/": True, "http://spam.a.test/": False, "http://my-casino7/": True, "http://b/": False}
+    assert dict(label_urls(pages(spark, expected), rules).collect()) == expected
 
 
 def test_held_out_addresses_are_judged_right(spark):
@@ -90,5 +90,6 @@ def test_report_judges_every_page_without_python(spark, sample_dir):
     report = url_verdicts(spark, sample_dir)
     assert rows_of(report, "page_id") == rows_of(read_table(spark, sample_dir, "pages"), "page_id")
     outcomes = {(rule.name, rule.verdict) for rule in URL_RULES} | {(None, ALLOW), (None, BLOCK)}
-    assert rows_of(report, "rule", "verdict").keys() == outcomes
+    counts = rows_of(report, "rule", "verdict")
+    assert counts.keys() <= outcomes and 0 < counts[None, BLOCK] < counts[None, ALLOW] / 4
     assert "Python" not in final_plan(report)

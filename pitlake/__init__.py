@@ -1,3 +1,3 @@
 """Motor-racing results from JSON files to a star schema and its reports, on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

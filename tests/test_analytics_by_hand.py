@@ -13,7 +13,7 @@ from pitlake.scratch import materialize
 from tests.comparing import assert_rows
 from tests.races import feed_rows, instant, result, results
 
-NOVEMBER, MARCH, APRIL = date(2023, 11, 5), date(2024, 3, 2), date(2024, 4, 7)
+NOVEMBER, JANUARY, MARCH, APRIL = date(2023, 11, 5), date(2024, 1, 1), date(2024, 3, 2), date(2024, 4, 7)
 RACES = {"r1": (NOVEMBER, "c1"), "r2": (MARCH, "c2"), "r3": (APRIL, "c1")}
 CAR = ["team_id", GRID, POSITION, POINTS, FAST_LAP, GAP]
 CARS = [
@@ -109,7 +109,8 @@ def test_retirements_come_from_the_newest_document(spark):
 
 
 def test_team_counts_from_sketches(facts):
-    assert_rows(teams.estimate_team_counts(teams.sketch_teams(facts.union(facts))), ("red", 10, 3, 2), ("blue", 8, 3, 2))
+    sketches = teams.sketch_teams(facts.union(facts))
+    assert_rows(teams.estimate_team_counts(sketches), ("red", 10, 3, 2), ("blue", 8, 3, 2))
 
 
 def test_grid_conversion_leaves_out_pit_lane_starts(facts):
@@ -127,7 +128,8 @@ def test_result_times(facts):
 
 
 def test_lap_record_check(spark, facts):
-    stated = spark.createDataFrame([("c1", "1:31.000"), ("c2", "1:19:999"), ("c3", "1:00.000")], ["circuit_id", "lap_record"])
+    records = [("c1", "1:31.000"), ("c2", "1:19:999"), ("c3", "1:00.000")]
+    stated = spark.createDataFrame(records, ["circuit_id", "lap_record"])
     assert_rows(
         circuits.check_lap_records(facts, stated),
         ("c1", 91_000, 90_500, "r3", "ann", "beaten"),
@@ -169,14 +171,14 @@ def test_an_older_race_loaded_later_is_not_current_and_labels_only_its_own_time(
         spark,
         DRIVER_FEED,
         {"driver_id": "ann", "surname": "Ito", "race_date": APRIL},
-        {"driver_id": "ann", "surname": "Abe", "number": 7, "race_date": date(2024, 1, 1), "load_date_time": instant(9)},
+        {"driver_id": "ann", "surname": "Abe", "number": 7, "race_date": JANUARY, "load_date_time": instant(9)},
     )
     current = history.current_with_extent(feed, DRIVERS)
-    assert_rows(current.select("surname", "number", *current.columns[-3:]), ("Ito", None, APRIL, date(2024, 1, 1), 2))
+    assert_rows(current.select("surname", "number", *current.columns[-3:]), ("Ito", None, APRIL, JANUARY, 2))
     feeds = {DRIVERS: feed, TEAMS: feed_rows(spark, TEAM_FEED), CIRCUITS: feed_rows(spark, CIRCUIT_FEED)}
     labelled = history.label_as_of_race(facts, *(full_history(rows, each.order) for each, rows in feeds.items()))
     own = labelled.where("driver_id = 'ann'").select("race_id", "driver_surname", "driver_since")
-    assert_rows(own, ("r1", None, None), ("r2", "Abe", date(2024, 1, 1)), ("r3", "Ito", APRIL))
+    assert_rows(own, ("r1", None, None), ("r2", "Abe", JANUARY), ("r3", "Ito", APRIL))
 
 
 def test_a_late_load_restates_earlier_year_ends(spark):

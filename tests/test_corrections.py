@@ -11,7 +11,7 @@ from pitlake.plans.curated_zone import read_current
 from pitlake.plans.fetch import REQUEST_COLUMNS
 from pitlake.plans.listings import list_star, list_summaries
 from pitlake.plans.schemas import RAW_RACE, RESULT_FEED, document_schema
-from pitlake.plans.star import CIRCUITS, DRIVERS, RESULTS, TEAMS
+from pitlake.plans.star import CIRCUITS, DRIVERS, RESULTS, STAR
 from pitlake.plans.summaries import (
     CIRCUIT_SUMMARY,
     DRIVER_SUMMARY,
@@ -24,6 +24,7 @@ from pitlake.plans.withdrawal import withdrawn_rows_of
 from pitlake.plans.withdrawn import LoadPeriod
 from pitlake.plans.workflow import load_new_files, rebuild, release_quarantine, sync_races, withdraw_loads
 from pitlake.quality.audit import audit_landing
+from pitlake.scratch import materialize
 from pitlake.sources.landing import read_files, read_landing
 from pitlake.sources.service import RecordedService
 from tests.comparing import rows_of
@@ -39,16 +40,16 @@ def win_for_ann(points: int, day: str = "2023-11-05") -> dict:
 
 
 def test_only_new_and_changed_answers_land_even_if_a_change_is_undone(spark, lake):
-    outcomes = []
-    for day, points in ((1, 25), (2, 25), (3, 10), (4, 25), (4, 25)):
+    runs = [(1, 25, "new"), (2, 25, "unchanged"), (3, 10, "changed"), (4, 25, "changed"), (4, 25, "unchanged")]
+    for day, points, outcome in runs:
         files = set(local_path(lake.root).rglob("*.parquet"))
         requests = [(number, "https://a.example", None, str(number), None, instant(day)) for number in (1, 2)]
         answers = [("https://a.example/2024/1/race", 200, json.dumps(win_for_ann(points)))]
         service = RecordedService(spark.createDataFrame(answers, "url string, http_status int, body string"))
-        report = dict(rows_of(sync_races(lake, spark.createDataFrame(requests, REQUEST_COLUMNS), service), "request_id", "outcome").keys())
-        outcomes.append((report[1], files == set(local_path(lake.root).rglob("*.parquet"))))
-        assert report[2] == "no_answer" and lake.analytics.read(DRIVER_SUMMARY).first().total_points == points
-    assert outcomes == [("new", False), ("unchanged", True), ("changed", False), ("changed", False), ("unchanged", True)]
+        report = sync_races(lake, spark.createDataFrame(requests, REQUEST_COLUMNS), service)
+        assert dict(report.select("request_id", "outcome").collect()) == {1: outcome, 2: "no_answer"}
+        assert (files == set(local_path(lake.root).rglob("*.parquet"))) == (outcome == "unchanged")
+        assert lake.analytics.read(DRIVER_SUMMARY).first().total_points == points
     assert len(list(local_path(lake.landing).rglob("*.json"))) == 3
 
 
@@ -56,8 +57,8 @@ def test_withdrawal_restores_what_was_replaced_even_across_a_stop_and_for_good(l
     def state() -> tuple:
         return rows_of(list_star(lake.curated)), rows_of(list_summaries(lake.analytics))
 
-    loads = {"1/r1": FIRST, "1/empty": {}, "2/r1": win_for_ann(99), "2/r2": SECOND, "2/half": HALF_POINTS, "2/empty": {}}
-    for name, document in (loads | {"3/r3": THIRD}).items():
+    faulty = {"2/r1": win_for_ann(99), "2/r2": SECOND, "2/half": HALF_POINTS, "2/empty": {}}
+    for name, document in {"1/r1": FIRST, "1/empty": {}, **faulty, "3/r3": THIRD}.items():
         land(lake, f"{name}.json", document)
     load_new_files(lake, F.expr(BY_FOLDER))
     period = LoadPeriod(instant(2), instant(3))
@@ -93,7 +94,7 @@ def test_refresh_reads_only_the_years_that_changed_and_equals_a_full_recompute(l
         with patch.object(fact, "read_periods", wraps=fact.read_periods) as reads:
             load_new_files(lake)
         assert sorted({year for call in reads.call_args_list for year in call.args[0]}) == years
-        facts, drivers, teams, circuits = (read_current(lake.curated, each) for each in (RESULTS, DRIVERS, TEAMS, CIRCUITS))
+        facts, drivers, teams, circuits = (read_current(lake.curated, target) for target in STAR)
         recomputed = {
             DRIVER_SUMMARY: summarize_drivers(facts, drivers, teams),
             TEAM_SUMMARY: summarize_teams(facts, teams),
@@ -125,7 +126,7 @@ def test_audit_says_where_each_result_stops_and_what_does_not_add_up(lake):
     land(lake, "late.json", SECOND)
     lake.raw.table(RAW_RACE).append(lake.raw.read(RAW_RACE).where("file_path = 'a/r1.json'"))
     summary = lake.analytics.table(DRIVER_SUMMARY)
-    summary.replace(lake.spark.createDataFrame(summary.read().where("driver_id != 'bo'").collect(), summary.spec.schema))
+    summary.replace(materialize(summary.read().where("driver_id != 'bo'")))
     assert [finding.split()[0] for finding in audit_landing(lake).findings()] == ["1", "1", "-1", "-18.0"]
 
 

@@ -61,7 +61,7 @@ def test_cast_losses(spark):
 
 def test_a_quarantined_round_is_missing(spark):
     rounds = {"2": None, "4": "{}", " 6": None, "07": None}
-    rows = [{"api": "a", "season": 2024, "races": {"round": n}, "rescued_data": rescued} for n, rescued in rounds.items()]
+    rows = [{"api": "a", "season": 2024, "races": {"round": n}, "rescued_data": data} for n, data in rounds.items()]
     missing = documents.missing_rounds(feed_rows(spark, RAW_RACE, *rows))
     assert_rows(missing, ("a", 2024, 1, 1, 1, "a/2024/1/race"), ("a", 2024, 3, 5, 3, "a/2024/3/race"))
 

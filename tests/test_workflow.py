@@ -204,7 +204,8 @@ def test_json_lines_load_like_single_files(lake, loaded):
 
 def test_lines_keep_their_numbers_when_a_file_is_divided_between_tasks(spark, lake):
     # Made-up lines, some deliberately broken.
-    lines = ["{}", " \t\r", "{} {}", '{"api": "a\u2028b\x85"}\r', "{\r}", "", *(f'{{"total": {n}}}' for n in range(7, 400))]
+    lines = ["{}", " \t\r", "{} {}", '{"api": "a\u2028b\x85"}\r', "{\r}", ""]
+    lines += [json.dumps({"total": number}) for number in range(7, 400)]
     for name in ("a b+c/10:00.json", "_hidden/x.json", "other.jsonl"):
         path = local_path(lake.bulk_landing) / name
         path.parent.mkdir(parents=True, exist_ok=True)

@@ -1,8 +1,9 @@
-"""Which members of a group are linked, directly or through others, without ever listing pairs.
+"""Which members of groups are linked, directly or through others, without ever listing pairs.
 
-A task searches a tile of bounded size and answers with one label per member. A group beyond one tile is cut into blocks
-that all get a few common members; that joins a crowd of near copies into one core in linear work. Only the members left
-outside the core then meet all other blocks, so no link is lost.
+A task searches a tile of bounded size and answers with at most one link per member. A group beyond one tile is cut into
+blocks that all get a few common members, which joins a crowd of near copies in linear work, and a node takes part in
+only one such group. The largest component in each of these groups is then its core. Only the members outside the core
+meet all other blocks, so no link is lost.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitlake.llm.frames import join_side
-from pitlake.operators.graph import connected_components
-from pitlake.scratch import materialize
+from pitlake.operators.joins import lookup
+from pitlake.scratch import Scratch
 
 # Given the place of a member in its tile and the places of others, which of those are linked with it.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
@@ -26,8 +27,8 @@ LinkTest = Callable[[int, np.ndarray], np.ndarray]
 Comparer = Callable[[Sequence], LinkTest]
 
 _COMMON_MEMBERS = 8
-_BATCH_ROWS = 10_000
-_LABELS = pa.schema([("group", pa.int64()), ("node", pa.int64()), ("label", pa.int64())])
+_BATCH_ROWS = 100_000
+_LINKS = pa.schema([("node", pa.int64()), ("component", pa.int64())])
 
 
 def link_components(members: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
@@ -37,69 +38,96 @@ def link_components(members: DataFrame, payloads: DataFrame, comparer: Comparer,
     stored table of ``node`` and ``payload``. A tile holds about twice ``block_weight``.
     """
 
-    def label(tiles: DataFrame) -> DataFrame:
-        loaded = tiles.join(payloads, "node").select("group", "tile", "node", "payload")
-        ordered = loaded.repartition("group", "tile").sortWithinPartitions("group", "tile", "node")
-        return materialize(ordered.mapInArrow(partial(_label_tiles, comparer=comparer), from_arrow_schema(_LABELS)))
+    def search(tiles: DataFrame, name: str) -> DataFrame:
+        loaded = tiles.join(payloads, "node").select("group", "tile", name, "payload")
+        ordered = loaded.repartition("group", "tile").sortWithinPartitions("group", "tile", name)
+        return _stars(ordered.mapInArrow(partial(_search_tiles, comparer=comparer), from_arrow_schema(_LINKS)))
 
     blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
     large = join_side(members.groupBy("group").agg(blocks).where("blocks > 1"))
+    small = members.join(large, "group", "left_anti").selectExpr("group", "node", "0 AS tile")
     if large.isEmpty():
-        labels = label(members.withColumn("tile", F.lit(0)))
-    else:
-        small, crowds = members.join(large, "group", "left_anti"), members.join(large, "group")
-        labels = label(small.selectExpr("group", "node", "0 AS tile").union(_blocks(crowds)))
-        places = _places(crowds, labels.join(large, "group", "left_semi"), block_weight)
-        labels = labels.union(label(_tiles_around_core(places)))
+        return _with_centres(search(small, "node"))
 
-    links = materialize(labels.where("node != label").select("node", "label").distinct())
-    memberships = links.selectExpr("label AS group", "explode(array(node, label)) AS node").distinct()
-    return connected_components(memberships.select("node").distinct(), memberships).select("node", "component")
+    crowds = members.join(large, "group")
+    found = _with_centres(search(small.union(_blocks(crowds)), "node"))
+    placed = _placed(crowds, found)
+    cores = join_side(_cores(placed, block_weight).where("outside > 0"))
+    if cores.isEmpty():
+        return found
+    merges = search(_tiles_around_core(placed.join(cores, "group")), "component")
+    moved = _placed(found.toDF("member", "node"), merges).select("member", "component")
+    return _with_centres(merges).union(moved).distinct()
 
 
 def _blocks(crowds: DataFrame) -> DataFrame:
+    own = crowds.groupBy("node").agg(F.min("group").alias("group"), F.min_by("blocks", "group").alias("blocks"))
     lot = F.pmod(F.xxhash64("node"), _COMMON_MEMBERS)
     common = crowds.groupBy("group", "blocks", lot).agg(F.min("node").alias("node"))
-    home = F.pmod(F.xxhash64("node", "group"), "blocks")
-    visits = common.withColumn("tile", F.expr("explode(sequence(0, blocks - 1))")).where(F.col("tile") != home)
-    return crowds.select("group", "node", home.alias("tile")).union(visits.select("group", "node", "tile"))
-
-
-def _places(crowds: DataFrame, labels: DataFrame, block_weight: int) -> DataFrame:
-    """Whether each member is ``in_core``, and how many blocks its group needs ``inside`` and ``outside`` the core."""
-    least = labels.groupBy("group", "node").agg(F.min("label").alias("label"))
-    labelled = materialize(crowds.join(least, ["group", "node"]))
-    parts = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
-    cores = parts.groupBy("group").agg(
-        F.max(F.struct("weight", "label"))["label"].alias("core"),
+    visits = common.selectExpr("group", "node", "explode(sequence(0, blocks - 1)) AS tile")
+    return visits.union(own.selectExpr("group", "node", "pmod(xxhash64(node, group), blocks)"))
+
+
+def _cores(placed: DataFrame, block_weight: int) -> DataFrame:
+    """Each group's ``core``, and how many blocks it needs ``inside`` and ``outside`` of that."""
+    parts = placed.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+    return parts.groupBy("group").agg(
+        F.max_by("component", "weight").alias("core"),
         F.ceil(F.max("weight") / block_weight).alias("inside"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outside"),
     )
-    return labelled.join(join_side(cores.where("outside > 0")), "group").withColumn("in_core", F.expr("label = core"))
 
 
-def _tiles_around_core(places: DataFrame) -> DataFrame:
+def _tiles_around_core(placed: DataFrame) -> DataFrame:
     """One tile for each pair of blocks that are not both in the core. Blocks outside it are numbered first."""
     lot = "xxhash64(group, node)"
-    return places.selectExpr(
-        "group",
-        "node",
-        f"if(in_core, outside + pmod({lot}, inside), pmod({lot}, outside)) AS block",
-        "explode(sequence(0, if(in_core, outside, outside + inside) - 1)) AS partner",
-    ).selectExpr("group", "node", "shiftleft(least(block, partner), 32) + greatest(block, partner) AS tile")
+    return placed.selectExpr(
+        "*",
+        f"if(component = core, outside + pmod({lot}, inside), pmod({lot}, outside)) AS block",
+        "explode(sequence(0, if(component = core, outside, outside + inside) - 1)) AS partner",
+    ).withColumn("tile", F.expr("shiftleft(least(block, partner), 32) + greatest(block, partner)"))
+
+
+def _placed(rows: DataFrame, stars: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``node``, which is the node itself if it has no link."""
+    return lookup(rows, stars, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _label_tiles(batches: Iterator[pa.RecordBatch], comparer: Comparer) -> Iterator[pa.RecordBatch]:
-    def labelled() -> Iterator[tuple[int, int, int]]:
+def _with_centres(stars: DataFrame) -> DataFrame:
+    return stars.union(stars.select("component").distinct().select("component", "component"))
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """Rewire links to lesser nodes until each node has just one, to the least node that it reaches.
+
+    These are the large-star and small-star steps of Kiveris and others (2014), which halve a chain in every round.
+    Tiles mostly answer with stars already.
+    """
+    rounds = Scratch()
+    links = rounds.replace(links.distinct())
+    while True:
+        neighbours = links.union(links.select("component", "node"))
+        degrees = neighbours.groupBy("node").agg(F.count("*").alias("degree"), F.min("component").alias("least"))
+        if not degrees.where("degree > 1 AND least < node").count():
+            return links
+        lesser = links.groupBy("node").agg(F.min("component").alias("component"))
+        raised = _placed(links.toDF("member", "node"), lesser).selectExpr("member AS node", "component")
+        gathered = lookup(raised, raised.groupBy("node").agg(F.min("component").alias("least")), ["node"])
+        rewired = gathered.selectExpr("if(component = least, node, component) AS node", "least AS component")
+        links = rounds.replace(rewired.distinct())
+
+
+def _search_tiles(batches: Iterator[pa.RecordBatch], comparer: Comparer) -> Iterator[pa.RecordBatch]:
+    def found() -> Iterator[tuple[int, int]]:
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
-        for (group, _), tile in groupby(rows, itemgetter(0, 1)):
-            _, _, nodes, payloads = zip(*tile)
-            for node, root in zip(nodes, _roots(len(nodes), comparer(payloads))):
-                yield group, node, nodes[root]
-
-    results = labelled()
-    while chunk := list(islice(results, _BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*chunk)), _LABELS)
+        for _, tile in groupby(rows, itemgetter(0, 1)):
+            _, _, names, payloads = zip(*tile)
+            roots = _roots(len(names), comparer(payloads))
+            yield from ((name, names[root]) for name, root in zip(names, roots) if name != names[root])
+
+    links = found()
+    while distinct := set(islice(links, _BATCH_ROWS)):
+        yield pa.record_batch(list(zip(*distinct)), _LINKS)
 
 
 def _roots(count: int, linked: LinkTest) -> list[int]:

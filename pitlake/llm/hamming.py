@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlake.llm.frames import join_side
-from pitlake.llm.linking import LinkTest, link_components
+from pitlake.llm.linking import Crowd, LinkTest, link_components
 from pitlake.scratch import materialize
 
 # A bucket as large as a block is expected to have this many members in the sample that looks for such buckets.
@@ -48,38 +48,49 @@ class MultiIndex:
 
         ``signatures`` is a stored table of a unique bigint ``node`` and its binary ``signature``.
         """
-        members = materialize(self._bucket_members(signatures)).withColumn("weight", F.lit(1))
-        payloads = signatures.join(members.select("node").distinct(), "node", "left_semi")
-        payloads = join_side(payloads.select("node", F.col("signature").alias("payload")))
-        return link_components(members, payloads, partial(_compare_signatures, radius=self.radius), self.block_rows)
+        crowded, crowd = join_side(self._crowded_keys(signatures)), None
+        members = materialize(_ordinary_buckets(self._entries(signatures).join(crowded, "key", "left_anti")))
+        involved = members.select("node")
+        if not crowded.isEmpty():
+
+            def with_groups(nodes: DataFrame) -> DataFrame:
+                return self._entries(nodes).join(crowded, "key", "left_semi").withColumnRenamed("key", "group")
+
+            homes = with_groups(signatures).groupBy("node").agg(F.min("group").alias("home"), F.lit(1).alias("weight"))
+            crowd = Crowd(materialize(signatures.join(homes, "node")), with_groups)
+            involved = involved.union(crowd.nodes.select("node"))
+        payloads = signatures.join(involved.distinct(), "node", "left_semi").selectExpr("node", "signature AS payload")
+        compare = partial(_compare_signatures, radius=self.radius)
+        return link_components(members, crowd, join_side(payloads), compare, self.block_rows)
 
     def _entries(self, signatures: DataFrame) -> DataFrame:
+        """Each row once for every ``key`` of its signature."""
         size = self.chunk_symbols
         blanks = combinations(range(size), self.chunk_errors)
         masks = ", ".join(f"{~sum(0xFF << 8 * position for position in blank)}L" for blank in blanks)
         value = f"bigint(conv(hex(substring(signature, chunk * {size} + 1, {size})), 16, 10))"
         values = f"transform(sequence(0, {self.chunks - 1}), chunk -> {value})"
+        others = signatures.drop("signature").columns
         return (
-            signatures.selectExpr("node", f"posexplode({values}) AS (chunk, value)")
+            signatures.selectExpr(*others, f"posexplode({values}) AS (chunk, value)")
             .withColumn("mask", F.expr(f"explode(array({masks}))"))
-            .selectExpr("xxhash64(chunk, mask, value & mask) AS key", "node")
+            .selectExpr("xxhash64(chunk, mask, value & mask) AS key", *others)
         )
 
-    def _bucket_members(self, signatures: DataFrame) -> DataFrame:
-        """``group`` and ``node`` for all buckets of two or more. Ordinary buckets with the same members count once.
-
-        A sample tells which keys are too crowded to gather in one task. It only picks the route: every entry is kept.
-        """
+    def _crowded_keys(self, signatures: DataFrame) -> DataFrame:
+        """The keys that a sample shows to be too common for one task. This only picks their route: no entry is lost."""
         sample = signatures.sample(min(1.0, _SAMPLED_MEMBERS / self.block_rows), seed=0)
         counts = self._entries(sample).groupBy("key").count()
-        crowded = join_side(counts.where(F.col("count") >= min(_SAMPLED_MEMBERS, self.block_rows)).select("key"))
-        entries = self._entries(signatures)
-        bucket = Window.partitionBy("key").orderBy("key")
-        has_company = F.coalesce(F.lag("node").over(bucket), F.lead("node").over(bucket)).isNotNull()
-        shared = entries.join(crowded, "key", "left_anti").withColumn("has_company", has_company).where("has_company")
-        ordinary = shared.groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
-        distinct = ordinary.groupBy("nodes").agg(F.min("key").alias("key")).select("key", F.explode("nodes"))
-        return distinct.union(entries.join(crowded, "key", "left_semi")).toDF("group", "node")
+        return counts.where(F.col("count") >= min(_SAMPLED_MEMBERS, self.block_rows)).select("key")
+
+
+def _ordinary_buckets(entries: DataFrame) -> DataFrame:
+    """``group`` and ``node`` for the buckets of two or more. Those with the same members count once."""
+    bucket = Window.partitionBy("key").orderBy("key")
+    has_company = F.coalesce(F.lag("node").over(bucket), F.lead("node").over(bucket)).isNotNull()
+    shared = entries.withColumn("has_company", has_company).where("has_company")
+    buckets = shared.groupBy("key").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
+    return buckets.groupBy("nodes").agg(F.min("key").alias("group")).select("group", F.explode("nodes").alias("node"))
 
 
 def _compare_signatures(signatures: Sequence[bytes], radius: int) -> LinkTest:

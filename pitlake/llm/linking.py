@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby, islice
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitlake.llm.frames import join_side
 from pitlake.operators.joins import lookup
-from pitlake.scratch import Scratch
+from pitlake.scratch import Scratch, materialize
 
 # Given the place of a member in its tile and the places of others, which of those are linked with it.
 LinkTest = Callable[[int, np.ndarray], np.ndarray]
@@ -31,11 +32,32 @@ _BATCH_ROWS = 100_000
 _LINKS = pa.schema([("node", pa.int64()), ("component", pa.int64())])
 
 
-def link_components(members: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
+class Crowd(NamedTuple):
+    """The members of the groups that are too large for one tile.
+
+    ``nodes`` is a stored table with one row per ``node``, its positive ``weight``, and one of those groups as its
+    ``home``. ``with_groups`` repeats such rows for each ``group`` of theirs, so that these are never stored.
+    """
+
+    nodes: DataFrame
+    with_groups: Callable[[DataFrame], DataFrame]
+
+
+def link_in_groups(members: DataFrame, payloads: DataFrame, comparer: Comparer, block_weight: int) -> DataFrame:
+    """``link_components`` for a stored table in which each ``node`` has one ``group``, and a ``weight``."""
+    large = join_side(members.groupBy("group").sum("weight").where(F.col("sum(weight)") > block_weight))
+    small, crowded = (members.join(large, "group", how) for how in ("left_anti", "left_semi"))
+    crowd = None if large.isEmpty() else Crowd(crowded.withColumn("home", F.col("group")), lambda nodes: nodes)
+    return link_components(small, crowd, payloads, comparer, block_weight)
+
+
+def link_components(
+    members: DataFrame, crowd: Crowd | None, payloads: DataFrame, comparer: Comparer, block_weight: int
+) -> DataFrame:
     """Each ``node`` that has a link within one of its groups, with ``component``, the least node that it reaches.
 
-    ``members`` has distinct pairs of ``group`` and ``node``, and the node's positive ``weight``. ``payloads`` is a
-    stored table of ``node`` and ``payload``. A tile holds about twice ``block_weight``.
+    ``members`` has pairs of ``group`` and ``node`` for the groups that fit one tile, which holds about twice
+    ``block_weight``. ``payloads`` is a stored table of ``node`` and ``payload``.
     """
 
     def search(tiles: DataFrame, name: str) -> DataFrame:
@@ -43,15 +65,12 @@ def link_components(members: DataFrame, payloads: DataFrame, comparer: Comparer,
         ordered = loaded.repartition("group", "tile").sortWithinPartitions("group", "tile", name)
         return _stars(ordered.mapInArrow(partial(_search_tiles, comparer=comparer), from_arrow_schema(_LINKS)))
 
-    blocks = F.ceil(F.sum("weight") / block_weight).alias("blocks")
-    large = join_side(members.groupBy("group").agg(blocks).where("blocks > 1"))
-    small = members.join(large, "group", "left_anti").selectExpr("group", "node", "0 AS tile")
-    if large.isEmpty():
+    small = members.selectExpr("group", "node", "0 AS tile")
+    if crowd is None:
         return _with_centres(search(small, "node"))
 
-    crowds = members.join(large, "group")
-    found = _with_centres(search(small.union(_blocks(crowds)), "node"))
-    placed = _placed(crowds, found)
+    found = _with_centres(search(small.union(_blocks(crowd, block_weight)), "node"))
+    placed = crowd.with_groups(materialize(_placed(crowd.nodes, found)))
     cores = join_side(_cores(placed, block_weight).where("outside > 0"))
     if cores.isEmpty():
         return found
@@ -60,12 +79,14 @@ def link_components(members: DataFrame, payloads: DataFrame, comparer: Comparer,
     return _with_centres(merges).union(moved).distinct()
 
 
-def _blocks(crowds: DataFrame) -> DataFrame:
-    own = crowds.groupBy("node").agg(F.min("group").alias("group"), F.min_by("blocks", "group").alias("blocks"))
-    lot = F.pmod(F.xxhash64("node"), _COMMON_MEMBERS)
-    common = crowds.groupBy("group", "blocks", lot).agg(F.min("node").alias("node"))
-    visits = common.selectExpr("group", "node", "explode(sequence(0, blocks - 1)) AS tile")
-    return visits.union(own.selectExpr("group", "node", "pmod(xxhash64(node, group), blocks)"))
+def _blocks(crowd: Crowd, block_weight: int) -> DataFrame:
+    """Every node in one block of its home. A few nodes of each home visit all blocks of all their groups."""
+    sizes = join_side(crowd.nodes.groupBy("home").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks")))
+    own = crowd.nodes.join(sizes, "home").selectExpr("home", "node", "pmod(xxhash64(node, home), blocks)")
+    lots = crowd.nodes.groupBy("home", F.pmod(F.xxhash64("node"), _COMMON_MEMBERS))
+    common = lots.agg(F.min_by(F.struct(*crowd.nodes.columns), "node").alias("first")).select("first.*")
+    visits = crowd.with_groups(common).join(sizes.toDF("group", "blocks"), "group")
+    return visits.selectExpr("group", "node", "explode(sequence(0, blocks - 1)) AS tile").union(own)
 
 
 def _cores(placed: DataFrame, block_weight: int) -> DataFrame:

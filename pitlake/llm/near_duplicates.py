@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitlake.llm.frames import IDENTITY, attach, identity, join_side
 from pitlake.llm.hamming import MultiIndex
-from pitlake.llm.linking import LinkTest, link_components
+from pitlake.llm.linking import LinkTest, link_in_groups
 from pitlake.llm.words import gram_hashes, hash_words, portions
 from pitlake.operators.joins import lookup
 from pitlake.scratch import materialize
@@ -144,7 +144,7 @@ def _grouped(
     members = materialize(nodes.selectExpr("node", "n_shingles AS weight", *IDENTITY).join(neighbourhoods, "node"))
     examples = attach(texts, members.select(*IDENTITY, "node"), "inner").selectExpr("node", "text AS payload")
     compare = partial(_compare_sets, shingle_words=shingle_words, least=Fraction(threshold).limit_denominator())
-    linked = link_components(members.drop(*IDENTITY), materialize(examples.distinct()), compare, block_shingles)
+    linked = link_in_groups(members.drop(*IDENTITY), materialize(examples.distinct()), compare, block_shingles)
 
     component = F.coalesce("component", "node").alias("component")
     placed = materialize(nodes.join(linked, "node", "left").select("set_hash", "least_id", component))

@@ -8,13 +8,15 @@ import numpy as np
 import pytest
 
 from pitlake.llm.hamming import MultiIndex
+from pitlake.llm.linking import Crowd, link_components
 from pitlake.llm.near_duplicates import drop_near_duplicates, group_near_duplicates, min_hash
 from pitlake.scratch import materialize
 from pitlake.session import session_settings
 from tests.comparing import rows_of
 from tests.llm.corpora import NO_BROADCASTS, ODD_ROWS, documents, edited, made_up_words, prose
 
-EDGE, LONG, CROWD, CHAIN = made_up_words(104, "edge"), prose(60_000, "long"), prose(150, "crowd"), made_up_words(200, "chain")
+EDGE, CHAIN = made_up_words(104, "edge"), made_up_words(200, "chain")
+LONG, CROWD = prose(60_000, "long"), prose(150, "crowd")
 DOCS = [
     *ODD_ROWS,
     # 100 shingles, and 80 of them: a similarity of exactly 0.8. The next pair has 0.79.
@@ -65,11 +67,26 @@ def test_hamming_join_finds_every_pair_within_the_radius_and_no_other(spark, ind
     assert sum(len(group) > 1 for group in groups) == 80
 
 
+def test_links_are_followed_through_long_chains_and_across_the_tiles_of_large_groups(spark):
+    def are_consecutive(numbers):
+        return lambda member, others: np.abs(np.take(numbers, others) - numbers[member]) == 1
+
+    # Nodes are shuffled against their numbers. Three long chains run through pairs, one through a large group.
+    nodes = np.random.default_rng(0).permutation(400).tolist()
+    pairs = [(number, nodes[number + step]) for number in range(300) if number % 100 != 99 for step in (0, 1)]
+    large = materialize(spark.createDataFrame([(node, 1, -1) for node in nodes[299:]], ["node", "weight", "home"]))
+    crowd = Crowd(large, lambda rows: rows.selectExpr("*", "home AS group"))
+    payloads = materialize(spark.createDataFrame(zip(nodes, range(400)), ["node", "payload"]))
+    found = link_components(spark.createDataFrame(pairs, ["group", "node"]), crowd, payloads, are_consecutive, 10)
+    assert rows_of(found) == {(node, min(part)): 1 for part in np.split(nodes, [100, 200]) for node in part}
+
+
 def test_signature_distances_are_binomial():
     random = np.random.default_rng(0)
     multipliers, distances = random.integers(1 << 32, size=192, dtype=np.uint32) | 1, []
     for shingles in random.integers(1 << 63, size=(3000, 100), dtype=np.uint64):
-        distances.append(sum(a != b for a, b in zip(min_hash(shingles[:90], multipliers), min_hash(shingles[10:], multipliers))))
+        first, second = min_hash(shingles[:90], multipliers), min_hash(shingles[10:], multipliers)
+        distances.append(sum(a != b for a, b in zip(first, second)))
     assert np.mean(distances) == pytest.approx(192 * 0.2, rel=0.02)
     assert np.var(distances) == pytest.approx(192 * 0.2 * 0.8, rel=0.1)
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlake.llm.frames import MAX_BROADCAST_BYTES_SETTING
+from pitlake.llm.tables import read_table
 
 NO_BROADCASTS = {MAX_BROADCAST_BYTES_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -49,6 +50,10 @@ def edited(text: str, edits: int, seed: object) -> str:
     return " ".join(words)
 
 
+def sample_texts(spark: SparkSession, sample_dir: str) -> dict[int, str]:
+    return dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id bigint, text string") -> DataFrame:
     """The rows as a table that also has every clashing column."""
     return spark.createDataFrame(list(rows), schema).withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("extra")))

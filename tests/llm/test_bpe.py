@@ -18,9 +18,8 @@ from hypothesis import strategies as st
 from pitlake.llm.bpe import MULTILINGUAL_RANKS, SPLIT_PATTERN, Tokenizer
 from pitlake.llm.queries import bpe_round_trip
 from pitlake.llm.rank_queue import RankQueue
-from pitlake.llm.tables import read_table
 from tests.comparing import final_plan, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, prose, sample_texts
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -64,7 +63,7 @@ def test_every_assigned_character_is_split_as_tiktoken_splits_it(tokenizer, libr
 
 
 @settings(max_examples=300)
-@given(tokens=st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=16), text=st.text("ab ", max_size=60))
+@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True, max_size=16), st.text("ab ", max_size=60))
 def test_ranks_need_not_follow_the_order_of_training(tokens, text):
     ranks = BYTES | {token.encode(): rank for rank, token in enumerate(tokens, 256)}
     texts = [text, text.replace(" ", "") * 3]
@@ -73,7 +72,8 @@ def test_ranks_need_not_follow_the_order_of_training(tokens, text):
 
 
 def test_very_long_pre_tokens(tokenizer, library):
-    texts = ["a" * 30_001, "the" * 10_000, "=" * 30_000, prose(5000, "long").translate(str.maketrans("0123456789 ", "etaoinshrdl"))]
+    letters = prose(5000, "long").translate(str.maketrans("0123456789 ", "etaoinshrdl"))
+    texts = ["a" * 30_001, "the" * 10_000, "=" * 30_000, letters]
     assert tokenizer.encode_batch(pa.array(texts)).to_pylist() == list(map(library.encode_ordinary, texts))
     huge = "banana" * 300_000
     assert tokenizer.decode_batch(tokenizer.encode_batch(pa.array([huge]))).to_pylist() == [huge.encode()]
@@ -106,6 +106,6 @@ def test_report_digests_the_ids_of_tiktoken_without_a_shuffle(spark, sample_dir,
         packed = struct.pack(f"<{len(ids)}I", *ids)
         return doc_id, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
-    report, texts = bpe_round_trip(spark, sample_dir), rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text")
+    report, texts = bpe_round_trip(spark, sample_dir), sample_texts(spark, sample_dir).items()
     assert rows_of(report) == Counter(digests(*row) for row in texts)
     assert "Exchange" not in final_plan(report)

@@ -75,7 +75,8 @@ def test_filter_keeps_clean_rows_whole(spark):
     docs = documents(spark, DOCS)
     clean = drop_contaminated(docs, benchmark(spark, ITEMS[:5]))
     assert clean.columns == docs.columns
-    assert rows_of(clean, "doc_id", "text") == Counter(row for row in DOCS if not search_every_window(row[1], ITEMS[:5])[1])
+    expected = Counter(row for row in DOCS if not search_every_window(row[1], ITEMS[:5])[1])
+    assert rows_of(clean, "doc_id", "text") == expected
 
 
 def test_no_documents(spark):

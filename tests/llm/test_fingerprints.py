@@ -19,9 +19,8 @@ def values(spark, *columns) -> tuple:
 
 
 def test_order_and_blank_lines_do_not_count_but_repeats_do(spark):
-    base, shuffled, spaced, doubled, changed = values(
-        spark, of("a", "b", "c"), of("c", "a", "b"), of("", "a\r", "", "b", "c", ""), of("a", "a", "b", "c"), of("a", "b", "C")
-    )
+    texts = "abc", "cab", ["", "a\r", "", "b", "c", ""], "aabc", "abC"
+    base, shuffled, spaced, doubled, changed = values(spark, *(of(*paragraphs) for paragraphs in texts))
     assert base == shuffled == spaced
     assert len({tuple(base), tuple(doubled), tuple(changed)}) == 3
 
@@ -36,7 +35,8 @@ def test_updates_equal_a_fresh_fingerprint(spark):
 
 def test_lanes_wrap_around_and_back(spark):
     full = F.array_repeat(F.lit(2**31 - 1).cast("bigint"), LANES)
-    wrapped, restored, digits = values(spark, insert(full, full), delete(insert(full, of("a")), of("a")), to_hex(insert(full, full)))
+    twice = insert(full, full)
+    wrapped, restored, digits = values(spark, twice, delete(insert(full, of("a")), of("a")), to_hex(twice))
     assert (wrapped, restored, digits) == ([-2] * LANES, [2**31 - 1] * LANES, "fffffffe" * LANES)
 
 
@@ -58,7 +58,7 @@ def test_the_last_paragraph_of_a_very_long_text_counts(spark):
 
 def test_odd_rows_are_compared_without_python_or_a_shuffle(spark):
     compared = compare_texts(documents(spark, ODD_ROWS), itself="text")
-    assert rows_of(compared, "doc_id", "row", "near_itself") == Counter((doc_id, "extra", 1.0) for doc_id, _ in ODD_ROWS)
+    assert rows_of(compared, "doc_id", "row", "near_itself") == Counter((row[0], "extra", 1.0) for row in ODD_ROWS)
     by_text = dict(rows_of(compared, "text", "fingerprint").keys())
     assert by_text[None] == by_text[""] == "0" * 8 * LANES
     assert len(set(by_text.values())) == len(by_text) - 1

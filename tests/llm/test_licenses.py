@@ -11,9 +11,8 @@ from pitlake.llm.alignment import GAP, MATCH, MISMATCH, align_in_band
 from pitlake.llm.license_templates import COMMON_LICENSES, Template
 from pitlake.llm.licenses import LicenseIndex, scan_licenses
 from pitlake.llm.queries import license_scan
-from pitlake.llm.tables import read_table
 from tests.comparing import final_plan, rows_of
-from tests.llm.corpora import ODD_ROWS, documents, edited, prose
+from tests.llm.corpora import ODD_ROWS, documents, edited, prose, sample_texts
 
 MIT = COMMON_LICENSES[0].text.strip()
 INDEX = LicenseIndex()
@@ -80,7 +79,7 @@ def test_odd_rows_have_no_matches(spark):
 
 
 def test_report_finds_what_a_plain_search_finds_without_a_shuffle(spark, sample_dir):
-    texts, report = rows_of(read_table(spark, sample_dir, "documents"), "doc_id", "text"), license_scan(spark, sample_dir)
+    texts, report = sample_texts(spark, sample_dir).items(), license_scan(spark, sample_dir)
     expected = Counter(
         (doc_id, *found)
         for doc_id, text in texts

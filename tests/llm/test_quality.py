@@ -41,7 +41,8 @@ def test_held_out_labels_are_predicted_but_never_learnt(spark, sample_dir, model
     flipped = F.when(is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     report = quality_scores(spark, str(tmp_path))
-    assert dict(rows_of(report, "doc_id", "score").keys()) == pytest.approx(dict(docs.select("doc_id", model.score("text")).collect()))
+    unflipped = dict(docs.select("doc_id", model.score("text")).collect())
+    assert dict(report.select("doc_id", "score").collect()) == pytest.approx(unflipped)
 
     outcomes = rows_of(report.where("held_out").join(labels, "doc_id"), "quality", "predicted")
     assert outcomes[1, 1] >= 0.97 * (outcomes[1, 1] + outcomes[1, 0])
@@ -49,8 +50,8 @@ def test_held_out_labels_are_predicted_but_never_learnt(spark, sample_dir, model
 
 
 def test_the_whole_text_is_scored(spark, sample_dir, model):
-    docs = read_table(spark, sample_dir, "documents").join(training_labels(spark, sample_dir).where("quality = 1"), "doc_id")
-    good = "\n".join(row.text for row in docs.orderBy("doc_id").limit(100).collect())
+    docs = read_table(spark, sample_dir, "documents").join(training_labels(spark, sample_dir), "doc_id")
+    good = "\n".join(row.text for row in docs.where("quality = 1").orderBy("doc_id").limit(100).collect())
     scored = score_quality(documents(spark, [(1, good), (2, good + " spam###" * 500_000)]), model)
     assert dict(rows_of(scored, "doc_id", "predicted").keys()) == {1: 1, 2: 0}
     assert "Exchange" not in final_plan(scored)
@@ -77,7 +78,8 @@ def test_odd_rows_get_a_score_from_their_text_alone(spark, model):
 )
 def test_without_both_labels_every_text_gets_their_smoothed_mean(spark, rows, labels, score):
     constant = train_quality_model(documents(spark, rows), spark.createDataFrame(labels, LABELS))
-    assert [row.score for row in score_quality(documents(spark, ODD_ROWS), constant).collect()] == pytest.approx([score] * len(ODD_ROWS))
+    scored = score_quality(documents(spark, ODD_ROWS), constant).collect()
+    assert [row.score for row in scored] == pytest.approx([score] * len(ODD_ROWS))
 
 
 def test_a_saved_model_scores_alike(spark, model, tmp_path):

@@ -24,8 +24,8 @@ from pitlake.llm.frames import (
 from pitlake.operators.joins import lookup, union_all
 from pitlake.scratch import materialize
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits, listed one by one, which Java matches three times as fast as ranges.
+_SEPARATORS = "[" + "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -38,7 +38,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     hits, item_windows = _find_hits(docs, benchmark, window, gram)
     sources = lookup(hits.select(*IDENTITY, "passage").distinct(), item_windows, ["passage"])
     items = sources.groupBy(IDENTITY).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-    counted = docs.select(*identity(), F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("bigint").alias("n_words"))
+    counted = docs.select(*identity(), F.size(_words()).cast("bigint").alias("n_words"))
     return attach(attach(counted, spans_by_document(hits)), items).select(
         "doc_id",
         "n_words",
@@ -57,26 +57,26 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
 def winnow(texts: DataFrame, gram: int, width: int) -> DataFrame:
     """Add a row for each ``fingerprint`` of the array ``words``, with the ``position`` of its ``gram`` words.
 
-    A fingerprint is the least, and among equals the last, of ``width`` consecutive hashes.
+    A fingerprint is the least, and among equals the last, of ``width`` consecutive hashes. It ignores case.
     """
-    hashes = f"xxhash64({', '.join(f'words[i + {offset}]' for offset in range(gram))})"
-    hashed = texts.withColumn(
-        "hashes", F.expr(f"transform(array_repeat(0, size(words) - {gram - 1}), (unused, i) -> {hashes})")
-    )
+    hashed = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
     # Windows become rows, because generated code reads the array in place several times faster than a lambda does.
-    last_window = F.size("hashes") - width
+    last_window = F.size("hashes") - (gram + width - 1)
     windows = hashed.withColumn("first", F.explode(F.when(last_window >= 0, F.sequence(F.lit(0), last_window))))
-    first = F.col("first")
-    inside = [F.get("hashes", first + offset) for offset in range(width)]
-    least = F.least(*inside) if width > 1 else inside[0]
-    is_new = (first == 0) | (inside[-1] == least) | (F.get("hashes", first - 1) < least)
-    places = [F.when(inside[offset] == F.col("fingerprint"), first + offset) for offset in reversed(range(width))]
-    chosen = windows.where(is_new).withColumn("fingerprint", least)
-    return chosen.withColumn("position", F.coalesce(*places)).drop("hashes", "first")
+
+    def gram_hash(offset: int) -> Column:
+        return F.expr(" ^ ".join(f"shiftleft(hashes[first + {offset + word}], {word})" for word in range(gram)))
+
+    first, inside = F.col("first"), {f"gram_{offset}": gram_hash(offset) for offset in range(width)}
+    least = F.least(*inside) if width > 1 else F.col("gram_0")
+    is_new = (first == 0) | (F.col(f"gram_{width - 1}") == least) | (F.when(first > 0, gram_hash(-1)) < least)
+    chosen = windows.withColumns(inside).withColumn("fingerprint", F.explode(F.when(is_new, F.array(least))))
+    places = [F.when(F.col(name) == F.col("fingerprint"), first + offset) for offset, name in enumerate(inside)]
+    return chosen.withColumn("position", F.coalesce(*reversed(places))).drop("hashes", "first", *inside)
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(lower_ascii(text_or_empty()), F.lit(_WORD), 0).alias("words")
+    return F.array_remove(F.split(text_or_empty(), _SEPARATORS), "").alias("words")
 
 
 def _find_hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> tuple[DataFrame, DataFrame]:
@@ -86,7 +86,9 @@ def _find_hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
     items = benchmark.select(F.col("item_id").cast("string"), _words())
     items = materialize(items.withColumn("length", F.least(F.size("words"), F.lit(window)))).where("length > 0")
     passages = "transform(sequence(1, size(words) - length + 1), i -> array_join(slice(words, i, length), ' '))"
-    item_windows = join_side(items.selectExpr("item_id", f"explode({passages}) AS passage").distinct())
+    folded = {"passage": lower_ascii(F.col("passage"))}
+    item_windows = items.selectExpr("item_id", f"explode({passages}) AS passage").withColumns(folded)
+    item_windows = join_side(item_windows.distinct())
 
     # At most ``window`` numbers. Only items shorter than a k-gram need a pass of their own.
     lengths = sorted(items.agg(F.collect_set("length")).first()[0]) or [window]
@@ -95,7 +97,7 @@ def _find_hits(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) ->
         _windows_around_hits(texts, items, list(group), size)
         for size, group in groupby(lengths, lambda length: min(length, gram))
     )
-    return materialize(candidates.join(item_windows, "passage", "left_semi")), item_windows
+    return materialize(candidates.withColumns(folded).join(item_windows, "passage", "left_semi")), item_windows
 
 
 def _windows_around_hits(texts: DataFrame, items: DataFrame, lengths: Sequence[int], gram: int) -> DataFrame:

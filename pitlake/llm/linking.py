@@ -121,11 +121,11 @@ def _with_centres(stars: DataFrame) -> DataFrame:
 def _stars(links: DataFrame) -> DataFrame:
     """Rewire links to lesser nodes until each node has just one, to the least node that it reaches.
 
-    These are the large-star and small-star steps of Kiveris and others (2014), which halve a chain in every round.
-    Tiles mostly answer with stars already.
+    These are the large-star and small-star steps of Kiveris and others (2014), which need few passes even for
+    long chains. Tiles mostly answer with stars already.
     """
-    rounds = Scratch()
-    links = rounds.replace(links.distinct())
+    passes = Scratch()
+    links = passes.replace(links.distinct())
     while True:
         neighbours = links.union(links.select("component", "node"))
         degrees = neighbours.groupBy("node").agg(F.count("*").alias("degree"), F.min("component").alias("least"))
@@ -135,7 +135,7 @@ def _stars(links: DataFrame) -> DataFrame:
         raised = _placed(links.toDF("member", "node"), lesser).selectExpr("member AS node", "component")
         gathered = lookup(raised, raised.groupBy("node").agg(F.min("component").alias("least")), ["node"])
         rewired = gathered.selectExpr("if(component = least, node, component) AS node", "least AS component")
-        links = rounds.replace(rewired.distinct())
+        links = passes.replace(rewired.distinct())
 
 
 def _search_tiles(batches: Iterator[pa.RecordBatch], comparer: Comparer) -> Iterator[pa.RecordBatch]:

@@ -224,6 +224,8 @@ class Table:
         output is fed back, which makes a replay harmless. The new content is staged before anything is
         overwritten, so an interrupted overwrite can always be finished.
         """
+        if any(folder.name.startswith("bucket_of_") for folder in self._data.children()):
+            raise RuntimeError(f"{self.name} has the hash buckets of version 0.1; rebuild the lakehouse once")
         self._finish_stopped_merges()
         if self.is_empty():
             self.replace(combine(self._read_folders([])))

@@ -2,7 +2,9 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from itertools import groupby
+from operator import call
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -16,6 +18,7 @@ from pitlake.operators.change_capture import (
     rejected_changes,
     versions_on,
 )
+from pitlake.session import map_concurrently
 from pitlake.sources.tables import TableSpec
 from pitlake.sources.zones import Lakehouse
 from pitlake.streaming.flows import merge_history, merge_latest
@@ -51,8 +54,8 @@ def test_any_split_and_replay_gives_the_same_tables(spark, batches):
     zone = Lakehouse.temporary(spark).curated
     for batch in [*batches, batches[0]]:
         changes = spark.createDataFrame(batch, COLUMNS).coalesce(1).cache()
-        merge_latest(zone.table(LATEST), changes, ORDER)
-        merge_history(zone.table(HISTORY), changes, ORDER)
+        merges = {LATEST: merge_latest, HISTORY: merge_history}
+        map_concurrently(spark, call, [partial(merges[spec], zone.table(spec), changes, ORDER) for spec in merges])
 
     states = states_by_hand(sum(batches, []))
     assert rows_of(zone.read(HISTORY)) == with_validity(states)

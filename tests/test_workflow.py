@@ -153,7 +153,7 @@ def test_rebuild_needs_only_the_raw_table_and_later_runs_continue_from_it(spark,
     lake.raw.table(RESULT_FEED).append(results(spark, result("stray", "ann", team_id="red")))
     load_new_files(lake)
     land(lake, "r1.json", "overwritten, so that reading it again would show")
-    with stopping(lake.raw.table(VALID), "reset"):
+    with stopping(lake.raw.table(VALID), "_make_empty"):
         rebuild(lake)
     with pytest.raises(RuntimeError, match="rebuild again"):
         load_new_files(lake)

@@ -147,8 +147,25 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], comparer: Comparer) -> Iter
             yield from ((name, names[root]) for name, root in zip(names, roots) if name != names[root])
 
     links = found()
-    while distinct := set(islice(links, _BATCH_ROWS)):
-        yield pa.record_batch(list(zip(*distinct)), _LINKS)
+    while forest := list(_spanning_forest(islice(links, _BATCH_ROWS))):
+        yield pa.record_batch(list(zip(*forest)), _LINKS)
+
+
+def _spanning_forest(links: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The links whose ends no earlier ones have joined. Tiles of one crowd mostly find the same connections."""
+    parents: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (parent := parents.get(node, node)) != node:
+            parents[node] = parents.get(parent, parent)
+            node = parent
+        return node
+
+    for link in links:
+        lesser, greater = sorted(map(root, link))
+        if lesser != greater:
+            parents[greater] = lesser
+            yield link
 
 
 def _roots(count: int, linked: LinkTest) -> list[int]:

@@ -61,7 +61,7 @@ class MultiIndex:
             involved = involved.union(crowd.nodes.select("node"))
         payloads = signatures.join(involved.distinct(), "node", "left_semi").selectExpr("node", "signature AS payload")
         compare = partial(_compare_signatures, radius=self.radius)
-        return link_components(members, crowd, join_side(payloads), compare, self.block_rows)
+        return link_components(members, crowd, materialize(payloads), compare, self.block_rows)
 
     def _entries(self, signatures: DataFrame) -> DataFrame:
         """Each row once for every ``key`` of its signature."""

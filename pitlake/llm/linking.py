@@ -3,7 +3,7 @@
 A task searches a tile of bounded size and answers with at most one link per member. A group beyond one tile is cut into
 blocks that all get a few common members, which joins a crowd of near copies in linear work, and a node takes part in
 only one such group. The largest component in each of these groups is then its core. Only the members outside the core
-meet all other blocks, so no link is lost.
+meet all other blocks, so no link is lost. Small groups come last, so that they do not report a crowd's links again.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -60,21 +60,22 @@ def link_components(
     ``block_weight``. ``payloads`` is a stored table of ``node`` and ``payload``.
     """
 
-    def search(tiles: DataFrame, name: str) -> DataFrame:
-        loaded = tiles.join(payloads, "node").select("group", "tile", name, "payload")
-        ordered = loaded.repartition("group", "tile").sortWithinPartitions("group", "tile", name)
+    def search(tiles: DataFrame, nodes: DataFrame) -> DataFrame:
+        loaded = tiles.join(nodes, "node").select("group", "tile", "component", "payload")
+        ordered = loaded.repartition("group", "tile").sortWithinPartitions("group", "tile", "component")
         return _stars(ordered.mapInArrow(partial(_search_tiles, comparer=comparer), from_arrow_schema(_LINKS)))
 
-    small = members.selectExpr("group", "node", "0 AS tile")
+    tiles, unlinked = members.selectExpr("group", "node", "0 AS tile"), payloads.withColumn("component", F.col("node"))
     if crowd is None:
-        return _with_centres(search(small, "node"))
+        return _with_centres(search(tiles, unlinked))
 
-    found = _with_centres(search(small.union(_blocks(crowd, block_weight)), "node"))
+    found = _with_centres(search(_blocks(crowd, block_weight), unlinked))
     placed = crowd.with_groups(materialize(_placed(crowd.nodes, found)))
     cores = join_side(_cores(placed, block_weight).where("outside > 0"))
-    if cores.isEmpty():
-        return found
-    merges = search(_tiles_around_core(placed.join(cores, "group")), "component")
+    if not cores.isEmpty():
+        tiles = tiles.union(_tiles_around_core(placed.join(cores, "group")).select(tiles.columns))
+    linked = payloads.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    merges = search(tiles, linked)
     moved = _placed(found.toDF("member", "node"), merges).select("member", "component")
     return _with_centres(merges).union(moved).distinct()
 
@@ -143,8 +144,9 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], comparer: Comparer) -> Iter
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for _, tile in groupby(rows, itemgetter(0, 1)):
             _, _, names, payloads = zip(*tile)
-            roots = _roots(len(names), comparer(payloads))
-            yield from ((name, names[root]) for name, root in zip(names, roots) if name != names[root])
+            if names[0] != names[-1]:
+                roots = _roots(len(names), comparer(payloads))
+                yield from ((name, names[root]) for name, root in zip(names, roots) if name != names[root])
 
     links = found()
     while forest := list(_spanning_forest(islice(links, _BATCH_ROWS))):

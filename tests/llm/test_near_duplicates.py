@@ -81,6 +81,20 @@ def test_links_are_followed_through_long_chains_and_across_the_tiles_of_large_gr
     assert rows_of(found) == {(node, min(part)): 1 for part in np.split(nodes, [100, 200]) for node in part}
 
 
+def test_small_groups_that_a_crowd_has_joined_are_not_searched(spark):
+    def link_all_but_refuse_pairs(payloads):
+        assert len(payloads) > 2
+        return lambda member, others: np.ones(len(others), bool)
+
+    large = materialize(spark.range(30).selectExpr("id AS node", "1 AS weight", "-1L AS home"))
+    crowd = Crowd(large, lambda rows: rows.selectExpr("*", "home AS group"))
+    inside = [(node // 2, node) for node in range(30)]
+    small = spark.createDataFrame([*inside, (99, 29), (99, 30), (99, 31)], ["group", "node"])
+    payloads = materialize(spark.range(32).selectExpr("id AS node", "id AS payload"))
+    found = link_components(small, crowd, payloads, link_all_but_refuse_pairs, 10)
+    assert rows_of(found) == {(node, 0): 1 for node in range(32)}
+
+
 def test_signature_distances_are_binomial():
     random = np.random.default_rng(0)
     multipliers, distances = random.integers(1 << 32, size=192, dtype=np.uint32) | 1, []

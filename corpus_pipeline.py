@@ -1,7 +1,8 @@
 """From raw documents to tokens: quality filter, line dedup, near-dedup, decontamination and BPE encoding.
 
 Each stage takes a session, the documents that the stage before it kept and the folder of the corpus tables. All but the
-last return the columns that they were given. The operators' docstrings say what happens to odd rows.
+last return the columns that they were given. The operators' docstrings say what happens to odd rows. Stages that run
+Python lower the session's size of Arrow batches, which bounds the executors' memory outside the heap.
 
     spark-submit corpus_pipeline.py TABLES_FOLDER NEW_OUTPUT_FOLDER
 """
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pitlake.llm.boilerplate import drop_boilerplate
 from pitlake.llm.bpe import Tokenizer
 from pitlake.llm.decontamination import drop_contaminated
+from pitlake.llm.frames import limit_text_batches
 from pitlake.llm.near_duplicates import drop_near_duplicates
 from pitlake.llm.quality import drop_low_quality, train_quality_model
 from pitlake.llm.tables import read_table, training_labels
@@ -23,6 +25,7 @@ from pitlake.session import start_session
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a classifier rejects that was trained on the folder's labelled documents."""
+    limit_text_batches(spark)
     model = train_quality_model(read_table(spark, sf_dir, "documents"), training_labels(spark, sf_dir))
     return drop_low_quality(docs, model)
 
@@ -34,6 +37,7 @@ def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group under a similarity of 0.8 on five-word shingles."""
+    limit_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -44,6 +48,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's ``token_ids`` and ``n_tokens``, and in ``round_trip`` whether they decode to its text."""
+    limit_text_batches(spark)
     return Tokenizer.from_file().encode_documents(docs)
 
 

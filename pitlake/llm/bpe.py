@@ -21,6 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitlake.llm.frames import TEXT_BATCH_BYTES
 from pitlake.llm.rank_queue import RankQueue
 from pitlake.llm.words import portions
 
@@ -28,8 +29,8 @@ from pitlake.llm.words import portions
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# Larger portions share more pre-tokens and need more memory.
-_PORTION_BYTES = 8 << 20
+# Larger portions share more pre-tokens, but need about 25 times their size. A batch overshoots by its last text.
+_PORTION_BYTES = TEXT_BATCH_BYTES * 9 // 8
 _DECODED_ROWS = 256
 
 

@@ -17,6 +17,9 @@ MAX_BROADCAST_BYTES_SETTING = "spark.pitlake.maxBroadcastBytes"
 _DEFAULT_MAX_BROADCAST_BYTES = 64 << 20
 _MAX_COMPRESSION, _ROW_OVERHEAD = 64, 32
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+TEXT_BATCH_BYTES = 4 << 20
+
 IDENTITY = ["doc_id", "text_hash"]
 
 
@@ -32,6 +35,16 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def limit_text_batches(spark: SparkSession) -> None:
+    """From now on, let the session hand Python about ``TEXT_BATCH_BYTES`` at a time, unless its limit is lower.
+
+    A task holds several copies of a batch outside the JVM's heap, and Spark's default allows 64 MB for each. The
+    setting cannot be put back here, because Spark reads it only when a job runs.
+    """
+    if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > TEXT_BATCH_BYTES:
+        spark.conf.set(BATCH_BYTES_SETTING, TEXT_BATCH_BYTES)
+
+
 def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
 

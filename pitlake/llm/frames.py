@@ -54,7 +54,12 @@ def join_side(table: DataFrame) -> DataFrame:
 
     Otherwise it reaches its join straight from a shuffle, which lets adaptive execution split hot keys.
     """
-    stored, limit = materialize(table), max_broadcast_bytes(table.sparkSession)
+    return broadcast_if_small(materialize(table))
+
+
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """``join_side`` for a table that is stored already."""
+    limit = max_broadcast_bytes(stored.sparkSession)
     size = int(str(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     # The size of the files settles it, unless their compression could make the difference.
     if size <= limit < size * _MAX_COMPRESSION:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from pitlake.llm.frames import join_side
+from pitlake.llm.frames import broadcast_if_small, join_side
 from pitlake.operators.joins import lookup
 from pitlake.scratch import Scratch, materialize
 
@@ -69,15 +69,16 @@ def link_components(
     if crowd is None:
         return _with_centres(search(tiles, unlinked))
 
-    found = _with_centres(search(_blocks(crowd, block_weight), unlinked))
-    placed = crowd.with_groups(materialize(_placed(crowd.nodes, found)))
+    found = search(_blocks(crowd, block_weight), unlinked)
+    known = broadcast_if_small(found)
+    placed = crowd.with_groups(materialize(_placed(crowd.nodes, known)))
     cores = join_side(_cores(placed, block_weight).where("outside > 0"))
     if not cores.isEmpty():
         tiles = tiles.union(_tiles_around_core(placed.join(cores, "group")).select(tiles.columns))
-    linked = payloads.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    linked = payloads.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
     merges = search(tiles, linked)
-    moved = _placed(found.toDF("member", "node"), merges).select("member", "component")
-    return _with_centres(merges).union(moved).distinct()
+    moved = _placed(found.toDF("member", "node"), broadcast_if_small(merges)).select("member", "component")
+    return _with_centres(merges.union(moved))
 
 
 def _blocks(crowd: Crowd, block_weight: int) -> DataFrame:

@@ -12,7 +12,7 @@ from pitlake.operators.change_capture import ChangeOrder
 from pitlake.operators.sieve import sift
 from pitlake.session import session_settings
 from pitlake.sources.tables import TableSpec
-from pitlake.streaming.flows import merge_latest
+from pitlake.streaming.flows import catch_up, distinct_flow, merge_latest
 from tests.comparing import rows_of
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -65,3 +65,12 @@ def test_merge_is_exact_and_shuffles_few_of_the_rows_that_stay(spark, lake, word
         merge_latest(table, notes(spark, 20, 2), ORDER)
     assert rows_of(table.read(), "version") == {(1,): ROWS - 20, (2,): 20}
     assert sum(sizes) < NOISE_BYTES * 0.75
+
+
+def test_stream_drops_its_shuffle_files_and_leaves_the_session_as_it_was(spark, lake):
+    source, target = lake.raw.table(NOTES), lake.curated.table(NOTES)
+    source.append(notes(spark, ROWS, 1))
+    with shuffle_sizes(spark, keep=False) as sizes:
+        catch_up(distinct_flow(source.stream(), target, "version"))
+        assert target.read().count() == ROWS
+    assert sum(sizes) < NOISE_BYTES / 10 and spark.conf.get(CLEANUP, None) is None

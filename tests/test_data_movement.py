@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame
 
 from pitlake.operators.change_capture import ChangeOrder
 from pitlake.operators.sieve import sift
+from pitlake.plans.curated_zone import load_curated_zone
+from pitlake.plans.schemas import RESULT_FEED
+from pitlake.plans.star import RESULTS
+from pitlake.plans.withdrawal import take_back
+from pitlake.plans.withdrawn import LoadPeriod
 from pitlake.session import session_settings
 from pitlake.sources.tables import TableSpec
 from pitlake.streaming.flows import catch_up, distinct_flow, merge_latest
 from tests.comparing import rows_of
+from tests.races import instant, result, results
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 NOTES = TableSpec("notes", "Made-up notes", "id bigint, version bigint, text string")
@@ -74,3 +80,16 @@ def test_stream_drops_its_shuffle_files_and_leaves_the_session_as_it_was(spark,
         catch_up(distinct_flow(source.stream(), target, "version"))
         assert target.read().count() == ROWS
     assert sum(sizes) < NOISE_BYTES / 10 and spark.conf.get(CLEANUP, None) is None
+
+
+def test_withdrawal_does_not_merge_the_rows_that_stay_again(spark, lake):
+    lake.raw.table(RESULT_FEED).append(results(spark, result("r1", "ann", load=1), result("r2", "bo", load=5)))
+    with patch("pitlake.plans.curated_zone.STAR", [RESULTS]), patch("pitlake.plans.withdrawal.STAR", [RESULTS]):
+        load_curated_zone(lake.raw, lake.curated)
+        merged = []
+        with patch("pitlake.plans.curated_zone.apply_feed", lambda rows, *_: merged.extend(rows.collect())):
+            take_back(lake.raw, lake.curated, LoadPeriod(instant(4), instant(6)))
+            lake.raw.table(RESULT_FEED).append(results(spark, result("r3", "cy", load=7)))
+            load_curated_zone(lake.raw, lake.curated)
+    assert [row.race_id for row in merged] == ["r3"]
+    assert rows_of(lake.curated.read(RESULTS.table), "race_id") == {("r1",): 1}

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pitlake.operators.change_capture import ChangeOrder
 from pitlake.operators.sieve import sift
 from pitlake.plans.curated_zone import load_curated_zone
-from pitlake.plans.schemas import RESULT_FEED
+from pitlake.plans.raw_zone import ingest_files
+from pitlake.plans.schemas import RAW_RACE, RESULT_FEED
 from pitlake.plans.star import RESULTS
 from pitlake.plans.withdrawal import take_back
 from pitlake.plans.withdrawn import LoadPeriod
@@ -19,7 +20,7 @@ from pitlake.session import session_settings
 from pitlake.sources.tables import TableSpec
 from pitlake.streaming.flows import catch_up, distinct_flow, merge_latest
 from tests.comparing import rows_of
-from tests.races import instant, result, results
+from tests.races import FIRST, SECOND, instant, land, local_path, result, results
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 NOTES = TableSpec("notes", "Made-up notes", "id bigint, version bigint, text string")
@@ -93,3 +94,20 @@ def test_withdrawal_does_not_merge_the_rows_that_stay_again(spark, lake):
             load_curated_zone(lake.raw, lake.curated)
     assert [row.race_id for row in merged] == ["r3"]
     assert rows_of(lake.curated.read(RESULTS.table), "race_id") == {("r1",): 1}
+
+
+def test_checkpoint_of_the_ingest_does_not_grow_with_the_documents(lake):
+    for number in range(30):
+        land(lake, f"day{number % 3}/race{number}.json", FIRST)
+    ingest_files(lake.landing, lake.raw)
+    (remembered,) = local_path(lake.raw.folder / RAW_RACE.name).glob("progress/0/*/sources/0/0")
+    assert len(remembered.read_text().splitlines()) < 10 and lake.raw.read(RAW_RACE).count() == 30
+
+
+def test_ingest_that_began_on_the_file_source_reads_no_file_again(lake):
+    land(lake, "r1.json", FIRST)
+    with patch("pitlake.plans.raw_zone.tasks_can_open", return_value=False):
+        ingest_files(lake.landing, lake.raw)
+    land(lake, "r2.json", SECOND)
+    ingest_files(lake.landing, lake.raw)
+    assert rows_of(lake.raw.read(RAW_RACE), "file_path") == {("r1.json",): 1, ("r2.json",): 1}

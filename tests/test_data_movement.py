@@ -17,6 +17,7 @@ from pitlake.plans.star import RESULTS
 from pitlake.plans.withdrawal import take_back
 from pitlake.plans.withdrawn import LoadPeriod
 from pitlake.session import session_settings
+from pitlake.sources.landing import land_files
 from pitlake.sources.tables import TableSpec
 from pitlake.streaming.flows import catch_up, distinct_flow, merge_latest
 from tests.comparing import rows_of
@@ -111,3 +112,12 @@ def test_ingest_that_began_on_the_file_source_reads_no_file_again(lake):
     land(lake, "r2.json", SECOND)
     ingest_files(lake.landing, lake.raw)
     assert rows_of(lake.raw.read(RAW_RACE), "file_path") == {("r1.json",): 1, ("r2.json",): 1}
+
+
+def test_recorded_times_are_joined_without_shuffling_content(spark, lake):
+    columns = ["id || '.json' AS file_path", "timestamp_micros(1234567) AS modified_at", "text AS content"]
+    land_files(notes(spark, ROWS, 1).selectExpr(*columns), lake.landing)
+    with shuffle_sizes(spark) as sizes:
+        ingest_files(lake.landing, lake.raw)
+    assert rows_of(lake.raw.read(RAW_RACE).selectExpr("unix_micros(source_file_load_date)")) == {(1234567,): ROWS}
+    assert sum(sizes) < NOISE_BYTES / 4

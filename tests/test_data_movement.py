@@ -6,7 +6,7 @@ from pathlib import Path
 from unittest.mock import patch
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from pitlake.operators.change_capture import ChangeOrder
 from pitlake.operators.sieve import sift
@@ -19,8 +19,9 @@ from pitlake.plans.withdrawn import LoadPeriod
 from pitlake.session import session_settings
 from pitlake.sources.landing import land_files
 from pitlake.sources.tables import TableSpec
-from pitlake.streaming.flows import catch_up, distinct_flow, merge_latest
+from pitlake.streaming.flows import append_flow, catch_up, distinct_flow, merge_latest
 from tests.comparing import rows_of
+from tests.failures import stopping
 from tests.races import FIRST, SECOND, instant, land, local_path, result, results
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -121,3 +122,13 @@ def test_recorded_times_are_joined_without_shuffling_content(spark, lake):
         ingest_files(lake.landing, lake.raw)
     assert rows_of(lake.raw.read(RAW_RACE).selectExpr("unix_micros(source_file_load_date)")) == {(1234567,): ROWS}
     assert sum(sizes) < NOISE_BYTES / 4
+
+
+def test_replayed_batch_without_state_is_not_computed_again(spark, lake):
+    source, target = lake.raw.table(NOTES), lake.curated.table(NOTES)
+    source.append(notes(spark, 3, 1))
+    with stopping(target, "append"):
+        catch_up(append_flow(source.stream(), target))
+    with patch.object(DataFrameWriter, "save") as computed:
+        catch_up(append_flow(source.stream(), target))
+    assert target.read().count() == 3 and not computed.called

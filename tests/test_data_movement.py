@@ -8,7 +8,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from pitlake.operators.change_capture import ChangeOrder
+from pitlake.operators.change_capture import ChangeOrder, latest_state
+from pitlake.operators.running import MIN_HOT_ROWS_SETTING
 from pitlake.operators.sieve import sift
 from pitlake.plans.curated_zone import load_curated_zone
 from pitlake.plans.raw_zone import ingest_files
@@ -16,6 +17,7 @@ from pitlake.plans.schemas import RAW_RACE, RESULT_FEED
 from pitlake.plans.star import RESULTS
 from pitlake.plans.withdrawal import take_back
 from pitlake.plans.withdrawn import LoadPeriod
+from pitlake.scratch import materialize
 from pitlake.session import session_settings
 from pitlake.sources.landing import land_files
 from pitlake.sources.tables import TableSpec
@@ -132,3 +134,12 @@ def test_replayed_batch_without_state_is_not_computed_again(spark, lake):
     with patch.object(DataFrameWriter, "save") as computed:
         catch_up(append_flow(source.stream(), target))
     assert target.read().count() == 3 and not computed.called
+
+
+def test_gathered_rows_share_their_bytes_and_rank_as_others_do(spark):
+    races = notes(spark, 50, 1).selectExpr("*", "explode(sequence(0, IF(id = 0, 99, 15))) AS row")
+    changes = materialize(races.selectExpr("id", "row % 12 AS car", "row AS version", "text"))
+    order = ChangeOrder(("id", "car"), "version")
+    with session_settings(spark, {MIN_HOT_ROWS_SETTING: "50"}), shuffle_sizes(spark) as sizes:
+        gathered = rows_of(latest_state(changes, order, gather=True))
+    assert gathered == rows_of(latest_state(changes, order)) and sum(sizes) < NOISE_BYTES * 0.6

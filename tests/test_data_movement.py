@@ -22,6 +22,7 @@ from pitlake.session import session_settings
 from pitlake.sources.landing import land_files
 from pitlake.sources.tables import TableSpec
 from pitlake.streaming.flows import append_flow, catch_up, distinct_flow, merge_latest
+from pitlake.streaming.team_totals import TEAM_SEASON_TOTALS, maintain_team_totals
 from tests.comparing import rows_of
 from tests.failures import stopping
 from tests.races import FIRST, SECOND, instant, land, local_path, result, results
@@ -143,3 +144,16 @@ def test_gathered_rows_share_their_bytes_and_rank_as_others_do(spark):
     with session_settings(spark, {MIN_HOT_ROWS_SETTING: "50"}), shuffle_sizes(spark) as sizes:
         gathered = rows_of(latest_state(changes, order, gather=True))
     assert gathered == rows_of(latest_state(changes, order)) and sum(sizes) < NOISE_BYTES * 0.6
+
+
+def test_totals_shuffle_no_results_of_untouched_teams(spark, lake):
+    feed, car = lake.raw.table(RESULT_FEED), result("r1", "ann", season_year=2024, team_id="red")
+    races = notes(spark, ROWS, 1).selectExpr("text AS race_id")
+    feed.append(races.crossJoin(results(spark, car).drop("race_id").coalesce(1)))
+    maintain_team_totals(feed.stream(), lake.analytics)
+    feed.append(results(spark, car | {"team_id": "blue"}))
+    with shuffle_sizes(spark) as sizes:
+        maintain_team_totals(feed.stream(), lake.analytics)
+    totals = lake.analytics.read(TEAM_SEASON_TOTALS)
+    assert rows_of(totals, "team_id", "races_entered") == {("red", ROWS): 1, ("blue", 1): 1}
+    assert sum(sizes) < NOISE_BYTES * 1.5

@@ -8,7 +8,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from pitlake.operators.change_capture import ChangeOrder, latest_state
+from pitlake.operators.change_capture import ChangeOrder, full_history, latest_state
 from pitlake.operators.running import MIN_HOT_ROWS_SETTING
 from pitlake.operators.sieve import sift
 from pitlake.plans.curated_zone import load_curated_zone
@@ -157,3 +157,17 @@ def test_totals_shuffle_no_results_of_untouched_teams(spark, lake):
     totals = lake.analytics.read(TEAM_SEASON_TOTALS)
     assert rows_of(totals, "team_id", "races_entered") == {("red", ROWS): 1, ("blue", 1): 1}
     assert sum(sizes) < NOISE_BYTES * 1.5
+
+
+def daily_notes(spark) -> DataFrame:
+    """Ten days for each id."""
+    columns = ["id DIV 10 AS id", "date_add(date'2024-01-01', int(id % 10)) AS version", "text"]
+    return materialize(notes(spark, ROWS, 1).selectExpr(*columns))
+
+
+def test_history_by_date_shuffles_its_rows_once(spark):
+    history = full_history(daily_notes(spark), ORDER)
+    with shuffle_sizes(spark) as sizes:
+        versions = history.collect()
+    assert sum(version["__end_at"] is None for version in versions) == ROWS / 10
+    assert len(versions) == ROWS and sum(sizes) < NOISE_BYTES * 1.5

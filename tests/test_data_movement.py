@@ -13,7 +13,7 @@ from pitlake.operators.running import MIN_HOT_ROWS_SETTING
 from pitlake.operators.sieve import sift
 from pitlake.plans.curated_zone import load_curated_zone
 from pitlake.plans.raw_zone import ingest_files
-from pitlake.plans.schemas import RAW_RACE, RESULT_FEED
+from pitlake.plans.schemas import DRIVER_FEED, RAW_RACE, RESULT_FEED
 from pitlake.plans.star import RESULTS
 from pitlake.plans.withdrawal import take_back
 from pitlake.plans.withdrawn import LoadPeriod
@@ -21,11 +21,12 @@ from pitlake.scratch import materialize
 from pitlake.session import session_settings
 from pitlake.sources.landing import land_files
 from pitlake.sources.tables import TableSpec
+from pitlake.streaming.driver_history import DRIVER_CHANGES, maintain_driver_history
 from pitlake.streaming.flows import append_flow, catch_up, distinct_flow, merge_latest
 from pitlake.streaming.team_totals import TEAM_SEASON_TOTALS, maintain_team_totals
-from tests.comparing import rows_of
+from tests.comparing import rows_of, stored_steps
 from tests.failures import stopping
-from tests.races import FIRST, SECOND, instant, land, local_path, result, results
+from tests.races import FIRST, SECOND, feed_rows, instant, land, local_path, result, results
 
 CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 NOTES = TableSpec("notes", "Made-up notes", "id bigint, version bigint, text string")
@@ -171,3 +172,15 @@ def test_history_by_date_shuffles_its_rows_once(spark):
         versions = history.collect()
     assert sum(version["__end_at"] is None for version in versions) == ROWS / 10
     assert len(versions) == ROWS and sum(sizes) < NOISE_BYTES * 1.5
+
+
+def test_driver_states_are_collapsed_before_they_are_joined(spark, lake):
+    feed = lake.raw.table(DRIVER_FEED)
+    for name, days in (("A", [1, 3]), ("B", [2])):
+        states = [{"driver_id": "ann", "name": name, "race_date": instant(day).date()} for day in days]
+        feed.append(feed_rows(spark, DRIVER_FEED, *states))
+        with stored_steps() as steps:
+            maintain_driver_history(feed.stream(), lake.curated)
+    assert rows_of(lake.curated.read(DRIVER_CHANGES), "name") == {("A",): 2, ("B",): 1}
+    (collapsing,) = [plan for plan, _ in steps if "min_by" in plan]
+    assert "SortMergeJoin" not in collapsing.partition("min_by")[2]

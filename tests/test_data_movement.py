@@ -22,7 +22,7 @@ from pitlake.session import session_settings
 from pitlake.sources.landing import land_files
 from pitlake.sources.tables import TableSpec
 from pitlake.streaming.driver_history import DRIVER_CHANGES, maintain_driver_history
-from pitlake.streaming.flows import append_flow, catch_up, distinct_flow, merge_latest
+from pitlake.streaming.flows import append_flow, catch_up, distinct_flow, merge_history, merge_latest
 from pitlake.streaming.team_totals import TEAM_SEASON_TOTALS, maintain_team_totals
 from tests.comparing import rows_of, stored_steps
 from tests.failures import stopping
@@ -184,3 +184,13 @@ def test_driver_states_are_collapsed_before_they_are_joined(spark, lake):
     assert rows_of(lake.curated.read(DRIVER_CHANGES), "name") == {("A",): 2, ("B",): 1}
     (collapsing,) = [plan for plan, _ in steps if "min_by" in plan]
     assert "SortMergeJoin" not in collapsing.partition("min_by")[2]
+
+
+def test_late_version_shuffles_no_history_of_other_keys(spark, lake):
+    changes = daily_notes(spark)
+    table = lake.curated.table(TableSpec.like(full_history(changes, ORDER), "note_history", "Made-up notes"))
+    is_late = "id = 0 AND version = date'2024-01-02'"
+    merge_history(table, changes.where(f"NOT ({is_late})"), ORDER)
+    with shuffle_sizes(spark) as sizes:
+        merge_history(table, changes.where(is_late), ORDER)
+    assert rows_of(table.read()) == rows_of(full_history(changes, ORDER)) and sum(sizes) < NOISE_BYTES / 2

@@ -14,6 +14,7 @@ from pitlake.operators.sieve import sift
 from pitlake.plans.curated_zone import load_curated_zone
 from pitlake.plans.raw_zone import ingest_files
 from pitlake.plans.schemas import DRIVER_FEED, RAW_RACE, RESULT_FEED
+from pitlake.plans.soft_deletes import FACT_WITH_DELETES, merge_with_deletes
 from pitlake.plans.star import RESULTS
 from pitlake.plans.withdrawal import take_back
 from pitlake.plans.withdrawn import LoadPeriod
@@ -194,3 +195,14 @@ def test_late_version_shuffles_no_history_of_other_keys(spark, lake):
     with shuffle_sizes(spark) as sizes:
         merge_history(table, changes.where(is_late), ORDER)
     assert rows_of(table.read()) == rows_of(full_history(changes, ORDER)) and sum(sizes) < NOISE_BYTES / 2
+
+
+def test_facts_of_races_without_a_later_delivery_skip_the_marking_join(spark, lake):
+    races = notes(spark, ROWS, 1).selectExpr("string(id) AS race_id", "text AS race_name")
+    first = races.crossJoin(results(spark, result(None, "ann")).drop(*races.columns).coalesce(1))
+    feed = materialize(results(spark, result("0", "bo", load=2)).unionByName(first))
+    with shuffle_sizes(spark) as sizes:
+        merge_with_deletes(feed, lake.curated)
+    marks = rows_of(lake.curated.read(FACT_WITH_DELETES), "driver_id", "is_deleted")
+    assert marks == {("ann", False): ROWS - 1, ("ann", True): 1, ("bo", False): 1}
+    assert sum(sizes) < NOISE_BYTES * 2.5

@@ -1,6 +1,7 @@
 """Rating drivers across series by whom they beat."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitlake.functions.results import classified, place
 from pitlake.operators.fixed_point import solve_fixed_point
-from pitlake.operators.joins import union_all
+from pitlake.operators.joins import lookup, union_all
 from pitlake.operators.running import OrderedGroups, ordered_groups, sum_ahead
 from pitlake.scratch import materialize
 
@@ -33,11 +34,16 @@ def strength_ratings(facts: DataFrame, tolerance: float = 1e-8) -> DataFrame:
         .groupBy("driver_id")
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("victories", "losses")])
     )
-    start = materialize(records.withColumn("value", F.lit(1.0)))
-    with from_back.pinned("driver_id") as cars_with:
+    # Ids travel in every pass, so short numbers stand in for them.
+    drivers = materialize(records.withColumn("number", F.monotonically_increasing_id()))
+    numbers = drivers.select("driver_id", "number")
+    cars = lookup(from_back.rows, numbers, ["driver_id"]).drop("driver_id").withColumnRenamed("number", "driver_id")
+    start = drivers.selectExpr("number AS driver_id", "losses", "1D AS value")
+    with replace(from_back, rows=cars).pinned("driver_id") as cars_with:
         solved = solve_fixed_point(start, partial(_pass_ratings_on, cars_with), _largest_change, tolerance)
     mean = solved.agg(F.avg("value")).scalar()
-    return solved.select("driver_id", "victories", "losses", (F.col("value") / mean).alias("rating"))
+    rated = drivers.join(solved.selectExpr("driver_id AS number", "value"), "number")
+    return rated.select("driver_id", "victories", "losses", (F.col("value") / mean).alias("rating"))
 
 
 def _pass_ratings_on(cars_with: Callable[[DataFrame], OrderedGroups], drivers: DataFrame) -> DataFrame:

@@ -37,14 +37,15 @@ def solve_fixed_point(
     """
     columns, products = start.columns, np.zeros((0, 0))
     # The latest steps are kept newest first in arrays, so every pass runs the same generated code.
+    # They are kept as distances from the current value, for which single precision is enough.
     remember = [
-        f"slice(array_prepend(_steps, next_value), 1, {_MEMORY}) AS _steps",
-        f"slice(array_prepend(_residuals, next_value - value), 1, {_MEMORY}) AS _residuals",
+        f"slice(array_prepend({name}, float(next_value - value)), 1, {_MEMORY}) AS {name}"
+        for name in ("_steps", "_residuals")
     ]
-    inner = ", ".join(f"sum(_residuals[0] * get(_residuals, {age}))" for age in range(_MEMORY))
-    measures = [error(F.col("_residuals")[0]), F.expr(f"array_compact(array({inner}))")]
+    inner = ", ".join(f"sum(double(_residuals[0]) * get(_residuals, {age}))" for age in range(_MEMORY))
+    measures = [error(F.expr("double(_residuals[0])")), F.expr(f"array_compact(array({inner}))")]
 
-    state = start.withColumns(dict.fromkeys(["_steps", "_residuals"], F.array().cast("array<double>")))
+    state = start.withColumns(dict.fromkeys(["_steps", "_residuals"], F.array().cast("array<float>")))
     passes = Scratch()
     for number in range(1, max_steps + 1):
         stored = passes.replace(step(state).selectExpr(*columns, *remember))
@@ -55,7 +56,9 @@ def solve_fixed_point(
         products = _extended(products, newest)
         weights = ", ".join(f"{weight}D" for weight in _blend_weights(products))
         terms = f"zip_with(_steps, array({weights}), (step, weight) -> step * weight)"
-        state = stored.withColumn("value", F.expr(f"reduce({terms}, 0D, (total, term) -> total + term)"))
+        state = stored.withColumn("_move", F.expr(f"reduce({terms}, 0D, (total, term) -> total + term)"))
+        moved = {"value": F.expr("value + _move"), "_steps": F.expr("transform(_steps, step -> float(step - _move))")}
+        state = state.withColumns(moved).drop("_move")
     raise DidNotConverge(f"the error is still {size} after {max_steps} steps")
 
 

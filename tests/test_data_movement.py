@@ -8,6 +8,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from pitlake.functions.results import POSITION
+from pitlake.models.strength import strength_ratings
 from pitlake.operators.change_capture import ChangeOrder, full_history, latest_state
 from pitlake.operators.running import MIN_HOT_ROWS_SETTING
 from pitlake.operators.sieve import sift
@@ -206,3 +208,11 @@ def test_facts_of_races_without_a_later_delivery_skip_the_marking_join(spark, la
     marks = rows_of(lake.curated.read(FACT_WITH_DELETES), "driver_id", "is_deleted")
     assert marks == {("ann", False): ROWS - 1, ("ann", True): 1, ("bo", False): 1}
     assert sum(sizes) < NOISE_BYTES * 2.5
+
+
+def test_rating_pass_reads_no_text_ids_and_a_compact_memory(spark):
+    facts = results(spark, *(result("r1", name, **{POSITION: name}) for name in "123"))
+    with stored_steps() as steps:
+        ratings = strength_ratings(facts, tolerance=0.2)
+    assert rows_of(ratings, "driver_id", "victories") == {("1", 2): 1, ("2", 1): 1, ("3", 0): 1}
+    assert "driver_id:string" not in steps[-1][0] and "_steps:array<float>" in steps[-1][0]

@@ -7,6 +7,7 @@ from pitlake.functions.results import classified, place, points_or_zero
 from pitlake.operators.graph import connected_components, distances, neighbour_counts
 from pitlake.operators.joins import lookup
 from pitlake.operators.pairs import pairs_within
+from pitlake.operators.sieve import sift
 from pitlake.scratch import materialize
 
 
@@ -70,6 +71,12 @@ def _crews(seats: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("first"), F.max("node").alias("last"), F.count("*").alias("cars"))
         .where("cars > 1")
     )
-    group = "to_json(IF(cars = 2, array('pair', first, last), array('crew', race_id, team_id))) AS group"
-    named = crews.selectExpr("race_id", "team_id", group)
-    return materialize(lookup(seats, named, ["race_id", "team_id"]).select("group", "node").distinct())
+    kinds = crews.selectExpr(
+        "IF(cars = 2, array(first, last), NULL) AS pair",
+        "IF(cars > 2, race_id, NULL) AS race_id",
+        "IF(cars > 2, team_id, NULL) AS team_id",
+    )
+    groups = materialize(kinds.distinct().withColumn("group", F.monotonically_increasing_id()))
+    larger = groups.where("pair IS NULL").drop("pair")
+    seated = lookup(sift(seats, larger.drop("group"))[0], larger, ["race_id", "team_id"]).select("group", "node")
+    return materialize(seated.union(groups.select("group", F.explode("pair"))).distinct())

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.operators.joins import lookup, union_all
+from pitlake.operators.sieve import sift
 from pitlake.operators.top import top_row
 from pitlake.scratch import Scratch, materialize
 
@@ -47,14 +48,17 @@ def distances(origin: DataFrame, memberships: DataFrame) -> DataFrame:
     """Breadth-first search: each ``node`` that ``origin`` reaches, with its ``distance`` in links.
 
     ``via`` is the least neighbour that is one link nearer. The search runs until nothing is left. A group
-    is entered once and then dropped, so each level reads fewer memberships than the one before.
+    is entered once and then dropped, so each level reads fewer memberships than the one before. It shuffles
+    only those that the frontier may touch.
     """
     frontier = materialize(origin.selectExpr("node", "0 AS distance", "nullif(node, node) AS via"))
     levels, passes = [frontier], Scratch()
     for distance in count(1):
-        entrances = lookup(memberships, frontier.select("node"), ["node"], "left_semi")
+        near, _ = sift(memberships, frontier.select("node"))
+        entrances = lookup(near, frontier.select("node"), ["node"], "left_semi")
         entered = entrances.groupBy("group").agg(F.min("node").alias("via"))
-        marked = passes.replace(lookup(memberships, entered, ["group"], "left"))
+        touched, untouched = sift(memberships, near.select("group"))
+        marked = passes.replace(union_all([lookup(touched, entered, ["group"], "left"), untouched]))
         reached = marked.where("via IS NOT NULL").groupBy("node").agg(F.min("via").alias("via"))
         # All groups of nearer levels are gone, so only the last level can be reached again.
         new = reached.join(frontier, "node", "left_anti")

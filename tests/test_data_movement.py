@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pitlake.functions.results import POSITION
 from pitlake.models.strength import strength_ratings
 from pitlake.operators.change_capture import ChangeOrder, full_history, latest_state
+from pitlake.operators.graph import distances
 from pitlake.operators.running import MIN_HOT_ROWS_SETTING
 from pitlake.operators.sieve import sift
 from pitlake.plans.curated_zone import load_curated_zone
@@ -216,3 +217,12 @@ def test_rating_pass_reads_no_text_ids_and_a_compact_memory(spark):
         ratings = strength_ratings(facts, tolerance=0.2)
     assert rows_of(ratings, "driver_id", "victories") == {("1", 2): 1, ("2", 1): 1, ("3", 0): 1}
     assert "driver_id:string" not in steps[-1][0] and "_steps:array<float>" in steps[-1][0]
+
+
+def test_search_shuffles_no_memberships_out_of_its_reach(spark):
+    chain = spark.createDataFrame([(-1, "a"), (-1, "b"), (-2, "b"), (-2, "c")], "group bigint, node string")
+    memberships = materialize(chain.union(notes(spark, ROWS, 1).selectExpr("id DIV 2", "text")))
+    with shuffle_sizes(spark) as sizes:
+        found = distances(spark.sql("SELECT 'a' AS node"), memberships)
+    assert rows_of(found) == {("a", 0, None): 1, ("b", 1, "a"): 1, ("c", 2, "b"): 1}
+    assert sum(sizes) < NOISE_BYTES / 4

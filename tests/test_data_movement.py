@@ -23,7 +23,7 @@ from pitlake.plans.withdrawal import take_back
 from pitlake.plans.withdrawn import LoadPeriod
 from pitlake.scratch import materialize
 from pitlake.session import session_settings
-from pitlake.sources.landing import land_files
+from pitlake.sources.landing import land_files, list_all_files
 from pitlake.sources.tables import TableSpec
 from pitlake.streaming.driver_history import DRIVER_CHANGES, maintain_driver_history
 from pitlake.streaming.flows import append_flow, catch_up, distinct_flow, merge_history, merge_latest
@@ -226,3 +226,12 @@ def test_search_shuffles_no_memberships_out_of_its_reach(spark):
         found = distances(spark.sql("SELECT 'a' AS node"), memberships)
     assert rows_of(found) == {("a", 0, None): 1, ("b", 1, "a"): 1, ("c", 2, "b"): 1}
     assert sum(sizes) < NOISE_BYTES / 4
+
+
+def test_listing_gives_size_and_time_at_any_depth_in_small_batches(lake):
+    paths = ["_hidden.json", "a.json", "b.json", "x/y/z/deep/c.json"]
+    for path in paths:
+        land(lake, path, "{}", instant(4))
+    with patch("pitlake.sources.landing._ENTRIES_PER_ARROW_BATCH", 2):
+        listed = list_all_files(lake.landing).selectExpr("file_path", "size_bytes", "unix_seconds(modified_at)")
+    assert rows_of(listed) == {(path, 2, instant(4).timestamp()): 1 for path in paths}

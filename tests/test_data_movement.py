@@ -8,7 +8,8 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from pitlake.functions.results import POSITION
+from pitlake.functions.results import GRID, POSITION
+from pitlake.models.form import FEATURES, pre_race_features
 from pitlake.models.strength import strength_ratings
 from pitlake.operators.change_capture import ChangeOrder, full_history, latest_state
 from pitlake.operators.graph import distances
@@ -235,3 +236,25 @@ def test_listing_gives_size_and_time_at_any_depth_in_small_batches(lake):
     with patch("pitlake.sources.landing._ENTRIES_PER_ARROW_BATCH", 2):
         listed = list_all_files(lake.landing).selectExpr("file_path", "size_bytes", "unix_seconds(modified_at)")
     assert rows_of(listed) == {(path, 2, instant(4).timestamp()): 1 for path in paths}
+
+
+def cars(spark, race_id: str) -> DataFrame:
+    """Races a month apart. One driver and one team are in all of them, and some cars have no team."""
+    return spark.range(ROWS).selectExpr(
+        f"{race_id} AS race_id",
+        "date_add(date'2018-01-01', int(id DIV 5) * 30) AS race_date",
+        "string(IF(id % 5 = 0, 0, id % 40)) AS driver_id",
+        "string(nullif(IF(id % 5 < 2, 0, id % 15), 3)) AS team_id",
+        f"string(id % 7) AS {GRID}",
+        f"string(id % 6) AS {POSITION}",
+    )
+
+
+def test_form_is_the_same_by_car_and_by_day_and_only_crowds_are_joined(spark):
+    features = []
+    for limit in ("0", "50"):
+        with session_settings(spark, {MIN_HOT_ROWS_SETTING: limit}), stored_steps() as steps:
+            rows = pre_race_features(cars(spark, "string(id DIV 5)")).select("race_id", "driver_id", *FEATURES)
+            features.append([value for row in sorted(rows.collect()) for value in row[2:]])
+    assert features[0] == pytest.approx(features[1], rel=1e-12) and len(features[0]) == ROWS * len(FEATURES)
+    assert max(plan.count("SortMergeJoin") for plan, _ in steps) == 1

@@ -258,3 +258,10 @@ def test_form_is_the_same_by_car_and_by_day_and_only_crowds_are_joined(spark):
             features.append([value for row in sorted(rows.collect()) for value in row[2:]])
     assert features[0] == pytest.approx(features[1], rel=1e-12) and len(features[0]) == ROWS * len(FEATURES)
     assert max(plan.count("SortMergeJoin") for plan, _ in steps) == 1
+
+
+def test_field_sizes_are_counted_once(spark):
+    with stored_steps() as steps:
+        pre_race_features(cars(spark, "string(id DIV 5)"))
+    counts = [line for plan, _ in steps for line in plan.splitlines() if "partial_count" in line]
+    assert sum("keys=[race_id" in line for line in counts) == 1

@@ -265,3 +265,12 @@ def test_field_sizes_are_counted_once(spark):
         pre_race_features(cars(spark, "string(id DIV 5)"))
     counts = [line for plan, _ in steps for line in plan.splitlines() if "partial_count" in line]
     assert sum("keys=[race_id" in line for line in counts) == 1
+
+
+def test_file_that_is_gone_after_it_was_listed_does_not_block_the_load(lake):
+    land(lake, "r1.json", FIRST)
+    listed = materialize(list_all_files(lake.landing))
+    with patch("pitlake.sources.landing.list_all_files", lambda _: listed.union(listed.replace("r1.json", "r0.json"))):
+        with patch("pitlake.plans.raw_zone.read_landing") as file_source:
+            ingest_files(lake.landing, lake.raw)
+    assert rows_of(lake.raw.read(RAW_RACE), "file_path") == {("r1.json",): 1} and not file_source.called

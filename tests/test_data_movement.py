@@ -17,15 +17,16 @@ from pitlake.operators.running import MIN_HOT_ROWS_SETTING
 from pitlake.operators.sieve import sift
 from pitlake.plans.curated_zone import load_curated_zone
 from pitlake.plans.raw_zone import ingest_files
-from pitlake.plans.schemas import DRIVER_FEED, RAW_RACE, RESULT_FEED
+from pitlake.plans.schemas import CIRCUIT_FEED, DRIVER_FEED, RAW_RACE, RESULT_FEED
 from pitlake.plans.soft_deletes import FACT_WITH_DELETES, merge_with_deletes
 from pitlake.plans.star import RESULTS
 from pitlake.plans.withdrawal import take_back
 from pitlake.plans.withdrawn import LoadPeriod
 from pitlake.scratch import materialize
-from pitlake.session import session_settings
+from pitlake.session import ROWS_PER_TASK_SETTING, session_settings
 from pitlake.sources.landing import land_files, list_all_files
 from pitlake.sources.tables import TableSpec
+from pitlake.streaming.circuit_pairs import RESULTS_WITH_CIRCUIT, pair_results_with_circuits
 from pitlake.streaming.driver_history import DRIVER_CHANGES, maintain_driver_history
 from pitlake.streaming.flows import append_flow, catch_up, distinct_flow, merge_history, merge_latest
 from pitlake.streaming.team_totals import TEAM_SEASON_TOTALS, maintain_team_totals
@@ -274,3 +275,14 @@ def test_file_that_is_gone_after_it_was_listed_does_not_block_the_load(lake):
         with patch("pitlake.plans.raw_zone.read_landing") as file_source:
             ingest_files(lake.landing, lake.raw)
     assert rows_of(lake.raw.read(RAW_RACE), "file_path") == {("r1.json",): 1} and not file_source.called
+
+
+def test_pairing_takes_more_tasks_for_more_rows(spark, lake):
+    places = spark.range(ROWS).selectExpr("string(id) AS circuit_id", "date'2024-01-01' AS race_date")
+    for feed in (RESULT_FEED, CIRCUIT_FEED):
+        lake.raw.table(feed).append(places.crossJoin(feed_rows(spark, feed, {}).drop(*places.columns).coalesce(1)))
+    small_scale = {ROWS_PER_TASK_SETTING: "20", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    with session_settings(spark, small_scale):
+        pair_results_with_circuits(lake.raw, lake.curated)
+    per_task = rows_of(lake.curated.read(RESULTS_WITH_CIRCUIT), "_metadata.file_name")
+    assert per_task.total() == ROWS and len(per_task) > 8

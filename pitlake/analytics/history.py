@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.functions.conversions import utc_year
-from pitlake.operators.change_capture import END_AT, START_AT, accepted_changes, versions_on
-from pitlake.operators.joins import lookup
+from pitlake.operators.change_capture import END_AT, START_AT, accepted_changes, with_versions
 from pitlake.operators.top import top_row
 from pitlake.plans.star import TEAMS, StarTable
+from pitlake.scratch import materialize
 
 
 def current_with_extent(feed: DataFrame, dimension: StarTable) -> DataFrame:
@@ -31,10 +31,9 @@ def label_as_of_race(facts: DataFrame, drivers: DataFrame, teams: DataFrame, cir
     }
     labelled = facts
     for entity, (history, names) in labels.items():
-        key = f"{entity}_id"
-        versions = versions_on(facts, history.select(key, *names, START_AT, END_AT), [key], "race_date")
-        renamed = versions.drop(END_AT).withColumnsRenamed({**names, START_AT: f"{entity}_since"})
-        labelled = lookup(labelled, renamed, [key, "race_date"], "left")
+        key, stored = f"{entity}_id", labelled if labelled is facts else materialize(labelled)
+        versions = with_versions(stored, history.select(key, *names, START_AT, END_AT), key, "race_date")
+        labelled = versions.drop(END_AT).withColumnsRenamed({**names, START_AT: f"{entity}_since"})
     return labelled.select(
         "race_id",
         "driver_id",

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pitlake.functions.results import GRID, POSITION
 from pitlake.models.form import FEATURES, pre_race_features
 from pitlake.models.strength import strength_ratings
-from pitlake.operators.change_capture import ChangeOrder, full_history, latest_state
+from pitlake.operators.change_capture import ChangeOrder, full_history, latest_state, with_versions
 from pitlake.operators.graph import distances
 from pitlake.operators.running import MIN_HOT_ROWS_SETTING
 from pitlake.operators.sieve import sift
@@ -286,3 +286,17 @@ def test_pairing_takes_more_tasks_for_more_rows(spark, lake):
         pair_results_with_circuits(lake.raw, lake.curated)
     per_task = rows_of(lake.curated.read(RESULTS_WITH_CIRCUIT), "_metadata.file_name")
     assert per_task.total() == ROWS and len(per_task) > 8
+
+
+@pytest.mark.parametrize("limit", ["0", "50"])
+def test_rows_get_the_version_of_their_day_whether_their_key_is_crowded_or_not(spark, limit):
+    def day(number: int | None):
+        return number and instant(number).date()
+
+    versions = [("a", "old", day(2), day(4)), ("a", "new", day(5), None), (None, "stray", day(1), None)]
+    history = spark.createDataFrame(versions, "key string, label string, __start_at date, __end_at date")
+    labels = {("a", None): None, ("a", 1): None, ("a", 2): "old", ("a", 4): None, ("a", 9): "new", (None, 3): None}
+    rows = spark.createDataFrame([(key, day(number)) for key, number in labels] * 2, "key string, day date")
+    with session_settings(spark, {MIN_HOT_ROWS_SETTING: limit}):
+        labelled = rows_of(with_versions(materialize(rows), materialize(history), "key", "day"), "key", "day", "label")
+    assert labelled == {(key, day(number), label): 2 for (key, number), label in labels.items()}

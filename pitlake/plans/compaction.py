@@ -42,7 +42,8 @@ def compact_files(listing: DataFrame, open_files: Callable[[DataFrame], DataFram
     listing.select("file_path", "modified_at").join(seen, "file_path", "left_anti").write.parquet(str(planned))
     planned.move_to(runs / planned.name)
 
-    for run in runs.children():
+    # Stopped runs are finished first, in whatever order the file system lists them.
+    for run in sorted(runs.children(), key=lambda each: each.name == planned.name):
         if not (run / _ARCHIVED).exists():
             files = open_files(spread(spark.read.schema(_LINEAGE).parquet(str(run))))
             document = fitting_document("content", document_schema()).alias("document")

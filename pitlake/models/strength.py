@@ -35,7 +35,7 @@ def strength_ratings(facts: DataFrame, tolerance: float = 1e-8) -> DataFrame:
         .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("victories", "losses")])
     )
     # Ids travel in every pass, so short numbers stand in for them.
-    drivers = materialize(records.withColumn("number", F.monotonically_increasing_id()))
+    drivers = materialize(records.withColumn("number", F.monotonically_increasing_id().cast("decimal(18, 0)")))
     numbers = drivers.select("driver_id", "number")
     cars = lookup(from_back.rows, numbers, ["driver_id"]).drop("driver_id").withColumnRenamed("number", "driver_id")
     start = drivers.selectExpr("number AS driver_id", "losses", "1D AS value")

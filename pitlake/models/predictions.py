@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitlake.models.form import DEFAULT_FORM_DAYS, FEATURES, pre_race_features
-from pitlake.scratch import materialize
 from pitlake.sources.tables import TableSpec
 from pitlake.sources.zones import Zone
 
@@ -101,7 +100,6 @@ def _rule_of_thumb(name: str, is_allowed: bool) -> str:
 
 
 def _split(cars: DataFrame, split_date: date) -> tuple[DataFrame, DataFrame]:
-    cars = materialize(cars)
     is_earlier = F.col("race_date") < split_date
     return cars.where(is_earlier), cars.where(~is_earlier)
 

@@ -25,14 +25,14 @@ def driver_team_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def podium_probability_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the chance of a podium from the grid and earlier form, and score the later races."""
     inputs = open_inputs(spark, data_dir)
-    facts = inputs.facts("team_id", "race_date", GRID, POSITION)
+    facts = inputs.facts_by_race("team_id", "race_date", GRID, POSITION)
     return predict_podiums(facts, inputs.output_zone(), allow_rule_of_thumb=True)
 
 
 def finish_position_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn where a classified car is expected to finish, and score the later races."""
     inputs = open_inputs(spark, data_dir)
-    facts = inputs.facts("team_id", "race_date", GRID, POSITION)
+    facts = inputs.facts_by_race("team_id", "race_date", GRID, POSITION)
     return predict_places(facts, inputs.output_zone(), allow_rule_of_thumb=True)
 
 
